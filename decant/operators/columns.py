@@ -36,6 +36,11 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
+def leading_with(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Move ``columns`` to the front."""
+    return rows.select(*columns, *(name for name in rows.columns if name not in columns))
+
+
 def require(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the rows that have a value in all of ``columns``. Unlike ``dropna``, this reaches the scan."""
     for name in columns:

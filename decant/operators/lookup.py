@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from decant.functions.numbers import sum_or_zero
 from decant.session import materialize_and_measure
 
 _SALT = "_salt"
@@ -24,14 +25,17 @@ class Lookup:
     substitute: it leaves a join alone if one side comes straight from an aggregate on the same key.
 
     Finding hot keys takes a pass over the key columns, so ``rows`` should be cheap to read twice.
-    Keys must have the same types on both sides, and null keys match nothing.
+    Keys must have the same types on both sides, and null keys match nothing. Further ``metrics`` over
+    the table cost no extra pass; their values are in ``measured``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, table: DataFrame, keys: Sequence[str], **metrics: Column) -> None:
         self.keys = list(keys)
-        self.table, measured = materialize_and_measure(table, size=F.sum(_row_size(table.schema)))
-        self.is_empty = measured["size"] is None
-        self.is_small = (measured["size"] or 0) <= _broadcast_threshold(table.sparkSession)
+        self.table, self.measured = materialize_and_measure(
+            table, rows=F.count("*"), bytes=sum_or_zero(_row_size(table.schema)), **metrics
+        )
+        self.row_count: int = self.measured["rows"]
+        self.is_small = self.measured["bytes"] <= _broadcast_threshold(table.sparkSession)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """All rows, with the table's other columns; null where it lacks the key."""

@@ -65,6 +65,18 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: str, amounts: Se
     return sliced.join(F.broadcast(carried), [*keys, _SLICE], "left").withColumns(totals).drop(_SLICE)
 
 
+def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The exact ``median`` of each key's non-null values; an even number averages the middle two.
+
+    Spark's own median holds all distinct values of a key in one task's memory.
+    """
+    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
+    middle = running_totals(counts, keys, value, ["count"]).where(
+        "2 * count_before <= count_total AND count_total <= 2 * (count_before + count)"
+    )
+    return middle.groupBy(*keys).agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
+
+
 def run_starts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: str) -> DataFrame:
     """Keep the rows at which a key's ``state`` changes, its first row included.
 

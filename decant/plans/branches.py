@@ -45,6 +45,11 @@ class Source:
         """The files that were set aside, and why."""
         return Table("raw", f"{self.raw.name}_rejected")
 
+    @property
+    def ledger(self) -> Table:
+        """What the incremental ingest did with each file that it met, resends included."""
+        return Table("raw", f"{self.raw.name}_ledger")
+
 
 @dataclass(frozen=True)
 class Branch:

@@ -53,5 +53,5 @@ def daily_sales_report(sales: DataFrame) -> DataFrame:
 
 
 def customer_churn_risk(clients: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each client record with its risk level, also for clients who already left."""
+    """Each client record with its risk level, also for clients who already left. ``keep`` adds columns."""
     return clients.selectExpr(*_RISK_COLUMNS, *keep)

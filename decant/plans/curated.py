@@ -17,6 +17,12 @@ CURATED_CLIENTS = Table("curated", "bank_customers")
 # A sales line counts only if it has both.
 SALES_KEYS = ("order_id", "order_date")
 
+# The raw columns that curation reads.
+SALES_INPUTS = (*SALES_KEYS, "customer_id", "product_id", "quantity", "unit_price")
+
+# Two amounts that differ by no more than this are the same amount.
+HALF_A_CENT = 0.005
+
 
 def curate_sales(
     raw: DataFrame, layout: products.CodeLayout = "positional", keep: Sequence[str | Column] = ()

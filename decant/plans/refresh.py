@@ -74,5 +74,5 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 def _reset(warehouse: Warehouse, source: Source) -> None:
     """Empty the raw table, and the records of what had been loaded into it."""
     warehouse.reset(source.raw, source.schema)
-    for table in filter(warehouse.exists, (source.audit, source.rejected)):
+    for table in filter(warehouse.exists, (source.audit, source.rejected, source.ledger)):
         warehouse.reset(table, warehouse.read(table).schema)

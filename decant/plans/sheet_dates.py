@@ -48,9 +48,11 @@ def repair_sheet_dates(sheet_rows: DataFrame) -> RepairedRows:
     dated_serials = F.count_if(F.expr("kind = 'serial' AND order_date IS NOT NULL"))
     dropped = F.count_if(F.isnull("order_date")) + F.when(column_kind == "mixed", dated_serials).otherwise(0)
     sheets = Lookup(
-        cells.groupBy("sheet_id").agg(column_kind.alias("column_kind"), dropped.alias("dropped")), ["sheet_id"]
+        cells.groupBy("sheet_id").agg(column_kind.alias("column_kind"), dropped.alias("dropped")),
+        ["sheet_id"],
+        dropped=sum_or_zero("dropped"),
     )
-    dropped_count = sheets.table.agg(sum_or_zero("dropped")).first()[0]
+    dropped_count = sheets.measured["dropped"]
     logger.info("Dropping %d sheet rows for their date.", dropped_count)
 
     rows = sheets.matching(cells).where("order_date IS NOT NULL AND (kind != 'serial' OR column_kind = 'serial')")

@@ -9,7 +9,7 @@ from decant.functions.numbers import try_number
 from decant.operators.columns import require
 from decant.plans import business
 from decant.plans.branches import BANK, SALES
-from decant.plans.curated import SALES_KEYS, curate_sales, price_imputed
+from decant.plans.curated import SALES_INPUTS, SALES_KEYS, curate_sales, price_imputed
 from decant.plans.raw import RAW_CLIENTS, RAW_SALES, append_raw, reset_raw, warehouse_over
 from decant.plans.refresh import rebuild_curated
 from decant.plans.sheet_dates import repair_sheet_dates
@@ -50,8 +50,7 @@ def view_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six raw sales columns that curation reads; names, addresses and till notes are never scanned."""
-    columns = ("order_id", "order_date", "customer_id", "product_id", "quantity", "unit_price")
-    return datasets.RAW_SALES.read(spark, data_dir).select(*columns)
+    return datasets.RAW_SALES.read(spark, data_dir).select(*SALES_INPUTS)
 
 
 def require_keys(spark: SparkSession, data_dir: str) -> DataFrame:

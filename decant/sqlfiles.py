@@ -12,8 +12,13 @@ _INCLUDE = re.compile(r"\{\{ (\w+) \}\}")
 
 
 def plain_sql(name: str) -> str:
-    """The statement in ``<name>.sql``, with each ``{{ other }}`` replaced by that other statement."""
+    """The statement in ``<name>.sql``, ready to run."""
     paths = list(_PACKAGE.glob(f"*/sql/{name}.sql"))
     if len(paths) != 1:
         raise LookupError(f"Expected one SQL file named {name}, found {len(paths)}.")
-    return _INCLUDE.sub(lambda include: plain_sql(include[1]), paths[0].read_text(encoding="utf-8"))
+    return expand(paths[0].read_text(encoding="utf-8"))
+
+
+def expand(statement: str) -> str:
+    """The statement with each ``{{ name }}`` replaced by the content of ``<name>.sql``."""
+    return _INCLUDE.sub(lambda include: plain_sql(include[1]), statement)

@@ -120,6 +120,11 @@ class Warehouse:
         )
         self._registered[table] = schema
 
+    def create(self, table: Table, schema: StructType) -> None:
+        """Store the table empty, with these columns, unless it exists."""
+        if not self.exists(table):
+            self.reset(table, schema)
+
     def reset(self, table: Table, schema: StructType) -> None:
         """Make the table empty, with these columns."""
         with self._new_version(table) as version:
@@ -145,8 +150,7 @@ class Warehouse:
             raise ValueError(f"{table.name} is partitioned; use replace_partitions.")
         if load is not None and not re.fullmatch(r"[\w.-]+", load, re.ASCII):
             raise ValueError(f"Not a usable name for a load: {load!r}")
-        if not self.exists(table):
-            self.reset(table, rows.schema)
+        self.create(table, rows.schema)
         schema = self._checked_schema(table, rows)
         folder, versions = self._folder(table), self._versions(table)
         if not versions:
