@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from decant import schemas
 from decant.operators.columns import ExtraColumns, conform
+from decant.sources.datasets import Dataset
 from decant.storage import Table, Warehouse
 
 RAW_SALES = Table("raw", "coffee_sales_raw")
@@ -31,6 +32,6 @@ def append_raw(
 
 def warehouse_over(spark: SparkSession, data_dir: str, table: Table) -> Warehouse:
     """A new warehouse in the shared folder, whose raw ``table`` is the dataset of that name, uncopied."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.mount(table, f"{data_dir}/{table.name}.parquet", DECLARED_SCHEMAS[table])
+    warehouse, dataset = Warehouse.scratch(spark), Dataset(table.name, DECLARED_SCHEMAS[table])
+    warehouse.mount(table, dataset.path(spark, data_dir), dataset.schema)
     return warehouse

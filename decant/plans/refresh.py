@@ -1,7 +1,7 @@
 """Rebuilding all three layers from the delivered files."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -29,7 +29,7 @@ _CONTROL_TOTALS = {
 def full_refresh(warehouse: Warehouse, json_folder: str, workbook_folder: str) -> DataFrame:
     """Rebuild both branches from every file in the two folders, and return :func:`control_totals`."""
     refresh(warehouse, {BANK: json_folder, SALES: workbook_folder})
-    return control_totals(warehouse)
+    return control_totals(warehouse, [BANK, SALES])
 
 
 def refresh(warehouse: Warehouse, folders: Mapping[Branch, str]) -> None:
@@ -58,15 +58,16 @@ def rebuild_curated(warehouse: Warehouse, branch: Branch) -> DataFrame:
     return warehouse.replace(branch.curated, branch.curate(warehouse.read(branch.source.raw)))
 
 
-def control_totals(warehouse: Warehouse) -> DataFrame:
+def control_totals(warehouse: Warehouse, branches: Iterable[Branch]) -> DataFrame:
     """The row count and a control total of each table and view, measured on what is published."""
     measured = (
         warehouse.read(relation).selectExpr(
             f"'{relation.layer}.{relation.name}' AS relation",
             "count(*) AS row_count",
-            f"nvl(sum(double({amount})), 0) AS control_total",
+            f"nvl(sum(double({_CONTROL_TOTALS[relation]})), 0) AS control_total",
         )
-        for relation, amount in _CONTROL_TOTALS.items()
+        for branch in branches
+        for relation in (branch.source.raw, branch.curated, branch.view)
     )
     return reduce(DataFrame.unionByName, measured)
 

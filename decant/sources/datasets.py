@@ -1,4 +1,8 @@
-"""The Parquet datasets that the named queries read, each at ``<data_dir>/<name>.parquet``."""
+"""The Parquet datasets that the named queries read.
+
+A dataset is the file or folder ``<data_dir>/<name>.parquet``. The location of a warehouse serves as a
+``data_dir`` too; its raw tables are then the datasets.
+"""
 
 from typing import NamedTuple
 
@@ -6,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from decant import schemas
+from decant.storage import Table, Warehouse
 
 
 class Dataset(NamedTuple):
@@ -14,9 +19,14 @@ class Dataset(NamedTuple):
     name: str
     schema: StructType
 
+    def path(self, spark: SparkSession, data_dir: str) -> str:
+        """Where the dataset's files lie."""
+        warehouse, table = Warehouse(spark, data_dir), Table("raw", self.name)
+        return warehouse.path_of(table) if warehouse.exists(table) else f"{data_dir}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The dataset's rows."""
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        return spark.read.schema(self.schema).parquet(self.path(spark, data_dir), recursiveFileLookup=True)
 
 
 RAW_SALES = Dataset("coffee_sales_raw", schemas.SALES)

@@ -41,7 +41,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        given = self._path_class(path)
+        given = self._path_class(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
         self.path: str = self._path.toString()

@@ -95,6 +95,10 @@ class Warehouse:
         """Whether the table has ever been stored."""
         return table in self._registered or bool(self._versions(table))
 
+    def path_of(self, table: Table) -> str:
+        """The folder under which all current files of an unpartitioned table lie."""
+        return self._stored_state(table)[0].path
+
     def read(self, relation: Table | View) -> DataFrame:
         """The current rows of a table or published view, read by its qualified name."""
         table = relation.source if isinstance(relation, View) else relation
@@ -114,10 +118,7 @@ class Warehouse:
     def mount(self, table: Table, path: str, schema: StructType) -> None:
         """Give Parquet data that lies elsewhere the table's name, for reading; it is never written to."""
         self._create_layer(table.layer)
-        self.spark.sql(
-            f"CREATE TABLE {self.name_of(table)} ({schema.toDDL()}) USING parquet "
-            f"LOCATION {sql_string(Folder(self.spark, path).path)}"
-        )
+        self._define(self.name_of(table), schema, Folder(self.spark, path), None, {})
         self._registered[table] = schema
 
     def create(self, table: Table, schema: StructType) -> None:

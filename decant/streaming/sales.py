@@ -20,6 +20,7 @@ from decant.streaming.runner import Pace, run_stream, stream_feed
 
 SALES_LOG = Table("curated", "coffee_sales_log")
 SALES_LOG_QUARANTINE = Table("curated", "coffee_sales_log_quarantine")
+LIVE_REPORT = Table("business", "live_daily_sales")
 FEED_ARRIVALS = Table("raw", "sales_feed_arrivals")
 FEED_AUDIT = Table("business", "sales_feed_audit")
 
@@ -56,7 +57,7 @@ def _log_lines(lines: DataFrame) -> DataFrame:
 
 def stream_daily_report(warehouse: Warehouse, folder: str, pace: Pace = Pace()) -> DataFrame:
     """Keep a stored daily report over the feed, taking back an order's figures when it is corrected."""
-    report = IncrementalReport(warehouse, "live_daily_sales")
+    report = IncrementalReport(warehouse, LIVE_REPORT.name)
     report.start()
     feed = stream_feed(warehouse.spark, folder, schemas.SALES_FEED, pace)
     run_stream(warehouse, report.table.name, feed, report.apply, pace)
