@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decant import schemas
-from decant.changes.merging import add_to_journal, partitions_of, read_partitions, replace_keys
+from decant.changes.merging import add_to_journal, replace_keys
 from decant.operators.lookup import Lookup
 from decant.operators.ordered import latest_per_key, run_starts
 from decant.plans.curated import curate_clients
@@ -12,17 +12,28 @@ from decant.storage import Partitioning, Table, Warehouse
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
-# A merge rewrites the buckets of the clients that it names. The number is fixed for the life of a table.
-CLIENT_BUCKETS = Partitioning("client_bucket", "pmod(hash(clientnum), 16)")
+# A merge rewrites the buckets of the clients that it names, so buckets are kept to about a file each for
+# as long as the catalog can comfortably hold their number.
+_RECORDS_PER_BUCKET = 2_000_000
+_FEWEST_BUCKETS = 8
+_MOST_BUCKETS = 16_384
 
-CURRENT_CLIENTS = Table("curated", "current_bank_customers", CLIENT_BUCKETS)
+
+def client_buckets(records: int = 0) -> Partitioning:
+    """Hash buckets for a table of so many client records. Their number doubles as the table does."""
+    count = min(max(2 ** (records // _RECORDS_PER_BUCKET).bit_length(), _FEWEST_BUCKETS), _MOST_BUCKETS)
+    return Partitioning("client_bucket", f"pmod(hash(clientnum), {count})")
+
+
+CURRENT_CLIENTS = Table("curated", "current_bank_customers", client_buckets())
 CLIENT_JOURNAL = Table("raw", "current_bank_customers_journal")
 CLIENT_HISTORY = Table("curated", "bank_customer_history")
 
 
 def start_current_clients(warehouse: Warehouse, raw: DataFrame) -> None:
     """Store the curated clients built from raw, as the table that the feed is merged into from now on."""
-    warehouse.replace(CURRENT_CLIENTS, curate_clients(raw).withColumn("changed_at", F.lit(None).cast(schemas.TIME)))
+    records = curate_clients(raw).withColumn("changed_at", F.lit(None).cast(schemas.TIME))
+    warehouse.replace(CURRENT_CLIENTS, records, client_buckets(raw.count()))
     warehouse.reset(CLIENT_JOURNAL, schemas.CLIENT_FEED)
 
 
@@ -35,13 +46,18 @@ def merge_clients(warehouse: Warehouse, feed: DataFrame, load: str | None = None
     changes = named.matching(warehouse.read(CLIENT_JOURNAL).where(is_recent)).drop("since")
     latest = latest_per_key(curate_clients(changes), ["clientnum"], CHANGE_ORDER)
     apply_latest_changes(warehouse, CURRENT_CLIENTS, named, latest)
-    return read_partitions(warehouse, CURRENT_CLIENTS)
+    return warehouse.read_partitions(CURRENT_CLIENTS)
 
 
 def apply_latest_changes(warehouse: Warehouse, table: Table, clients: Lookup, latest: DataFrame) -> None:
     """Replace all rows of these clients with their ``latest`` change, or with none if that is a deletion."""
     records = latest.where("NOT is_deleted").drop("is_deleted", "change_id")
-    replace_keys(warehouse, table, partitions_of(table, clients.table), clients, records)
+    stored = warehouse.read_partitions(table)
+    buckets = client_buckets(stored.count())
+    if buckets == warehouse.partitioning_of(table):
+        replace_keys(warehouse, table, buckets.values_in(clients.table), clients, records)
+    else:
+        warehouse.replace(table, clients.others(stored).unionByName(records), buckets)
 
 
 def client_history(feed: DataFrame) -> DataFrame:
@@ -50,14 +66,19 @@ def client_history(feed: DataFrame) -> DataFrame:
     A change that alters nothing opens no version, a deletion only closes one, and of simultaneous changes
     only the last counts.
     """
+    versions = turning_points(feed).where("NOT state.is_deleted")
+    return versions.selectExpr("clientnum", "state.record.*", "changed_at AS valid_from", "run_end AS valid_to")
+
+
+def turning_points(feed: DataFrame) -> DataFrame:
+    """The changes that alter a client's ``state``: whether it ``is_deleted``, or else its curated ``record``.
+
+    Each comes with the ``previous_state`` and with ``run_end``, the time of the next one.
+    """
     changes = curate_clients(feed.where("clientnum IS NOT NULL"))
     fields = [name for name in changes.columns if name not in ("clientnum", "is_deleted", *CHANGE_ORDER)]
     state = F.struct("is_deleted", F.when(~F.col("is_deleted"), F.struct(*fields)).alias("record"))
     states = latest_per_key(
         changes.select("clientnum", *CHANGE_ORDER, state.alias("state")), ["clientnum", "changed_at"], ["change_id"]
     )
-    return (
-        run_starts(states, ["clientnum"], ["changed_at"], "state")
-        .where("NOT state.is_deleted")
-        .selectExpr("clientnum", "state.record.*", "changed_at AS valid_from", "run_end AS valid_to")
-    )
+    return run_starts(states, ["clientnum"], ["changed_at"], "state")

@@ -29,24 +29,11 @@ def add_to_journal(
     return Increment(named, F.col(time) >= F.lit(named.measured["since"]).cast("timestamp_ntz"))
 
 
-def partitions_of(table: Table, rows: DataFrame) -> list[int]:
-    """The partitions of ``table`` in which these rows belong."""
-    return [value for (value,) in rows.selectExpr(table.partitioning.expression).distinct().collect()]
-
-
-def read_partitions(warehouse: Warehouse, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
-    """Some or all partitions of a table, without its partition column."""
-    column, rows = table.partitioning.column, warehouse.read(table)
-    return (rows if partitions is None else rows.where(F.col(column).isin(*partitions))).drop(column)
-
-
-def replace_keys(
-    warehouse: Warehouse, table: Table, partitions: Sequence[int], keys: Lookup, rows: DataFrame
-) -> None:
+def replace_keys(warehouse: Warehouse, table: Table, partitions: Sequence[int], keys: Lookup, rows: DataFrame) -> None:
     """Delete the rows that have one of ``keys`` and insert ``rows``, rewriting only these partitions."""
     if partitions:
-        kept = keys.others(read_partitions(warehouse, table, partitions))
-        warehouse.replace_partitions(table, partitions, kept.unionByName(rows))
+        kept = keys.others(warehouse.read_partitions(table, partitions))
+        warehouse.replace_partitions(table, partitions, rows, kept)
 
 
 def in_periods_of(rows: DataFrame, column: str) -> Column:

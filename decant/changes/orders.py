@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decant.changes.merging import add_to_journal, partitions_of, read_partitions, replace_keys
+from decant.changes.merging import add_to_journal, replace_keys
 from decant.operators.lookup import Lookup
 from decant.plans.business import REPORT_KEYS
 from decant.plans.curated import HALF_A_CENT, SALES_INPUTS, curate_sales
 from decant.storage import Partitioning, Table, Warehouse
 
-CURRENT_SALES = Table(
-    "curated", "current_coffee_sales", Partitioning("order_month", "year(order_date) * 100 + month(order_date)")
-)
+CURRENT_SALES = Table("curated", "current_coffee_sales", Partitioning.by_month("order_month", "order_date"))
 ORDER_JOURNAL = Table("raw", "current_coffee_sales_journal")
 
 FEED_COLUMNS = ("line_id", "sent_at")
@@ -48,9 +46,9 @@ def merge_orders(warehouse: Warehouse, feed: DataFrame, load: str | None = None)
     current = curate_sales(_lines_of(versions, journal), keep=FEED_COLUMNS)
 
     replaced = named.matching(warehouse.read(CURRENT_SALES).select("order_id", "order_date"))
-    months = partitions_of(CURRENT_SALES, replaced.select("order_date").union(current.select("order_date")))
+    months = CURRENT_SALES.partitioning.values_in(replaced.select("order_date").union(current.select("order_date")))
     replace_keys(warehouse, CURRENT_SALES, months, named, current)
-    return read_partitions(warehouse, CURRENT_SALES)
+    return warehouse.read_partitions(CURRENT_SALES)
 
 
 def report_restatements(raw: DataFrame, feed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from decant.changes import clients, orders, risk
+from decant.changes import clients, monitoring, orders, risk
 from decant.changes.report import IncrementalReport
 from decant.plans import raw
 from decant.sources.datasets import CLIENT_FEED, RAW_CLIENTS, RAW_SALES, SALES_FEED
@@ -51,3 +51,18 @@ def churn_risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_risk_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn risk picture as it stood at the end of each month of the feed."""
     return risk.risk_at_month_ends(RAW_CLIENTS.read(spark, data_dir), CLIENT_FEED.read(spark, data_dir))
+
+
+def sales_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, how soon after their order date sales lines are sent, and so when a report is final."""
+    return monitoring.feed_lateness(SALES_FEED.read(spark, data_dir))
+
+
+def bank_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, which fields of the client records the feed really changes, and for how many clients."""
+    return monitoring.field_changes(CLIENT_FEED.read(spark, data_dir))
+
+
+def bank_measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric measure of the feed's latest client records has drifted from the raw load."""
+    return monitoring.measure_drift(RAW_CLIENTS.read(spark, data_dir), CLIENT_FEED.read(spark, data_dir))

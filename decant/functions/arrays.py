@@ -19,6 +19,11 @@ def has_repeats(items: Column) -> Column:
     return F.size(F.array_distinct(items)) < F.size(items)
 
 
+def repeats(items: Column) -> Column:
+    """The items that an array has held before; null if there are none."""
+    return F.when(has_repeats(items), F.filter(items, lambda item, i: F.array_position(items, item) <= i))
+
+
 def find(items: Column, keys: Column, key: Column) -> Column:
     """The item at the place where the parallel array ``keys`` first holds ``key``; null if nowhere."""
     return F.get(items, F.array_position(keys, key).cast("int") - 1)

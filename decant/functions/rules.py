@@ -1,24 +1,25 @@
 """General building blocks for business rules: code tables, fallbacks, flags and tiers."""
 
 from collections.abc import Mapping, Sequence
-from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Constant = str | int | float
 
-def decode(code: Column, meanings: Mapping[Any, Any], default: Any) -> Column:
+
+def decode(code: Column, meanings: Mapping[Constant, Constant], default: Constant) -> Column:
     """Look a code up in a small table; null and unlisted codes give ``default``."""
-    table = F.create_map(*(F.lit(item) for entry in meanings.items() for item in entry))
+    table = F.expr(f"map({', '.join(sql_literal(item) for entry in meanings.items() for item in entry)})")
     return F.coalesce(F.try_element_at(table, code), F.lit(default))
 
 
-def impute(value: Column, code: Column, fallbacks: Mapping[Any, Any], default: Any) -> Column:
+def impute(value: Column, code: Column, fallbacks: Mapping[Constant, Constant], default: Constant) -> Column:
     """Keep a value that is there, and otherwise take the fallback for ``code``."""
     return F.coalesce(value, decode(code, fallbacks, default))
 
 
-def flag_unless(value: Column, expected: Any) -> Column:
+def flag_unless(value: Column, expected: Constant) -> Column:
     """0 if the value is exactly ``expected``, and 1 otherwise, also for null."""
     return F.when(value == expected, 0).otherwise(1)
 
@@ -29,6 +30,13 @@ def sql_string(text: str) -> str:
     return f"'{escaped}'"
 
 
+def sql_literal(value: Constant) -> str:
+    """A constant in Spark SQL. Floats stay doubles, where a bare ``1.5`` would be a decimal."""
+    if isinstance(value, str):
+        return sql_string(value)
+    return f"double('{value}')" if isinstance(value, float) else str(value)
+
+
 def classify_sql(rules: Sequence[tuple[str, str]], default: str) -> str:
     """SQL for the label of the first ``(condition, label)`` rule that holds.
 

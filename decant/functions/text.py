@@ -22,7 +22,7 @@ def ascii_upper(text: Column) -> Column:
 
 def snake_case(header: Column) -> Column:
     """A header's words in lower case, joined by ``_``: ``Unit Price ($)`` becomes ``unit_price``."""
-    return ascii_lower(F.array_join(F.array_remove(F.split(header, _SEPARATORS), ""), "_"))
+    return ascii_lower(F.btrim(F.regexp_replace(header, _SEPARATORS, "_"), F.lit("_")))
 
 
 def snake_case_name(header: str) -> str:
@@ -30,6 +30,16 @@ def snake_case_name(header: str) -> str:
     return "_".join(word.lower() for word in re.split(_SEPARATORS, header) if word)
 
 
+def tidy(text: Column) -> Column:
+    """Text without outer spaces, or null if nothing is left."""
+    return F.when(F.trim(text) != "", F.trim(text))
+
+
+def email_address(text: Column) -> Column:
+    """An address without outer spaces and with ASCII letters in lower case; null if it lacks an ``@``."""
+    return F.when(text.contains("@"), ascii_lower(F.trim(text)))
+
+
 def category_label(text: Column) -> Column:
     """A category in lower case and without outer spaces, or ``unknown`` where there is none."""
-    return F.lower(F.when(F.trim(text) != "", F.trim(text)).otherwise("unknown"))
+    return F.coalesce(F.lower(tidy(text)), F.lit("unknown"))

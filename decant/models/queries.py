@@ -14,7 +14,7 @@ from decant.storage import Warehouse
 
 
 def churn_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk rule's two inputs weighed against four other behaviours as causes of actual churn."""
+    """The risk rule's two inputs weighed against four other behaviours as signs of actual churn."""
     return churn_odds_ratios(_clients(spark, data_dir))
 
 

@@ -6,14 +6,16 @@ off outliers and missing values, and explains every score. Gender and the other
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decant.functions.churn import RISK_LEVELS, risk_level
+from decant.functions.rules import sql_literal
 from decant.models.fitting import fit_churn_odds
 from decant.reports.churn import churn_counts
 from decant.schemas import CLIENT_MEASURES
@@ -29,8 +31,7 @@ _RANGES = 10
 # A range's churn rate is pulled towards the overall one as if by this many average records.
 _PRIOR_RECORDS = 20
 
-# A value for each range of a measure, by the range's lower bound; None is for null and NaN.
-Ranges = Mapping[float | None, float]
+ByMeasure = Mapping[str, Sequence[float]]
 
 
 def is_held_out() -> Column:
@@ -40,60 +41,72 @@ def is_held_out() -> Column:
 
 @dataclass(frozen=True)
 class Scorecard:
-    """The log odds of churn of an average client, and the points that each measure adds."""
+    """The log odds of churn of an average client, and the points that each measure adds.
+
+    A measure has points for the values below its first cut, for those from each cut on, and last for null
+    and NaN.
+    """
 
     base: float
-    points: Mapping[str, Ranges]
+    cuts: ByMeasure
+    points: ByMeasure
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> "Scorecard":
         """The stored scorecard, which has a dozen rows per measure at most."""
-        points: dict[str, dict] = defaultdict(dict)
-        for measure, lower_bound, value in warehouse.read(SCORECARD).collect():
-            points[measure][lower_bound] = value
-        return cls(points.pop(_BASE)[None], {measure: points[measure] for measure in CLIENT_MEASURES})
+        stored = sorted(warehouse.read(SCORECARD).collect())
+        ranges = {measure: list(rows) for measure, rows in groupby(stored, lambda row: row.measure)}
+        return cls(
+            base=ranges[_BASE][0].points,
+            cuts={measure: [row.lower_bound for row in ranges[measure][1:-1]] for measure in CLIENT_MEASURES},
+            points={measure: [row.points for row in ranges[measure]] for measure in CLIENT_MEASURES},
+        )
 
     def store(self, warehouse: Warehouse) -> None:
         """Replace the stored scorecard with this one."""
-        rows = [(measure, *entry) for measure, ranges in self.points.items() for entry in ranges.items()]
-        schema = "measure string, lower_bound double, points double"
-        warehouse.replace(SCORECARD, small_table(warehouse.spark, [(_BASE, None, self.base), *rows], schema))
-
-    def probability(self) -> Column:
-        """A client record's probability of churn."""
-        terms = [_number(self.base), *(_by_range(measure, ranges) for measure, ranges in self.points.items())]
-        return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
+        rows = [
+            (measure, range_no, lower_bound, self.points[measure][range_no])
+            for measure, cuts in self.cuts.items()
+            for range_no, lower_bound in enumerate([-math.inf, *cuts, None])
+        ]
+        schema = "measure string, range_no int, lower_bound double, points double"
+        warehouse.replace(SCORECARD, small_table(warehouse.spark, [(_BASE, 0, None, self.base), *rows], schema))
+
+    def score(self, clients: DataFrame) -> DataFrame:
+        """Add ``<measure>_points`` for each measure, and the record's ``churn_probability``."""
+        points = (
+            f"array({', '.join(map(sql_literal, values))})[int({measure}_range)] AS {measure}_points"
+            for measure, values in self.points.items()
+        )
+        log_odds = " + ".join([sql_literal(self.base), *(f"{measure}_points" for measure in self.points)])
+        with_points = _with_ranges(clients, self.cuts).selectExpr(*clients.columns, *points)
+        return with_points.withColumn("churn_probability", F.expr(f"1 / (1 + exp(-({log_odds})))"))
 
 
 def train_and_score(warehouse: Warehouse, clients: DataFrame) -> DataFrame:
     """Train and store a scorecard, store its held-out quality, and score all records with the stored copy."""
     train(clients.where(~is_held_out())).store(warehouse)
-    probability = Scorecard.load(warehouse).probability()
-    scored = clients.withColumns({"held_out": is_held_out(), "churn_probability": probability})
+    scored = Scorecard.load(warehouse).score(clients).withColumn("held_out", is_held_out())
     warehouse.replace(SCORECARD_QUALITY, quality(scored))
     return scored
 
 
 def train(clients: DataFrame) -> Scorecard:
     """Learn a scorecard from curated client records."""
-    counts = _counts_by_range(clients)
-    records = sum(row.record_count for row in counts) // len(CLIENT_MEASURES)
-    churned = sum(row.churned_count for row in counts) // len(CLIENT_MEASURES)
+    records, churned, cuts = _totals_and_cuts(clients)
     rate = (churned + 0.5) / (records + 1)
+    evidence = {measure: [0.0] * (len(cuts[measure]) + 2) for measure in cuts}
     if churned in (0, records):
-        return Scorecard(_log_odds(rate), dict.fromkeys(CLIENT_MEASURES, {}))
+        return Scorecard(_log_odds(rate), cuts, evidence)
 
-    evidence: dict[str, dict] = {measure: {} for measure in CLIENT_MEASURES}
-    for measure, lower_bound, in_range, churned_in_range in counts:
+    for measure, range_no, in_range, churned_in_range in _counts_by_range(clients, cuts).collect():
         smoothed = (churned_in_range + _PRIOR_RECORDS * rate) / (in_range + _PRIOR_RECORDS)
-        evidence[measure][lower_bound] = _log_odds(smoothed) - _log_odds(rate)
-    features = [F.expr(_by_range(measure, ranges)) for measure, ranges in evidence.items()]
-    base, weights = fit_churn_odds(clients, features, penalty=10 / records, tolerance=1e-4)
-    points = {
-        measure: {lower_bound: weight * value for lower_bound, value in ranges.items()}
-        for (measure, ranges), weight in zip(evidence.items(), weights)
-    }
-    return Scorecard(base, points)
+        evidence[measure][range_no] = _log_odds(smoothed) - _log_odds(rate)
+    features = [F.col(f"{measure}_points") for measure in evidence]
+    unweighted = Scorecard(0.0, cuts, evidence).score(clients)
+    base, weights = fit_churn_odds(unweighted, features, penalty=10 / records, tolerance=1e-4)
+    points = {measure: [weight * value for value in evidence[measure]] for measure, weight in zip(evidence, weights)}
+    return Scorecard(base, cuts, points)
 
 
 def quality(scored: DataFrame) -> DataFrame:
@@ -122,9 +135,7 @@ def quality(scored: DataFrame) -> DataFrame:
             "try_divide(sum(churned_count * (stayed_so_far - stayed / 2)), "
             "double(sum(churned_count)) * sum(stayed)) AS area_under_roc"
         ),
-        F.expr(
-            "if(predictor = 'fixed_levels', NULL, sum(squared_error) / sum(record_count)) AS mean_squared_error"
-        ),
+        F.expr("if(predictor = 'fixed_levels', NULL, sum(squared_error) / sum(record_count)) AS mean_squared_error"),
     )
 
 
@@ -135,51 +146,53 @@ def risk_reasons(scorecard: Scorecard, clients: DataFrame, count: int = 3) -> Da
     client. A record that no field counts against has one row, without a reason.
     """
     reasons = ", ".join(
-        f"({_by_range(measure, ranges)} AS points, '{measure}' AS field, double({measure}) AS value)"
-        for measure, ranges in scorecard.points.items()
+        f"({measure}_points AS points, '{measure}' AS field, double({measure}) AS value)"
+        for measure in scorecard.points
     )
-    strongest = f"slice(sort_array(filter(array({reasons}), reason -> reason.points > 0), false), 1, {count})"
+    strongest = f"slice(sort_array(array({reasons}), false), 1, {count})"
+    about_client = ("clientnum", "is_churned", "churn_probability")
+    described = "(place + 1 AS reason_rank, reason.field, reason.value, exp(reason.points) AS odds_factor)"
     return (
-        clients.withColumn("churn_probability", scorecard.probability())
-        .selectExpr("clientnum", "is_churned", "churn_probability", f"posexplode_outer({strongest}) AS (place, reason)")
-        .selectExpr(
-            "* EXCEPT (place, reason)",
-            "place + 1 AS reason_rank",
-            "reason.field",
-            "reason.value",
-            "exp(reason.points) AS odds_factor",
-        )
+        scorecard.score(clients)
+        .selectExpr(*about_client, f"posexplode({strongest}) AS (place, reason)")
+        .where("reason.points > 0 OR place = 0")
+        .selectExpr(*about_client, f"if(reason.points > 0, {described}, NULL) AS reason")
+        .select(*about_client, "reason.*")
     )
 
 
-def _counts_by_range(clients: DataFrame) -> list[Row]:
-    """For each range of each measure: its lower bound, its records and its churned records."""
+def _totals_and_cuts(clients: DataFrame) -> tuple[int, int, ByMeasure]:
+    """The numbers of records and of churned ones, and at least one cut for each measure."""
     shares = ", ".join(str(step / _RANGES) for step in range(1, _RANGES))
-    quantiles = clients.selectExpr(
-        *(f"percentile_approx(nanvl(double({name}), NULL), array({shares}), 200)" for name in CLIENT_MEASURES)
-    ).first()
-    ranges = ", ".join(
-        f"'{measure}', {_by_range(measure, {bound: bound for bound in (-math.inf, *(cuts or ()))}, 'NULL')}"
-        for measure, cuts in zip(CLIENT_MEASURES, quantiles)
-    )
-    return (
-        clients.selectExpr("is_churned", f"stack({len(CLIENT_MEASURES)}, {ranges}) AS (measure, lower_bound)")
-        .groupBy("measure", "lower_bound")
-        .agg(*churn_counts())
-        .collect()
+    quantiles = (
+        f"percentile_approx(if(abs(double({name})) < double('inf'), double({name}), NULL), array({shares}), 200)"
+        for name in CLIENT_MEASURES
     )
+    records, churned, *found = clients.selectExpr("count(*)", "count_if(is_churned = 1)", *quantiles).first()
+    return records, churned, {name: sorted(set(cuts or [0.0])) for name, cuts in zip(CLIENT_MEASURES, found)}
 
 
-def _by_range(measure: str, ranges: Ranges, otherwise: str = "0D") -> str:
-    """SQL for the value of the range in which a record's measure lies."""
-    missing = _number(ranges[None]) if None in ranges else otherwise
-    bounds = sorted((bound for bound in ranges if bound is not None), reverse=True)
-    branches = "".join(f" WHEN {measure} >= {_number(bound)} THEN {_number(ranges[bound])}" for bound in bounds)
-    return f"CASE WHEN {measure} IS NULL OR isnan({measure}) THEN {missing}{branches} ELSE {otherwise} END"
+def _with_ranges(clients: DataFrame, cuts: ByMeasure) -> DataFrame:
+    """Add ``<measure>_range``, the number of the range in which the record's measure lies."""
+    ranges = Bucketizer(
+        inputCols=[f"{measure}_value" for measure in cuts],
+        outputCols=[f"{measure}_range" for measure in cuts],
+        splitsArray=[[-math.inf, *inner, math.inf] for inner in cuts.values()],
+        handleInvalid="keep",
+    )
+    values = (f"nvl(double({measure}), double('NaN')) AS {measure}_value" for measure in cuts)
+    return ranges.transform(clients.selectExpr("*", *values))
 
 
-def _number(value: float) -> str:
-    return f"double('{value!r}')"
+def _counts_by_range(clients: DataFrame, cuts: ByMeasure) -> DataFrame:
+    ranges = ", ".join(f"int({measure}_range)" for measure in cuts)
+    return (
+        _with_ranges(clients, cuts)
+        .selectExpr("is_churned", f"posexplode(array({ranges})) AS (measure, range_no)")
+        .groupBy("measure", "range_no")
+        .agg(*churn_counts())
+        .withColumn("measure", F.get(F.lit(list(cuts)), "measure"))
+    )
 
 
 def _log_odds(rate: float) -> float:

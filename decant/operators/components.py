@@ -8,6 +8,7 @@ logarithmic number of passes. Edges are spread over tasks by both their ends, so
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from decant.operators.lookup import Lookup
 from decant.session import materialize_and_measure
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = 200_000) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     """``(node, component)`` for each node that the edges ``(a, b)`` link to another node.
 
     A component is named after an arbitrary one of its nodes.
@@ -48,28 +49,34 @@ def _renamed(rows: DataFrame, column: str, merges: Lookup) -> DataFrame:
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the node of lowest priority that the edges of any one partition lead to."""
 
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[tuple, tuple] = {}
-
-        def root(node: tuple) -> tuple:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = node = parents[parent]
-            return node
-
-        for batch in batches:
-            a_priority, a, b_priority, b = (column.to_pylist() for column in batch.columns)
-            for ends in zip(zip(a_priority, a), zip(b_priority, b)):
-                lower, higher = sorted(map(root, ends))
-                parents[higher] = lower
-        if parents:
-            nodes, components = zip(*((node[1], root(node)[1]) for node in parents))
-            node_type = batch.schema.field("a").type
-            yield pa.record_batch({"node": pa.array(nodes, node_type), "component": pa.array(components, node_type)})
+    def lowest_linked(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+        """Roots hook on to the lowest root next to them, and paths are halved, until no edge is left."""
+        parents = np.arange(nodes)
+        while len(a):
+            np.minimum.at(parents, np.maximum(a, b), np.minimum(a, b))
+            while (parents != parents[parents]).any():
+                parents = parents[parents]
+            apart = parents[a] != parents[b]
+            a, b = parents[a[apart]], parents[b[apart]]
+        return parents
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        table = pa.Table.from_batches(held)
+        ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
+        codes = ends.indices.to_numpy()
+        priorities = np.empty(len(ends.dictionary), np.int64)
+        priorities[codes] = np.concatenate([table["a_priority"], table["b_priority"]])
+        by_priority = np.argsort(priorities)
+        nodes = ends.dictionary.take(by_priority)
+        a, b = np.split(np.argsort(by_priority)[codes], 2)
+        yield pa.record_batch({"node": nodes, "component": nodes.take(lowest_linked(a, b, len(nodes)))})
 
     node_type = edges.schema["a"].dataType.simpleString()
     return (
         edges.selectExpr(f"xxhash64({seed}, a) AS a_priority", "a", f"xxhash64({seed}, b) AS b_priority", "b")
-        .mapInArrow(union_find, f"node {node_type}, component {node_type}")
+        .mapInArrow(contract, f"node {node_type}, component {node_type}")
         .groupBy("node")
         .agg(F.expr(f"min_by(component, (xxhash64({seed}, component), component)) AS component"))
     )

@@ -15,6 +15,9 @@ _SALT = "_salt"
 # Keys beyond this many hold under 0.1% of the rows each, and are joined without a salt.
 _MOST_SALTED_KEYS = 1000
 
+# Salts are hashed to partitions, so it takes several per partition to reach them all evenly.
+_SALTS_PER_PARTITION = 8
+
 
 class Lookup:
     """A table with at most one row per key, ready to be joined to rows in which any key may be hot.
@@ -57,7 +60,7 @@ class Lookup:
         hot_hashes = _hot_values(rows, key_hash, share=0.25 / partitions)
         if not hot_hashes:
             return rows.join(self.table.hint("merge"), self.keys, how)
-        salts = F.when(key_hash.isin(hot_hashes), partitions).otherwise(1)
+        salts = F.when(key_hash.isin(hot_hashes), partitions * _SALTS_PER_PARTITION).otherwise(1)
         # The salt is the same when a task is retried, and its partition id separates exact copies.
         salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
         repeated = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -15,7 +15,7 @@ from decant.plans.curated import curate_sales
 from decant.plans.raw import RAW_SALES, append_raw, warehouse_over
 from decant.plans.refresh import rebuild_curated
 from decant.plans.sheet_dates import repair_sheet_dates
-from decant.session import materialize
+from decant.session import materialize, spread
 from decant.sources import datasets
 from decant.storage import Warehouse
 
@@ -96,6 +96,11 @@ def source_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return _over_archives(spark, data_dir, scans.column_types)
 
 
+def source_misfit_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value in the archived files that does not fit its declared column, with its file and record."""
+    return _over_archives(spark, data_dir, scans.misfit_values)
+
+
 def source_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the declared columns that archived files lack and the unknown ones they bring."""
     return _over_archives(spark, data_dir, scans.schema_drift)
@@ -103,7 +108,7 @@ def source_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _over_archives(spark: SparkSession, data_dir: str, scan: Callable[[Source, DataFrame], DataFrame]) -> DataFrame:
     bank, sales = (
-        scan(source, archive.read(spark, data_dir)).select(F.lit(source.name).alias("source"), "*")
+        scan(source, spread(archive.read(spark, data_dir))).select(F.lit(source.name).alias("source"), "*")
         for source, archive in ((BANK_JSON, datasets.JSON_ARCHIVE), (SALES_WORKBOOKS, datasets.WORKBOOK_ARCHIVE))
     )
     return bank.unionByName(sales)

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from decant.functions.arrays import repeats
 from decant.functions.dates import month_start
-from decant.operators.lookup import Lookup
+from decant.functions.rules import decode
+from decant.functions.text import snake_case
 from decant.plans.branches import Source
-from decant.sources import blocks
-from decant.sources.deliveries import read_deliveries
+from decant.session import default_settings
+from decant.sources import blocks, values
+from decant.sources.deliveries import SMALL_FILE_SETTINGS, read_deliveries
 from decant.sources.json_files import decode_json
 from decant.sources.workbooks import decode_workbooks
 from decant.storage import Table, Warehouse
@@ -17,10 +20,6 @@ UNREADABLE_JSON = Table("raw", "unreadable_json_files")
 WORKBOOK_CELLS = Table("raw", "workbook_cells")
 UNREADABLE_WORKBOOKS = Table("raw", "unreadable_workbooks")
 
-_NUMBER_VALUE = f"if(kind = '{blocks.NUMBER}', double(text), NULL) AS number_value"
-_TEXT_VALUE = f"if(kind IN ('{blocks.TEXT}', '{blocks.BOOLEAN}'), text, NULL) AS text_value"
-_TIME_VALUE = f"if(kind = '{blocks.DATE}', CAST(text AS timestamp_ntz), NULL) AS time_value"
-
 
 def scan_json(warehouse: Warehouse, folder: str) -> DataFrame:
     """Every non-null field of every record in a folder of JSON files, with its kind.
@@ -29,7 +28,7 @@ def scan_json(warehouse: Warehouse, folder: str) -> DataFrame:
     """
     decoded = decode_json(read_deliveries(warehouse.spark, folder))
     fields = _readable_cells(warehouse, decoded, JSON_FIELDS, UNREADABLE_JSON)
-    return fields.selectExpr("file_id", "record_key", "header", "kind", _NUMBER_VALUE, _TEXT_VALUE)
+    return fields.selectExpr("file_id", "record_key", "key AS header", "kind", "number_value", "text_value")
 
 
 def scan_workbooks(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -39,21 +38,35 @@ def scan_workbooks(warehouse: Warehouse, folder: str) -> DataFrame:
     """
     decoded = decode_workbooks(read_deliveries(warehouse.spark, folder), keep_header_row=True)
     return _readable_cells(warehouse, decoded, WORKBOOK_CELLS, UNREADABLE_WORKBOOKS).selectExpr(
-        "file_id", "int(record_key) AS row_no", "col_no", "kind", _TEXT_VALUE, _NUMBER_VALUE, _TIME_VALUE
+        "file_id", "int(record_key) AS row_no", "key AS col_no", "kind", "text_value", "number_value", "time_value"
     )
 
 
 def _readable_cells(warehouse: Warehouse, decoded: DataFrame, table: Table, report: Table) -> DataFrame:
+    """Cells and errors are stored together, so that both come from one pass over the files."""
     with_path = decoded.withColumn("error", F.concat("path", F.lit(": "), "error"))
-    cells = warehouse.replace(table, blocks.cells(with_path))
-    errors = cells.where("error IS NOT NULL").groupBy("file_id").agg(F.max("error").alias("reason"))
-    unreadable = warehouse.replace(report, errors)
-    return Lookup(unreadable.select("file_id"), ["file_id"]).others(cells)
+    with default_settings(warehouse.spark, SMALL_FILE_SETTINGS):
+        cells = warehouse.replace(table, blocks.cells(with_path))
+    warehouse.replace(report, cells.where("error IS NOT NULL").selectExpr("file_id", "error AS reason"))
+    value = F.col("value")
+    return cells.where("error IS NULL").withColumns(
+        {
+            "text_value": values.as_text(value, (values.TEXT, values.BOOLEAN)),
+            "number_value": F.when(F.col("kind") == values.NUMBER, values.number(value)),
+            "time_value": values.as_type(value, "timestamp_ntz"),
+        }
+    )
 
 
 def header_names(source: Source, files: DataFrame) -> DataFrame:
     """Each readable file's distinct headers, their snake-case names, and which are empty or collide."""
-    return _headers_by_file(source, files).select("file_id", F.inline(F.array_distinct("headers")))
+    problem = "CASE WHEN column_name = '' THEN 'empty' WHEN array_contains(repeated, column_name) THEN 'collision' END"
+    return (
+        _file_headers(source, files)
+        .withColumn("repeated", repeats(F.col("names")))
+        .selectExpr("*", "inline(array_distinct(arrays_zip(map_values(headers), names))) AS (header, column_name)")
+        .selectExpr("file_id", "header", "column_name", f"{problem} AS problem")
+    )
 
 
 def column_types(source: Source, files: DataFrame) -> DataFrame:
@@ -62,25 +75,42 @@ def column_types(source: Source, files: DataFrame) -> DataFrame:
     return counts.select("file_id", "header", blocks.inferred_type().alias("inferred_type"), "value_count")
 
 
+def misfit_values(source: Source, files: DataFrame) -> DataFrame:
+    """Every value that does not fit its declared column, so that a sender can mend a file in one go.
+
+    The audit names only the first. Dates are left out, since a bad one costs its row and not the file.
+    """
+    declared = {field.name: field.dataType.simpleString() for field in source.schema}
+    declared.pop(source.date_column, None)
+    type_by_key = F.transform_values("headers", lambda _, header: decode(snake_case(header), declared, "any"))
+    value, column_type = F.col("value"), F.col("column_type")
+    misfits = (
+        F.when(column_type == name, F.isnull(values.as_type(value, name, source.file_format.string_kinds)))
+        for name in sorted(set(declared.values()))
+    )
+    return (
+        blocks.cells(source.file_format.decode(files).withColumn("types", type_by_key), "headers", "types")
+        .withColumn("column_type", F.expr("nvl(types[key], 'any')"))
+        .where(F.coalesce(*misfits))
+        .withColumns({"header": F.expr("headers[key]"), "value": values.as_text(value, values.KINDS)})
+        .select("file_id", "record_key", "header", "column_type", "kind", "value")
+    )
+
+
 def schema_drift(source: Source, files: DataFrame) -> DataFrame:
     """By month of receipt, how many files lack each declared column or bring each unknown one."""
-    declared, delivered = F.lit(source.schema.names), F.col("headers.column_name")
+    declared = F.lit(source.schema.names)
     differences = F.create_map(
-        F.lit("missing"), F.array_except(declared, delivered), F.lit("extra"), F.array_except(delivered, declared)
+        F.lit("missing"), F.array_except(declared, "names"), F.lit("extra"), F.array_except("names", declared)
     )
     return (
-        _headers_by_file(source, files)
-        .select("received_at", F.explode(F.when(F.size("headers") > 0, differences)).alias("drift", "names"))
+        _file_headers(source, files)
+        .select("received_at", F.explode(F.when(F.size("names") > 0, differences)).alias("drift", "names"))
         .withColumn("column_name", F.explode("names"))
         .groupBy(month_start(F.col("received_at")).alias("month"), "column_name", "drift")
         .agg(F.count("*").alias("file_count"), F.min("received_at").alias("first_seen"))
     )
 
 
-def _headers_by_file(source: Source, files: DataFrame) -> DataFrame:
-    return (
-        source.file_format.decode(files)
-        .groupBy("file_id", "received_at")
-        .agg(F.count("error").alias("errors"), blocks.file_headers().alias("headers"))
-        .where("errors = 0")
-    )
+def _file_headers(source: Source, files: DataFrame) -> DataFrame:
+    return blocks.with_names(source.file_format.decode(files).where("block_no = 0"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from decant.plans.branches import SALES
 from decant.plans.raw import warehouse_over
 from decant.plans.refresh import rebuild_curated
-from decant.quality import clients, sales
+from decant.quality import clients, repairs, sales
 from decant.quality.profile import column_profile
 from decant.quality.reconciliation import reconcile_layers
 from decant.sources.datasets import RAW_CLIENTS, RAW_SALES
@@ -18,6 +18,16 @@ def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.quarantine_sales(warehouse_over(spark, data_dir, SALES.source.raw))
 
 
+def order_date_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The undated sales lines, given the date of their order's other lines where those agree on one."""
+    return repairs.date_repairs(RAW_SALES.read(spark, data_dir))
+
+
+def price_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines priced at twenty times their product's usual or more, and the sales that they overstate."""
+    return repairs.price_slips(RAW_SALES.read(spark, data_dir))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and sales per month in each freshly built layer. Raises if the layers disagree."""
     warehouse = warehouse_over(spark, data_dir, SALES.source.raw)

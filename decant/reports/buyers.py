@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from decant.functions.dates import month_number, month_start
 from decant.functions.numbers import sum_or_zero
+from decant.functions.products import product_key
+from decant.functions.text import email_address, tidy
+from decant.operators.lookup import Lookup
 from decant.operators.ordered import running_totals
 from decant.plans.curated import curate_sales, price_imputed
 from decant.session import materialize
@@ -77,3 +80,57 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
         .withColumn("cohort_size", F.max("active_buyers").over(Window.partitionBy("cohort_month")))
         .withColumn("retention", F.col("active_buyers") / F.col("cohort_size"))
     )
+
+
+def directory(raw: DataFrame) -> DataFrame:
+    """Each buyer's name, email and country, which curation drops from the lines, and their number of variants.
+
+    Of the variants on a buyer's lines, the most frequent one wins, and then the shortest.
+    """
+    details = {
+        "customer_name": tidy(F.col("customer_name")),
+        "email": email_address(F.col("email")),
+        "country": F.lower(tidy(F.col("country"))),
+    }
+    variants = (
+        raw.where("customer_id != ''")
+        .withColumns(details)
+        .unpivot("customer_id", list(details), "field", "value")
+        .groupBy("customer_id", "field", "value")
+        .agg(F.count("value").alias("lines"))
+    )
+    best = "min_by(value, (-lines, length(value), value))"
+    return variants.groupBy("customer_id").agg(
+        *(F.expr(f"{best} FILTER (WHERE field = '{name}') AS {name}") for name in details),
+        *(F.expr(f"count(value) FILTER (WHERE field = '{name}') AS {name}_variants") for name in details),
+    )
+
+
+def returns(raw: DataFrame) -> DataFrame:
+    """Each line with a negative quantity, and the last day up to then on which its buyer bought that product.
+
+    A return without a ``purchase_date`` is a refund for something that the buyer is not known to have had.
+    The search runs over days, so the counter account is no more work in it than a daily customer.
+    """
+    lines = curate_sales(raw, keep=["product_id", "quantity", product_key(F.col("product_id")).alias("product")])
+    item = ["customer_id", "product"]
+    returned = lines.where("quantity < 0").select("order_id", "order_date", *item, "product_id", "quantity", "sales")
+    traded = lines.where("quantity != 0").select(*item, "order_date", "quantity")
+    days = (
+        Lookup(returned.select(*item).distinct(), item)
+        .matching(traded)
+        .groupBy(*item, "order_date")
+        .agg(F.expr("bool_or(quantity > 0) AS has_purchase"), F.expr("bool_or(quantity < 0) AS has_return"))
+    )
+    so_far = Window.partitionBy(*item).orderBy("order_date")
+    purchases = (
+        days.withColumn("purchase_date", F.max(F.when(F.col("has_purchase"), F.col("order_date"))).over(so_far))
+        .where("has_return")
+        .select(*item, "order_date", "purchase_date")
+    )
+    return (
+        Lookup(purchases, [*item, "order_date"])
+        .attach(returned)
+        .select(*returned.columns, "purchase_date", F.datediff("order_date", "purchase_date").alias("days_held"))
+        .drop("product")
+    )

@@ -9,6 +9,8 @@ from decant.functions.text import category_label
 from decant.operators.ordered import running_totals, top_per_key
 from decant.schemas import CLIENT_CATEGORIES, CLIENT_MEASURES
 
+_LONGEST_TENURE_MONTHS = 1200
+
 
 def churn_counts() -> list[Column]:
     """Aggregates: ``record_count`` and ``churned_count``."""
@@ -62,16 +64,14 @@ def by_decile(clients: DataFrame) -> DataFrame:
 def tier_accuracy(clients: DataFrame) -> DataFrame:
     """For each risk level, how many of its records churned, and how that compares with all records."""
     per_level = (
-        F.expr(
-            f"struct('{level}' AS churn_risk_level, count_if(level = '{level}') AS record_count, "
-            f"count_if(level = '{level}' AND is_churned = 1) AS churned_count)"
-        )
+        f"struct('{level}' AS churn_risk_level, count_if(level = '{level}') AS record_count, "
+        f"count_if(level = '{level}' AND is_churned = 1) AS churned_count)"
         for level in RISK_LEVELS
     )
     churn_rate = F.col("churned_count") / F.col("record_count")
     return (
         clients.withColumn("level", risk_level())
-        .agg(F.array(*per_level).alias("levels"), F.sum("is_churned").alias("churned"), F.avg("is_churned").alias("rate"))
+        .selectExpr(f"array({', '.join(per_level)}) AS levels", "sum(is_churned) AS churned", "avg(is_churned) AS rate")
         .select(F.inline("levels"), "churned", "rate")
         .where("record_count > 0")
         .withColumns(
@@ -85,6 +85,24 @@ def tier_accuracy(clients: DataFrame) -> DataFrame:
     )
 
 
+def survival(clients: DataFrame) -> DataFrame:
+    """For each risk level, the Kaplan-Meier estimate of the share of clients who outlast each month on book.
+
+    Clients who have not left count as at risk for as long as they have been seen. Records without a
+    possible tenure, from zero to a hundred years, have no place on the curve.
+    """
+    level = Window.partitionBy("churn_risk_level")
+    stayed = 1 - F.col("churned_count") / F.col("at_risk_count")
+    return (
+        clients.where(F.col("months_on_book").between(0, _LONGEST_TENURE_MONTHS))
+        .groupBy(risk_level().alias("churn_risk_level"), "months_on_book")
+        .agg(*churn_counts())
+        .withColumn("at_risk_count", F.sum("record_count").over(level.orderBy(F.desc("months_on_book"))))
+        .withColumn("survival", F.product(stayed).over(level.orderBy("months_on_book")))
+        .select("churn_risk_level", "months_on_book", "at_risk_count", "churned_count", "survival")
+    )
+
+
 def threshold_sweep(clients: DataFrame, most_percent: int = 50, most_months: int = 6) -> DataFrame:
     """How well "card use under x% and over y idle months" finds churn, for every x and y of a grid.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decant.functions.text import ascii_lower
+from decant.functions.text import email_address
 from decant.operators.components import connected_components
 from decant.operators.lookup import Lookup
 from decant.session import materialize
@@ -15,9 +15,8 @@ def identity_groups(raw: DataFrame) -> DataFrame:
     A group is named after its smallest ``customer_id``. The accounts of one address are linked to the
     first of them rather than to each other, so a much-used address adds one link per account.
     """
-    email = F.col("email")
-    address = F.when(email.contains("@"), ascii_lower(F.trim(email)))
-    uses = materialize(raw.where("customer_id != ''").select("customer_id", address.alias("address")).distinct())
+    address = email_address(F.col("email")).alias("address")
+    uses = materialize(raw.where("customer_id != ''").select("customer_id", address).distinct())
 
     shared = (
         uses.where("address IS NOT NULL")

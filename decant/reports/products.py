@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from decant.functions.dates import month_start
 from decant.functions.numbers import finite, sum_or_zero
 from decant.functions.products import ROAST_TYPES, UNKNOWN, line_amount, product_key
 from decant.functions.text import category_label
@@ -34,6 +35,42 @@ def top_products_by_country(raw: DataFrame, count: int = 5) -> DataFrame:
     return best.select("country", "year", "rank", "product", "units", "total_sales")
 
 
+def sales_bridge(raw: DataFrame) -> DataFrame:
+    """What took each coffee type's sales from the month before to a month in which it sold; finite amounts only.
+
+    Products with units sold in both months add a ``volume_effect``, at the earlier mean price, and a
+    ``price_effect``. All others make up the ``range_effect``. The three add up to the whole difference.
+    """
+    product = F.coalesce(product_key(F.col("product_id")), F.lit("")).alias("product")
+    sold = (
+        curate_sales(raw, keep=[product, "quantity"])
+        .where(finite(F.col("sales")).isNotNull())
+        .groupBy(month_start(F.col("order_date")).alias("sold_in"), "coffee_type", "product")
+        .agg(F.expr("sum(double(quantity)) AS units"), F.sum("sales").alias("sales"))
+    )
+    compared = (
+        sold.withColumn("month", F.explode(F.array("sold_in", F.add_months("sold_in", 1))))
+        .groupBy("month", "coffee_type", "product")
+        .agg(
+            *(F.expr(f"sum({name}) FILTER (WHERE sold_in = month) AS {name}") for name in ("units", "sales")),
+            *(F.expr(f"sum({name}) FILTER (WHERE sold_in < month) AS old_{name}") for name in ("units", "sales")),
+        )
+        .withColumn("at_old_price", F.expr("if(units > 0 AND old_units > 0, units * (old_sales / old_units), NULL)"))
+    )
+    change = F.zeroifnull("sales") - F.zeroifnull("old_sales")
+    return (
+        compared.groupBy("month", "coffee_type")
+        .agg(
+            sum_or_zero("old_sales").alias("previous_sales"),
+            sum_or_zero(F.expr("at_old_price - old_sales")).alias("volume_effect"),
+            sum_or_zero(F.expr("sales - at_old_price")).alias("price_effect"),
+            sum_or_zero(F.when(F.isnull("at_old_price"), change)).alias("range_effect"),
+            F.sum("sales").alias("total_sales"),
+        )
+        .where("total_sales IS NOT NULL")
+    )
+
+
 def price_from_history(raw: DataFrame) -> DataFrame:
     """The sales lines, with a missing price taken from what the same product last sold for.
 

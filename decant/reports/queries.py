@@ -25,6 +25,11 @@ def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.monthly_growth(_sales(spark, data_dir))
 
 
+def monthly_sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coffee type's change in sales from month to month, split into volume, price and product range."""
+    return products.sales_bridge(RAW_SALES.read(spark, data_dir))
+
+
 def daily_sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report days far from the usual for their weekday, as doubled loads and price slips cause."""
     return periods.daily_outliers(_sales(spark, data_dir))
@@ -55,6 +60,16 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyers.order_totals(RAW_SALES.read(spark, data_dir))
 
 
+def sales_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each returned line with the day on which its buyer last bought the product, if they ever had."""
+    return buyers.returns(RAW_SALES.read(spark, data_dir))
+
+
+def buyer_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One name, email and country for each buyer, chosen from the variants on their sales lines."""
+    return buyers.directory(RAW_SALES.read(spark, data_dir))
+
+
 def buyer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on how recently, how often and how much they bought."""
     return buyers.value_scores(_sales(spark, data_dir))
@@ -85,6 +100,11 @@ def churn_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairwise_correlations(_clients(spark, data_dir), [*CLIENT_MEASURES, "is_churned"])
 
 
+def churn_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each risk level, the share of clients who are still with the bank after each month on book."""
+    return churn.survival(_clients(spark, data_dir))
+
+
 def risk_tier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three risk levels checked against who actually left."""
     return churn.tier_accuracy(_clients(spark, data_dir))

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, partial
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -70,16 +70,27 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(table, columns).coalesce(1)
 
 
-def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``work`` on all items at once, so that their Spark jobs share the cluster.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to give every core a task, ahead of costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent jobs at once, so that they share the cluster, and return their results.
 
     All of them finish before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
 
 
+def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run ``work`` on all items :func:`side_by_side`."""
+    return side_by_side(spark, *(partial(work, item) for item in items))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """For the length of a ``with`` block, apply those settings that the caller has not made."""

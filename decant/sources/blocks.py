@@ -1,76 +1,56 @@
 """The form that delivered files of any format are decoded into, and what can be read from it.
 
-A decoder turns each file into one or more *blocks*. A block is a row with the file's own columns
-(all but ``layout`` and ``content``) and these:
+A decoder turns each file into one or more *blocks*. A block is a row with the file's own columns (all but
+``layout`` and ``content``) and these:
 
+``block_no``
+    Its number within the file, from 0.
 ``error``
-    Why the file cannot be read, or null. An error in one block voids the file's other blocks.
+    Why the file cannot be read, or null. Such a file has one block, without headers or records.
 ``headers``
-    The headers as written, once for each column that has one.
+    All the file's headers as written, by column key: the position in a sheet, or the JSON key itself.
 ``records``
-    Some of the file's rows, each with a ``record_key`` and its non-missing ``cells``. A cell has a
-    ``header``, a ``col_no`` if it comes from a sheet, a ``kind`` and its value as ``text``.
+    Some of the file's rows, each with a ``record_key`` and its ``cells``, which map column keys to values
+    (see :mod:`decant.sources.values`).
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from decant.functions.arrays import find, has_repeats, once
-from decant.functions.numbers import try_number, try_whole_number
+from decant.functions.arrays import find, repeats
+from decant.functions.numbers import try_whole_number
 from decant.functions.text import snake_case
-
-TEXT, NUMBER, BOOLEAN, DATE, NESTED = KINDS = ("text", "number", "boolean", "date", "nested")
+from decant.sources import values
 
 # The types that a column can be inferred to have, narrowest first, before falling back on string.
 INFERRED_TYPES = ("bigint", "double", "timestamp", "boolean")
 
 
 class FileFormat(NamedTuple):
-    """How files become blocks, and the kinds of cell that a string column takes from them."""
+    """How files become blocks, and the kinds of value that a string column takes from them."""
 
     decode: Callable[[DataFrame], DataFrame]
     string_kinds: tuple[str, ...]
 
 
-def cells(blocks: DataFrame) -> DataFrame:
-    """One row per cell, and one with only ``file_id`` and ``error`` for each block that has an error."""
-    return (
-        blocks.select("file_id", "error", F.inline_outer("records"))
-        .select("file_id", "error", "record_key", F.inline_outer("cells"))
-        .where("kind IS NOT NULL OR error IS NOT NULL")
-    )
-
-
-def file_headers() -> Column:
-    """Aggregate over a file's blocks: its headers, as ``(header, column_name, problem)``.
+def with_names(blocks: DataFrame) -> DataFrame:
+    """Add ``names``: the headers in snake case, in the order of ``headers``."""
+    return blocks.withColumn("names", F.transform(F.map_values("headers"), snake_case))
 
-    The problem is ``empty`` if nothing is left of the header in snake case, ``collision`` if another
-    column of the file gets the same name, and otherwise null.
-    """
-    lists = F.collect_set("headers")
-    # Only a sheet can repeat a header, and all blocks of a sheet list the same ones.
-    headers = F.when(F.size(lists) == 1, F.flatten(lists)).otherwise(F.array_distinct(F.flatten(lists)))
-    named = F.transform(headers, lambda h: F.struct(h.alias("header"), snake_case(h).alias("column_name")))
-    return once(named, _with_problems)
-
-
-def _with_problems(named: Column) -> Column:
-    names = named["column_name"]
-    later_uses = once(names, lambda all_: F.filter(all_, lambda name, i: F.array_position(all_, name) <= i))
 
-    def judged(header: Column, repeated: Column) -> Column:
-        name = header["column_name"]
-        problem = F.when(name == "", "empty").when(F.array_contains(repeated, name), "collision")
-        return header.withField("problem", problem)
-
-    return once(
-        F.when(has_repeats(names), later_uses),
-        lambda repeated: F.transform(named, lambda header: judged(header, repeated)),
+def cells(blocks: DataFrame, *keep: str) -> DataFrame:
+    """A row per ``value``, with its ``record_key``, column ``key`` and ``kind``, and one per ``error``."""
+    about_file = ["file_id", "error", *keep]
+    return (
+        blocks.select(*about_file, F.inline_outer("records"))
+        .select(*about_file, "record_key", F.explode_outer("cells"))
+        .where("value IS NOT NULL OR error IS NOT NULL")
+        .withColumn("kind", F.when(F.isnull("error"), values.kind(F.col("value"))))
     )
 
 
@@ -78,92 +58,90 @@ def type_counts(blocks: DataFrame) -> DataFrame:
     """Per readable file and header: ``value_count``, and how many values suit each inferred type."""
     kind = F.col("kind")
     suits = {
-        "bigint": (kind == NUMBER) & try_whole_number(F.col("text")).isNotNull(),
-        "double": kind == NUMBER,
-        "timestamp": kind == DATE,
-        "boolean": kind == BOOLEAN,
+        "bigint": (kind == values.NUMBER) & F.isnotnull(try_whole_number(F.col("value"))),
+        "double": kind == values.NUMBER,
+        "timestamp": kind == values.DATE,
+        "boolean": kind == values.BOOLEAN,
     }
+    counts = (F.count_if(suits[name]).alias(name) for name in INFERRED_TYPES)
+    # A filter on the header itself would be pushed below the decoder, which would then run twice.
     return (
-        cells(blocks)
+        cells(blocks, "headers")
+        .withColumn("header", F.try_element_at("headers", "key"))
         .groupBy("file_id", "header")
-        .agg(
-            F.count("error").alias("errors"),
-            F.count("kind").alias("value_count"),
-            *(F.count_if(suits[name]).alias(name) for name in INFERRED_TYPES),
-        )
-        .withColumn("errors", F.sum("errors").over(Window.partitionBy("file_id")))
-        .where("errors = 0 AND header IS NOT NULL")
-        .drop("errors")
+        .agg(F.count("header").alias("value_count"), *counts)
+        .where("value_count > 0")
     )
 
 
 def inferred_type() -> Column:
     """From the columns of :func:`type_counts`, the narrowest type that suits every value."""
-    suited = (F.when(F.col(name) == F.col("value_count"), name) for name in INFERRED_TYPES)
+    suited = (F.when(F.expr(f"`{name}` = value_count"), name) for name in INFERRED_TYPES)
     return F.coalesce(*suited, F.lit("string"))
 
 
 def typed_records(
-    blocks: DataFrame, schema: StructType, string_kinds: Sequence[str], as_cells: Sequence[str] = ()
+    blocks: DataFrame, schema: StructType, string_kinds: Sequence[str], date_column: str | None = None
 ) -> DataFrame:
     """One row per record. ``fields`` holds the columns of ``schema``, found by their snake-case headers.
 
-    ``misfit`` names a column whose value does not fit its type and has become null. The columns
-    ``as_cells`` are left as cells. A block without records gives one row with a null ``record_key``.
-    The block's other columns are filled in its first row only, except ``file_id``.
+    ``misfit`` names a column whose value does not fit its type and has become null. A ``date_column`` must
+    be there and keeps its untyped value, since its reading depends on the whole file. A block without
+    records gives one row with a null ``record_key``. The file's own columns, its ``error`` and its
+    ``header_problem`` are filled in the first row of each block only, except ``file_id``.
     """
+    # Columns of one type are handled as one array, which keeps the plan small however wide the table.
     groups: dict[str, list[str]] = defaultdict(list)
     for field in schema:
-        groups["cell" if field.name in as_cells else field.dataType.simpleString()].append(field.name)
-    converted = [group for group in groups if group != "cell"]
-    about_block = [name for name in blocks.columns if name not in ("file_id", "records")]
-
-    # Columns of one type are handled as one array, which keeps the plan small however wide the table.
-    headers = {group: _headers_for(names) for group, names in groups.items()}
-    records = (
-        blocks.withColumn("_names", F.transform("headers", snake_case))
-        .withColumns({f"_{group}": value for group, value in headers.items()})
-        .select("*", F.posexplode_outer("records").alias("_position", "_record"))
-        .withColumn("_present", F.col("_record.cells.header"))
-        .withColumns({f"_{group}": _cells_under(f"_{group}") for group in groups})
-        .withColumns({f"_{group}_values": _values_of(f"_{group}", group, string_kinds) for group in converted})
-    )
-    misfits = (_first_misfit(f"_{group}", f"_{group}_values", groups[group]) for group in converted)
-    places = {
-        name: f"_{group}{'' if group == 'cell' else '_values'}[{place}]"
-        for group, names in groups.items()
-        for place, name in enumerate(names)
-    }
-    return records.withColumn("misfit", F.coalesce(*misfits, F.lit(None).cast("string"))).selectExpr(
-        "file_id",
-        *(f"if(nvl(_position, 0) = 0, {name}, NULL) AS {name}" for name in about_block),
-        "_record.record_key",
-        "misfit",
-        f"struct({', '.join(f'{places[name]} AS `{name}`' for name in schema.names)}) AS fields",
+        groups["untyped" if field.name == date_column else field.dataType.simpleString()].append(field.name)
+    about_block = [name for name in blocks.columns if name not in ("file_id", "block_no", "headers", "records")]
+
+    def converted(group: str) -> Column:
+        if group == "untyped":
+            return F.col(f"given_{group}")
+        return F.transform(f"given_{group}", lambda value: values.as_type(value, group, string_kinds))
+
+    keys = {f"keys_{group}": _keys_of(names) for group, names in groups.items()}
+    given = {f"given_{group}": _cells_under(f"keys_{group}", len(names)) for group, names in groups.items()}
+    misfits = (_first_misfit(f"given_{group}", f"typed_{group}", names) for group, names in groups.items())
+    places = {name: f"typed_{group}[{i}]" for group, names in groups.items() for i, name in enumerate(names)}
+    return (
+        with_names(blocks)
+        .withColumns({"header_problem": _header_problem(date_column), **keys})
+        .selectExpr("*", "posexplode_outer(records) AS (position, record)")
+        .withColumns(given)
+        .withColumns({f"typed_{group}": converted(group) for group in groups})
+        .withColumn("misfit", F.coalesce(*misfits))
+        .selectExpr(
+            "file_id",
+            *(f"if(position > 0, NULL, {name}) AS {name}" for name in (*about_block, "header_problem")),
+            "record.record_key",
+            "misfit",
+            f"struct({', '.join(f'{places[name]} AS `{name}`' for name in schema.names)}) AS fields",
+        )
     )
 
 
-def _headers_for(names: Sequence[str]) -> Column:
-    return F.transform(F.lit(list(names)), lambda name: find(F.col("headers"), F.col("_names"), name))
+def _header_problem(required: str | None) -> Column:
+    nameless = find(F.map_values("headers"), F.col("names"), F.lit(""))
+    problems = [
+        F.concat(F.lit("no name is left of the header "), nameless),
+        F.concat(F.lit("headers collide in the name "), F.get(repeats(F.col("names")), 0)),
+    ]
+    if required:
+        problems.append(F.when(~F.array_contains("names", required), f"no column {required}"))
+    return F.coalesce(*problems)
 
 
-def _cells_under(headers: str) -> Column:
-    return F.transform(headers, lambda header: find(F.col("_record.cells"), F.col("_present"), header))
+def _keys_of(names: list[str]) -> Column:
+    return F.transform(F.lit(names), lambda name: find(F.map_keys("headers"), F.col("names"), name))
 
 
-def _values_of(cell_array: str, type_name: str, string_kinds: Sequence[str]) -> Column:
-    converters: dict[str, Callable[[Column, Column], Column]] = {
-        "string": lambda kind, text: F.when(kind.isin(*string_kinds), text),
-        "bigint": lambda kind, text: try_whole_number(text),
-        "double": lambda kind, text: F.when(kind == NUMBER, text.cast("double")).otherwise(try_number(text)),
-        "timestamp_ntz": lambda kind, text: F.when(kind == DATE, text.cast("timestamp_ntz")),
-        "boolean": lambda kind, text: F.when(kind == BOOLEAN, text == "true"),
-    }
-    if type_name not in converters:
-        raise TypeError(f"Cells cannot be read as {type_name}; use one of {sorted(converters)}.")
-    return F.transform(cell_array, lambda cell: converters[type_name](cell["kind"], cell["text"]))
+def _cells_under(keys: str, count: int) -> Column:
+    """Spelt out, because map lookups inside a lambda are interpreted and take several times as long."""
+    return F.expr(f"array({', '.join(f'record.cells[{keys}[{i}]]' for i in range(count))})")
 
 
-def _first_misfit(cell_array: str, values: str, names: Sequence[str]) -> Column:
-    lost = F.zip_with(cell_array, values, lambda cell, value: cell.isNotNull() & value.isNull())
-    return find(F.lit(list(names)), lost, F.lit(True))
+def _first_misfit(given: str, typed: str, names: list[str]) -> Column:
+    lost = F.expr(f"zip_with({given}, {typed}, (given, typed) -> given IS NOT NULL AND typed IS NULL)")
+    return find(F.lit(names), lost, F.lit(True))

@@ -9,14 +9,11 @@ A file without a stamp is identified by a hash of its path, counts as received w
 modified (in UTC), and has its layout detected.
 """
 
-import math
-from collections.abc import Sequence
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decant.storage.folders import Entry, Folder
+from decant.session import small_table
+from decant.storage.folders import Folder
 
 DETECT_LAYOUT = "<detect>"
 STAMP_TIME_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
@@ -24,20 +21,22 @@ STAMP_TIME_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 _STAMP = r"/(-?\d+)__(\d{8}T\d{6}\.\d{6})__([a-z0-9-]+)__[^/]*\z"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Spark reckons 4 MB for opening a file, which would give a task, and an output file, per 32 deliveries.
-_BYTES_PER_TASK = 32 * 2**20
-_BYTES_PER_OPENING = 4 * 2**10
+# For jobs that read deliveries. By default Spark reckons 4 MB for opening a file, which gives a task, and an
+# output file, to every 32 deliveries whatever their size; this lets it fill tasks evenly by bytes.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "4096"}
 
 
 def read_deliveries(spark: SparkSession, path: str, layout: str = DETECT_LAYOUT) -> DataFrame:
     """One row for each file in a folder or glob. ``layout`` applies to the files without a stamp."""
-    entries = Folder(spark, path).files()
-    work = sum(entry.size + _BYTES_PER_OPENING for entry in entries)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(work / _BYTES_PER_TASK))
-    files = spark.read.format("binaryFile").schema(_BINARY_FILE).load(path)
-    if empty := [entry for entry in entries if entry.size == 0]:
-        files = files.unionByName(_without_content(spark, empty))
-    return _identified(files.coalesce(tasks), layout)
+    empty = empty_deliveries(spark, path, layout)
+    files = _identified(spark.read.format("binaryFile").schema(_BINARY_FILE).load(path), layout)
+    return files if empty is None else files.union(empty)
+
+
+def archived_deliveries(archive: DataFrame) -> DataFrame:
+    """The files in a table that holds one per row, which spares listing and opening millions of small ones."""
+    layout = F.col("layout") if "layout" in archive.columns else F.lit(DETECT_LAYOUT)
+    return archive.select("file_id", F.col("file_name").alias("path"), "received_at", layout.alias("layout"), "content")
 
 
 def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,35 +47,26 @@ def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int | N
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("maxFileAge", "100000d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _identified(reader.load(folder), DETECT_LAYOUT).coalesce(spark.sparkContext.defaultParallelism)
-
+    return _identified(reader.load(folder), DETECT_LAYOUT)
 
-def empty_deliveries(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The folder's files of zero bytes, which Spark's file sources pass over; None if there are none."""
-    empty = [entry for entry in Folder(spark, folder).files() if entry.size == 0]
-    return _identified(_without_content(spark, empty), DETECT_LAYOUT) if empty else None
 
-
-def _without_content(spark: SparkSession, entries: Sequence[Entry]) -> DataFrame:
-    listing = pa.table({"path": [e.path for e in entries], "millis": [e.modified_millis for e in entries]})
-    return spark.createDataFrame(listing).coalesce(1).selectExpr(
-        "path", "timestamp_millis(millis) AS modificationTime", "0L AS length", "X'' AS content"
-    )
+def empty_deliveries(spark: SparkSession, path: str, layout: str = DETECT_LAYOUT) -> DataFrame | None:
+    """The files of zero bytes, which Spark's file sources pass over; None if there are none."""
+    empty = [entry for entry in Folder(spark, path).files() if entry.size == 0]
+    if not empty:
+        return None
+    listing = small_table(spark, [(entry.path, entry.modified_millis) for entry in empty], "path string, at bigint")
+    return _identified(listing.selectExpr("path", "timestamp_millis(at) AS modificationTime", "X'' AS content"), layout)
 
 
 def _identified(files: DataFrame, layout: str) -> DataFrame:
     stamped_id, stamped_time, stamped_layout = (F.regexp_extract("path", _STAMP, part) for part in (1, 2, 3))
-    has_stamp = stamped_id != ""
+    iso_time = F.regexp_replace(stamped_time, r"(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)", "$1-$2-$3 $4:$5:")
     modified = F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')")
     return files.select(
-        F.coalesce(stamped_id.try_cast("bigint"), F.xxhash64("path")).alias("file_id"),
+        F.coalesce(stamped_id.try_cast("bigint"), F.xxhash64("path")),
         "path",
-        F.coalesce(_stamp_time(stamped_time), modified).alias("received_at"),
-        F.when(has_stamp, stamped_layout).otherwise(layout).alias("layout"),
+        F.coalesce(iso_time.try_cast("timestamp_ntz"), modified),
+        F.when(stamped_layout != "", stamped_layout).otherwise(layout),
         "content",
-    )
-
-
-def _stamp_time(text: Column) -> Column:
-    iso = F.regexp_replace(text, r"(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)", "$1-$2-$3 $4:$5:")
-    return iso.try_cast("timestamp_ntz")
+    ).toDF("file_id", "path", "received_at", "layout", "content")

@@ -11,69 +11,82 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decant.functions.arrays import has_repeats, once
-from decant.sources.blocks import BOOLEAN, NESTED, NUMBER, TEXT, FileFormat
+from decant.sources import values
+from decant.sources.blocks import FileFormat
 from decant.sources.deliveries import DETECT_LAYOUT
 
 LAYOUTS = ("records", "lines", "columns")
 
 _OBJECT = "map<string, string>"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
-
-# Read as text, the string "3" and the number 3 look alike. So each string in a document, keys included,
-# gets this mark as its first character before the document is parsed.
-_MARK = "'"
-_STRING = r'"((?:[^"\\]++|\\.)*+")'
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "bad",
+}
+
+_ERROR = f"""
+    CASE
+        WHEN forall(objects, object -> object IS NOT NULL) THEN NULL
+        WHEN layout IN {LAYOUTS} THEN format_string('not valid JSON in the layout %s', layout)
+        ELSE format_string('unknown layout %s', layout)
+    END"""
+
+_KEYS_OF_ROWS = "array_distinct(flatten(transform(objects, row -> map_keys(row))))"
+_RECORDS_OF_ROWS = "transform(objects, (row, place) -> struct(string(place) AS record_key, row AS cells))"
+
+# Column after column is joined on the row label to the cells found so far.
+_RECORDS_OF_COLUMNS = """
+    aggregate(
+        arrays_zip(column_keys, objects),
+        CAST(map() AS map<string, array<struct<key: string, value: string>>>),
+        (rows, next) -> map_zip_with(
+            rows,
+            next.objects,
+            (label, cells, value) -> concat(coalesce(cells, array()), array((next.column_keys AS key, value AS value)))
+        ),
+        rows -> transform(map_entries(rows), row -> (row.key AS record_key, map_from_entries(row.value) AS cells))
+    )"""
 
 
 def decode_json(files: DataFrame) -> DataFrame:
-    """Blocks of the files, each read in its ``layout``. A repeated key keeps its last value."""
+    """One block for each file, read in its ``layout``. A repeated key keeps its last value."""
     about_file = [name for name in files.columns if name not in ("layout", "content")]
     layout, text = F.col("layout"), F.col("text")
-    rows = F.when(layout == "records", _parse(text, f"array<{_OBJECT}>")).when(
-        layout == "lines", F.transform(_lines(text), lambda line: _parse(line, _OBJECT))
+    columns = F.when(layout == "columns", _last_entries(_parse(text, f"map<string, {_OBJECT}>")))
+    objects = (
+        F.when(layout == "records", _parse(text, f"array<{_OBJECT}>"))
+        .when(layout == "lines", F.transform(_lines(text), lambda line: _parse(line, _OBJECT)))
+        .otherwise(F.col("columns.value"))
     )
-    columns = F.when(layout == "columns", once(_parse(text, f"map<string, {_OBJECT}>"), _entries))
-    all_objects = F.coalesce(F.forall("rows", F.isnotnull), F.forall("columns.value", F.isnotnull))
-    error = (
-        F.when(all_objects, None)
-        .when(layout.isin(*LAYOUTS), F.format_string("not valid JSON in the layout %s", layout))
-        .otherwise(F.format_string("unknown layout %s", layout))
-    )
-    is_valid, by_column = F.isnull("error"), layout == "columns"
-    keys = F.when(by_column, F.col("columns.key")).otherwise(_keys_of_rows(F.col("rows")))
-    records = F.when(by_column, _transposed(F.col("columns"))).otherwise(_numbered(F.col("rows")))
     return (
-        _documents(files)
-        .select(*about_file, layout, rows.alias("rows"), columns.alias("columns"))
-        .withColumn("error", error)
-        .select(
+        files.withColumn("text", values.mark_texts(F.expr("try_validate_utf8(string(content))")))
+        .withColumn("layout", F.when(layout == DETECT_LAYOUT, _detected_layout(text)).otherwise(layout))
+        .withColumn("columns", columns)
+        .withColumns({"column_keys": F.col("columns.key"), "objects": F.transform(objects, _without_repeats)})
+        .withColumn("error", F.expr(_ERROR))
+        .withColumn("keys", F.expr(f"if(error IS NULL, coalesce(column_keys, {_KEYS_OF_ROWS}), NULL)"))
+        .selectExpr(
             *about_file,
+            "0 AS block_no",
             "error",
-            F.when(is_valid, F.transform(keys, _unmarked)).alias("headers"),
-            F.when(is_valid, records).alias("records"),
+            "map_from_arrays(keys, keys) AS headers",
+            f"if(error IS NULL, if(layout = 'columns', {_RECORDS_OF_COLUMNS}, {_RECORDS_OF_ROWS}), NULL) AS records",
         )
     )
 
 
-JSON = FileFormat(decode_json, string_kinds=(TEXT,))
+JSON = FileFormat(decode_json, string_kinds=(values.TEXT,))
 
 
-def _documents(files: DataFrame) -> DataFrame:
-    """The files with their ``text``, its strings marked, and with a layout found where none is declared."""
-    text = F.col("text")
-    detected = (
+def _detected_layout(text: Column) -> Column:
+    opens_with_a_column = text.rlike(rf"\A\s*+\{{\s*+{values.JSON_KEY}\s*+\{{")
+    has_several_objects = text.rlike(r"\}[ \t\r]*+\n\s*+\{")
+    return (
         F.when(text.rlike(r"\A\s*+\["), "records")
-        .when(text.rlike(rf"\A\s*+\{{\s*+{_STRING}\s*+:\s*+\{{") & ~text.rlike(r"\}\s*+\{\s*+\"'"), "columns")
+        .when(opens_with_a_column & ~has_several_objects, "columns")
         .otherwise("lines")
     )
-    marked = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), _STRING, f'"{_MARK}$1')
-    return files.withColumn("text", marked).withColumn(
-        "layout", F.when(F.col("layout") == DETECT_LAYOUT, detected).otherwise(F.col("layout"))
-    )
-
-
-def _unmarked(text: Column) -> Column:
-    return F.substr(text, F.lit(len(_MARK) + 1))
 
 
 def _lines(text: Column) -> Column:
@@ -83,82 +96,32 @@ def _lines(text: Column) -> Column:
 def _parse(text: Column, data_type: str) -> Column:
     """The one value that ``text`` holds, or null if it holds anything else or anything more.
 
-    The parser stops after a first value, so the text is put in an envelope whose end must be reached.
-    The envelope's keys have no mark, so no document can supply them.
+    The parser stops after a first value, so the text is put in an envelope whose seal must be reached.
+    The seal is a string without the mark of a text, so no document can supply it.
     """
-    envelope = F.concat(F.lit('{"found":['), text, F.lit('],"ended":true}'))
-    return once(
-        F.from_json(envelope, f"found array<{data_type}>, ended boolean, bad string", _STRICT),
-        lambda read: F.when(
-            read["ended"] & read["bad"].isNull() & (F.size(read["found"]) == 1), read["found"][0]
-        ),
-    )
-
-
-def _entries(json_object: Column) -> Column:
-    """An object's ``(key, value)`` pairs; of a repeated key, only the last."""
-    keys = F.map_keys(json_object)
-    places = F.sort_array(F.transform(keys, lambda key, i: F.struct(key.alias("key"), i.alias("place"))))
-    last_places = once(
-        places, lambda all_: F.filter(all_, lambda at, i: ~at["key"].eqNullSafe(F.get(all_, i + 1)["key"]))
-    )
-    last_entries = F.transform(
-        last_places,
-        lambda at: F.struct(at["key"].alias("key"), F.map_values(json_object)[at["place"]].alias("value")),
-    )
-    return F.when(has_repeats(keys), last_entries).otherwise(F.map_entries(json_object))
-
-
-def _keys_of_rows(rows: Column) -> Column:
-    return F.array_distinct(F.flatten(F.transform(rows, F.map_keys)))
-
+    envelope = F.concat(F.lit('{"found":['), text, F.lit('],"seal":"intact"}'))
 
-def _numbered(rows: Column) -> Column:
-    """Records from an array of objects, keyed by their position."""
-    return F.transform(rows, lambda row, i: _record(i.cast("string"), _entries(row)))
+    def only_value(read: Column) -> Column:
+        found = read["found"]
+        return F.when((read["seal"] == "intact") & F.isnull(read["bad"]) & (F.size(found) == 1), F.get(found, 0))
 
+    schema = f"found array<{data_type}>, seal string, bad string"
+    return once(F.from_json(envelope, schema, _PARSER_OPTIONS), only_value)
 
-def _transposed(columns: Column) -> Column:
-    """Records from ``(header, {label: value})`` pairs: one for each label under any header."""
-
-    def labelled(column: Column) -> Column:
-        return F.transform(
-            _entries(column["value"]),
-            lambda at: F.struct(at["key"].alias("label"), column["key"].alias("key"), at["value"].alias("value")),
-        )
-
-    def by_label(entries: Column) -> Column:
-        def label(i: Column) -> Column:
-            return F.get(entries, i)["label"]
 
-        def record(start: Column, end: Column) -> Column:
-            return _record(_unmarked(label(start)), F.slice(entries, start + 1, end - start))
+def _without_repeats(json_object: Column) -> Column:
+    repaired = F.map_from_entries(_last_entries(json_object))
+    return F.when(has_repeats(F.map_keys(json_object)), repaired).otherwise(json_object)
 
-        cuts = F.filter(F.sequence(F.lit(0), F.size(entries)), lambda i: ~label(i).eqNullSafe(label(i - 1)))
-        return once(cuts, lambda at: F.transform(F.slice(at, 2, F.size(at)), lambda end, i: record(at[i], end)))
 
-    return once(F.sort_array(F.flatten(F.transform(columns, labelled))), by_label)
+def _last_entries(json_object: Column) -> Column:
+    """An object's ``(key, value)`` pairs; of a repeated key, only the last. The sort is a stable one."""
 
+    def by_key(one: Column, other: Column) -> Column:
+        key, other_key = one["key"], other["key"]
+        return F.when(key < other_key, -1).when(key > other_key, 1).otherwise(0)
 
-def _record(key: Column, entries: Column) -> Column:
-    cells = F.transform(F.filter(entries, lambda entry: entry["value"].isNotNull()), _cell)
-    return F.struct(key.alias("record_key"), cells.alias("cells"))
-
-
-def _cell(entry: Column) -> Column:
-    header, value = _unmarked(entry["key"]), entry["value"]
-
-    def cell(kind: str, text: Column) -> Column:
-        no_column = F.lit(None).cast("int").alias("col_no")
-        return F.struct(header.alias("header"), no_column, F.lit(kind).alias("kind"), text.alias("text"))
-
-    # The parser prints a number too large for a double as "Infinity", in quotes.
-    overflow = F.replace(F.btrim(value, F.lit('"')), F.lit("Infinity"), F.lit("1e999"))
-    nested = F.regexp_replace(value, _STRING.replace('"', f'"{_MARK}', 1), '"$1')
-    return (
-        F.when(value.startswith(_MARK), cell(TEXT, _unmarked(value)))
-        .when(value.isin("true", "false"), cell(BOOLEAN, value))
-        .when(value.startswith("{") | value.startswith("["), cell(NESTED, nested))
-        .when(value.startswith('"'), cell(NUMBER, overflow))
-        .otherwise(cell(NUMBER, value))
+    return once(
+        F.array_sort(F.map_entries(json_object), by_key),
+        lambda pairs: F.filter(pairs, lambda pair, i: ~pair["key"].eqNullSafe(F.get(pairs, i + 1)["key"])),
     )

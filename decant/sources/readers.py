@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from decant.functions.arrays import has_repeats
 from decant.functions.text import snake_case
 from decant.operators.columns import SchemaError
-from decant.sources.blocks import INFERRED_TYPES, KINDS, FileFormat, inferred_type, type_counts, typed_records
+from decant.sources.blocks import INFERRED_TYPES, FileFormat, inferred_type, type_counts, typed_records
 from decant.sources.deliveries import DETECT_LAYOUT, read_deliveries
 from decant.sources.json_files import JSON
+from decant.sources.values import KINDS
 from decant.sources.workbooks import XLSX
 
 _MOST_COLUMNS = 16_384
@@ -29,7 +29,7 @@ def read_xlsx(spark: SparkSession, path: str, schema: StructType | str | None =
     """The rows of the first sheet of a workbook, or of all those in a folder or glob.
 
     Columns are named by their headers in snake case. Without a ``schema``, a first pass over all values
-    infers it, and columns come in order of name. A file that is unreadable or has colliding headers, or
+    infers it, and columns come in order of name. A file that is unreadable or has unusable headers, or
     a value that does not fit, fails the read; :mod:`decant.plans.ingest` sets such files aside instead.
     """
     return _as_table(read_deliveries(spark, path), XLSX, schema)
@@ -55,14 +55,13 @@ def _as_table(files: DataFrame, file_format: FileFormat, schema: StructType | st
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     records = typed_records(blocks, schema or infer_schema(blocks), string_kinds=KINDS)
-    return records.select(F.coalesce(_failure(), "fields").alias("fields")).select(F.inline(F.array("fields")))
+    return records.where(_is_record_or_fails()).select("fields.*")
 
 
-def _failure() -> Column:
-    names = F.array_remove(F.transform("headers", snake_case), "")
+def _is_record_or_fails() -> Column:
+    """One condition for both, so that the row that carries a file's error cannot be filtered out first."""
     complaint = F.coalesce(
-        F.concat("path", F.lit(": "), "error"),
-        F.when(has_repeats(names), F.concat("path", F.lit(": headers collide"))),
+        F.concat("path", F.lit(": "), F.coalesce("error", "header_problem")),
         F.concat(F.lit("A value does not fit column "), "misfit", F.lit(" in record "), "record_key"),
     )
-    return F.when(complaint.isNotNull(), F.raise_error(complaint))
+    return F.when(complaint.isNull(), F.isnotnull("record_key")).otherwise(F.raise_error(complaint))

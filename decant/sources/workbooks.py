@@ -1,7 +1,7 @@
 """XLSX workbooks as blocks (see :mod:`decant.sources.blocks`).
 
 A ZIP archive cannot be split, so the work is spread by file. The format itself bounds that unit at
-1,048,576 rows, and a large sheet leaves its task in blocks of bounded size while it is being read.
+1,048,576 rows. A large sheet is packed into Arrow blocks while it is read, and never held as Python objects.
 """
 
 from collections.abc import Iterator
@@ -9,17 +9,19 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
-from decant.sources import xlsx
-from decant.sources.blocks import NUMBER, TEXT, FileFormat
+from decant.sources import values, xlsx
+from decant.sources.blocks import FileFormat
 
 cloudpickle.register_pickle_by_value(xlsx)
 
-_CELL = pa.struct({"header": pa.string(), "col_no": pa.int32(), "kind": pa.string(), "text": pa.string()})
-_RECORD = pa.struct({"record_key": pa.string(), "cells": pa.list_(_CELL)})
-_BLOCK = pa.schema({"error": pa.string(), "headers": pa.list_(pa.string()), "records": pa.list_(_RECORD)})
+_BY_COLUMN = pa.map_(pa.int32(), pa.string())
+_RECORD = pa.struct({"record_key": pa.string(), "cells": _BY_COLUMN})
+_BLOCK = pa.struct({"block_no": pa.int32(), "error": pa.string(), "headers": _BY_COLUMN, "records": pa.list_(_RECORD)})
+
+_BYTES_PER_BATCH = 2**18
 
 
 def decode_workbooks(files: DataFrame, keep_header_row: bool = False, block_rows: int = 2000) -> DataFrame:
@@ -30,47 +32,47 @@ def decode_workbooks(files: DataFrame, keep_header_row: bool = False, block_rows
     """
     about_file = [field for field in files.schema if field.name not in ("layout", "content")]
 
-    def blocks_of(content: bytes) -> Iterator[tuple]:
-        headers: dict[int, str] = {}
-        records = []
+    def sheet_blocks(content: bytes) -> Iterator[tuple[dict, list]]:
+        headers, records = {}, []
+        for row_no, cells in xlsx.Workbook(content).rows():
+            if row_no == 1:
+                headers = {col_no: value[1:] for col_no, value in cells.items() if value[0] == xlsx.TEXT_MARK}
+            if row_no > 1 or keep_header_row:
+                records.append((str(row_no), cells))
+            if len(records) == block_rows:
+                yield headers, records
+                records = []
+        yield headers, records
+
+    def blocks_of(content: bytes) -> list[pa.Array]:
+        """Nothing is handed on before the end is reached, since a sheet may break off at any point."""
         try:
-            for row_no, cells in xlsx.Workbook(content).rows():
-                if row_no == 1:
-                    headers = {col_no: text for col_no, kind, text in cells if kind == TEXT}
-                if row_no > 1 or keep_header_row:
-                    records.append((str(row_no), [(headers.get(cell[0]), *cell) for cell in cells]))
-                if len(records) == block_rows:
-                    yield None, list(headers.values()), records
-                    records = []
+            return [pa.array([(number, None, *block)], _BLOCK) for number, block in enumerate(sheet_blocks(content))]
         except MemoryError:
             raise
         except Exception as problem:
-            yield f"not a readable workbook: {problem!a}", None, None
-        else:
-            yield None, list(headers.values()), records
+            return [pa.array([(0, f"not a readable workbook: {problem!a}", None, None)], _BLOCK)]
 
-    def as_batch(source: pa.RecordBatch, blocks: list[tuple]) -> pa.RecordBatch:
-        origins, *columns = zip(*blocks)
-        batch = source.drop_columns("content").take(list(origins))
-        for field, values in zip(_BLOCK, columns):
-            batch = batch.append_column(field, pa.array(values, field.type))
-        return batch
+    def as_batch(source: pa.RecordBatch, origins: list[int], blocks: list[pa.Array]) -> pa.RecordBatch:
+        about = source.drop_columns("content").take(origins)
+        return pa.record_batch(about.columns + pa.concat_arrays(blocks).flatten(), about.column_names + _BLOCK.names)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks, rows = [], 0
+            origins, blocks, size = [], [], 0
             for origin, content in enumerate(batch["content"]):
-                for error, headers, records in blocks_of(content.as_py()):
-                    blocks.append((origin, error, headers, records))
-                    rows += len(records or ())
-                    if rows >= block_rows:
-                        yield as_batch(batch, blocks)
-                        blocks, rows = [], 0
+                for block in blocks_of(content.as_py()):
+                    origins.append(origin)
+                    blocks.append(block)
+                    size += block.get_total_buffer_size()
+                    if size >= _BYTES_PER_BATCH:
+                        yield as_batch(batch, origins, blocks)
+                        origins, blocks, size = [], [], 0
             if blocks:
-                yield as_batch(batch, blocks)
+                yield as_batch(batch, origins, blocks)
 
-    schema = StructType(about_file + from_arrow_schema(_BLOCK).fields)
+    schema = StructType(about_file + from_arrow_type(_BLOCK).fields)
     return files.select(*(field.name for field in about_file), "content").mapInArrow(decode, schema)
 
 
-XLSX = FileFormat(decode_workbooks, string_kinds=(TEXT, NUMBER))
+XLSX = FileFormat(decode_workbooks, string_kinds=(values.TEXT, values.NUMBER))

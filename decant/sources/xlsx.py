@@ -13,6 +13,10 @@ from collections.abc import Iterator
 from decimal import Decimal
 from xml.etree import ElementTree
 
+# The first character of a value that is a text, and of one that is a date.
+TEXT_MARK = "'"
+DATE_MARK = "@"
+
 # Texts that stand for a missing value.
 MISSING_TEXTS = frozenset(
     {
@@ -48,7 +52,8 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNO
 _DATE_LETTERS = re.compile("[dmyhs]", re.IGNORECASE)
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
 
-Cell = tuple[int, str, str | None]
+# Parts up to this size are parsed in one go, which is faster than element by element.
+_SMALL_PART_BYTES = 2**20
 
 
 class Workbook:
@@ -59,7 +64,7 @@ class Workbook:
         book_path = dict(self._links("").values())["officeDocument"]
         book, links = self._xml(book_path), self._links(book_path)
         self._ns = ns = book.tag.removesuffix("workbook")
-        self._text_tag, self._value_tag = f"{ns}t", f"{ns}v"
+        self._text_tag, self._run_tag, self._value_tag = f"{ns}t", f"{ns}r", f"{ns}v"
 
         tabs = (links[id_] for tab in book.iter(f"{ns}sheet") for key, id_ in tab.items() if key.endswith("}id"))
         self._sheet_path = [path for role, path in tabs if role == "worksheet"][0]
@@ -69,51 +74,49 @@ class Workbook:
         parts = dict(links.values())
         self._date_styles = self._find_date_styles(parts["styles"]) if "styles" in parts else set()
         shared = self._elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
-        self._shared_texts = [self._joined_runs(item) for item in shared]
+        self._shared_texts = [_text_value(self._joined_runs(item)) for item in shared]
 
-    def rows(self) -> Iterator[tuple[int, list[Cell]]]:
-        """The first sheet's non-blank rows: their number, and ``(col_no, kind, text)`` for each value."""
+    def rows(self) -> Iterator[tuple[int, dict[int, str]]]:
+        """The first sheet's non-blank rows: their number, and their values by column number."""
         row_no = 0
         for row in self._elements(self._sheet_path, "row"):
             row_no = int(row.get("r") or row_no + 1)
-            cells, col_no = [], 0
+            cells, col_no = {}, 0
             for cell in row:
                 address = cell.get("r")
                 col_no = _column_number(address) if address else col_no + 1
                 if value := self._value(cell):
-                    cells.append((col_no, *value))
+                    cells[col_no] = value
             if not 0 < row_no < 2**31:
                 raise ValueError(f"row {row_no} lies outside the sheet")
             if cells:
                 yield row_no, cells
 
-    def _value(self, cell: ElementTree.Element) -> tuple[str, str | None] | None:
-        """A cell's kind and text, or None if it is missing. A formula counts by its stored result."""
-        cell_type, stored = cell.get("t", "n"), cell.findtext(self._value_tag)
+    def _value(self, cell: ElementTree.Element) -> str | None:
+        """A cell's value, or None if it is missing. A formula counts by its stored result."""
+        cell_type, stored = cell.get("t"), cell.findtext(self._value_tag)
         if cell_type == "inlineStr":
-            text = "".join([self._joined_runs(item) for item in cell])
-        elif not stored or cell_type == "e":
+            return _text_value("".join(map(self._joined_runs, cell)))
+        if not stored or cell_type == "e":
             return None
-        elif cell_type == "s":
-            text = self._shared_texts[int(stored)]
-        elif cell_type == "str":
-            text = _unescaped(stored)
-        elif cell_type == "b":
-            return "boolean", "false" if stored in ("0", "false") else "true"
-        elif cell_type == "d":
-            return "date", _time_text(datetime.datetime.fromisoformat(stored).replace(tzinfo=None), 0)
-        elif cell.get("s", "0") in self._date_styles:
-            return "date", _time_text(self._day_zero, float(stored))
-        else:
-            return "number", _shortest_decimal(stored)
-        return None if text in MISSING_TEXTS else ("text", text)
+        if cell_type == "s":
+            return self._shared_texts[int(stored)]
+        if cell_type == "str":
+            return _text_value(stored)
+        if cell_type == "b":
+            return "false" if stored in ("0", "false") else "true"
+        if cell_type == "d":
+            return _date_value(datetime.datetime.fromisoformat(stored).replace(tzinfo=None), 0)
+        if cell.get("s", "0") in self._date_styles:
+            return _date_value(self._day_zero, float(stored))
+        return _shortest_decimal(stored)
 
     def _joined_runs(self, item: ElementTree.Element) -> str:
         """The text of a string, plain or in styled runs, without its phonetic hints."""
         text = item.findtext(self._text_tag) or ""
-        for run in item.findall(f"{self._ns}r"):
+        for run in item.findall(self._run_tag):
             text += run.findtext(self._text_tag) or ""
-        return _unescaped(text)
+        return text
 
     def _find_date_styles(self, path: str) -> set[str]:
         styles, ns = self._xml(path), self._ns
@@ -139,8 +142,11 @@ class Workbook:
         return ElementTree.fromstring(self._archive.read(path))
 
     def _elements(self, path: str, name: str) -> Iterator[ElementTree.Element]:
-        """The elements called ``name`` in a large part, without holding the whole part in memory."""
+        """The elements called ``name`` in a part, without holding a large part in memory."""
         tag = self._ns + name
+        if self._archive.getinfo(path).file_size <= _SMALL_PART_BYTES:
+            yield from self._xml(path).iter(tag)
+            return
         with self._archive.open(path) as part:
             for _, element in ElementTree.iterparse(part):
                 if element.tag == tag:
@@ -159,21 +165,24 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _unescaped(text: str) -> str:
-    """Text with the control characters restored that XML cannot hold, such as ``_x000D_``."""
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
+def _text_value(text: str) -> str | None:
+    """None for a missing text. Control characters that XML cannot hold, such as ``_x000D_``, are restored."""
+    if "_x" in text:
+        text = _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
+    return None if text in MISSING_TEXTS else TEXT_MARK + text
 
 
 def _shortest_decimal(stored: str) -> str:
     if stored.removeprefix("-").isdigit():
         return str(int(stored))
-    return format(Decimal(repr(float(stored) + 0.0)).normalize(), "f")
+    shortest = repr(float(stored) + 0.0)
+    return format(Decimal(shortest), "f") if "e" in shortest else shortest.removesuffix(".0")
 
 
-def _time_text(start: datetime.datetime, days: float) -> str | None:
-    """The time ``days`` after ``start``, to the nearest second; None outside the years 1 to 9999."""
+def _date_value(start: datetime.datetime, days: float) -> str:
+    """The time ``days`` after ``start``, to the nearest second; the bare mark outside the years 1 to 9999."""
     try:
         seconds = math.floor(days * 86400 + start.microsecond / 1e6 + 0.5)
-        return (start.replace(microsecond=0) + datetime.timedelta(seconds=seconds)).isoformat(" ")
+        return DATE_MARK + (start.replace(microsecond=0) + datetime.timedelta(seconds=seconds)).isoformat(" ")
     except (OverflowError, ValueError):
-        return None
+        return DATE_MARK

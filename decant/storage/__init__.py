@@ -1,5 +1,6 @@
 """Stored tables and published views, in three layers."""
 
-from decant.storage.warehouse import Partitioning, Table, View, Warehouse
+from decant.storage.tables import Partitioning, Table, View
+from decant.storage.warehouse import Warehouse
 
 __all__ = ["Partitioning", "Table", "View", "Warehouse"]

@@ -15,9 +15,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,41 +27,23 @@ from decant.functions.rules import sql_string
 from decant.operators.columns import SchemaError
 from decant.session import scratch_folder
 from decant.storage.folders import Folder
+from decant.storage.tables import LAYERS, Partitioning, Table, View
 
-LAYERS = {
-    "raw": "Rows as they were delivered, in declared types",
-    "curated": "Cleaned, decoded and validated rows",
-    "business": "Reports and scores for analysts",
-}
+_DESCRIPTION_FILE = "_table.json"
+_VERSION_NAME = re.compile(r"v(\d+)")
 
-_SCHEMA_FILE = "_schema.json"
-_VERSION = re.compile(r"v\d+")
+# Each rewrite of a partition adds a file to it, so one in this many also gathers its files again.
+_REWRITES_PER_GATHERING = 10
 
 
-class Partitioning(NamedTuple):
-    """A partition column, and the SQL expression that gives each row its whole, non-null value."""
+class _Version(NamedTuple):
+    """What a table holds. ``partitions`` gives each one's folder, which may lie in an earlier version."""
 
-    column: str
-    expression: str
-
-
-@dataclass(frozen=True)
-class Table:
-    """A stored table."""
-
-    layer: str
-    name: str
-    partitioning: Partitioning | None = None
-
-
-@dataclass(frozen=True)
-class View:
-    """A query that is evaluated on each read. In ``query``, ``{source}`` stands for its table."""
-
-    layer: str
-    name: str
-    source: Table
-    query: str
+    number: int
+    folder: Folder
+    schema: StructType
+    partitioning: Partitioning | None
+    partitions: Mapping[str, str]
 
 
 class Warehouse:
@@ -75,7 +56,8 @@ class Warehouse:
         self.root = Folder(spark, location)
         self.prefix = prefix
         self._layers: set[str] = set()
-        self._registered: dict[Table, StructType] = {}
+        self._mounted: set[Table] = set()
+        self._registered: dict[Table, _Version] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -93,23 +75,29 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has ever been stored."""
-        return table in self._registered or bool(self._versions(table))
+        return table in self._registered or self._last_number(table) > 0
 
     def path_of(self, table: Table) -> str:
         """The folder under which all current files of an unpartitioned table lie."""
-        return self._stored_state(table)[0].path
+        return self._stored(table).folder.path
+
+    def partitioning_of(self, table: Table) -> Partitioning | None:
+        """How the table is partitioned at present."""
+        return self._current(table).partitioning
 
     def read(self, relation: Table | View) -> DataFrame:
         """The current rows of a table or published view, read by its qualified name."""
-        table = relation.source if isinstance(relation, View) else relation
-        if table not in self._registered:
-            self._register(table)
+        self._current(relation.source if isinstance(relation, View) else relation)
         return self.spark.table(self.name_of(relation))
 
+    def read_partitions(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
+        """Some or all partitions of a table, without its partition column."""
+        column, rows = self.partitioning_of(table).column, self.read(table)
+        return (rows if partitions is None else rows.where(F.col(column).isin(*partitions))).drop(column)
+
     def publish(self, view: View) -> DataFrame:
         """Define a view, which from now on follows its table through every replacement."""
-        if view.source not in self._registered:
-            self._register(view.source)
+        self._current(view.source)
         self._create_layer(view.layer)
         query = view.query.format(source=self.name_of(view.source))
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(view)} AS {query}")
@@ -117,9 +105,8 @@ class Warehouse:
 
     def mount(self, table: Table, path: str, schema: StructType) -> None:
         """Give Parquet data that lies elsewhere the table's name, for reading; it is never written to."""
-        self._create_layer(table.layer)
-        self._define(self.name_of(table), schema, Folder(self.spark, path), None, {})
-        self._registered[table] = schema
+        self._register(table, _Version(0, Folder(self.spark, path), schema, None, {}))
+        self._mounted.add(table)
 
     def create(self, table: Table, schema: StructType) -> None:
         """Store the table empty, with these columns, unless it exists."""
@@ -128,17 +115,20 @@ class Warehouse:
 
     def reset(self, table: Table, schema: StructType) -> None:
         """Make the table empty, with these columns."""
-        with self._new_version(table) as version:
-            version.write_text(_SCHEMA_FILE, schema.toNullable().json())
+        with self._new_version(table, schema, table.partitioning):
+            pass
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, partitioning: Partitioning | None = None) -> DataFrame:
         """Replace the table's rows and columns, and return it. ``rows`` may read the table itself.
 
         If the write fails, the earlier table stays as it was.
         """
-        with self._new_version(table) as version:
-            _write(rows, version if table.partitioning else version / "initial", table.partitioning)
-            version.write_text(_SCHEMA_FILE, rows.schema.toNullable().json())
+        partitioning = partitioning or table.partitioning
+        with self._new_version(table, rows.schema, partitioning) as folder:
+            if partitioning:
+                partitioning.gather(rows).write.parquet(folder.path, "append", partitioning.column)
+            else:
+                rows.write.parquet(f"{folder.path}/initial")
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame, load: str | None = None) -> DataFrame:
@@ -147,58 +137,107 @@ class Warehouse:
         A ``load`` name is stored once: appending under it again adds nothing and returns the rows that
         it added before. This is what lets a stopped job be run again.
         """
-        if table.partitioning:
-            raise ValueError(f"{table.name} is partitioned; use replace_partitions.")
         if load is not None and not re.fullmatch(r"[\w.-]+", load, re.ASCII):
             raise ValueError(f"Not a usable name for a load: {load!r}")
         self.create(table, rows.schema)
-        schema = self._checked_schema(table, rows)
-        folder, versions = self._folder(table), self._versions(table)
-        if not versions:
-            raise ValueError(f"{table.name} is mounted for reading only.")
-        target = folder / f"{versions[-1]}/load-{load or uuid.uuid4().hex}"
+        version = self._version_for(table, rows)
+        if version.partitioning:
+            raise ValueError(f"{table.name} is partitioned; use replace_partitions.")
+        target = version.folder / f"load-{load or uuid.uuid4().hex}"
         if not target.exists():
-            with folder.staging() as staging:
-                _write(rows, staging)
+            with self._folder(table).staging() as staging:
+                rows.write.parquet(staging.path, "append")
                 staging.rename(target)
         self.spark.catalog.refreshTable(self.name_of(table))
-        return self.spark.read.schema(schema).parquet(target.path)
-
-    def replace_partitions(self, table: Table, partitions: Sequence[int], rows: DataFrame) -> None:
-        """Make ``rows`` the content of these partitions, all at once, and leave the others untouched."""
-        self._checked_schema(table, rows)
-        names = {f"{table.partitioning.column}={value}" for value in partitions}
-        with self._new_version(table) as version:
-            _write(rows, version, table.partitioning)
-            written = {name for name in version.names() if "=" in name}
-            if written - names:
-                raise ValueError(f"Rows lie outside the partitions to replace: {sorted(written - names)}")
-            for emptied in names - written:
-                (version / emptied).create()
+        return self.spark.read.schema(version.schema).parquet(target.path)
+
+    def replace_partitions(
+        self, table: Table, partitions: Sequence[int], rows: DataFrame, kept: DataFrame | None = None
+    ) -> None:
+        """Make ``rows`` the content of these partitions, all at once, and leave the others untouched.
+
+        Rows that are ``kept`` from the same partitions already lie together, and are copied unshuffled.
+        """
+        version = self._version_for(table, rows)
+        partitioning = version.partitioning
+        if kept is None:
+            content = partitioning.gather(rows)
+        elif version.number % _REWRITES_PER_GATHERING == 0:
+            content = partitioning.gather(rows.unionByName(kept))
+        else:
+            content = partitioning.gather(rows).unionByName(partitioning.assign(kept))
+
+        names = {f"{partitioning.column}={value}" for value in partitions}
+        untouched = {name: place for name, place in version.partitions.items() if name not in names}
+        with self._new_version(table, version.schema, partitioning, untouched) as folder:
+            content.write.parquet(folder.path, "append", partitioning.column)
+            if strays := sorted(set(_partition_names(folder)) - names):
+                raise ValueError(f"Rows lie outside the partitions to replace: {strays}")
+
+    def superseded(self, table: Table) -> list[str]:
+        """The folders of earlier versions that the table no longer uses, for a retention job to remove."""
+        folder, version = self._folder(table), self._stored(table)
+        in_use = {place.partition("/")[0] for place in version.partitions.values()}
+        earlier = (_version_name(number) for number in self._numbers(table) if number < version.number)
+        return [f"{folder.path}/{name}" for name in earlier if name not in in_use]
 
     def _folder(self, table: Table) -> Folder:
         return self.root / f"{table.layer}/{table.name}"
 
-    def _versions(self, table: Table) -> list[str]:
-        return sorted(filter(_VERSION.fullmatch, self._folder(table).names()), key=lambda name: int(name[1:]))
+    def _numbers(self, table: Table) -> list[int]:
+        return sorted(int(match[1]) for match in map(_VERSION_NAME.fullmatch, self._folder(table).names()) if match)
+
+    def _last_number(self, table: Table) -> int:
+        return max(self._numbers(table), default=0)
 
     @contextmanager
-    def _new_version(self, table: Table) -> Iterator[Folder]:
+    def _new_version(
+        self,
+        table: Table,
+        schema: StructType,
+        partitioning: Partitioning | None,
+        inherited: Mapping[str, str] | None = None,
+    ) -> Iterator[Folder]:
         """A folder that becomes the table's next version if the block completes."""
-        folder, versions = self._folder(table), self._versions(table)
-        number = int(versions[-1][1:]) + 1 if versions else 1
+        folder, name = self._folder(table), _version_name(self._last_number(table) + 1)
         with folder.staging() as staging:
             yield staging
-            staging.rename(folder / f"v{number:06d}")
-        self._register(table)
-
-    def _checked_schema(self, table: Table, rows: DataFrame) -> StructType:
+            written = {partition: f"{name}/{partition}" for partition in _partition_names(staging)}
+            description = {
+                "schema": schema.toNullable().jsonValue(),
+                "partitioning": partitioning,
+                "partitions": {**(inherited or {}), **written},
+            }
+            staging.write_text(_DESCRIPTION_FILE, json.dumps(description))
+            staging.rename(folder / name)
+        self._mounted.discard(table)
+        self._register(table, self._stored(table))
+
+    def _stored(self, table: Table) -> _Version:
+        number = self._last_number(table)
+        if not number:
+            raise LookupError(f"No table {table.layer}.{table.name} is stored in {self.root.path}")
+        folder = self._folder(table) / _version_name(number)
+        description = json.loads(folder.read_text(_DESCRIPTION_FILE))
+        schema = StructType.fromJson(description["schema"])
+        partitioning = description["partitioning"] and Partitioning(*description["partitioning"])
+        return _Version(number, folder, schema, partitioning, description["partitions"])
+
+    def _current(self, table: Table) -> _Version:
         if table not in self._registered:
-            self._register(table)
-        schema = self._registered[table]
+            self._register(table, self._stored(table))
+        return self._registered[table]
+
+    def _version_for(self, table: Table, rows: DataFrame) -> _Version:
+        """The version to which ``rows`` can be added, even if another session has stored it."""
+        if table in self._mounted:
+            raise ValueError(f"{table.name} is mounted for reading only.")
+        if self._current(table).number != self._last_number(table):
+            self._register(table, self._stored(table))
+        schema = self._current(table).schema
         if sorted(rows.dtypes) != sorted((field.name, field.dataType.simpleString()) for field in schema):
             raise SchemaError(f"{table.name} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
-        return schema
+        return self._current(table)
 
     def _create_layer(self, layer: str) -> None:
         if layer not in self._layers:
@@ -208,62 +247,40 @@ class Warehouse:
             )
             self._layers.add(layer)
 
-    def _stored_state(self, table: Table) -> tuple[Folder, dict[str, str]]:
-        """The last complete version, which holds the schema, and the newest folder of each partition."""
-        folder = self._folder(table)
-        partitions: dict[str, str] = {}
-        for version in (folder / name for name in reversed(self._versions(table))):
-            names = version.names()
-            partitions = {name: f"{version.path}/{name}" for name in names if "=" in name} | partitions
-            if _SCHEMA_FILE in names:
-                return version, partitions
-        raise LookupError(f"No table {table.layer}.{table.name} is stored in {self.root.path}")
-
-    def _register(self, table: Table) -> None:
-        """Point the table's name in the catalog at what is stored."""
-        version, partitions = self._stored_state(table)
-        schema = StructType.fromJson(json.loads(version.read_text(_SCHEMA_FILE)))
+    def _register(self, table: Table, version: _Version) -> None:
+        """Point the table's name in the catalog at a version."""
         name = self.name_of(table)
         self._create_layer(table.layer)
         if not self.spark.catalog.tableExists(name):
-            self._define(name, schema, version, table.partitioning, partitions)
-        elif not table.partitioning and self.spark.table(name).schema == schema:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(version.path)}")
+            self._define(name, table, version)
+        elif not version.partitioning and self.spark.table(name).schema == version.schema:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(version.folder.path)}")
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}_next")
-            self._define(f"{name}_next", schema, version, table.partitioning, partitions)
+            self._define(f"{name}_next", table, version)
             self.spark.sql(f"DROP TABLE {name}")
             self.spark.sql(f"ALTER TABLE {name}_next RENAME TO {name}")
         self.spark.catalog.refreshTable(name)
-        self._registered[table] = schema
+        self._registered[table] = version
 
-    def _define(
-        self,
-        name: str,
-        schema: StructType,
-        version: Folder,
-        partitioning: Partitioning | None,
-        partitions: dict[str, str],
-    ) -> None:
+    def _define(self, name: str, table: Table, version: _Version) -> None:
         """Create an external table, which can be dropped from the catalog without losing its files."""
-        layout = (
-            f"PARTITIONED BY ({partitioning.column} INT)"
-            if partitioning
-            else "OPTIONS (recursiveFileLookup 'true')"
-        )
-        self.spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION {sql_string(version.path)}"
-        )
-        if partitions:
-            clauses = (f"PARTITION ({spec}) LOCATION {sql_string(path)}" for spec, path in partitions.items())
+        partitioning = version.partitioning
+        layout = f"PARTITIONED BY ({partitioning.column} INT)" if partitioning else "OPTIONS (recursiveFileLookup true)"
+        location = sql_string(version.folder.path)
+        self.spark.sql(f"CREATE TABLE {name} ({version.schema.toDDL()}) USING parquet {layout} LOCATION {location}")
+        if version.partitions:
+            root = self._folder(table).path
+            clauses = (
+                f"PARTITION ({partition}) LOCATION {sql_string(f'{root}/{place}')}"
+                for partition, place in version.partitions.items()
+            )
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}")
 
 
-def _write(rows: DataFrame, folder: Folder, partitioning: Partitioning | None = None) -> None:
-    if partitioning is None:
-        rows.write.mode("append").parquet(folder.path)
-        return
-    # Rebalancing gathers small partitions into one file each and splits large ones over many tasks.
-    column = partitioning.column
-    clustered = rows.withColumn(column, F.expr(partitioning.expression)).hint("rebalance", column)
-    clustered.write.mode("append").partitionBy(column).parquet(folder.path)
+def _version_name(number: int) -> str:
+    return f"v{number:06d}"
+
+
+def _partition_names(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if "=" in name]

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from decant import schemas
-from decant.changes.clients import CHANGE_ORDER, CLIENT_BUCKETS, apply_latest_changes
-from decant.changes.merging import add_to_journal, partitions_of, read_partitions
+from decant.changes.clients import CHANGE_ORDER, apply_latest_changes, client_buckets
+from decant.changes.merging import add_to_journal
 from decant.functions.churn import ABSENT, HIGH_RISK, risk_level_after_change
 from decant.operators.lookup import Lookup
 from decant.operators.ordered import latest_per_key, run_starts
@@ -15,11 +15,9 @@ from decant.session import materialize
 from decant.storage import Partitioning, Table, Warehouse
 from decant.streaming.runner import Pace, run_stream, stream_feed
 
-CURRENT_RISK = Table("business", "current_churn_risk", CLIENT_BUCKETS)
+CURRENT_RISK = Table("business", "current_churn_risk", client_buckets())
 RISK_JOURNAL = Table("curated", "risk_level_journal")
-HIGH_RISK_ALERTS = Table(
-    "business", "high_risk_alerts", Partitioning("alert_month", "year(changed_at) * 100 + month(changed_at)")
-)
+HIGH_RISK_ALERTS = Table("business", "high_risk_alerts", Partitioning.by_month("alert_month", "changed_at"))
 
 _ALERT = (
     "change_id bigint, clientnum bigint, changed_at timestamp_ntz, previous_level string, "
@@ -42,7 +40,7 @@ def stream_current_risk(warehouse: Warehouse, folder: str, pace: Pace = Pace())
 
     warehouse.create(CURRENT_RISK, latest.drop("change_id", "is_deleted").schema)
     run_stream(warehouse, CURRENT_RISK.name, latest, store, pace, output_mode="update")
-    return read_partitions(warehouse, CURRENT_RISK)
+    return warehouse.read_partitions(CURRENT_RISK)
 
 
 def stream_high_risk_alerts(warehouse: Warehouse, folder: str, pace: Pace = Pace()) -> DataFrame:
@@ -52,14 +50,18 @@ def stream_high_risk_alerts(warehouse: Warehouse, folder: str, pace: Pace = Pace
     in a batch, the alerts from its earliest change in that batch onwards are derived again.
     """
     levels = stream_feed(warehouse.spark, folder, schemas.CLIENT_FEED, pace).select(
-        "clientnum", *CHANGE_ORDER, risk_level_after_change().alias("level"), "avg_utilization_ratio", "months_inactive_12_mon"
+        "clientnum",
+        *CHANGE_ORDER,
+        risk_level_after_change().alias("level"),
+        "avg_utilization_ratio",
+        "months_inactive_12_mon",
     )
 
     def store(batch: DataFrame, load: str) -> None:
         named, _ = add_to_journal(warehouse, RISK_JOURNAL, batch, "clientnum", "changed_at", load)
         changes = materialize(_since_and_just_before(named.matching(warehouse.read(RISK_JOURNAL))))
-        if months := partitions_of(HIGH_RISK_ALERTS, changes.where("changed_at >= since")):
-            stored = read_partitions(warehouse, HIGH_RISK_ALERTS, months)
+        if months := HIGH_RISK_ALERTS.partitioning.values_in(changes.where("changed_at >= since")):
+            stored = warehouse.read_partitions(HIGH_RISK_ALERTS, months)
             kept = named.attach(stored).where("since IS NULL OR changed_at < since")
             derived = _alerts(changes).where("changed_at >= since")
             rows = kept.select(*stored.columns).union(derived.select(*stored.columns))
@@ -67,7 +69,7 @@ def stream_high_risk_alerts(warehouse: Warehouse, folder: str, pace: Pace = Pace
 
     warehouse.create(HIGH_RISK_ALERTS, StructType.fromDDL(_ALERT))
     run_stream(warehouse, HIGH_RISK_ALERTS.name, levels, store, pace)
-    return read_partitions(warehouse, HIGH_RISK_ALERTS)
+    return warehouse.read_partitions(HIGH_RISK_ALERTS)
 
 
 def _since_and_just_before(changes: DataFrame) -> DataFrame:

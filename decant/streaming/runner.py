@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from decant.session import default_settings
+from decant.sources.deliveries import SMALL_FILE_SETTINGS
 from decant.storage import Warehouse
 
 
@@ -60,6 +61,7 @@ def stream_settings(spark: SparkSession) -> dict[str, str]:
     """Keeps state off the heap, and keeps Spark from launching a task per file just to list a batch."""
     state_store = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     return {
+        **SMALL_FILE_SETTINGS,
         "spark.sql.streaming.stateStore.providerClass": state_store,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),

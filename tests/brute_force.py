@@ -7,6 +7,7 @@ import math
 import re
 import zipfile
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from decimal import Decimal
 from xml.dom import minidom
@@ -17,6 +18,7 @@ from decant import schemas
 from decant.sources.xlsx import MISSING_TEXTS
 
 _FIRST, _LAST = dt.date(1677, 9, 22), dt.date(2262, 4, 11)
+_DECIMAL = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", re.ASCII)
 
 
 @dataclass
@@ -53,9 +55,21 @@ class File:
             days = {key: _as_day(row.get("order_date"), serials) for key, row in rows.items()}
             rows = {key: row | {"order_date": days[key]} for key, row in rows.items() if days[key]}
         try:
-            return "loaded", {key: tuple(self._fit(row.get(f.name), f) for f in self.schema) for key, row in rows.items()}
+            typed = {key: tuple(self._fit(row.get(f.name), f) for f in self.schema) for key, row in rows.items()}
         except ValueError:
             return "bad_value", {}
+        return "loaded", typed
+
+    def misfits(self) -> Iterator[tuple]:
+        """Record key, header, column type and kind of each value that does not fit its column."""
+        for key, cells in self.records.items():
+            for header, _, value in cells:
+                if header is not None and snake(header) in self.schema.names:
+                    column = self.schema[snake(header)]
+                    try:
+                        self._fit(value, column)
+                    except ValueError:
+                        yield key, header, column.dataType.simpleString(), kind(value)
 
     def _fit(self, value, column):
         if value is None or column.dataType == schemas.DATE:
@@ -65,7 +79,7 @@ class File:
                 return value
             if isinstance(value, Decimal) and self.source == "sales":
                 return repr(float(value)).removesuffix(".0")
-        elif isinstance(value, Decimal) or re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", str(value), re.A):
+        elif isinstance(value, Decimal) or _DECIMAL.fullmatch(str(value)):
             number = Decimal(value)
             if column.dataType == schemas.REAL:
                 return float(number)
@@ -94,6 +108,10 @@ def number_value(value) -> float | None:
     return float(value) if isinstance(value, Decimal) else None
 
 
+def time_value(value) -> dt.datetime | None:
+    return value if isinstance(value, dt.datetime) else None
+
+
 def _as_day(value, serials: bool) -> dt.date | None:
     found = None
     if isinstance(value, dt.datetime):
@@ -120,8 +138,9 @@ def json_file(file_id: int, layout: str | None, content: str, received_at: dt.da
         return json.loads(text, parse_int=Decimal, parse_float=Decimal, parse_constant=refuse)
 
     file = File("bank", file_id, received_at, (layout, content))
+    lines = filter(str.strip, content.split("\n"))
     try:
-        document = [parse(line) for line in content.split("\n") if line.strip()] if layout == "lines" else parse(content)
+        document = list(map(parse, lines)) if layout == "lines" else parse(content)
     except ValueError:
         document = None
     wanted = {"records": list, "lines": list, "columns": dict}.get(layout, ())
@@ -152,7 +171,8 @@ def workbook_file(file_id: int, content: bytes, received_at: dt.datetime) -> Fil
     def text(node, name: str) -> str:
         return "".join(child.data for tag in node.getElementsByTagName(name) for child in tag.childNodes)
 
-    targets = {t.getAttribute("Id"): t.getAttribute("Target") for t in tags("xl/_rels/workbook.xml.rels", "Relationship")}
+    links = tags("xl/_rels/workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     sheet = targets[tags("xl/workbook.xml", "sheet")[0].getAttribute("r:id")].split("/")[-1]
     in_1904 = tags("xl/workbook.xml", "workbookPr")[0].getAttribute("date1904") == "1"
     day_zero = dt.datetime(1904, 1, 1) if in_1904 else dt.datetime(1899, 12, 30)
@@ -206,6 +226,15 @@ def json_fields(files: list[File]) -> list[tuple]:
     ]
 
 
+def workbook_cells(files: list[File]) -> list[tuple]:
+    return [
+        (file.file_id, int(row_no), col_no, kind(value), text_value(value), number_value(value), time_value(value))
+        for file in files
+        for row_no, cells in {"1": file.header_row, **file.records}.items()
+        for _, col_no, value in cells
+    ]
+
+
 def header_names(files: list[File]) -> set[tuple]:
     return {
         (file.source, file.file_id, header, name, "empty" if not name else "collision" if uses[name] > 1 else None)

@@ -25,6 +25,12 @@ from decant.storage.folders import Folder
 
 NAN, INF = math.nan, math.inf
 
+# Makes small inputs take the paths of large ones: nothing is broadcast and no partitions are merged.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def day(text: str) -> dt.date:
     return dt.date.fromisoformat(text)

@@ -11,6 +11,9 @@ from decant.storage import Warehouse
 from tests import builders
 from tests.builders import session_settings
 
+# Tests are many tiny jobs, on which the optimising compiler costs more time than it saves.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xmn512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -18,6 +21,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -58,9 +63,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_on_a_cluster(spark) -> Iterator[None]:
-    """Makes small inputs take the paths of large ones: nothing is broadcast and no partitions are merged."""
-    values = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, values):
+    with session_settings(spark, builders.AS_ON_A_CLUSTER):
         yield
 
 

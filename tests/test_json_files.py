@@ -5,10 +5,12 @@ import json
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from decant.plans import scans
 from decant.plans.branches import BANK_JSON
-from decant.sources import blocks, read_json
+from decant.session import materialize
+from decant.sources import blocks, read_json, values
 from decant.sources.json_files import decode_json
 from tests import brute_force
 from tests.builders import deliver, frame
@@ -27,35 +29,40 @@ DOCUMENTS = [
     ("columns", '{"a": {"gone": 1}, "b": {"0": {"nested": 1}}, "a": {"0": 2}}'),
     ("columns", '{"a": {}}'),
     ("columns", "{}"),
-    *(("records", text) for text in ("", "null", '{"a": 1}', "[1]", "[null]", '["{}"]', "[[]]", '[{"a": 1}', '[{"a": "x')),
-    *(("records", f'[{{"a": {value}}}]') for value in ("NaN", "Infinity", "'x'", "01", "+1", ".5", "1,", '"\t"', '"\\x"')),
-    *(("records", f'[{{"a": 1}}]{tail}') for tail in (" x", "[]", ",[]", "]", '],"ended":true}', "//")),
-    *(("lines", text) for text in ('{"a": 1}\n{"a":', '{"a":\n1}', '{"a": 1} {"a": 2}', '{"a": 1},{}', "[{}]", "{}\nnull")),
+    ("columns", '{"a:": {"0": ":", "1": "b: "}, "c": {"1": "\\":\\""}}'),
+    *(("records", text) for text in ("", "null", '{"a": 1}', "[1]", "[null]", '["{}"]', "[[]]")),
+    *(("records", text) for text in ('[{"a": 1}', '[{"a": "x')),
+    *(("records", f'[{{"a": {value}}}]') for value in ("NaN", "Infinity", "01", "+1", ".5", "1,")),
+    *(("records", f'[{{"a": {value}}}]') for value in ("'x'", '"\t"', '"\\x"')),
+    *(("records", f'[{{"a": 1}}]{tail}') for tail in (" x", "[]", ",[]", "]", '],"seal":"intact"}', "//")),
+    *(("lines", text) for text in ('{"a": 1}\n{"a":', '{"a":\n1}', '{"a": 1} {"a": 2}', '{"a": 1},{}')),
+    *(("lines", text) for text in ("[{}]", "{}\nnull")),
     *(("columns", text) for text in ("", "[]", '{"a": 1}', '{"a": null}', '{"a": [1]}', '{"a": {"0": 1}, "b": "{}"}')),
     ("csv", "[]"),
     (None, "[]"),
 ]
 
 
-def assert_decodes_like_the_standard_library(spark, documents, **options):
+def assert_decodes_like_the_standard_library(spark, documents):
     expected = [brute_force.json_file(number, *document) for number, document in enumerate(documents)]
     rows = [(number, *document) for number, document in enumerate(documents)]
-    decoded = decode_json(frame(spark, "file_id bigint, layout string, content string", rows), **options).checkpoint()
+    decoded = materialize(decode_json(frame(spark, "file_id bigint, layout string, content string", rows)))
 
     unreadable = {file_id for (file_id,) in rows_of(decoded.where("error IS NOT NULL").select("file_id"))}
     assert unreadable == {file.file_id for file in expected if not file.readable}
     readable = decoded.where(~decoded.file_id.isin(*unreadable))
     assert_same_rows(readable.select("file_id").distinct(), [(file.file_id,) for file in expected if file.readable])
     assert_same_rows(
-        readable.selectExpr("file_id", "explode(headers)").distinct(),
+        readable.selectExpr("file_id", "explode(map_values(headers))"),
         [(file.file_id, header) for file in expected for header in file.headers],
     )
     assert_same_rows(
         readable.selectExpr("file_id", "explode(records.record_key)"),
         [(file.file_id, key) for file in expected for key in file.records],
     )
-    values = ("if(kind = 'number', double(text), NULL)", "if(kind IN ('text', 'boolean'), text, NULL)")
-    cells = blocks.cells(readable).selectExpr("file_id", "record_key", "header", "kind", *values)
+    number = F.when(F.col("kind") == values.NUMBER, values.number(F.col("value")))
+    text = values.as_text(F.col("value"), (values.TEXT, values.BOOLEAN))
+    cells = blocks.cells(readable).select("file_id", "record_key", "key", "kind", number, text)
     assert_same_rows(cells, brute_force.json_fields(expected))
 
 
@@ -64,8 +71,9 @@ def test_odd_and_broken_documents(spark):
 
 
 texts = st.text(st.sampled_from("a1 \"'\\\n{}[],:é🍵"), max_size=4)
-values = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | texts
-objects = st.dictionaries(texts, values | st.lists(values, max_size=2) | st.dictionaries(texts, values, max_size=1), max_size=3)
+scalars = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | texts
+nested = st.lists(scalars, max_size=2) | st.dictionaries(texts, scalars, max_size=1)
+objects = st.dictionaries(texts, scalars | nested, max_size=3)
 documents = st.one_of(
     st.tuples(st.just("records"), st.lists(objects, max_size=3).map(json.dumps)),
     st.tuples(st.just("lines"), st.lists(objects.map(json.dumps), max_size=3).map("\n".join)),
@@ -92,8 +100,13 @@ def test_a_scan_reports_unreadable_files_and_goes_on(warehouse, tmp_path):
 
 def test_headers_collide_across_records(spark):
     content = '[{"Card Type": 1, "%": 2}, {"card_type": null, "Card Type": 3, "Age": 4}]'
-    files = frame(spark, "file_id bigint, received_at date, layout string, content string", [(1, None, "records", content)])
-    expected = [("Card Type", "card_type", "collision"), ("card_type", "card_type", "collision"), ("%", "", "empty"), ("Age", "age", None)]
+    files = frame(spark, "file_id bigint, layout string, content string", [(1, "records", content)])
+    expected = [
+        ("Card Type", "card_type", "collision"),
+        ("card_type", "card_type", "collision"),
+        ("%", "", "empty"),
+        ("Age", "age", None),
+    ]
     assert_same_rows(scans.header_names(BANK_JSON, files).drop("file_id"), expected)
 
 
@@ -104,7 +117,12 @@ def test_read_json_detects_layouts_and_infers_types_over_all_files(spark, tmp_pa
     (tmp_path / "d.json").write_text("[]")
     table = read_json(spark, str(tmp_path))
     assert table.dtypes == [("client_num", "bigint"), ("limit", "double"), ("ok", "boolean"), ("tags", "string")]
-    expected = [(1, 2.0, None, '{"k":"v"}'), (2, 2.5, True, None), (3, None, None, '{"k":"} {"}'), (None, None, None, "none")]
+    expected = [
+        (1, 2.0, None, '{"k":"v"}'),
+        (2, 2.5, True, None),
+        (3, None, None, '{"k":"} {"}'),
+        (None, None, None, "none"),
+    ]
     assert_same_rows(table, expected)
     assert_same_rows(read_json(spark, f"{tmp_path}/*.jsonl", "lines", "client_num double"), [(3.0,), (None,)])
 

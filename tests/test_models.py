@@ -117,9 +117,16 @@ def test_held_out_labels_do_not_reach_the_scorecard_and_every_record_is_scored(s
 
 
 def test_reasons_are_the_fields_with_the_most_points(spark):
-    points = {"customer_age": {0: -1.0, 60: 0.5}, "total_trans_ct": {0: 2.0, 30: -1.0, None: 0.25}}
-    records = [{"clientnum": n, "customer_age": age, "total_trans_ct": count} for n, (age, count) in enumerate([(70, 5), (20, None), (20, 99)])]
-    reasons = scorecard.risk_reasons(scorecard.Scorecard(0.0, points), curate_clients(frame(spark, schemas.CLIENTS, records)))
+    card = scorecard.Scorecard(
+        base=0.0,
+        cuts={"customer_age": [60.0], "total_trans_ct": [30.0]},
+        points={"customer_age": [-1.0, 0.5, 0.0], "total_trans_ct": [2.0, -1.0, 0.25]},
+    )
+    records = [
+        {"clientnum": number, "customer_age": age, "total_trans_ct": count}
+        for number, (age, count) in enumerate([(70, 5), (20, None), (20, 99)])
+    ]
+    reasons = scorecard.risk_reasons(card, curate_clients(frame(spark, schemas.CLIENTS, records)))
     expected = [
         (0, 1, "total_trans_ct", 5.0, np.exp(2.0)),
         (0, 2, "customer_age", 70.0, np.exp(0.5)),

@@ -4,8 +4,9 @@ import pytest
 
 from decant.catalogue import named_queries
 from decant.sqlfiles import plain_sql
-from tests.builders import session_settings
+from tests.builders import AS_ON_A_CLUSTER, session_settings
 from tests.compare import assert_matches_sql
+from tests.together import results_of, selected_names
 
 QUERIES = named_queries()
 
@@ -35,19 +36,33 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark, small_data):
+    return results_of(spark, QUERIES, selected_names(request, test_on_sample_data), small_data)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_data(request, spark, awkward_data):
+    """Without broadcasts, and in a time zone that once skipped a whole day."""
+    with session_settings(spark, {**AS_ON_A_CLUSTER, "spark.sql.session.timeZone": "Pacific/Apia"}):
+        return results_of(spark, QUERIES, selected_names(request, test_on_awkward_data), awkward_data)
+
+
+@pytest.fixture(scope="module")
+def on_empty_data(request, spark, empty_data):
+    return results_of(spark, QUERIES, selected_names(request, test_on_empty_data), empty_data)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_data(spark, small_data, name):
-    assert_matches_sql(QUERIES[name](spark, small_data), plain_sql(STATEMENTS.get(name, name)), small_data)
+def test_on_sample_data(on_sample_data, small_data, name):
+    assert_matches_sql(on_sample_data[name].result(), plain_sql(STATEMENTS.get(name, name)), small_data)
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_data_in_a_time_zone_that_skipped_a_day(spark, awkward_data, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
-        result = QUERIES[name](spark, awkward_data)
-        assert_matches_sql(result, plain_sql(STATEMENTS.get(name, name)), awkward_data)
+def test_on_awkward_data(on_awkward_data, awkward_data, name):
+    assert_matches_sql(on_awkward_data[name].result(), plain_sql(STATEMENTS.get(name, name)), awkward_data)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_data(spark, empty_data, name):
-    assert len(QUERIES[name](spark, empty_data).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_on_empty_data(on_empty_data, name):
+    assert len(on_empty_data[name].result().collect()) == ROWS_WITHOUT_DATA.get(name, 0)

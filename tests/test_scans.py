@@ -1,10 +1,14 @@
-"""Headers, types and drift of the archived sample files, against brute force."""
+"""Headers, types, drift and loads of the archived sample files, against brute force."""
 
 from collections import defaultdict
 
 import pytest
 
 from decant.plans import queries
+from decant.plans.branches import BANK_JSON, SALES_WORKBOOKS
+from decant.plans.ingest import load_files
+from decant.sources.datasets import JSON_ARCHIVE, WORKBOOK_ARCHIVE
+from decant.sources.deliveries import archived_deliveries
 from tests import brute_force
 from tests.compare import assert_same_rows
 
@@ -42,3 +46,18 @@ def test_schema_drift(spark, medium_data, files):
             sightings[file.source, file.received_at.date().replace(day=1), name, drift].append(file.received_at)
     expected = [(*drift, len(times), min(times)) for drift, times in sightings.items()]
     assert_same_rows(queries.source_schema_drift(spark, medium_data), expected)
+
+
+def test_misfit_values(spark, medium_data, files):
+    expected = [(file.source, file.file_id, *misfit) for file in files for misfit in file.misfits()]
+    assert expected
+    assert_same_rows(queries.source_misfit_values(spark, medium_data).drop("value"), expected)
+
+
+@pytest.mark.parametrize(("source", "archive"), [(BANK_JSON, JSON_ARCHIVE), (SALES_WORKBOOKS, WORKBOOK_ARCHIVE)])
+def test_a_load_straight_from_an_archive(spark, warehouse, medium_data, files, source, archive):
+    files = [file for file in files if file.source == source.name]
+    load = load_files(warehouse, source, archived_deliveries(archive.read(spark, medium_data)))
+    assert_same_rows(load.rows, [row for file in files for row in file.load()[1].values()])
+    audit = load.audit.select("source", "file_id", "status", "rows_read", "rows_rejected", "rows_loaded")
+    assert_same_rows(audit, brute_force.audit(files))

@@ -9,10 +9,10 @@ from tests.builders import deliver, frame, time, workbook, workbook_of_xml
 from tests.compare import assert_same_rows, rows_of
 
 
-def values(cells: str, **options) -> list[tuple]:
-    """Kind and text of each value in a sheet of one row."""
+def values(cells: str, **options) -> list[str]:
+    """The values in a sheet of one row."""
     rows = Workbook(workbook_of_xml(f"<row>{cells}</row>", **options)).rows()
-    return [(kind, text) for _, row in rows for _, kind, text in row]
+    return [value for _, row in rows for value in row.values()]
 
 
 def archive(spark, *contents: bytes):
@@ -27,7 +27,7 @@ def test_texts_of_every_kind():
         '<c t="str"><f>A1</f><v>result</v></c><c t="str"><v>a_x000D_b_x005F_x000D_</v></c><c t="str"><v> NA</v></c>'
     )
     expected = ["styled", " plain ", "a & b", "result", "a\rb_x000D_", " NA"]
-    assert values(cells, shared=shared) == [("text", text) for text in expected]
+    assert values(cells, shared=shared) == [f"'{text}" for text in expected]
 
 
 def test_missing_values():
@@ -38,26 +38,26 @@ def test_missing_values():
 def test_numbers_in_their_shortest_form_and_booleans():
     stored = ["1", "1.0", "2.5000000000000001", "1E+3", "1e-7", "-0.0", "9007199254740993"]
     expected = ["1", "1", "2.5", "1000", "0.0000001", "0", "9007199254740993"]
-    assert values("".join(f"<c><v>{number}</v></c>" for number in stored)) == [("number", text) for text in expected]
-    assert values('<c t="b"><v>1</v></c><c t="b"><v>0</v></c>') == [("boolean", "true"), ("boolean", "false")]
+    assert values("".join(f"<c><v>{number}</v></c>" for number in stored)) == expected
+    assert values('<c t="b"><v>1</v></c><c t="b"><v>0</v></c>') == ["true", "false"]
 
 
 def test_dates_by_style_in_both_date_systems():
     cells = '<c s="1"><v>44259.999999</v></c><c s="2"><v>0.5</v></c><c s="3"><v>7</v></c><c s="4"><v>1e9</v></c>'
-    assert values(cells) == [("date", "2021-03-05 00:00:00"), ("date", "1899-12-30 12:00:00"), ("number", "7"), ("date", None)]
-    assert values('<c s="1"><v>1</v></c><c><v>1</v></c>', date_system=1904) == [("date", "1904-01-02 00:00:00"), ("number", "1")]
-    assert values('<c t="d"><v>2021-03-04T10:00:00.6Z</v></c>') == [("date", "2021-03-04 10:00:01")]
+    assert values(cells) == ["@2021-03-05 00:00:00", "@1899-12-30 12:00:00", "7", "@"]
+    assert values('<c s="1"><v>1</v></c><c><v>1</v></c>', date_system=1904) == ["@1904-01-02 00:00:00", "1"]
+    assert values('<c t="d"><v>2021-03-04T10:00:00.6Z</v></c>') == ["@2021-03-04 10:00:01"]
 
 
 def test_positions_may_be_skipped_or_left_implicit():
     sheet = '<row r="3"><c r="AB3"><v>1</v></c><c><v>2</v></c></row><row/><row><c><v>3</v></c></row>'
     rows = list(Workbook(workbook_of_xml(sheet, namespace="http://purl.oclc.org/ooxml/spreadsheetml/main")).rows())
-    assert rows == [(3, [(28, "number", "1"), (29, "number", "2")]), (5, [(1, "number", "3")])]
+    assert rows == [(3, {28: "1", 29: "2"}), (5, {1: "3"})]
 
 
 def test_a_large_sheet_leaves_in_bounded_blocks(spark):
     decoded = decode_workbooks(archive(spark, workbook(["n"], *([n] for n in range(25)))), block_rows=10)
-    assert rows_of(decoded.selectExpr("headers", "size(records)")) == [(["n"], 10), (["n"], 10), (["n"], 5)]
+    assert rows_of(decoded.selectExpr("headers[1]", "size(records)")) == [("n", 10), ("n", 10), ("n", 5)]
 
 
 def test_a_scan_reports_unreadable_files_and_goes_on(warehouse, tmp_path):
@@ -88,4 +88,5 @@ def test_read_xlsx_infers_types_over_all_files(spark, tmp_path):
     (tmp_path / "b.xlsx").write_bytes(workbook(["SIZE", "QTY"], ["large", 2.0], [], [time("2021-03-04"), "N/A"]))
     table = read_xlsx(spark, str(tmp_path))
     assert table.dtypes == [("order_date", "timestamp_ntz"), ("qty", "bigint"), ("size", "string")]
-    assert_same_rows(table, [(time("2021-03-04 10:00"), 1, "2.5"), (None, 2, "large"), (None, None, "2021-03-04 00:00:00")])
+    expected = [(time("2021-03-04 10:00"), 1, "2.5"), (None, 2, "large"), (None, None, "2021-03-04 00:00:00")]
+    assert_same_rows(table, expected)
