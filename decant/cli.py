@@ -11,8 +11,9 @@ from decant.catalogue import named_queries
 from decant.changes import clients, orders
 from decant.plans.branches import BANK, SALES, Branch
 from decant.plans.ingest import ingest
-from decant.plans.refresh import control_totals, refresh
+from decant.plans.refresh import control_totals, rebuild, refresh
 from decant.quality.reconciliation import reconcile_layers
+from decant.session import small_table
 from decant.storage import Warehouse
 from decant.streaming import files, risk, sales
 from decant.streaming.new_files import ingest_new_files
@@ -48,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(truncate=60)
+        result.show(args.rows, truncate=120)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -63,6 +64,15 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest_new_files(warehouse, folders) if args.new_only else ingest(warehouse, folders, args.load)
 
 
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = _warehouse(spark, args)
+    branches = [branch for branch in (BANK, SALES) if warehouse.exists(branch.source.raw)]
+    if not branches:
+        raise LookupError(f"No raw table is stored in {warehouse.root.path}")
+    rebuild(warehouse, branches)
+    return control_totals(warehouse, branches)
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = _warehouse(spark, args)
     if args.changes == "orders":
@@ -89,6 +99,12 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reconcile_layers(warehouse)
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = _warehouse(spark, args)
+    rows = [(table.layer, table.name, path) for table in warehouse.tables() for path in warehouse.superseded(table)]
+    return small_table(spark, rows, "layer string, table_name string, folder string")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return named_queries()[args.name](spark, args.data)
 
@@ -104,6 +120,7 @@ def _folders(args: argparse.Namespace) -> dict[Branch, str]:
 def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
+    output.add_argument("--rows", type=int, default=20, help="how many rows to show")
     stored = argparse.ArgumentParser(add_help=False, parents=[output])
     stored.add_argument("--warehouse", required=True, help="the folder that holds the three layers")
     stored.add_argument("--prefix", default="decant", help="the layers are the schemas PREFIX_raw and so on")
@@ -125,6 +142,8 @@ def _parser() -> argparse.ArgumentParser:
     modes.add_argument("--new-only", action="store_true", help="load only new files, and skip resends")
     modes.add_argument("--load", help="a name under which this run can be repeated without doubling rows")
 
+    command("rebuild", _rebuild, stored, "rebuild the curated and business layers from the raw layer")
+
     merge = command("merge", _merge, stored, "merge a feed of changes into the current table")
     merge.add_argument("changes", choices=["orders", "clients"])
     merge.add_argument("--feed", required=True, help="a Parquet file or folder of changes")
@@ -137,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("view", _view, stored, "read a business view").add_argument("name", choices=_VIEWS)
     command("reconcile", _reconcile, stored, "fail unless the sales layers agree month by month")
+    command("superseded", _superseded, stored, "list the folders of table versions that are no longer in use")
 
     query = command("query", _query, output, "run a named query")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the command 'list'")

@@ -1,7 +1,7 @@
 """Rebuilding all three layers from the delivered files."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -46,10 +46,15 @@ def refresh(warehouse: Warehouse, folders: Mapping[Branch, str]) -> None:
     concurrently(spark, lambda source: _reset(warehouse, source), files)
     logger.info("Loading the delivered files.")
     concurrently(spark, lambda source: load_files(warehouse, source, files[source]), files)
+    rebuild(warehouse, folders)
+
+
+def rebuild(warehouse: Warehouse, branches: Collection[Branch]) -> None:
+    """Replace the branches' curated tables from raw as it stands, and then publish their views."""
     logger.info("Replacing the curated layer.")
-    concurrently(spark, lambda branch: rebuild_curated(warehouse, branch), folders)
+    concurrently(warehouse.spark, lambda branch: rebuild_curated(warehouse, branch), branches)
     logger.info("Publishing the business layer.")
-    for branch in folders:
+    for branch in branches:
         warehouse.publish(branch.view)
 
 

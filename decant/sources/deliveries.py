@@ -9,16 +9,20 @@ A file without a stamp is identified by a hash of its path, counts as received w
 modified (in UTC), and has its layout detected.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decant.session import small_table
-from decant.storage.folders import Folder
+from decant.storage.folders import Entry, Folder
 
 DETECT_LAYOUT = "<detect>"
 STAMP_TIME_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 
 _STAMP = r"/(-?\d+)__(\d{8}T\d{6}\.\d{6})__([a-z0-9-]+)__[^/]*\z"
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # For jobs that read deliveries. By default Spark reckons 4 MB for opening a file, which gives a task, and an
@@ -28,7 +32,7 @@ SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "4096"}
 
 def read_deliveries(spark: SparkSession, path: str, layout: str = DETECT_LAYOUT) -> DataFrame:
     """One row for each file in a folder or glob. ``layout`` applies to the files without a stamp."""
-    empty = empty_deliveries(spark, path, layout)
+    empty = _empty_deliveries(spark, Folder(spark, path).files(), layout)
     files = _identified(spark.read.format("binaryFile").schema(_BINARY_FILE).load(path), layout)
     return files if empty is None else files.union(empty)
 
@@ -40,19 +44,31 @@ def archived_deliveries(archive: DataFrame) -> DataFrame:
 
 
 def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in a folder, however old they are, as a stream.
-
-    Spark starts a batch for an empty file but gives it no row; see :func:`empty_deliveries`.
-    """
+    """The files that arrive in a folder, however old they are. Pass each batch to :func:`mended_batch`."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("maxFileAge", "100000d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _identified(reader.load(folder), DETECT_LAYOUT)
 
 
-def empty_deliveries(spark: SparkSession, path: str, layout: str = DETECT_LAYOUT) -> DataFrame | None:
+def mended_batch(batch: DataFrame, folder: str, known: DataFrame | None = None) -> DataFrame:
+    """A batch of :func:`stream_deliveries` with two faults of Spark's file source made good.
+
+    For each name such as ``sales [1].xlsx``, which looks like a glob, the source reads the whole batch once
+    more. And it gives no row for an empty file, so those are added unless their ``file_id`` is ``known``.
+    """
+    entries = Folder(batch.sparkSession, folder).files()
+    if any(_GLOB_CHARACTER.search(entry.path) for entry in entries):
+        batch = batch.dropDuplicates(["path"])
+    empty = _empty_deliveries(batch.sparkSession, entries, DETECT_LAYOUT)
+    if empty is None:
+        return batch
+    return batch.unionByName(empty if known is None else empty.join(known, "file_id", "left_anti"))
+
+
+def _empty_deliveries(spark: SparkSession, entries: Sequence[Entry], layout: str) -> DataFrame | None:
     """The files of zero bytes, which Spark's file sources pass over; None if there are none."""
-    empty = [entry for entry in Folder(spark, path).files() if entry.size == 0]
+    empty = [entry for entry in entries if entry.size == 0]
     if not empty:
         return None
     listing = small_table(spark, [(entry.path, entry.modified_millis) for entry in empty], "path string, at bigint")

@@ -73,6 +73,11 @@ class Warehouse:
         """The layer-qualified name under which SQL finds a table or view."""
         return f"{self.prefix}_{relation.layer}.{relation.name}"
 
+    def tables(self) -> list[Table]:
+        """The tables that are stored at this location."""
+        found = (Table(layer, name) for layer in LAYERS for name in (self.root / layer).names())
+        return list(filter(self._last_number, found))
+
     def exists(self, table: Table) -> bool:
         """Whether the table has ever been stored."""
         return table in self._registered or self._last_number(table) > 0

@@ -11,7 +11,7 @@ from decant.plans.branches import BANK_JSON, SALES_WORKBOOKS, Source
 from decant.plans.business import customer_churn_risk
 from decant.plans.curated import curate_clients, curate_sales
 from decant.plans.ingest import load_files
-from decant.sources.deliveries import empty_deliveries, stream_deliveries
+from decant.sources.deliveries import mended_batch, stream_deliveries
 from decant.storage import Table, Warehouse
 from decant.streaming.runner import Pace, run_stream
 
@@ -48,11 +48,9 @@ def _stream_files(
     """Append each batch's accepted files to the raw and curated tables; rejected ones are set aside."""
     spark = warehouse.spark
 
-    def store(files: DataFrame, load: str) -> None:
-        if (empty := empty_deliveries(spark, folder)) is not None:
-            if warehouse.exists(source.audit):
-                empty = empty.join(warehouse.read(source.audit).where("rows_read = 0"), "file_id", "left_anti")
-            files = files.unionByName(empty)
+    def store(batch: DataFrame, load: str) -> None:
+        audited = warehouse.read(source.audit).where("rows_read = 0") if warehouse.exists(source.audit) else None
+        files = mended_batch(batch, folder, known=audited)
         warehouse.append(curated, curate(load_files(warehouse, source, files, load).rows), load)
 
     no_rows = spark.createDataFrame([], f"file_id bigint, record_key string, fields {source.schema.simpleString()}")

@@ -21,8 +21,8 @@ def halves(feed):
 
 
 def line(order_id, order_date, quantity=1, line_id=None, sent_on=1) -> dict:
-    sent_at = time(f"2025-01-{sent_on:02d}")
-    return {"order_id": order_id, "order_date": order_date, "quantity": quantity, "line_id": line_id, "sent_at": sent_at}
+    sent = {"line_id": line_id, "sent_at": time(f"2025-01-{sent_on:02d}")}
+    return {"order_id": order_id, "order_date": order_date, "quantity": quantity, **sent}
 
 
 def test_orders_merged_in_parts_with_a_stop_and_a_repeat(spark, warehouse, awkward_data):
@@ -57,6 +57,16 @@ def test_clients_merged_in_parts_with_a_stop_and_a_repeat(spark, warehouse, awkw
     assert_matches_sql(clients.merge_clients(warehouse, first), plain_sql("bank_customer_upsert"), awkward_data)
 
 
+def test_a_client_table_that_has_outgrown_its_buckets_gets_more(spark, warehouse, awkward_data, monkeypatch):
+    clients.start_current_clients(warehouse, datasets.RAW_CLIENTS.read(spark, awkward_data))
+    monkeypatch.setattr(clients, "_RECORDS_PER_BUCKET", 20)
+    for increment in halves(datasets.CLIENT_FEED.read(spark, awkward_data)):
+        warehouse = reopened(warehouse)
+        merged = clients.merge_clients(warehouse, increment)
+    assert warehouse.read(clients.CURRENT_CLIENTS).select("client_bucket").distinct().count() > 8
+    assert_matches_sql(merged, plain_sql("bank_customer_upsert"), awkward_data)
+
+
 def test_a_late_older_change_does_not_bring_back_a_deleted_client(spark, warehouse):
     clients.start_current_clients(warehouse, frame(spark, schemas.CLIENTS, [{"clientnum": 1}, {"clientnum": 1}, {}]))
     deletion = {"change_id": 1, "changed_at": time("2025-01-09"), "is_deleted": True, "clientnum": 1}

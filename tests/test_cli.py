@@ -32,13 +32,16 @@ def test_from_plain_files_to_views_reports_and_merges(spark, tmp_path):
         main([*arguments, *stored, "--output", output])
         return spark.read.parquet(output)
 
-    (tmp_path / "sales.xlsx").write_bytes(workbook(["Order ID", "Order Date", "Product ID", "Quantity"], ["O1", 44259, "R-M-1", 2]))
+    sales = workbook(["Order ID", "Order Date", "Product ID", "Quantity"], ["O1", 44259, "R-M-1", 2])
+    (tmp_path / "sales.xlsx").write_bytes(sales)
     assert run("refresh", "--workbooks", str(tmp_path / "sales.xlsx")).count() == 3
     assert_same_rows(run("view", "daily_sales_report"), [(day("2021-03-04"), "Regular", 10.0, 1, 5.0)])
+    assert run("rebuild").count() == 3
     assert run("reconcile").first().reported_sales == 10.0
     assert run("query", "product_mix", "--data", location).first().medium_sales == 10.0
 
-    correction = {"line_id": 1, "sent_at": time("2025-01-01"), "order_id": "O1", "order_date": day("2021-03-04"), "quantity": 3}
-    feed = arrive(tmp_path / "feed", schemas.SALES_FEED, [correction])
+    correction = {"order_id": "O1", "order_date": day("2021-03-04"), "quantity": 3}
+    feed = arrive(tmp_path / "feed", schemas.SALES_FEED, [{"line_id": 1, "sent_at": time("2025-01-01"), **correction}])
     assert_same_rows(run("merge", "orders", "--feed", feed).select("sales"), [(15.0,)])
     assert run("stream", "load-monitor", "--folder", feed).first().late_lines == 1
+    assert "current_coffee_sales" in {row.table_name for row in run("superseded").collect()}

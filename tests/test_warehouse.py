@@ -78,6 +78,23 @@ def test_replacing_partitions_leaves_the_others_files_alone(spark, warehouse):
     assert warehouse.read(BY_TENS).where("tens = 2").select("_metadata.file_path").first() == untouched
 
 
+def test_repeated_rewrites_keep_all_rows_and_gather_their_files_now_and_then(spark, warehouse):
+    warehouse.replace(BY_TENS, spark.range(0, 11, 10))
+    for _ in range(10):
+        warehouse.replace_partitions(BY_TENS, [0], spark.range(1, 2), kept=warehouse.read_partitions(BY_TENS, [0]))
+    assert ids(warehouse.read(BY_TENS)) == [0, *[1] * 10, 10]
+    assert len(warehouse.read(BY_TENS).inputFiles()) == 2
+
+
+def test_a_version_is_superseded_once_none_of_its_partitions_is_in_use(spark, warehouse):
+    warehouse.replace(BY_TENS, spark.range(20))
+    for _ in range(2):
+        warehouse.replace_partitions(BY_TENS, [0], spark.range(5))
+    assert [Path(folder).name for folder in warehouse.superseded(BY_TENS)] == ["v000002"]
+    warehouse.replace_partitions(BY_TENS, [1], spark.range(0))
+    assert [Path(folder).name for folder in warehouse.superseded(BY_TENS)] == ["v000001", "v000002"]
+
+
 def test_rows_outside_the_partitions_to_replace_are_refused(spark, warehouse):
     warehouse.replace(BY_TENS, spark.range(20))
     with pytest.raises(ValueError, match="tens=1"):
@@ -108,8 +125,9 @@ def test_a_mounted_dataset_is_never_written_to(spark, small_data):
 
 def test_a_raw_table_keeps_its_types_and_takes_no_part_of_a_bad_delivery(spark, warehouse):
     append_raw(warehouse, RAW_SALES, frame(spark, "quantity string, order_id string", [("2", "O1")]))
+    one_fraction = spark.range(0, 8, numPartitions=4).selectExpr("if(id = 7, 2.5D, 1) AS quantity")
     with pytest.raises(Exception, match="does not fit column quantity"):
-        append_raw(warehouse, RAW_SALES, spark.range(0, 8, numPartitions=4).selectExpr("if(id = 7, 2.5D, 1) AS quantity"))
+        append_raw(warehouse, RAW_SALES, one_fraction)
     assert_same_rows(warehouse.read(RAW_SALES).select("order_id", "quantity", "email"), [("O1", 2, None)])
     reset_raw(warehouse, RAW_SALES)
     assert warehouse.read(RAW_SALES).schema == schemas.SALES
