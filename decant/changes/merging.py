@@ -31,9 +31,14 @@ def add_to_journal(
 
 def replace_keys(warehouse: Warehouse, table: Table, partitions: Sequence[int], keys: Lookup, rows: DataFrame) -> None:
     """Delete the rows that have one of ``keys`` and insert ``rows``, rewriting only these partitions."""
-    if partitions:
-        kept = keys.others(warehouse.read_partitions(table, partitions))
+    if not partitions:
+        return
+    kept = keys.others(warehouse.read_partitions(table, partitions))
+    if keys.is_small:
         warehouse.replace_partitions(table, partitions, rows, kept)
+    else:
+        # The join has shuffled the kept rows by key, so they have to be gathered again like the new ones.
+        warehouse.replace_partitions(table, partitions, rows.unionByName(kept))
 
 
 def in_periods_of(rows: DataFrame, column: str) -> Column:

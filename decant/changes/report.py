@@ -44,12 +44,14 @@ class IncrementalReport:
     def apply(self, feed: DataFrame, load: str | None = None) -> None:
         """Bring the report up to date with an increment of the feed. Rows that lose all lines go."""
         warehouse = self._warehouse
-        lines = feed.select(*SALES_INPUTS, *FEED_COLUMNS)
+        # Both tables are written in order of day, so that reading some days skips the others.
+        lines = feed.select(*SALES_INPUTS, *FEED_COLUMNS).sortWithinPartitions("order_date")
         named, _ = add_to_journal(warehouse, self._journal, lines, "order_id", "sent_at", load)
         journal = warehouse.read(self._journal)
 
         versions = named.matching(self._with_raw(journal).select("order_id", "order_date", "sent_at"))
-        touched = in_periods_of(warehouse.append(self._order_days, _order_days(versions), load), "order_date")
+        order_days = _order_days(versions).sortWithinPartitions("order_date")
+        touched = in_periods_of(warehouse.append(self._order_days, order_days, load), "order_date")
 
         outdated = warehouse.read(self._order_days).where(touched & F.col("has_outdated_lines"))
         latest = outdated.groupBy("order_id").agg(F.max("latest_sent_at").alias("latest_sent_at"))

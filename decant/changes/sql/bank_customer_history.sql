@@ -14,5 +14,7 @@ turning_points AS (
     WINDOW client AS (PARTITION BY clientnum ORDER BY changed_at)
     QUALIFY is_deleted OR lag(is_deleted, 1, true) OVER client OR record IS DISTINCT FROM lag(record) OVER client
 ),
-periods AS (SELECT *, lead(changed_at) OVER (PARTITION BY clientnum ORDER BY changed_at) AS valid_to FROM turning_points)
+periods AS (
+    SELECT *, lead(changed_at) OVER (PARTITION BY clientnum ORDER BY changed_at) AS valid_to FROM turning_points
+)
 SELECT clientnum, unnest(record), changed_at AS valid_from, valid_to FROM periods WHERE NOT is_deleted

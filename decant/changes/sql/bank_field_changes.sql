@@ -2,7 +2,8 @@ WITH history AS ({{ bank_customer_history }}),
 fields AS (
     SELECT * REPLACE (if(value = '-0.0', '0.0', value) AS value)
     FROM (
-        SELECT clientnum, valid_from, valid_to, COLUMNS(* EXCLUDE (clientnum, valid_from, valid_to))::VARCHAR FROM history
+        SELECT clientnum, valid_from, valid_to, COLUMNS(* EXCLUDE (clientnum, valid_from, valid_to))::VARCHAR
+        FROM history
     )
     UNPIVOT INCLUDE NULLS (value FOR field IN (* EXCLUDE (clientnum, valid_from, valid_to)))
 )

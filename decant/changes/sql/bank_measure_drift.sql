@@ -16,7 +16,8 @@ measured AS (
 ranked AS (
     SELECT
         *,
-        sum(loaded) OVER (PARTITION BY measure ORDER BY value) - sum(loaded) OVER (PARTITION BY measure, value) AS below,
+        sum(loaded) OVER (PARTITION BY measure ORDER BY value)
+            - sum(loaded) OVER (PARTITION BY measure, value) AS below,
         sum(loaded) OVER (PARTITION BY measure)::BIGINT AS loaded_count,
         sum(1 - loaded) OVER (PARTITION BY measure)::BIGINT AS changed_count
     FROM measured

@@ -10,6 +10,8 @@ records AS (
     UNION ALL BY NAME
     FROM standing WHERE NOT is_deleted
 )
-SELECT month, {{ risk_level }} AS churn_risk_level, count(*) AS record_count, sum({{ is_churned }})::BIGINT AS churned_count
+SELECT
+    month, {{ risk_level }} AS churn_risk_level,
+    count(*) AS record_count, sum({{ is_churned }})::BIGINT AS churned_count
 FROM records
 GROUP BY ALL

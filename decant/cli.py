@@ -19,6 +19,12 @@ from decant.streaming import files, risk, sales
 from decant.streaming.new_files import ingest_new_files
 from decant.streaming.runner import Pace
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A stream makes checkpoints in every batch; let Spark remove those that nothing refers to any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 _VIEWS = {branch.view.name: branch.view for branch in (SALES, BANK)}
 
 _STREAMS = {
@@ -44,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error("give --json, --workbooks or both")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("decant").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"decant {args.command}").config("spark.ui.enabled", False).getOrCreate()
+    spark = SparkSession.builder.appName(f"decant {args.command}").config(map=_SESSION_SETTINGS).getOrCreate()
     result = args.run(spark, args)
     if args.output:
         result.write.parquet(args.output)

@@ -37,12 +37,9 @@ def code_segments(code: Column, layout: CodeLayout = "positional") -> CodeSegmen
         return by_position
     if layout != "delimited":
         raise ValueError(f"Unknown product code layout: {layout!r}")
-    hyphenated = by_position.roast == "-"
+    hyphenated, pieces = by_position.roast == "-", F.split(F.concat(code, F.lit("-")), "-")
     return CodeSegments(
-        *(
-            F.when(hyphenated, F.split_part(code, F.lit("-"), F.lit(number))).otherwise(segment)
-            for number, segment in enumerate(by_position, start=1)
-        )
+        *(F.when(hyphenated, F.get(pieces, place)).otherwise(segment) for place, segment in enumerate(by_position))
     )
 
 

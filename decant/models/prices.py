@@ -4,6 +4,8 @@ Both factors are medians, so rebates and prices typed a hundred times too high d
 unseen product starts from the fixed fallback, and an unseen country or year has the usual level.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from decant.plans.curated import SALES_KEYS
 from decant.session import materialize
 from decant.storage import Table, Warehouse
 
+logger = logging.getLogger(__name__)
+
 PRICE_MODEL = Table("business", "price_model")
 PRICE_MODEL_QUALITY = Table("business", "price_model_quality")
 
@@ -31,11 +35,11 @@ def is_held_out() -> Column:
 
 
 def train_and_estimate(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Train and store the model, store its held-out error, and estimate the price of every sales line."""
+    """Train and store the model, report its held-out error, and estimate the price of every sales line."""
     lines = require(raw, SALES_KEYS)
     model = warehouse.replace(PRICE_MODEL, train(lines.where(~is_held_out())))
     estimated = estimate(model, lines).withColumn("held_out", is_held_out())
-    warehouse.replace(PRICE_MODEL_QUALITY, quality(estimated))
+    logger.info("On held-out lines: %s", warehouse.replace(PRICE_MODEL_QUALITY, quality(estimated)).first().asDict())
     return estimated.select("order_id", "order_date", "product_id", "given_price", "held_out", "estimated_price")
 
 

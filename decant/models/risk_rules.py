@@ -4,6 +4,7 @@ Every distinct value of every measure is tried as a threshold, which Spark's own
 binned values, do not do. Each level of the tree takes one pass over the records.
 """
 
+from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -69,10 +70,10 @@ def _best_splits(clients: DataFrame, smallest_side: int) -> list[Row]:
     )
     candidates = totals.where(finite(F.col("value")).isNotNull() & (F.least(left, right) >= smallest_side))
     order = [impurity, F.array_position(F.lit(list(CLIENT_MEASURES)), F.col("measure")), F.col("value")]
-    best = top_per_key(candidates, ["path"], order, 1).collect()
-    # A split lowers the impurity exactly if its sides differ in their churn rate.
-    return [
-        split
-        for split in best
-        if split.churned_count_before * split.record_count_total != split.churned_count_total * split.record_count_before
-    ]
+    return list(filter(_lowers_impurity, top_per_key(candidates, ["path"], order, 1).collect()))
+
+
+def _lowers_impurity(split: Row) -> bool:
+    """That is so exactly if the left side's churn rate is not the whole node's."""
+    left_rate = Fraction(split.churned_count_before, split.record_count_before)
+    return left_rate != Fraction(split.churned_count_total, split.record_count_total)

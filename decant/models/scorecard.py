@@ -5,6 +5,7 @@ logistic regression so that related measures are not counted twice. This follows
 off outliers and missing values, and explains every score. Gender and the other categories are not used.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from decant.schemas import CLIENT_MEASURES
 from decant.session import small_table
 from decant.storage import Table, Warehouse
 
+logger = logging.getLogger(__name__)
+
 SCORECARD = Table("business", "churn_scorecard")
 SCORECARD_QUALITY = Table("business", "churn_scorecard_quality")
 
@@ -84,10 +87,11 @@ class Scorecard:
 
 
 def train_and_score(warehouse: Warehouse, clients: DataFrame) -> DataFrame:
-    """Train and store a scorecard, store its held-out quality, and score all records with the stored copy."""
+    """Train and store a scorecard, report its held-out quality, and score all records with the stored copy."""
     train(clients.where(~is_held_out())).store(warehouse)
     scored = Scorecard.load(warehouse).score(clients).withColumn("held_out", is_held_out())
-    warehouse.replace(SCORECARD_QUALITY, quality(scored))
+    for predictor in warehouse.replace(SCORECARD_QUALITY, quality(scored)).collect():
+        logger.info("On held-out records: %s", predictor.asDict())
     return scored
 
 

@@ -60,7 +60,7 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
             a, b = parents[a[apart]], parents[b[apart]]
         return parents
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (held := list(batches)):
             return
         table = pa.Table.from_batches(held)
@@ -76,7 +76,7 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
     node_type = edges.schema["a"].dataType.simpleString()
     return (
         edges.selectExpr(f"xxhash64({seed}, a) AS a_priority", "a", f"xxhash64({seed}, b) AS b_priority", "b")
-        .mapInArrow(contract, f"node {node_type}, component {node_type}")
+        .mapInArrow(merge_linked, f"node {node_type}, component {node_type}")
         .groupBy("node")
         .agg(F.expr(f"min_by(component, (xxhash64({seed}, component), component)) AS component"))
     )

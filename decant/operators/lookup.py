@@ -34,6 +34,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str], **metrics: Column) -> None:
         self.keys = list(keys)
+        if isinstance(table.schema[self.keys[0]].dataType, T.IntegralType | T.StringType):
+            metrics |= {"lowest_key": F.min(self.keys[0]), "highest_key": F.max(self.keys[0])}
         self.table, self.measured = materialize_and_measure(
             table, rows=F.count("*"), bytes=sum_or_zero(_row_size(table.schema)), **metrics
         )
@@ -45,7 +47,12 @@ class Lookup:
         return self._join(rows, "left")
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is in the table, with the table's other columns."""
+        """The rows whose key is in the table, with the table's other columns.
+
+        The range of the keys reaches the scan, so a lookup of new ids skips the files of old ones unread.
+        """
+        if "lowest_key" in self.measured:
+            rows = rows.where(F.col(self.keys[0]).between(self.measured["lowest_key"], self.measured["highest_key"]))
         return self._join(rows, "inner")
 
     def others(self, rows: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def key_conflicts(raw: DataFrame) -> DataFrame:
 def with_failed_rules(raw: DataFrame) -> DataFrame:
     """The records, each with the names of the :data:`RULES` that it fails in ``failed_rules``."""
     failures = ", ".join(f"if({condition}, NULL, '{rule}')" for rule, condition in RULES.items())
-    return _repeated_numbers(raw).attach(raw).selectExpr(*raw.columns, f"array_compact(array({failures})) AS failed_rules")
+    failed_rules = f"array_compact(array({failures})) AS failed_rules"
+    return _repeated_numbers(raw).attach(raw).selectExpr(*raw.columns, failed_rules)
 
 
 def validate_records(warehouse: Warehouse, raw: DataFrame) -> DataFrame:

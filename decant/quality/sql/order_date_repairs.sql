@@ -1,5 +1,7 @@
 WITH orders AS (
-    SELECT order_id, count(DISTINCT order_date) AS dates, min(order_date) AS only_date FROM coffee_sales_raw GROUP BY ALL
+    SELECT order_id, count(DISTINCT order_date) AS dates, min(order_date) AS only_date
+    FROM coffee_sales_raw
+    GROUP BY order_id
 )
 SELECT
     lines.* REPLACE (if(dates = 1, only_date, NULL) AS order_date),

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from decant.functions.dates import month_start
-from decant.functions.numbers import finite, sum_or_zero
-from decant.functions.products import ROAST_TYPES, UNKNOWN, line_amount, product_key
+from decant.functions.numbers import finite, sum_or_zero, try_number
+from decant.functions.products import ROAST_TYPES, UNKNOWN, code_segments, line_amount, product_key, roast_type
 from decant.functions.text import category_label
 from decant.operators.lookup import Lookup
 from decant.operators.ordered import medians, top_per_key
@@ -14,12 +14,19 @@ from decant.plans.curated import curate_sales, price_imputed
 
 def product_mix(raw: DataFrame) -> DataFrame:
     """Revenue by coffee type and size, with a column per roast, over compact and hyphenated codes alike."""
+    by_code = (
+        curate_sales(raw, keep=["product_id"])
+        .groupBy("coffee_type", "product_id")
+        .agg(F.count("*").alias("lines"), F.sum("sales").alias("sales"))
+    )
+    # Both layouts agree on type and price, so roast and size need decoding only once per code.
+    code = code_segments(F.col("product_id"), "delimited")
     by_roast = (
-        sum_or_zero(F.when(F.col("roast_type") == roast, F.col("sales"))).alias(f"{roast.lower()}_sales")
+        sum_or_zero(F.when(roast_type(code.roast) == roast, F.col("sales"))).alias(f"{roast.lower()}_sales")
         for roast in (*ROAST_TYPES.values(), UNKNOWN)
     )
-    sales = curate_sales(raw, layout="delimited")
-    return sales.groupBy("coffee_type", "size").agg(F.count("*").alias("line_count"), *by_roast)
+    size = try_number(code.size).alias("size")
+    return by_code.groupBy("coffee_type", size).agg(F.sum("lines").alias("line_count"), *by_roast)
 
 
 def top_products_by_country(raw: DataFrame, count: int = 5) -> DataFrame:

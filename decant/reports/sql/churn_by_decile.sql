@@ -1,7 +1,8 @@
 WITH ranked AS (
     SELECT
         *,
-        1 + 10 * (rank() OVER (PARTITION BY measure ORDER BY value) - 1) // count(*) OVER (PARTITION BY measure) AS decile
+        rank() OVER (PARTITION BY measure ORDER BY value) - 1 AS below,
+        1 + 10 * below // count(*) OVER (PARTITION BY measure) AS decile
     FROM ({{ measure_values }})
     WHERE isfinite(value)
 )

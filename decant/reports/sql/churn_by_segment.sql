@@ -5,5 +5,7 @@ SELECT
     count(*) FILTER (level = 'High Risk') AS high_risk_count, avg(is_churned) AS churn_rate,
     avg(avg_utilization_ratio) FILTER (isfinite(avg_utilization_ratio)) AS avg_utilization
 FROM records
-UNPIVOT INCLUDE NULLS (written FOR dimension IN (gender, education_level, marital_status, income_category, card_category))
+UNPIVOT INCLUDE NULLS (
+    written FOR dimension IN (gender, education_level, marital_status, income_category, card_category)
+)
 GROUP BY ALL

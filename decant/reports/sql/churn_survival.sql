@@ -14,5 +14,7 @@ steps AS (
     FROM records this
     GROUP BY churn_risk_level, months_on_book
 )
-SELECT *, product(1 - churned_count / at_risk_count) OVER (PARTITION BY churn_risk_level ORDER BY months_on_book) AS survival
+SELECT
+    *,
+    product(1 - churned_count / at_risk_count) OVER (PARTITION BY churn_risk_level ORDER BY months_on_book) AS survival
 FROM steps

@@ -19,7 +19,6 @@ from decant.session import small_table
 from decant.storage.folders import Entry, Folder
 
 DETECT_LAYOUT = "<detect>"
-STAMP_TIME_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 
 _STAMP = r"/(-?\d+)__(\d{8}T\d{6}\.\d{6})__([a-z0-9-]+)__[^/]*\z"
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")

@@ -258,13 +258,15 @@ class Warehouse:
         self._create_layer(table.layer)
         if not self.spark.catalog.tableExists(name):
             self._define(name, table, version)
+        elif self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is in the catalog, but is not a table of a warehouse; choose another prefix.")
         elif not version.partitioning and self.spark.table(name).schema == version.schema:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(version.folder.path)}")
         else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}_next")
-            self._define(f"{name}_next", table, version)
+            successor = f"{name}_{uuid.uuid4().hex}"
+            self._define(successor, table, version)
             self.spark.sql(f"DROP TABLE {name}")
-            self.spark.sql(f"ALTER TABLE {name}_next RENAME TO {name}")
+            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
         self.spark.catalog.refreshTable(name)
         self._registered[table] = version
 

@@ -67,7 +67,7 @@ def stream_daily_report(warehouse: Warehouse, folder: str, pace: Pace = Pace())
 def stream_load_monitor(warehouse: Warehouse, folder: str, pace: Pace = Pace()) -> DataFrame:
     """Keep a stored audit of the feed by hour of sending: redelivered, rejected, late and unpriced lines.
 
-    Each batch's lines are noted, and the hours that it touches are counted again from those notes.
+    Each batch's lines are noted in order of hour, and only the hours that it touches are counted again.
     """
     is_accepted = drop_reason().isNull()
     arrivals = stream_feed(warehouse.spark, folder, schemas.SALES_FEED, pace).select(
@@ -79,7 +79,8 @@ def stream_load_monitor(warehouse: Warehouse, folder: str, pace: Pace = Pace())
     )
 
     def store(batch: DataFrame, load: str) -> None:
-        touched = in_periods_of(warehouse.append(FEED_ARRIVALS, _with_copies(batch), load), "hour_start")
+        notes = _with_copies(batch).sortWithinPartitions("hour_start")
+        touched = in_periods_of(warehouse.append(FEED_ARRIVALS, notes, load), "hour_start")
         replace_periods(warehouse, FEED_AUDIT, touched, _hourly_audit(warehouse.read(FEED_ARRIVALS).where(touched)))
 
     warehouse.create(FEED_AUDIT, _hourly_audit(_with_copies(arrivals)).schema)

@@ -180,24 +180,25 @@ def workbook(*rows: Sequence) -> bytes:
 
 _CODES = [
     *("RM1", "RM1", "RM1", "R-M-1", "ED0.5", "E-D-.50", "LS2.5", "AL1", "MM-1", "M-M--1", "MD", "rm1", " L-S-8 "),
-    *("RM1e1", "R-M-1e-1", "RM 2 ", "RM2\n", "LM1d", "MSNaN", "RM-0", "RM0", "R-", "-", "--", "R-MM-1-x", "🍵D2", "", None),
+    *("RM1e1", "R-M-1e-1", "RM 2 ", "RM2\n", "LM1d", "MSNaN", "RM-0", "RM0"),
+    *("R-", "-", "--", "R-MM-1-x", "🍵D2", "", None),
 ]
 
 
 def awkward_sales(generator: random.Random, count: int) -> list[dict]:
-    pick = generator.choice
+    pick, below = generator.choice, generator.randrange
     return [
         {
-            "order_id": pick(["HOT", f"O{generator.randrange(count // 4)}", f"O{generator.randrange(40)}"] * 4 + ["", " O1", None]),
+            "order_id": pick(["HOT", f"O{below(count // 4)}", f"O{below(40)}"] * 4 + ["", " O1", None]),
             "order_date": pick(
-                [day("2023-11-20") + dt.timedelta(days=generator.randrange(70))] * 20
+                [day("2023-11-20") + dt.timedelta(days=below(70))] * 20
                 + [day("2022-12-31"), day("1899-12-30"), day("2011-12-30"), day("2024-02-29"), None]
             ),
-            "customer_id": pick(["TILL", f"C{generator.randrange(60)}", f"C{generator.randrange(90)}", "", "é", "😀", None]),
+            "customer_id": pick(["TILL", f"C{below(60)}", f"C{below(90)}", "", "é", "😀", None]),
             "product_id": pick(_CODES),
             "quantity": pick([1, 1, 2, 3, 40, -1, 0, None]),
             "customer_name": pick([None, "Zoë", "Zoe\u0308"]),
-            "email": pick([None] * 12 + ["none", f" Ü{generator.randrange(150)}@Shop.example", f"Ü{generator.randrange(150)}@shop.example"]),
+            "email": pick([None] * 12 + ["none", f" Ü{below(150)}@Shop.example", f"Ü{below(150)}@shop.example"]),
             "country": pick(["Ostland", " OSTLAND ", "Éire", "éire", "\u00a0éire", "", " ", None]),
             "unit_price": pick([2.5, 2.75, 4.0, 400.0, 0.0, -3.25, None, None, NAN] * 30 + [INF]),
             "sales": pick([None, None, 5.0, 5.004, NAN, 2.5]),
@@ -208,6 +209,7 @@ def awkward_sales(generator: random.Random, count: int) -> list[dict]:
 
 def awkward_clients(generator: random.Random, count: int) -> list[dict]:
     pick = generator.choice
+    categories = ["Blue", " blue ", "Doré", "DORÉ", "Unknown", "", None]
 
     def measure(field) -> float | int | None:
         if field.dataType == schemas.WHOLE:
@@ -217,7 +219,7 @@ def awkward_clients(generator: random.Random, count: int) -> list[dict]:
     return [
         {
             **{name: measure(schemas.CLIENTS[name]) for name in schemas.CLIENT_MEASURES},
-            **{name: pick(["Blue", " blue ", "Doré", "DORÉ", "Unknown", "", None]) for name in schemas.CLIENT_CATEGORIES},
+            **{name: pick(categories) for name in schemas.CLIENT_CATEGORIES},
             "clientnum": pick([2**40, generator.randrange(-5, count), generator.randrange(count // 4)] * 5 + [None]),
             "attrition_flag": pick(["Existing Customer"] * 6 + ["Attrited Customer", "existing customer", "", None]),
             "avg_utilization_ratio": pick([0.0, 0.05, 0.07, 0.1, 0.2, 0.29, 0.5, 0.1 + 0.2, 1.0, 1.5, None, NAN, -INF]),
@@ -237,10 +239,11 @@ def awkward_sales_feed(generator: random.Random, count: int) -> list[dict]:
 
 
 def awkward_client_feed(generator: random.Random, count: int) -> list[dict]:
+    start = time("2025-01-31 23:00")
     changes = [
         {
             "change_id": number,
-            "changed_at": time("2025-01-31 23:00") + dt.timedelta(hours=generator.choice([0, 1, generator.randrange(1500)])),
+            "changed_at": start + dt.timedelta(hours=generator.choice([0, 1, generator.randrange(1500)])),
             "is_deleted": generator.random() < 0.15,
             **record,
         }
@@ -260,7 +263,10 @@ def write_awkward_datasets(folder: Path, seed: int = 7) -> str:
     generator = random.Random(seed)
     cells = {
         "date_serial": [44259.75, 0.0, -0.5, 60.0, -81182.0, -81182.5, 132320.9, 132321.0, 1e300, NAN, INF, None],
-        "date_text": ["2021-03-04", " 3/4/2021 ", "2011-12-30T23:59:59", "2021-03-04 24:00:00", "2023-02-30", "45012", ""],
+        "date_text": [
+            *("2021-03-04", " 3/4/2021 ", "2011-12-30T23:59:59"),
+            *("2021-03-04 24:00:00", "2023-02-30", "45012", ""),
+        ],
         "date_time": [time("2021-03-04 23:10"), time("1677-09-21 23:59"), time("2262-04-11 23:59"), None],
     }
     sheet_rows = [

@@ -1,6 +1,5 @@
 """However a feed is split up, ordered, repeated or interrupted, merging it gives the same tables."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from decant import schemas

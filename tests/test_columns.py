@@ -60,7 +60,13 @@ def test_conform_refuses_surplus_columns_unless_told_to_drop_them(spark, declare
 
 @pytest.mark.parametrize(
     ("column", "value"),
-    [("count double", 2.5), ("count double", 1e19), ("count boolean", True), ("price string", "1d"), ("day string", "2021")],
+    [
+        ("count double", 2.5),
+        ("count double", 1e19),
+        ("count boolean", True),
+        ("price string", "1d"),
+        ("day string", "2021"),
+    ],
 )
 def test_conform_fails_on_a_value_that_does_not_fit(spark, declared, column, value):
     with pytest.raises(Exception, match="does not fit column"):

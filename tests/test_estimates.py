@@ -42,7 +42,8 @@ def test_order_value_quantiles(spark, data):
             FROM ({{ priced_lines }}) GROUP BY order_id
         ) WHERE value IS NOT NULL GROUP BY month
     """
-    assert_quantiles(rows_of(queries.approx_order_value_quantiles(spark, data)), exact(data, statement), {25, 50, 75, 90, 99})
+    estimates = rows_of(queries.approx_order_value_quantiles(spark, data))
+    assert_quantiles(estimates, exact(data, statement), {25, 50, 75, 90, 99})
 
 
 def test_client_measure_quantiles(spark, data):

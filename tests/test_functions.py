@@ -70,7 +70,8 @@ def test_serial_to_date(spark):
 
 @pytest.mark.parametrize("zone", ["UTC", "Pacific/Apia"])
 def test_text_to_date(spark, zone):
-    valid = dict.fromkeys(["2011-12-30", " 2011-12-30T23:59:59 ", "2011-12-30 00:00:00", "12/30/2011"], day("2011-12-30"))
+    spellings = ["2011-12-30", " 2011-12-30T23:59:59 ", "2011-12-30 00:00:00", "12/30/2011"]
+    valid = dict.fromkeys(spellings, day("2011-12-30"))
     invalid = ["2023-02-30", "31/12/2023", "45012", "2021-3-4", "2021-03-04 24:00:00", "2021-03-04 ok", "2021-03-04\n"]
     cases = valid | {"3/4/2021": day("2021-03-04")} | dict.fromkeys([*invalid, "1677-09-21", "4/12/2262", "", None])
     with session_settings(spark, {"spark.sql.session.timeZone": zone}):

@@ -22,7 +22,9 @@ WORKBOOKS = [
         ("loaded", 3, [("serial", MARCH_4, 2, "2.5")]),
     ),
     (
-        workbook(HEADERS, ["slip", 44259, 2.5], [" text ", "3/4/2021", "N/A"], [7, time("2021-03-04 23:00"), 1, None, "x"]),
+        workbook(
+            HEADERS, ["slip", 44259, 2.5], [" text ", "3/4/2021", "N/A"], [7, time("2021-03-04 23:00"), 1, None, "x"]
+        ),
         ("loaded", 3, [(" text ", MARCH_4, None, None), ("7", MARCH_4, 1, None)]),
     ),
     (workbook(HEADERS, ["slip", 44259], ["spoils the serials", True]), ("loaded", 2, [])),
@@ -43,7 +45,10 @@ DOCUMENTS = [
         ("records", [{"CLIENTNUM": 2**53 + 1, "Credit Limit": " 1e3", "Gender": "NA", "Extra": [1]}, {}]),
         ("loaded", 2, [(2**53 + 1, "NA", 1000.0), (None, None, None)]),
     ),
-    (("columns", {"Clientnum": {"b": "3", "a": 2.0}, "gender": {"a": ""}}), ("loaded", 2, [(3, None, None), (2, "", None)])),
+    (
+        ("columns", {"Clientnum": {"b": "3", "a": 2.0}, "gender": {"a": ""}}),
+        ("loaded", 2, [(3, None, None), (2, "", None)]),
+    ),
     (("lines", {"clientnum": 4}), ("loaded", 1, [(4, None, None)])),
     (("records", [{"clientnum": 1}, {"clientnum": 2.5}]), ("bad_value", 2, [])),
     (("records", [{"gender": 1}]), ("bad_value", 1, [])),
@@ -56,7 +61,7 @@ DOCUMENTS = [
 
 
 def assert_loaded(warehouse, source, audit, outcomes, columns):
-    entries = [(number, status, read, read - len(rows), len(rows)) for number, (status, read, rows) in enumerate(outcomes)]
+    entries = [(n, status, read, read - len(rows), len(rows)) for n, (status, read, rows) in enumerate(outcomes)]
     assert_same_rows(audit.select("file_id", "status", "rows_read", "rows_rejected", "rows_loaded"), entries)
     assert warehouse.read(source.raw).schema == source.schema
     assert_same_rows(warehouse.read(source.raw).select(*columns), [row for *_, rows in outcomes for row in rows])
@@ -86,7 +91,7 @@ def test_stamps_give_id_time_and_layout_and_plain_files_get_their_own(spark, tmp
     (tmp_path / "plain.json").write_text("[]")
     (tmp_path / "empty.json").touch()
     (tmp_path / "_SUCCESS").touch()
-    files = rows_of(read_deliveries(spark, str(tmp_path), "records").select("file_id", "received_at", "layout", "content"))
+    files = rows_of(read_deliveries(spark, str(tmp_path), "records").drop("path"))
     assert (-7, time("2024-01-02 03:05"), "columns", b"{}") in files
     assert sorted(file[2:] for file in files) == [("columns", b"{}"), ("records", b""), ("records", b"[]")]
     assert len({file[0] for file in files}) == 3
@@ -94,8 +99,14 @@ def test_stamps_give_id_time_and_layout_and_plain_files_get_their_own(spark, tmp
 
 @pytest.fixture
 def folders(tmp_path):
-    client = {"Attrition Flag": "Left", "Total Trans Amt": 70, "Avg Utilization Ratio": 0.05, "Months Inactive 12 Mon": 3}
-    sales = workbook(["Order ID", "Order Date", "Product ID", "Quantity"], ["O1", 44259, "ED1", 2], [None, 44259, "RM1", 5])
+    client = {
+        "Attrition Flag": "Left",
+        "Total Trans Amt": 70,
+        "Avg Utilization Ratio": 0.05,
+        "Months Inactive 12 Mon": 3,
+    }
+    headers = ["Order ID", "Order Date", "Product ID", "Quantity"]
+    sales = workbook(headers, ["O1", 44259, "ED1", 2], [None, 44259, "RM1", 5])
     return deliver(tmp_path / "json", 1, json.dumps([client]), "records"), deliver(tmp_path / "xlsx", 1, sales)
 
 

@@ -49,12 +49,14 @@ def test_odds_ratios_match_newtons_method(spark, data):
         chance = 1 / (1 + np.exp(-design @ weights))
         slope = design.T @ (chance - table.is_churned) / len(table) + penalty @ weights
         weights -= np.linalg.solve(design.T * (chance * (1 - chance)) @ design / len(table) + penalty, slope)
-    expected = [(term, float(np.exp(w)), len(table)) for term, w in zip(("intercept", *churn_weights.FEATURES), weights)]
+    terms = ("intercept", *churn_weights.FEATURES)
+    expected = [(term, float(np.exp(weight)), len(table)) for term, weight in zip(terms, weights)]
     assert_same_rows(queries.churn_logistic_weights(spark, data), expected, tolerance=1e-6)
 
 
 def test_constant_features_weigh_nothing_and_one_class_gives_no_model(spark):
-    records = [dict.fromkeys(churn_weights.FEATURES, 3) | {"attrition_flag": s} for s in ["Existing Customer"] * 3 + [None]]
+    statuses = ["Existing Customer"] * 3 + [None]
+    records = [dict.fromkeys(churn_weights.FEATURES, 3) | {"attrition_flag": status} for status in statuses]
     constant = curate_clients(frame(spark, schemas.CLIENTS, records))
     expected = [("intercept", 1 / 3, 4), *((name, 1.0, 4) for name in churn_weights.FEATURES)]
     assert_same_rows(churn_weights.churn_odds_ratios(constant), expected)
@@ -78,7 +80,8 @@ def exhaustive_tree(node: pd.DataFrame, all_records: int, path: str = "") -> lis
     nodes = [(path or "root", measure, threshold, len(node), int(churned.sum()))]
     if measure:
         left = node[measure] < threshold
-        nodes += exhaustive_tree(node[left], all_records, f"{path}L") + exhaustive_tree(node[~left], all_records, f"{path}R")
+        nodes += exhaustive_tree(node[left], all_records, f"{path}L")
+        nodes += exhaustive_tree(node[~left], all_records, f"{path}R")
     return nodes
 
 
@@ -90,7 +93,7 @@ def test_learnt_rules_match_an_exhaustive_search(spark, data):
 
 def test_ties_between_rules_go_to_the_earlier_column_and_the_smaller_threshold(spark):
     statuses = [None, "Existing Customer", None]
-    records = [{"attrition_flag": status, "months_on_book": n, "total_trans_ct": n} for n, status in enumerate(statuses)]
+    records = [{"attrition_flag": s, "months_on_book": n, "total_trans_ct": n} for n, s in enumerate(statuses)]
     tree = learn_risk_rules(curate_clients(frame(spark, schemas.CLIENTS, records))).where("split_measure IS NOT NULL")
     assert_same_rows(tree, [("root", "months_on_book", 1.0, 3, 2), ("R", "months_on_book", 2.0, 2, 1)])
 
@@ -110,7 +113,9 @@ def test_the_scorecard_beats_the_fixed_levels_and_reports_that_truly(warehouse,
 def test_held_out_labels_do_not_reach_the_scorecard_and_every_record_is_scored(spark, warehouse, awkward_data):
     records = curate_clients(RAW_CLIENTS.read(spark, awkward_data))
     flipped = records.withColumn("is_churned", F.expr("if(clientnum % 5 = 0, 1 - is_churned, is_churned)"))
-    original, other = (rows_of(scorecard.train_and_score(warehouse, rows).select("churn_probability")) for rows in (records, flipped))
+    original, other = (
+        rows_of(scorecard.train_and_score(warehouse, rows).select("churn_probability")) for rows in (records, flipped)
+    )
     assert len(original) == records.count()
     assert all(0 <= probability <= 1 for (probability,) in original)
     assert_same_rows(other, original)
@@ -147,11 +152,13 @@ def test_segments_are_compact_and_settled(spark, medium_data):
     nearest = ((points.to_numpy()[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     assert set(table.segment) == set(range(5))
     assert (nearest == table.segment).mean() >= 0.98
-    assert spread(table.segment) <= 0.75 * min(spread(pd.qcut(points[name].rank(method="first"), 5, labels=False)) for name in points)
+    fifths = (pd.qcut(points[name].rank(method="first"), 5, labels=False) for name in points)
+    assert spread(table.segment) <= 0.75 * min(map(spread, fifths))
 
 
 def test_five_distinct_points_get_five_segments_however_rare_some_are(spark, warehouse):
-    records = [dict.fromkeys(segments.FEATURES, 1) | {"credit_limit": limit} for limit in [0.0] * 500 + [1.0, 2.0, 50.0, 1e4, None]]
+    limits = [0.0] * 500 + [1.0, 2.0, 50.0, 1e4, None]
+    records = [dict.fromkeys(segments.FEATURES, 1) | {"credit_limit": limit} for limit in limits]
     rows = frame(spark, schemas.CLIENTS, records)
     segments.fit_segments(warehouse, rows)
     found = segments.assign_segments(warehouse, rows).select("credit_limit", "segment").distinct()
@@ -171,7 +178,9 @@ def test_held_out_prices_do_not_reach_the_model_and_every_line_gets_a_price(spar
     raw = RAW_SALES.read(spark, awkward_data)
     lines = prices.train_and_estimate(warehouse, raw)
     statement = """
-        SELECT order_id, order_date, product_id, if(imputed, NULL, price) AS given_price, day(order_date) % 5 = 0 AS held_out
+        SELECT
+            order_id, order_date, product_id,
+            if(imputed, NULL, price) AS given_price, day(order_date) % 5 = 0 AS held_out
         FROM ({{ priced_lines }})
     """
     assert_matches_sql(lines.drop("estimated_price"), expand(statement), awkward_data)
@@ -186,7 +195,8 @@ def test_forecasts_beat_repeating_last_week(spark, medium_data):
     assert len(table) == 6 * (366 + 7)
     table["last_week"] = table.groupby("coffee_type").actual_sales.shift(7)
     year = table[table.order_date <= day("2024-12-31")].dropna()
-    assert (year.forecast_sales - year.actual_sales).abs().sum() <= 0.9 * (year.last_week - year.actual_sales).abs().sum()
+    error, naive_error = ((guess - year.actual_sales).abs().sum() for guess in (year.forecast_sales, year.last_week))
+    assert error <= 0.9 * naive_error
 
 
 def test_forecasts_are_usable_and_ignore_the_last_six_days(spark, awkward_data):
@@ -199,4 +209,5 @@ def test_forecasts_are_usable_and_ignore_the_last_six_days(spark, awkward_data):
     assert_matches_sql(forecast.where("actual_sales != 0").drop("forecast_sales"), expand(statement), awkward_data)
     forecasts = rows_of(forecast.drop("actual_sales"))
     assert all(0 <= row[-1] < np.inf for row in forecasts)
-    assert_same_rows(forecast_daily_sales(sales.where("order_date <= '2024-01-13'"), *period).drop("actual_sales"), forecasts)
+    from_earlier_lines = forecast_daily_sales(sales.where("order_date <= '2024-01-13'"), *period)
+    assert_same_rows(from_earlier_lines.drop("actual_sales"), forecasts)

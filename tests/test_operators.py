@@ -20,7 +20,8 @@ from tests.compare import assert_same_rows, rows_of
 def skewed_rows(count: int, values: int) -> list[tuple[str, int, int]]:
     """Rows of key, unique position and value; half of them have the same key."""
     generator = random.Random(count)
-    return [(generator.choice(["hot", f"k{generator.randrange(9)}"]), at, generator.randrange(values)) for at in range(count)]
+    pick, below = generator.choice, generator.randrange
+    return [(pick(["hot", f"k{below(9)}"]), at, below(values)) for at in range(count)]
 
 
 def by_key(rows: list[tuple]) -> list[list[tuple]]:
@@ -70,7 +71,8 @@ def test_running_totals(spark):
         for group in by_key(rows)
         for place, row in enumerate(group)
     ]
-    assert_same_rows(running_totals(frame(spark, "key string, at int, value int", rows), ["key"], "at", ["value"]), expected)
+    table = frame(spark, "key string, at int, value int", rows)
+    assert_same_rows(running_totals(table, ["key"], "at", ["value"]), expected)
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -93,13 +95,15 @@ def test_run_starts_across_any_number_of_slices(spark, run_length):
         nothing = (None, None, None)
         for before, start, after in zip([nothing, *starts], starts, [*starts[1:], nothing]):
             expected.append((*start, before[2], after[1]))
-    assert_same_rows(run_starts(frame(spark, "key string, at int, state int", rows), ["key"], ["at"], "state"), expected)
+    table = frame(spark, "key string, at int, state int", rows)
+    assert_same_rows(run_starts(table, ["key"], ["at"], "state"), expected)
 
 
 @pytest.mark.parametrize("edges_per_task", [60, 10_000])
 def test_connected_components_of_a_chain_a_star_and_pairs(spark, edges_per_task):
     chain = random.Random(1).sample(range(200), 200)
-    edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1100)), (-1, -2), (-2, -1), (-9, -9), (5, None)]
+    star = [(1000, leaf) for leaf in range(1001, 1100)]
+    edges = [*zip(chain, chain[1:]), *star, (-1, -2), (-2, -1), (-9, -9), (5, None)]
     members = defaultdict(set)
     for node, component in rows_of(connected_components(frame(spark, "a int, b int", edges), edges_per_task)):
         members[component].add(node)

@@ -7,10 +7,13 @@ import re
 import pytest
 
 from decant.catalogue import named_queries
+from decant.operators.lookup import Lookup
+from decant.plans import scans
+from decant.plans.branches import BANK_JSON
 from decant.plans.business import customer_churn_risk, daily_sales_report
 from decant.plans.curated import curate_clients, curate_sales
 from decant.sources import datasets
-from decant.sources.json_files import decode_json
+from decant.sources.json_files import LAYOUTS, decode_json
 
 
 def plan_of(rows) -> str:
@@ -37,7 +40,8 @@ def test_curation_and_risk_levels_need_no_shuffle(spark, small_data):
 
 def test_the_daily_report_aggregates_before_its_one_shuffle(spark, small_data):
     report = daily_sales_report(curate_sales(datasets.RAW_SALES.read(spark, small_data)))
-    assert [step for step in steps(report) if step in ("HashAggregate", "Exchange")] == ["HashAggregate", "Exchange", "HashAggregate"]
+    around_shuffles = [step for step in steps(report) if step in ("HashAggregate", "Exchange")]
+    assert around_shuffles == ["HashAggregate", "Exchange", "HashAggregate"]
     assert columns_read(report) == {"order_id", "order_date", "product_id", "quantity", "unit_price"}
 
 
@@ -46,6 +50,18 @@ def test_a_filter_on_the_report_view_reaches_the_scan(spark, small_data):
     assert "EqualTo(order_date,2024-01-01)" in plan_of(view.where("order_date = DATE '2024-01-01'"))
 
 
+def test_the_key_range_of_a_lookup_reaches_the_scan(spark, small_data):
+    wanted = Lookup(spark.range(7, 10).toDF("clientnum"), ["clientnum"])
+    plan = plan_of(wanted.matching(datasets.RAW_CLIENTS.read(spark, small_data)))
+    assert "GreaterThanOrEqual(clientnum,7), LessThanOrEqual(clientnum,9)" in plan
+
+
+@pytest.mark.parametrize("scan", [scans.header_names, scans.column_types, scans.misfit_values, scans.schema_drift])
+def test_no_filter_is_pushed_so_far_that_json_is_parsed_twice(spark, small_data, scan):
+    files = datasets.JSON_ARCHIVE.read(spark, small_data)
+    assert plan_of(scan(BANK_JSON, files)).count("from_json(") == len(LAYOUTS)
+
+
 def test_json_is_decoded_inside_the_jvm(spark, small_data):
     assert not re.search("Python|Arrow|Pandas", plan_of(decode_json(datasets.JSON_ARCHIVE.read(spark, small_data))))
 

@@ -51,7 +51,8 @@ def test_a_stream_over_an_empty_folder_has_no_rows(warehouse, tmp_path, job):
 
 def test_a_line_without_keys_is_quarantined_once(warehouse, tmp_path):
     for _ in range(2):
-        folder = arrive(tmp_path / "feed", schemas.SALES_FEED, [{"line_id": 1, "sent_at": time("2025-01-01"), "order_id": "O1"}])
+        line = {"line_id": 1, "sent_at": time("2025-01-01"), "order_id": "O1"}
+        folder = arrive(tmp_path / "feed", schemas.SALES_FEED, [line])
     assert sales.stream_curated_sales(warehouse, folder, ONE_BY_ONE).isEmpty()
     assert_same_rows(warehouse.read(sales.SALES_LOG_QUARANTINE).select("line_id", "reason"), [(1, "no_order_date")])
 
@@ -59,7 +60,8 @@ def test_a_line_without_keys_is_quarantined_once(warehouse, tmp_path):
 def test_a_late_change_withdraws_an_alert_of_a_later_month(warehouse, tmp_path):
     high_risk = {"is_deleted": False, "clientnum": 1, "avg_utilization_ratio": 0.0, "months_inactive_12_mon": 5}
     for change_id, changed_at in enumerate(["2025-03-01", "2025-01-01"]):
-        folder = arrive(tmp_path / "feed", schemas.CLIENT_FEED, [{"change_id": change_id, "changed_at": time(changed_at), **high_risk}])
+        change = {"change_id": change_id, "changed_at": time(changed_at), **high_risk}
+        folder = arrive(tmp_path / "feed", schemas.CLIENT_FEED, [change])
         alerts = risk.stream_high_risk_alerts(warehouse, folder)
         assert_same_rows(alerts.select("change_id", "previous_level"), [(change_id, "Absent")])
 
@@ -83,7 +85,8 @@ def test_workbooks_are_curated_as_they_arrive(warehouse, tmp_path):
 def test_client_files_are_scored_as_they_arrive(warehouse, tmp_path):
     deliver(tmp_path / "in", 1, '{"Clientnum": {"row 7": 5}, "Avg Utilization Ratio": {"row 7": 0.15}}', "columns")
     folder = deliver(tmp_path / "in", 2, '{"clientnum": 6}', "lines")
-    scored = files.stream_bank_json(warehouse, folder, ONE_BY_ONE).select("file_id", "record_key", "clientnum", "churn_risk_level")
+    columns = ["file_id", "record_key", "clientnum", "churn_risk_level"]
+    scored = files.stream_bank_json(warehouse, folder, ONE_BY_ONE).select(columns)
     assert_same_rows(scored, [(1, "row 7", 5, "Medium Risk"), (2, "0", 6, "Low Risk")])
 
 

@@ -108,6 +108,14 @@ def test_a_stale_catalog_is_pointed_at_what_is_stored(spark, warehouse):
     assert ids(Warehouse(spark, warehouse.root.path, warehouse.prefix).read(NUMBERS)) == [0, 1]
 
 
+def test_someone_elses_table_of_the_same_name_is_left_alone(spark, warehouse):
+    warehouse.create_layers()
+    spark.range(2).write.saveAsTable(warehouse.name_of(NUMBERS))
+    with pytest.raises(ValueError, match="another prefix"):
+        warehouse.reset(NUMBERS, schemas.SALES)
+    assert ids(spark.table(warehouse.name_of(NUMBERS))) == [0, 1]
+
+
 def test_a_location_may_hold_spaces_and_quotes(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "Zoë's data"), "spaced")
     assert ids(warehouse.replace(BY_TENS, spark.range(2))) == ids(warehouse.append(NUMBERS, spark.range(2)))
