@@ -79,9 +79,9 @@ def _identified(files: DataFrame, layout: str) -> DataFrame:
     iso_time = F.regexp_replace(stamped_time, r"(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)", "$1-$2-$3 $4:$5:")
     modified = F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')")
     return files.select(
-        F.coalesce(stamped_id.try_cast("bigint"), F.xxhash64("path")),
+        F.coalesce(stamped_id.try_cast("bigint"), F.xxhash64("path")).alias("file_id"),
         "path",
-        F.coalesce(iso_time.try_cast("timestamp_ntz"), modified),
-        F.when(stamped_layout != "", stamped_layout).otherwise(layout),
+        F.coalesce(iso_time.try_cast("timestamp_ntz"), modified).alias("received_at"),
+        F.when(stamped_layout != "", stamped_layout).otherwise(layout).alias("layout"),
         "content",
-    ).toDF("file_id", "path", "received_at", "layout", "content")
+    )

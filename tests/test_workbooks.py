@@ -1,11 +1,15 @@
 """Decoding hand-written workbooks. The damaged ones are damaged on purpose, for the test."""
 
+from decant import schemas
+from decant.operators.columns import conform, normalize_date
 from decant.plans import scans
 from decant.plans.branches import SALES_WORKBOOKS
+from decant.plans.business import daily_sales_report
+from decant.plans.curated import curate_sales
 from decant.sources import read_xlsx
 from decant.sources.workbooks import decode_workbooks
 from decant.sources.xlsx import Workbook
-from tests.builders import deliver, frame, time, workbook, workbook_of_xml
+from tests.builders import day, deliver, frame, time, workbook, workbook_of_xml
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -90,3 +94,10 @@ def test_read_xlsx_infers_types_over_all_files(spark, tmp_path):
     assert table.dtypes == [("order_date", "timestamp_ntz"), ("qty", "bigint"), ("size", "string")]
     expected = [(time("2021-03-04 10:00"), 1, "2.5"), (None, 2, "large"), (None, None, "2021-03-04 00:00:00")]
     assert_same_rows(table, expected)
+
+
+def test_from_a_workbook_to_the_report_without_any_stored_table(spark, tmp_path):
+    headers = ["Order ID", "Order Date", "Product ID", "Quantity", "Note"]
+    (tmp_path / "a.xlsx").write_bytes(workbook(headers, ["O1", 44259, "ED1", 2, "thanks"], ["O2", 1e7, "ED1", 1]))
+    raw = conform(normalize_date(read_xlsx(spark, str(tmp_path)), "order_date"), schemas.SALES, extra="drop")
+    assert_same_rows(daily_sales_report(curate_sales(raw)), [(day("2021-03-04"), "Espresso", 6.0, 1, 3.0)])

@@ -23,5 +23,5 @@ def results_of(
     def run(name: str) -> DataFrame:
         return materialize(queries[name](spark, data_dir))
 
-    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+    with ThreadPoolExecutor(max_workers=4) as pool:
         return {name: pool.submit(run, name) for name in names}
