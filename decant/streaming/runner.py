@@ -24,7 +24,10 @@ class Pace:
 
 
 def stream_feed(spark: SparkSession, folder: str, schema: StructType, pace: Pace) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder, however old the files are."""
+    """The rows of the Parquet files that arrive in a folder, however old the files are.
+
+    A file name with brackets or other glob characters makes Spark read its batch twice, like a redelivery.
+    """
     options = {"maxFileAge": "100000d", "maxFilesPerTrigger": pace.files_per_batch}
     return spark.readStream.schema(schema).options(**{k: v for k, v in options.items() if v}).parquet(folder)
 
