@@ -1,36 +1,60 @@
 """Pearson correlations of many columns, each pair over the rows in which both have a value."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import combinations, islice
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from decant.functions.numbers import finite
-from decant.operators.columns import column_named
+_MOMENTS = ("n", "mean_a", "mean_b", "squares_a", "squares_b", "products", "min_a", "max_a", "min_b", "max_b")
 
-# Rounding leaves a constant column with a tiny variance, so constancy is told from the extremes.
-_CORRELATION = """
-    if(min(a) < max(a) AND min(b) < max(b), try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)), NULL)"""
+# About 250,000 rows, which bounds a task's memory and leaves few summaries to shuffle.
+_BATCHES_PER_CHUNK = 25
 
 
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_a``, ``column_b``, the ``pair_count`` of rows in which both are finite, and ``correlation``.
 
-    The correlation is null if either column is constant in those rows. An aggregate for each pair would be
-    too wide for code generation, so the pair is a grouping key instead; each task shuffles one row per pair.
+    The correlation is null if either column is constant in those rows. One ``corr`` aggregate per pair
+    would be too wide for code generation, so each chunk of rows is reduced to its centred moments with
+    NumPy, and those are pooled (Chan, Golub and LeVeque, 1979).
     """
-    names = sorted(columns)
-    values = rows.select(F.array(*(finite(column_named(name)) for name in names)).alias("values"))
-    # A row of nulls counts for nothing, but gives each pair its result even if there are no rows.
-    blank = rows.sparkSession.range(1, numPartitions=1).selectExpr(f"array_repeat(double(NULL), {len(names)})")
+    columns = sorted(columns)
+    pairs = list(combinations(range(len(columns)), 2))
+
+    def chunk_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            values = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
+            usable = [np.isfinite(column) for column in values]
+            moments = np.full((len(_MOMENTS), len(pairs)), np.nan)
+            for pair, (i, j) in enumerate(pairs):
+                if (both := usable[i] & usable[j]).any():
+                    a, b = values[i][both], values[j][both]
+                    off_a, off_b = a - (mean_a := a.mean()), b - (mean_b := b.mean())
+                    sums = (np.einsum("i,i", x, y) for x, y in ((off_a, off_a), (off_b, off_b), (off_a, off_b)))
+                    moments[:, pair] = (len(a), mean_a, mean_b, *sums, a.min(), a.max(), b.min(), b.max())
+            summary = pa.record_batch([np.arange(len(pairs)), *moments], ["pair", *_MOMENTS])
+            yield summary.filter(moments[0] > 0)
+
+    chunks = rows.selectExpr(*(f"double(`{name}`)" for name in columns)).mapInArrow(
+        chunk_moments, "pair bigint, " + ", ".join(f"{name} double" for name in _MOMENTS)
+    )
+    of_pair = Window.partitionBy("pair")
+    means = {side: F.sum(F.expr(f"n * mean_{side}")).over(of_pair) / F.sum("n").over(of_pair) for side in "ab"}
+    shifts = {f"shift_{side}": F.col(f"mean_{side}") - mean for side, mean in means.items()}
+    correlation = F.expr(
+        "if(min(min_a) < max(max_a) AND min(min_b) < max(max_b), try_divide(sum(products + n * shift_a * shift_b), "
+        "sqrt(sum(squares_a + n * shift_a * shift_a)) * sqrt(sum(squares_b + n * shift_b * shift_b))), NULL)"
+    )
+    all_pairs = rows.sparkSession.range(0, len(pairs), numPartitions=1).toDF("pair")
+    names = ", ".join(f"('{columns[i]}' AS column_a, '{columns[j]}' AS column_b)" for i, j in pairs)
     return (
-        values.union(blank)
-        .selectExpr("values", "posexplode(values) AS (i, x)")
-        .selectExpr("i", "x", "posexplode(values) AS (j, y)")
-        .where("i < j")
-        .selectExpr("i", "j", "nvl2(y, x, NULL) AS a", "nvl2(x, y, NULL) AS b")
-        .groupBy("i", "j")
-        .agg(F.count("a").alias("pair_count"), F.expr(_CORRELATION).alias("correlation"))
-        .withColumns({"column_a": F.get(F.lit(names), "i"), "column_b": F.get(F.lit(names), "j")})
-        .select("column_a", "column_b", "pair_count", "correlation")
+        chunks.unionByName(all_pairs, allowMissingColumns=True)
+        .withColumns(shifts)
+        .groupBy("pair")
+        .agg(F.expr("bigint(nvl(sum(n), 0)) AS pair_count"), correlation.alias("correlation"))
+        .withColumn("names", F.expr(f"array({names})[pair]"))
+        .select("names.*", "pair_count", "correlation")
     )
