@@ -6,16 +6,21 @@ logarithmic number of passes. Edges are spread over tasks by both their ends, so
 """
 
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decant.operators.lookup import Lookup
 from decant.session import materialize_and_measure
 
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     """``(node, component)`` for each node that the edges ``(a, b)`` link to another node.
@@ -27,7 +32,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
         links = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges, measured = materialize_and_measure(links.distinct(), count=F.count("*"))
         tasks = max(1, math.ceil(measured["count"] / edges_per_task))
-        merges = Lookup(_merges(edges.repartition(tasks, "a", "b"), seed=len(passes)), ["node"])
+        dealt = edges.repartition(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
+        merges = Lookup(_merges(dealt, seed=len(passes)), ["node"])
         passes.append(merges)
         if tasks == 1:
             break
@@ -40,6 +46,28 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
     return components.table
 
 
+def lowest_connected(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
+    """Like :func:`connected_components`, with each component named after its lowest node."""
+    members = connected_components(edges, edges_per_task)
+    names = Lookup(members.groupBy("component").agg(F.min("node").alias("lowest")), ["component"])
+    return names.attach(members).select("node", F.col("lowest").alias("component"))
+
+
+def lowest_linked(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """Inside one task: for each of the nodes 0, 1, ..., the lowest one that the edges ``(a, b)`` lead to.
+
+    Roots hook on to the lowest root next to them, and paths are halved, until no edge is left.
+    """
+    parents = np.arange(nodes)
+    while len(a):
+        np.minimum.at(parents, np.maximum(a, b), np.minimum(a, b))
+        while (parents != parents[parents]).any():
+            parents = parents[parents]
+        apart = parents[a] != parents[b]
+        a, b = parents[a[apart]], parents[b[apart]]
+    return parents
+
+
 def _renamed(rows: DataFrame, column: str, merges: Lookup) -> DataFrame:
     """``rows`` with each node in ``column`` replaced by the one that it was merged into, if any."""
     merged = merges.attach(rows.withColumnRenamed(column, "node"))
@@ -49,17 +77,6 @@ def _renamed(rows: DataFrame, column: str, merges: Lookup) -> DataFrame:
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the node of lowest priority that the edges of any one partition lead to."""
 
-    def lowest_linked(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
-        """Roots hook on to the lowest root next to them, and paths are halved, until no edge is left."""
-        parents = np.arange(nodes)
-        while len(a):
-            np.minimum.at(parents, np.maximum(a, b), np.minimum(a, b))
-            while (parents != parents[parents]).any():
-                parents = parents[parents]
-            apart = parents[a] != parents[b]
-            a, b = parents[a[apart]], parents[b[apart]]
-        return parents
-
     def merge_linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (held := list(batches)):
             return

@@ -3,7 +3,9 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +23,10 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# How many open ``default_settings`` blocks rely on each setting of each session.
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
+_settings_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
@@ -93,12 +99,22 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
 
 @contextmanager
 def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a ``with`` block, apply those settings that the caller has not made."""
-    unset = [key for key in values if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, values[key])
+    """For the length of a ``with`` block, apply those settings that the caller has not made.
+
+    Blocks may overlap on several threads; a setting is withdrawn when the last of them ends.
+    """
+    with _settings_lock:
+        held = [key for key in values if _setting_users[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            if not _setting_users[spark, key]:
+                spark.conf.set(key, values[key])
+            _setting_users[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _settings_lock:
+            for key in held:
+                _setting_users[spark, key] -= 1
+                if not _setting_users[spark, key]:
+                    del _setting_users[spark, key]
+                    spark.conf.unset(key)
