@@ -53,12 +53,14 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def sorted_distinct(values: np.ndarray) -> np.ndarray:
-    """The distinct values in ascending order."""
-    ordered = np.sort(values)
-    is_new = np.ones(len(ordered), bool)
-    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
-    return ordered[is_new]
+def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``np.minimum`` or ``np.maximum`` over the ``width`` values from each position that has so many."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = extreme(values[:-step], values[step:])
+        covered += step
+    return values
 
 
 def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from decant.llm import recipe
 from decant.llm.decontamination import find_contamination
 from decant.llm.extraction import extract_main_text
+from decant.llm.minhash import near_duplicate_groups
 from decant.llm.recipe import read_table
+from decant.llm.recompression import remove_repeated_windows
+from decant.llm.repeats import remove_repeated_bytes
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +29,25 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipe.packing_plan(read_table(spark, data_dir, "documents"))
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many words lie in 50-word passages of earlier ones, and a digest of the others."""
+    cut = remove_repeated_windows(read_table(spark, data_dir, "documents").select("doc_id", "text"), window=50)
+    single_spaced = F.trim(F.regexp_replace(F.regexp_replace("kept_text", r"[\x09-\x0D]", " "), "  +", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many bytes lie in 100-byte strings that came before, and a digest of the others."""
+    cut = remove_repeated_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_length=100)
+    spans, digest = F.size("removed").cast("long"), F.sha2("kept_bytes", 256)
+    return cut.select("doc_id", "n_bytes", "n_removed", spans.alias("n_spans"), digest.alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, at 85% of five-word shingles, and whether it is the one to keep."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), similarity=0.85, shingle_words=5)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it quotes benchmark items, which ones, and how closely."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -45,10 +45,10 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
 
 
 def map_batches(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name, as lists, NumPy arrays or Arrow arrays."""
-    columns = StructType.fromDDL(schema)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(columns)
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +58,9 @@ def map_batches(
     return rows.mapInArrow(typed, columns)
 
 
-def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch, list[bytes]], Columns], schema: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame, work: Callable[[pa.RecordBatch, list[bytes]], Columns], schema: str | StructType
+) -> DataFrame:
     """The rows that ``work`` makes of each of the :func:`text_chunks`. Needs no shuffle."""
     return map_batches(rows, lambda batches: (work(*chunk) for chunk in text_chunks(batches)), schema)
 
