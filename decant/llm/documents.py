@@ -1,4 +1,4 @@
-"""What the operators that compare documents with each other expect of their input."""
+"""What the operators that compare rows with each other expect of their input."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,17 +6,21 @@ from pyspark.sql import functions as F
 from decant.llm.tasks import text_bytes
 
 
-def one_row_per_id(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Of rows that share an id, the one with the greatest text; rows without an id all stay.
+def has_repeats(rows: DataFrame, key: str) -> bool:
+    """Whether any two rows have the same key, null aside."""
+    return not rows.where(F.isnotnull(key)).groupBy(F.col(key).alias("key")).count().where("count > 1").isEmpty()
+
+
+def one_row_per_id(rows: DataFrame, row_id: str, *by: str) -> DataFrame:
+    """Of rows that share an id, the greatest by the columns ``by``; rows without an id all stay.
 
     Only the ids are read to see whether any repeats, so a well-formed table is not shuffled.
     """
-    identified = documents.where(F.isnotnull(doc_id))
-    if identified.groupBy(F.col(doc_id).alias("id")).count().where("count > 1").isEmpty():
-        return documents
-    rows = identified.select(F.col(doc_id).alias("id"), text_bytes(text), F.struct("*").alias("row"))
-    chosen = rows.groupBy("id").agg(F.max_by("row", "text").alias("row")).select("row.*")
-    return chosen.union(documents.where(F.isnull(doc_id)))
+    if not has_repeats(rows, row_id):
+        return rows
+    packed = rows.select(F.col(row_id).alias("id"), F.struct(*by).alias("rank"), F.struct("*").alias("row"))
+    chosen = packed.where("id IS NOT NULL").groupBy("id").agg(F.max_by("row", "rank").alias("row"))
+    return chosen.select("row.*").union(rows.where(F.isnull(row_id)))
 
 
 def identified_texts(documents: DataFrame, doc_id: str, text: str) -> DataFrame:

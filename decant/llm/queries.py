@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from decant.llm import recipe
 from decant.llm.decontamination import find_contamination
+from decant.llm.descent import Descent
+from decant.llm.embeddings import near_duplicate_vectors
 from decant.llm.extraction import extract_main_text
+from decant.llm.language_model import fit_language_model
 from decant.llm.minhash import near_duplicate_groups
 from decant.llm.recipe import read_table
 from decant.llm.recompression import remove_repeated_windows
@@ -17,6 +20,12 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, data_dir, "pages"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.98 within its label, its group, and the recall that the audit found."""
+    found = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), Descent(threshold=0.98))
+    return found.groups.withColumn("audited_recall", F.lit(found.recall))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good text, and whether its label was held out."""
     documents = read_table(spark, data_dir, "documents")
@@ -24,6 +33,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", recipe.has_held_out_label().alias("held_out"), "score", "predicted")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a model of nine tenths of the corpus, beside that of word counts alone."""
+    documents, held_out = read_table(spark, data_dir, "documents"), recipe.in_fold(0, 10)
+    model = fit_language_model(documents.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    scores = model.score(documents)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents, placed in training sequences of even cost."""
     return recipe.packing_plan(read_table(spark, data_dir, "documents"))
