@@ -91,7 +91,7 @@ def window_anchors(names: np.ndarray, window: int) -> np.ndarray:
         local = np.flatnonzero(symbols.needs_to - context <= symbols.needs_from)
         lengths = np.minimum(np.diff(symbols.offsets)[local], 255).astype(np.uint64)
         np.maximum.at(best, symbols.needs_from[local], lengths << 56 | symbols.names[local] >> 8)
-    return sliding(np.maximum, best, window - context + 1).view(np.int64)
+    return sliding(np.maximum, best, window - context + 1)[: max(0, len(names) - window + 1)].view(np.int64)
 
 
 def _name_runs(symbols: Symbols) -> Symbols:
