@@ -9,8 +9,6 @@ from decant.functions.text import category_label
 from decant.operators.ordered import running_totals, top_per_key
 from decant.schemas import CLIENT_CATEGORIES, CLIENT_MEASURES
 
-_LONGEST_TENURE_MONTHS = 1200
-
 
 def churn_counts() -> list[Column]:
     """Aggregates: ``record_count`` and ``churned_count``."""
@@ -88,17 +86,17 @@ def tier_accuracy(clients: DataFrame) -> DataFrame:
 def survival(clients: DataFrame) -> DataFrame:
     """For each risk level, the Kaplan-Meier estimate of the share of clients who outlast each month on book.
 
-    Clients who have not left count as at risk for as long as they have been seen. Records without a
-    possible tenure, from zero to a hundred years, have no place on the curve.
+    Clients who have not left count as at risk for as long as they have been seen. Records whose tenure is
+    missing or negative have no place on the curve; a level's row with null months and survival counts them.
     """
-    level = Window.partitionBy("churn_risk_level")
+    months = F.col("months_on_book")
+    curve = Window.partitionBy("churn_risk_level", months.isNull())
     stayed = 1 - F.col("churned_count") / F.col("at_risk_count")
     return (
-        clients.where(F.col("months_on_book").between(0, _LONGEST_TENURE_MONTHS))
-        .groupBy(risk_level().alias("churn_risk_level"), "months_on_book")
+        clients.groupBy(risk_level().alias("churn_risk_level"), F.when(months >= 0, months).alias("months_on_book"))
         .agg(*churn_counts())
-        .withColumn("at_risk_count", F.sum("record_count").over(level.orderBy(F.desc("months_on_book"))))
-        .withColumn("survival", F.product(stayed).over(level.orderBy("months_on_book")))
+        .withColumn("at_risk_count", F.sum("record_count").over(curve.orderBy(months.desc())))
+        .withColumn("survival", F.when(months.isNotNull(), F.product(stayed).over(curve.orderBy(months))))
         .select("churn_risk_level", "months_on_book", "at_risk_count", "churned_count", "survival")
     )
 

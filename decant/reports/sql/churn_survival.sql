@@ -1,7 +1,6 @@
 WITH records AS (
     SELECT {{ risk_level }} AS churn_risk_level, months_on_book, {{ is_churned }} AS is_churned
     FROM bank_churners_raw
-    WHERE months_on_book BETWEEN 0 AND 1200
 ),
 steps AS (
     SELECT
@@ -12,9 +11,15 @@ steps AS (
         ) AS at_risk_count,
         sum(is_churned)::BIGINT AS churned_count
     FROM records this
+    WHERE months_on_book >= 0
     GROUP BY churn_risk_level, months_on_book
 )
 SELECT
     *,
     product(1 - churned_count / at_risk_count) OVER (PARTITION BY churn_risk_level ORDER BY months_on_book) AS survival
 FROM steps
+UNION ALL
+SELECT churn_risk_level, NULL, count(*), sum(is_churned)::BIGINT, NULL
+FROM records
+WHERE months_on_book IS NULL OR months_on_book < 0
+GROUP BY churn_risk_level

@@ -13,6 +13,7 @@ from decant.models import churn_weights, prices, queries, scorecard, segments
 from decant.models.forecast import forecast_daily_sales
 from decant.models.risk_rules import learn_risk_rules
 from decant.plans.curated import curate_clients, curate_sales
+from decant.reports.churn import survival
 from decant.sources.datasets import RAW_CLIENTS, RAW_SALES
 from decant.sqlfiles import expand
 from tests.builders import day, frame
@@ -211,3 +212,10 @@ def test_forecasts_are_usable_and_ignore_the_last_six_days(spark, awkward_data):
     assert all(0 <= row[-1] < np.inf for row in forecasts)
     from_earlier_lines = forecast_daily_sales(sales.where("order_date <= '2024-01-13'"), *period)
     assert_same_rows(from_earlier_lines.drop("actual_sales"), forecasts)
+
+
+def test_survival_counts_every_tenure_and_reports_the_unusable_ones(spark):
+    columns = "months_on_book long, is_churned int, avg_utilization_ratio double, months_inactive_12_mon long"
+    clients = frame(spark, columns, [(10, 1), (1201, 0), (None, 1), (-1, 0)])
+    expected = [(10, 2, 1, 0.5), (1201, 1, 0, 0.5), (None, 2, 1, None)]
+    assert_same_rows(survival(clients).drop("churn_risk_level"), expected)
