@@ -5,11 +5,14 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from decant.functions.arrays import once
+
 # A decimal number: optional sign, point, exponent and outer spaces. A bare cast would also take
 # "1d", "0x1p3" and "NaN".
 DECIMAL_PATTERN = r" *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 
-_EXACT_DOUBLE_LIMIT = 2.0**53
+_DECIMAL_PARTS = r"([+-]?)([0-9]*+)\.?([0-9]*+)[eE]?([+-]?[0-9]*+)"
+_BIGINT_DIGITS = 19
 
 
 def try_number(text: Column) -> Column:
@@ -18,14 +21,24 @@ def try_number(text: Column) -> Column:
 
 
 def try_whole_number(text: Column) -> Column:
-    """Decimal text as a bigint if it is whole and in range (``2.0`` and ``1e3`` are), else null."""
-    number = text.try_cast("double")
-    precise = text.try_cast("decimal(38,18)")
-    return (
-        F.when(text.rlike(r"\A-?[0-9]{1,18}\z"), text.cast("bigint"))
-        .when(try_number(text).isNull() | (number != F.rint(number)), None)
-        .when(F.abs(number) < _EXACT_DOUBLE_LIMIT, number.cast("bigint"))
-        .when(precise % 1 == 0, precise.try_cast("bigint"))
+    """Decimal text as a bigint if it is whole and in range (``2.0`` and ``1e3`` are), else null.
+
+    The digits and the exponent decide. A double would take ``2.00000000000000001`` and ``1e-400`` for whole.
+    """
+    sign, whole, fraction, exponent = (F.regexp_extract(F.trim(text), _DECIMAL_PARTS, part) for part in (1, 2, 3, 4))
+    shift = F.zeroifnull(exponent.try_cast("double")) - F.length(fraction)
+    parts = F.struct(sign.alias("sign"), F.concat(whole, fraction).alias("digits"), shift.alias("shift"))
+
+    def from_parts(number: Column) -> Column:
+        digits, zero = number["digits"], F.lit("0")
+        significant = F.btrim(digits, zero)
+        zeros = number["shift"] + F.length(digits) - F.length(F.rtrim(digits, zero))
+        written_out = F.concat(number["sign"], significant, F.repeat(zero, zeros.cast("int")))
+        return F.when(significant == "", 0).when(zeros.between(0, _BIGINT_DIGITS), written_out.try_cast("bigint"))
+
+    is_plain = text.rlike(r"\A-?[0-9]{1,18}(?:\.0*+)?\z")
+    return F.when(is_plain, F.substring_index(text, ".", 1).cast("bigint")).when(
+        text.rlike(rf"\A{DECIMAL_PATTERN}\z"), once(parts, from_parts)
     )
 
 
