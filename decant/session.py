@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache, partial
 from typing import Any, TypeVar
 
@@ -27,6 +28,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _setting_users: Counter[tuple[SparkSession, str]] = Counter()
 _settings_lock = threading.Lock()
 
+# The checkpoints made so far in the innermost ``temporary_checkpoints`` block.
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary_checkpoints")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
@@ -59,7 +63,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _temporary.get([]).append(stored)
+    return stored
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever :func:`materialize` stores during the block once it ends, so that batches leave nothing."""
+    made: list[DataFrame] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for stored in made:
+            folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
+            if folder.isDefined():
+                path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder.get())
+                path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -88,7 +110,7 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
     All of them finish before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
 
 

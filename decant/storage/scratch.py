@@ -5,11 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from decant.session import default_settings, materialize, shared_folder
+from decant.session import default_settings, materialize, shared_folder, temporary_checkpoints
 from decant.storage.folders import Folder
 
 # Once a step's result is in the shared folder, nothing reads the shuffles that led to it again.
@@ -22,6 +23,7 @@ class Scratch:
     def __init__(self, spark: SparkSession, folder: Folder) -> None:
         self._spark = spark
         self._folder = folder
+        self._outside = copy_context()
 
     def store(self, rows: DataFrame) -> DataFrame:
         """``rows``, computed once and written as Parquet; readable until the job's block ends."""
@@ -39,11 +41,13 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """The job's result as a reliable checkpoint, which outlives the block."""
         with default_settings(self._spark, _RELEASE_SHUFFLES):
-            return materialize(rows)
+            return self._outside.run(materialize, rows)
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Scratch]:
-    """A new folder for intermediate tables, which is removed after the block."""
+    """A new folder for intermediate tables, which is removed after the block, as are its checkpoints."""
     with Folder(spark, shared_folder(spark)).staging() as folder:
-        yield Scratch(spark, folder)
+        scratch = Scratch(spark, folder)
+        with temporary_checkpoints(spark):
+            yield scratch
