@@ -1,65 +1,16 @@
-"""Inserted, updated and deleted clients. A change carries the whole new record, and the latest one wins."""
+"""The history of inserted, updated and deleted clients."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decant import schemas
-from decant.changes.merging import add_to_journal, replace_keys
-from decant.operators.lookup import Lookup
+from decant.changes.feeds import CHANGE_ORDER
 from decant.operators.ordered import latest_per_key, run_starts
 from decant.plans.curated import curate_clients
-from decant.storage import Partitioning, Table, Warehouse
+from decant.storage import Table
 
-CHANGE_ORDER = ("changed_at", "change_id")
-
-# A merge rewrites the buckets of the clients that it names, so buckets are kept to about a file each for
-# as long as the catalog can comfortably hold their number.
-_RECORDS_PER_BUCKET = 2_000_000
-_FEWEST_BUCKETS = 8
-_MOST_BUCKETS = 16_384
-
-
-def client_buckets(records: int = 0) -> Partitioning:
-    """Hash buckets for a table of so many client records. Their number doubles as the table does."""
-    count = min(max(2 ** (records // _RECORDS_PER_BUCKET).bit_length(), _FEWEST_BUCKETS), _MOST_BUCKETS)
-    return Partitioning("client_bucket", f"pmod(hash(clientnum), {count})")
-
-
-CURRENT_CLIENTS = Table("curated", "current_bank_customers", client_buckets())
-CLIENT_JOURNAL = Table("raw", "current_bank_customers_journal")
 CLIENT_HISTORY = Table("curated", "bank_customer_history")
 
 
-def start_current_clients(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Store the curated clients built from raw, as the table that the feed is merged into from now on."""
-    records = curate_clients(raw).withColumn("changed_at", F.lit(None).cast(schemas.TIME))
-    warehouse.replace(CURRENT_CLIENTS, records, client_buckets(raw.count()))
-    warehouse.reset(CLIENT_JOURNAL, schemas.CLIENT_FEED)
-
-
-def merge_clients(warehouse: Warehouse, feed: DataFrame, load: str | None = None) -> DataFrame:
-    """Merge an increment of the change feed into the current clients, and return them.
-
-    The journal remembers deletions, so an older change that arrives late does not bring a client back.
-    """
-    named, is_recent = add_to_journal(warehouse, CLIENT_JOURNAL, feed, "clientnum", "changed_at", load)
-    changes = named.matching(warehouse.read(CLIENT_JOURNAL).where(is_recent)).drop("since")
-    latest = latest_per_key(curate_clients(changes), ["clientnum"], CHANGE_ORDER)
-    apply_latest_changes(warehouse, CURRENT_CLIENTS, named, latest)
-    return warehouse.read_partitions(CURRENT_CLIENTS)
-
-
-def apply_latest_changes(warehouse: Warehouse, table: Table, clients: Lookup, latest: DataFrame) -> None:
-    """Replace all rows of these clients with their ``latest`` change, or with none if that is a deletion."""
-    records = latest.where("NOT is_deleted").drop("is_deleted", "change_id")
-    stored = warehouse.read_partitions(table)
-    buckets = client_buckets(stored.count())
-    if buckets == warehouse.partitioning_of(table):
-        replace_keys(warehouse, table, buckets.values_in(clients.table), clients, records)
-    else:
-        warehouse.replace(table, clients.others(stored).unionByName(records), buckets)
-
-
 def client_history(feed: DataFrame) -> DataFrame:
     """Every version of each client's curated record, from ``valid_from`` until just before ``valid_to``.
 

@@ -1,12 +1,14 @@
-"""What the merges have in common: a journal of changes, and rewriting only the touched part of a table."""
+"""What the merges have in common: a journal of changes, and writing only what an increment touches."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from decant.changes.feeds import Feed
 from decant.operators.lookup import Lookup
+from decant.plans.branches import Branch
+from decant.session import temporary_checkpoints
 from decant.storage import Table, Warehouse
 
 
@@ -29,16 +31,24 @@ def add_to_journal(
     return Increment(named, F.col(time) >= F.lit(named.measured["since"]).cast("timestamp_ntz"))
 
 
-def replace_keys(warehouse: Warehouse, table: Table, partitions: Sequence[int], keys: Lookup, rows: DataFrame) -> None:
-    """Delete the rows that have one of ``keys`` and insert ``rows``, rewriting only these partitions."""
-    if not partitions:
-        return
-    kept = keys.others(warehouse.read_partitions(table, partitions))
-    if keys.is_small:
-        warehouse.replace_partitions(table, partitions, rows, kept)
-    else:
-        # The join has shuffled the kept rows by key, so they have to be gathered again like the new ones.
-        warehouse.replace_partitions(table, partitions, rows.unionByName(kept))
+def merge_feed(warehouse: Warehouse, branch: Branch, increment: DataFrame, load: str | None = None) -> DataFrame:
+    """Merge an increment of a branch's feed into its curated table, and so into its view.
+
+    Only the named keys' current rows are written, so a merge costs what its increment costs. The journal also
+    remembers deletions and cancelled orders, which an older change that arrives late therefore cannot undo.
+    Returns the curated rows, each with the columns that identify its change; these are null for raw rows.
+    """
+    with temporary_checkpoints(warehouse.spark):
+        keys, current = journalled(warehouse, branch.feed, increment, load)
+        warehouse.merge(branch.curated, keys, branch.curate(current))
+    return warehouse.read_traced(branch.curated).drop("file_id", "record_key")
+
+
+def journalled(warehouse: Warehouse, feed: Feed, increment: DataFrame, load: str | None) -> tuple[DataFrame, DataFrame]:
+    """Add an increment to the feed's journal, and return the keys that it names and their current rows."""
+    named, is_recent = add_to_journal(warehouse, feed.journal, increment.select(*feed.columns), feed.key, feed.time, load)
+    changes = named.matching(warehouse.read(feed.journal).where(is_recent)).drop("since")
+    return named.table, feed.current(changes)
 
 
 def in_periods_of(rows: DataFrame, column: str) -> Column:

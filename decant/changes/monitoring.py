@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decant.changes.clients import CHANGE_ORDER, turning_points
+from decant.changes.clients import turning_points
+from decant.changes.feeds import CHANGE_ORDER
 from decant.functions.dates import month_start
 from decant.functions.numbers import finite
 from decant.operators.columns import require

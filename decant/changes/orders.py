@@ -1,18 +1,11 @@
-"""New and corrected orders. An order's lines with its latest ``sent_at`` replace all its other lines."""
+"""What new and corrected orders do to the daily report."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decant.changes.merging import add_to_journal, replace_keys
-from decant.operators.lookup import Lookup
+from decant.changes.feeds import FEED_COLUMNS, latest_versions, lines_of
 from decant.plans.business import REPORT_KEYS
 from decant.plans.curated import HALF_A_CENT, SALES_INPUTS, curate_sales
-from decant.storage import Partitioning, Table, Warehouse
-
-CURRENT_SALES = Table("curated", "current_coffee_sales", Partitioning.by_month("order_month", "order_date"))
-ORDER_JOURNAL = Table("raw", "current_coffee_sales_journal")
-
-FEED_COLUMNS = ("line_id", "sent_at")
 
 
 def as_feed_lines(raw: DataFrame) -> DataFrame:
@@ -20,45 +13,14 @@ def as_feed_lines(raw: DataFrame) -> DataFrame:
     return raw.selectExpr(*SALES_INPUTS, "bigint(NULL) AS line_id", "CAST(NULL AS timestamp_ntz) AS sent_at")
 
 
-def latest_versions(feed: DataFrame) -> DataFrame:
-    """Each order's latest ``sent_at``."""
-    return feed.where("order_id IS NOT NULL").groupBy("order_id").agg(F.max("sent_at").alias("latest_sent_at"))
-
-
-def start_current_sales(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Store the curated sales built from raw, as the table that the feed is merged into from now on."""
-    lines = as_feed_lines(raw)
-    warehouse.replace(CURRENT_SALES, curate_sales(lines, keep=FEED_COLUMNS))
-    warehouse.reset(ORDER_JOURNAL, lines.schema)
-
-
-def merge_orders(warehouse: Warehouse, feed: DataFrame, load: str | None = None) -> DataFrame:
-    """Merge an increment of the sales feed into the current sales, and return them.
-
-    Only the months in which the named orders had or now have lines are rewritten. The journal also
-    remembers lines without a date, so an order that such lines have cancelled does not come back when an
-    older version of it arrives late.
-    """
-    lines = feed.select(*SALES_INPUTS, *FEED_COLUMNS)
-    named, is_recent = add_to_journal(warehouse, ORDER_JOURNAL, lines, "order_id", "sent_at", load)
-    journal = warehouse.read(ORDER_JOURNAL).where(is_recent)
-    versions = Lookup(latest_versions(named.matching(journal.select("order_id", "sent_at"))), ["order_id"])
-    current = curate_sales(_lines_of(versions, journal), keep=FEED_COLUMNS)
-
-    replaced = named.matching(warehouse.read(CURRENT_SALES).select("order_id", "order_date"))
-    months = CURRENT_SALES.partitioning.values_in(replaced.select("order_date").union(current.select("order_date")))
-    replace_keys(warehouse, CURRENT_SALES, months, named, current)
-    return warehouse.read_partitions(CURRENT_SALES)
-
-
 def report_restatements(raw: DataFrame, feed: DataFrame) -> DataFrame:
     """The rows of the daily report that the feed adds, removes or restates, with old and new figures.
 
     Both reports come from one pass over the lines, each marked with the reports that it counts in.
     """
-    versions = Lookup(latest_versions(feed), ["order_id"])
+    versions = latest_versions(feed)
     from_raw = versions.attach(raw.select(*SALES_INPUTS))
-    from_feed = _lines_of(versions, feed.select(*SALES_INPUTS, *FEED_COLUMNS))
+    from_feed = lines_of(versions, feed.select(*SALES_INPUTS, *FEED_COLUMNS))
     lines = from_raw.selectExpr(*SALES_INPUTS, "true AS in_old", "latest_sent_at IS NULL AS in_new").union(
         from_feed.selectExpr(*SALES_INPUTS, "false AS in_old", "true AS in_new")
     )
@@ -83,8 +45,3 @@ def report_restatements(raw: DataFrame, feed: DataFrame) -> DataFrame:
     return figures.select(*REPORT_KEYS, change_kind.alias("change_kind"), "old_count", "new_count", old, new).where(
         "change_kind IS NOT NULL"
     )
-
-
-def _lines_of(versions: Lookup, lines: DataFrame) -> DataFrame:
-    """The lines of each order's latest version; a line delivered twice counts once."""
-    return versions.matching(lines).where("sent_at = latest_sent_at").select(*lines.columns).distinct()

@@ -1,26 +1,54 @@
 """The feed jobs as named queries over a folder of datasets (see :mod:`decant.sources.datasets`)."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from decant.changes import clients, monitoring, orders, risk
+from decant.changes.merging import merge_feed
 from decant.changes.report import IncrementalReport
+from decant.changes.star import SalesStar
 from decant.plans import raw
+from decant.plans.branches import BANK, SALES
+from decant.plans.refresh import rebuild, rebuild_curated
+from decant.session import concurrently, materialize
 from decant.sources.datasets import CLIENT_FEED, RAW_CLIENTS, RAW_SALES, SALES_FEED
 from decant.storage import Warehouse
 
 
 def sales_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated sales after the feed's new and corrected orders have been merged in."""
-    warehouse = Warehouse.scratch(spark)
-    orders.start_current_sales(warehouse, RAW_SALES.read(spark, data_dir))
-    return orders.merge_orders(warehouse, SALES_FEED.read(spark, data_dir))
+    warehouse = raw.warehouse_over(spark, data_dir, raw.RAW_SALES)
+    rebuild_curated(warehouse, SALES)
+    return merge_feed(warehouse, SALES, SALES_FEED.read(spark, data_dir))
 
 
 def bank_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated clients after the feed's inserts, updates and deletions have been merged in."""
-    warehouse = Warehouse.scratch(spark)
-    clients.start_current_clients(warehouse, RAW_CLIENTS.read(spark, data_dir))
-    return clients.merge_clients(warehouse, CLIENT_FEED.read(spark, data_dir))
+    warehouse = raw.warehouse_over(spark, data_dir, raw.RAW_CLIENTS)
+    rebuild_curated(warehouse, BANK)
+    return merge_feed(warehouse, BANK, CLIENT_FEED.read(spark, data_dir))
+
+
+def business_views_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What both views, published once, show after the load, after the feeds are merged, and after a rebuild."""
+    warehouse = raw.warehouse_over(spark, data_dir, raw.RAW_SALES, raw.RAW_CLIENTS)
+    feeds = {SALES: SALES_FEED.read(spark, data_dir), BANK: CLIENT_FEED.read(spark, data_dir)}
+    rebuild(warehouse, feeds)
+    loaded = _view_figures(warehouse, "loaded")
+    concurrently(spark, lambda branch: merge_feed(warehouse, branch, feeds[branch]), feeds)
+    merged = _view_figures(warehouse, "merged")
+    concurrently(spark, lambda branch: rebuild_curated(warehouse, branch), feeds)
+    later_session = Warehouse(spark, warehouse.root.path, warehouse.prefix)
+    return loaded.union(merged).union(_view_figures(later_session, "rebuilt"))
+
+
+def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales facts read through their product and buyer dimensions, loaded from raw and then from the feed."""
+    star = SalesStar(Warehouse.scratch(spark))
+    star.load(RAW_SALES.read(spark, data_dir))
+    star.apply(SALES_FEED.read(spark, data_dir))
+    star.check()
+    return star.read()
 
 
 def bank_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +94,18 @@ def bank_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def bank_measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric measure of the feed's latest client records has drifted from the raw load."""
     return monitoring.measure_drift(RAW_CLIENTS.read(spark, data_dir), CLIENT_FEED.read(spark, data_dir))
+
+
+def _view_figures(warehouse: Warehouse, stage: str) -> DataFrame:
+    report = warehouse.read(SALES.view).selectExpr(
+        f"'{SALES.view.name}' AS view_name",
+        "order_date",
+        "coffee_type AS label",
+        "transaction_count AS row_count",
+        "total_sales AS total",
+    )
+    levels = warehouse.read(BANK.view).selectExpr(
+        f"'{BANK.view.name}' AS view_name", "date(NULL) AS day", "churn_risk_level", "double(total_trans_ct) AS payments"
+    )
+    risk = levels.groupBy("view_name", "day", "churn_risk_level").agg(F.count("*"), F.sum("payments"))
+    return materialize(report.union(risk).select(F.lit(stage).alias("stage"), "*"))

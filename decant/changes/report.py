@@ -4,38 +4,50 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from decant import schemas
-from decant.changes.merging import add_to_journal, in_periods_of, replace_periods
-from decant.changes.orders import FEED_COLUMNS, as_feed_lines
+from decant.changes.feeds import FEED_COLUMNS
+from decant.changes.merging import in_periods_of, replace_periods
+from decant.changes.orders import as_feed_lines
+from decant.operators.columns import require
 from decant.operators.lookup import Lookup
 from decant.plans.business import daily_sales_report
-from decant.plans.curated import SALES_INPUTS, curate_sales
+from decant.plans.curated import SALES_INPUTS, SALES_KEYS, curate_sales
+from decant.session import side_by_side, temporary_checkpoints
 from decant.storage import Table, Warehouse
 
 
 class IncrementalReport:
-    """The table ``business.<name>``, over the lines of a ``raw`` table, if any, and of the feed.
+    """The table ``business.<name>``, over the feed and over the lines that a ``raw`` table holds at the start.
 
-    Sales lines are never rewritten. Each increment notes the days on which its orders have lines and
-    which version of those orders is now current. The report's rows for just those days are then summed
-    again from their lines, so rounding errors do not build up as they would by adding and subtracting.
+    The lines are stored once in order of day, and an index of the days on which each order has lines in order
+    of id. An increment looks its orders up in the index, and notes which version of them is now current. The
+    report's rows for just those days are then summed again from their lines, and the other days' lines are
+    skipped unread. Rounding errors do not build up as they would by adding and subtracting.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, raw: Table | None = None) -> None:
         self.table = Table("business", name)
+        self.raw_lines = Table("curated", f"{name}_raw_lines")
         self._warehouse = warehouse
         self._raw = raw
         self._journal = Table("raw", f"{name}_journal")
+        self._index = Table("curated", f"{name}_order_index")
         self._order_days = Table("curated", f"{name}_order_days")
 
     def start(self) -> None:
-        """Store the report over the raw lines, unless a report is stored already."""
+        """Store the raw lines, their index and the report over them, unless a report is stored already."""
         warehouse = self._warehouse
         if warehouse.exists(self.table):
             return
-        if self._raw:
-            warehouse.replace(self.table, _report(warehouse.read(self._raw)))
-        else:
+        if not self._raw:
             warehouse.reset(self.table, _report(warehouse.spark.createDataFrame([], schemas.SALES)).schema)
+            return
+        lines = as_feed_lines(require(warehouse.read(self._raw), SALES_KEYS))
+        stored, _ = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.replace(self.raw_lines, lines.orderBy("order_date")),
+            lambda: warehouse.replace(self._index, _index_entries(lines)),
+        )
+        warehouse.replace(self.table, _report(stored))
 
     def read(self) -> DataFrame:
         """The report as it now stands."""
@@ -44,23 +56,22 @@ class IncrementalReport:
     def apply(self, feed: DataFrame, load: str | None = None) -> None:
         """Bring the report up to date with an increment of the feed. Rows that lose all lines go."""
         warehouse = self._warehouse
-        # Both tables are written in order of day, so that reading some days skips the others.
-        lines = feed.select(*SALES_INPUTS, *FEED_COLUMNS).sortWithinPartitions("order_date")
-        named, _ = add_to_journal(warehouse, self._journal, lines, "order_id", "sent_at", load)
-        journal = warehouse.read(self._journal)
-
-        versions = named.matching(self._with_raw(journal).select("order_id", "order_date", "sent_at"))
-        order_days = _order_days(versions).sortWithinPartitions("order_date")
-        touched = in_periods_of(warehouse.append(self._order_days, order_days, load), "order_date")
-
-        outdated = warehouse.read(self._order_days).where(touched & F.col("has_outdated_lines"))
-        latest = outdated.groupBy("order_id").agg(F.max("latest_sent_at").alias("latest_sent_at"))
-        current = (
-            Lookup(latest, ["order_id"])
-            .attach(self._with_raw(journal.distinct()).where(touched))
-            .where("latest_sent_at IS NULL OR sent_at >= latest_sent_at")
-        )
-        replace_periods(warehouse, self.table, touched, _report(current))
+        with temporary_checkpoints(warehouse.spark):
+            lines = feed.where("order_id IS NOT NULL").select(*SALES_INPUTS, *FEED_COLUMNS)
+            added = warehouse.append(self._journal, lines.sortWithinPartitions("order_date"), load)
+            entries = warehouse.append(self._index, _index_entries(added), load)
+            versions = Lookup(entries.select("order_id").distinct(), ["order_id"]).matching(warehouse.read(self._index))
+            order_days = _order_days(versions).sortWithinPartitions("order_date")
+            touched = in_periods_of(warehouse.append(self._order_days, order_days, load), "order_date")
+
+            outdated = warehouse.read(self._order_days).where(touched & F.col("has_outdated_lines"))
+            latest = outdated.groupBy("order_id").agg(F.max("latest_sent_at").alias("latest_sent_at"))
+            on_those_days = warehouse.read(self._journal).where(touched).distinct()
+            if self._raw:
+                on_those_days = on_those_days.unionByName(warehouse.read(self.raw_lines).where(touched))
+            current = Lookup(latest, ["order_id"]).attach(on_those_days)
+            current = current.where("latest_sent_at IS NULL OR sent_at >= latest_sent_at")
+            replace_periods(warehouse, self.table, touched, _report(current))
 
     def catch_up(self, feed: DataFrame, increments: int = 3) -> None:
         """Apply a backlog in equally long spans of ``sent_at``, so that a stop loses little work."""
@@ -72,14 +83,15 @@ class IncrementalReport:
         for start in range(first, first + increments * span, span):
             self.apply(feed.where((sent >= start) & (sent < start + span)))
 
-    def _with_raw(self, feed_lines: DataFrame) -> DataFrame:
-        return feed_lines.unionByName(as_feed_lines(self._warehouse.read(self._raw))) if self._raw else feed_lines
-
 
 def _report(lines: DataFrame) -> DataFrame:
     return daily_sales_report(curate_sales(lines))
 
 
+def _index_entries(lines: DataFrame) -> DataFrame:
+    return lines.select("order_id", "order_date", "sent_at").distinct().orderBy("order_id", "order_date", "sent_at")
+
+
 def _order_days(versions: DataFrame) -> DataFrame:
     """Per order and day on which it has had a line: its latest version, and if older ones lie on that day."""
     latest = F.max("last_sent_at").over(Window.partitionBy("order_id"))

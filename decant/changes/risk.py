@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from decant.changes.clients import CHANGE_ORDER
+from decant.changes.feeds import CHANGE_ORDER
 from decant.functions.churn import ABSENT, RISK_LEVELS, is_churned, risk_level, risk_level_after_change
 from decant.functions.dates import month_start
 from decant.operators.ordered import latest_per_key

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from decant import schemas
 from decant.catalogue import named_queries
-from decant.changes import clients, orders
-from decant.plans.branches import BANK, SALES, Branch
+from decant.changes.merging import merge_feed
+from decant.functions.dates import DEFAULT_FORMATS, NAMED_FORMATS
+from decant.plans.backfill import backfill_sales
+from decant.plans.branches import BANK, SALES, Branch, sales_branch
+from decant.plans.evolving import ingest_all_columns
 from decant.plans.ingest import ingest
 from decant.plans.refresh import control_totals, rebuild, refresh
+from decant.plans.withdrawal import resent_files, withdraw_files
 from decant.quality.reconciliation import reconcile_layers
 from decant.session import small_table
 from decant.storage import Warehouse
@@ -21,7 +25,7 @@ from decant.streaming.runner import Pace
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    # A stream makes checkpoints in every batch; let Spark remove those that nothing refers to any more.
+    # Results rest on checkpoints; let Spark remove those that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -60,49 +64,61 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse, folders = _warehouse(spark, args), _folders(args)
-    refresh(warehouse, folders)
+    refresh(warehouse, folders, args.allow_empty)
     return control_totals(warehouse, folders)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = _warehouse(spark, args)
     folders = {branch.source: folder for branch, folder in _folders(args).items()}
+    if args.all_columns:
+        return ingest_all_columns(warehouse, folders)
     return ingest_new_files(warehouse, folders) if args.new_only else ingest(warehouse, folders, args.load)
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = _warehouse(spark, args)
-    branches = [branch for branch in (BANK, SALES) if warehouse.exists(branch.source.raw)]
+    branches = [branch for branch in (BANK, _sales(args)) if warehouse.exists(branch.source.raw)]
     if not branches:
         raise LookupError(f"No raw table is stored in {warehouse.root.path}")
     rebuild(warehouse, branches)
     return control_totals(warehouse, branches)
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return backfill_sales(_warehouse(spark, args), args.workbooks, _sales(args))
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse, branch = _warehouse(spark, args), _sales(args) if args.source == "sales" else BANK
+    if args.resends:
+        return withdraw_files(warehouse, branch, resent_files(warehouse, branch.source))
+    return withdraw_files(warehouse, branch, small_table(spark, list(zip(args.file_ids)), "file_id bigint"))
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    warehouse = _warehouse(spark, args)
-    if args.changes == "orders":
-        if not warehouse.exists(orders.CURRENT_SALES):
-            orders.start_current_sales(warehouse, warehouse.read(SALES.source.raw))
-        return orders.merge_orders(warehouse, spark.read.schema(schemas.SALES_FEED).parquet(args.feed))
-    if not warehouse.exists(clients.CURRENT_CLIENTS):
-        clients.start_current_clients(warehouse, warehouse.read(BANK.source.raw))
-    return clients.merge_clients(warehouse, spark.read.schema(schemas.CLIENT_FEED).parquet(args.feed))
+    branch, schema = (_sales(args), schemas.SALES_FEED) if args.changes == "orders" else (BANK, schemas.CLIENT_FEED)
+    feed = spark.read.schema(schema).parquet(args.feed, recursiveFileLookup=True)
+    return merge_feed(_warehouse(spark, args), branch, feed)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return _STREAMS[args.name](_warehouse(spark, args), args.folder, Pace(args.files_per_batch, args.interval))
+    pace, settings = Pace(args.files_per_batch, args.interval), [_sales(args)] if args.name == "workbooks" else []
+    return _STREAMS[args.name](_warehouse(spark, args), args.folder, pace, *settings)
 
 
 def _view(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return _warehouse(spark, args).publish(_VIEWS[args.name])
+    return _warehouse(spark, args).read(_VIEWS[args.name])
 
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return reconcile_layers(_warehouse(spark, args))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = _warehouse(spark, args)
-    if not spark.catalog.tableExists(warehouse.name_of(SALES.view)):
-        warehouse.publish(SALES.view)
-    return reconcile_layers(warehouse)
+    rows = [(table.layer, table.name) for table in warehouse.tables() if table.key and warehouse.compact(table)]
+    return small_table(spark, rows, "layer string, table_name string")
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -119,8 +135,12 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.prefix)
 
 
+def _sales(args: argparse.Namespace) -> Branch:
+    return sales_branch([NAMED_FORMATS[name] for name in args.date_formats] or DEFAULT_FORMATS, args.code_layout)
+
+
 def _folders(args: argparse.Namespace) -> dict[Branch, str]:
-    return {branch: folder for branch, folder in ((BANK, args.json), (SALES, args.workbooks)) if folder}
+    return {branch: folder for branch, folder in ((BANK, args.json), (_sales(args), args.workbooks)) if folder}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -130,6 +150,8 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False, parents=[output])
     stored.add_argument("--warehouse", required=True, help="the folder that holds the three layers")
     stored.add_argument("--prefix", default="decant", help="the layers are the schemas PREFIX_raw and so on")
+    stored.add_argument("--code-layout", choices=["positional", "delimited"], default="positional", help="RM1 or R-M-1")
+    stored.add_argument("--date-formats", nargs="+", choices=NAMED_FORMATS, default=[], help="tried in this order")
     delivered = argparse.ArgumentParser(add_help=False, parents=[stored])
     delivered.add_argument("--json", help="the folder of the bank's JSON files")
     delivered.add_argument("--workbooks", help="the folder of the sales workbooks")
@@ -142,15 +164,26 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("refresh", _refresh, delivered, "rebuild all layers from the delivered files")
+    anew = command("refresh", _refresh, delivered, "rebuild all layers from the delivered files")
+    anew.add_argument("--allow-empty", action="store_true", help="let a folder without files empty its tables")
 
     modes = command("ingest", _ingest, delivered, "append files to the raw layer").add_mutually_exclusive_group()
     modes.add_argument("--new-only", action="store_true", help="load only new files, and skip resends")
+    modes.add_argument("--all-columns", action="store_true", help="rebuild the tables that keep every column as text")
     modes.add_argument("--load", help="a name under which this run can be repeated without doubling rows")
 
     command("rebuild", _rebuild, stored, "rebuild the curated and business layers from the raw layer")
 
-    merge = command("merge", _merge, stored, "merge a feed of changes into the current table")
+    backfill = command("backfill", _backfill, stored, "reload all workbooks under new settings and list what changes")
+    backfill.add_argument("--workbooks", required=True)
+
+    withdraw = command("withdraw", _withdraw, stored, "take loaded files back out of all layers")
+    withdraw.add_argument("source", choices=["sales", "bank"])
+    chosen = withdraw.add_mutually_exclusive_group(required=True)
+    chosen.add_argument("--file-ids", nargs="+", type=int, help="as in the audit")
+    chosen.add_argument("--resends", action="store_true", help="all files that equal an earlier one")
+
+    merge = command("merge", _merge, stored, "merge a feed of changes into the curated table and its view")
     merge.add_argument("changes", choices=["orders", "clients"])
     merge.add_argument("--feed", required=True, help="a Parquet file or folder of changes")
 
@@ -162,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("view", _view, stored, "read a business view").add_argument("name", choices=_VIEWS)
     command("reconcile", _reconcile, stored, "fail unless the sales layers agree month by month")
+    command("compact", _compact, stored, "fold merged changes into their tables' files, for faster reads")
     command("superseded", _superseded, stored, "list the folders of table versions that are no longer in use")
 
     query = command("query", _query, output, "run a named query")

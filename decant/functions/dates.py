@@ -23,7 +23,17 @@ class DateFormat(NamedTuple):
 ISO_DATE = DateFormat(r"(\d{4}-\d\d-\d\d)", "$1")
 ISO_DATE_TIME = DateFormat(r"(\d{4}-\d\d-\d\d)[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d", "$1")
 MONTH_FIRST = DateFormat(r"(\d\d?)/(\d\d?)/(\d{4})", "$3-$1-$2")
+DAY_FIRST = DateFormat(r"(\d\d?)/(\d\d?)/(\d{4})", "$3-$2-$1")
+YEAR_FIRST = DateFormat(r"(\d{4})/(\d\d?)/(\d\d?)", "$1-$2-$3")
+
 DEFAULT_FORMATS = (ISO_DATE, ISO_DATE_TIME, MONTH_FIRST)
+NAMED_FORMATS = {
+    "iso": ISO_DATE,
+    "iso-time": ISO_DATE_TIME,
+    "month-first": MONTH_FIRST,
+    "day-first": DAY_FIRST,
+    "year-first": YEAR_FIRST,
+}
 
 
 def date_literal(day: datetime.date) -> Column:

@@ -4,15 +4,19 @@ workbooks  -> raw.coffee_sales_raw  -> curated.coffee_sales   -> business.daily_
 JSON files -> raw.bank_churners_raw -> curated.bank_customers -> business.customer_churn_risk
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from decant import schemas
+from decant.changes.feeds import CLIENT_CHANGES, ORDER_CHANGES, Feed
+from decant.functions.dates import DEFAULT_FORMATS, DateFormat
+from decant.functions.products import CodeLayout
 from decant.plans.business import CUSTOMER_CHURN_RISK, DAILY_SALES_REPORT
-from decant.plans.curated import curate_clients, curate_sales
+from decant.plans.curated import curate_clients, curate_traced_sales
 from decant.plans.raw import RAW_CLIENTS, RAW_SALES
 from decant.sources.blocks import FileFormat
 from decant.sources.json_files import JSON
@@ -24,8 +28,7 @@ from decant.storage import Table, View
 class Source:
     """A kind of delivered file, and the raw table that it is loaded into.
 
-    Rows without a valid ``date_column`` are dropped. ``trace`` lists SQL expressions over ``file_id``
-    and ``record_key`` to store before each row's own columns.
+    Rows without a valid ``date_column`` are dropped; its text is tried in each of the ``date_formats``.
     """
 
     name: str
@@ -33,7 +36,7 @@ class Source:
     schema: StructType
     raw: Table
     date_column: str | None = None
-    trace: tuple[str, ...] = ()
+    date_formats: tuple[DateFormat, ...] = DEFAULT_FORMATS
 
     @property
     def audit(self) -> Table:
@@ -47,16 +50,27 @@ class Source:
 
     @property
     def ledger(self) -> Table:
-        """What the incremental ingest did with each file that it met, resends included."""
+        """For the incremental ingest, what became of each file, resends included."""
         return Table("raw", f"{self.raw.name}_ledger")
 
+    @property
+    def skipped(self) -> Table:
+        """The hidden names that the latest run passed over."""
+        return Table("raw", f"{self.raw.name}_skipped")
+
+    @property
+    def withdrawn(self) -> Table:
+        """The files that were taken back, with their numbers of rows."""
+        return Table("raw", f"{self.raw.name}_withdrawn")
+
 
 @dataclass(frozen=True)
 class Branch:
-    """A source, how its raw rows are curated, and the view over the curated table."""
+    """A source, how its raw rows are curated, its feed of changes, and the view over the curated table."""
 
     source: Source
     curate: Callable[[DataFrame], DataFrame]
+    feed: Feed
     view: View
 
     @property
@@ -68,5 +82,11 @@ class Branch:
 SALES_WORKBOOKS = Source("sales", XLSX, schemas.SALES, RAW_SALES, date_column="order_date")
 BANK_JSON = Source("bank", JSON, schemas.CLIENTS, RAW_CLIENTS)
 
-SALES = Branch(SALES_WORKBOOKS, curate_sales, DAILY_SALES_REPORT)
-BANK = Branch(BANK_JSON, curate_clients, CUSTOMER_CHURN_RISK)
+SALES = Branch(SALES_WORKBOOKS, curate_traced_sales, ORDER_CHANGES, DAILY_SALES_REPORT)
+BANK = Branch(BANK_JSON, curate_clients, CLIENT_CHANGES, CUSTOMER_CHURN_RISK)
+
+
+def sales_branch(date_formats: Sequence[DateFormat] = DEFAULT_FORMATS, code_layout: CodeLayout = "positional") -> Branch:
+    """:data:`SALES` for senders who write dates or product codes in other ways."""
+    source = replace(SALES_WORKBOOKS, date_formats=tuple(date_formats))
+    return replace(SALES, source=source, curate=partial(curate_traced_sales, layout=code_layout))

@@ -9,10 +9,14 @@ from decant.functions import products
 from decant.functions.churn import is_churned
 from decant.functions.numbers import nan_to_null, try_number
 from decant.operators.columns import require
+from decant.schemas import FILE_TRACE
 from decant.storage import Table
 
-CURATED_SALES = Table("curated", "coffee_sales")
-CURATED_CLIENTS = Table("curated", "bank_customers")
+# A row comes from a file or from a feed, and its trace says which.
+CURATED_SALES = Table(
+    "curated", "coffee_sales", trace=f"{FILE_TRACE}, line_id bigint, sent_at timestamp_ntz", key="order_id"
+)
+CURATED_CLIENTS = Table("curated", "bank_customers", trace=f"{FILE_TRACE}, changed_at timestamp_ntz", key="clientnum")
 
 # A sales line counts only if it has both.
 SALES_KEYS = ("order_id", "order_date")
@@ -47,6 +51,12 @@ def curate_sales(
     )
 
 
+def curate_traced_sales(raw: DataFrame, layout: products.CodeLayout = "positional") -> DataFrame:
+    """:func:`curate_sales` with whichever trace columns the lines have."""
+    trace = [name for name in raw.columns if name in ("file_id", "record_key", "line_id", "sent_at")]
+    return curate_sales(raw, layout, keep=trace)
+
+
 def price_imputed() -> Column:
     """Whether a raw line lacks a price, so that curation gives it the fallback."""
     return nan_to_null(F.col("unit_price")).isNull().alias("price_imputed")

@@ -7,8 +7,8 @@ from decant.operators.columns import ExtraColumns, conform
 from decant.sources.datasets import Dataset
 from decant.storage import Table, Warehouse
 
-RAW_SALES = Table("raw", "coffee_sales_raw")
-RAW_CLIENTS = Table("raw", "bank_churners_raw")
+RAW_SALES = Table("raw", "coffee_sales_raw", trace=schemas.FILE_TRACE)
+RAW_CLIENTS = Table("raw", "bank_churners_raw", trace=schemas.FILE_TRACE)
 
 DECLARED_SCHEMAS = {RAW_SALES: schemas.SALES, RAW_CLIENTS: schemas.CLIENTS}
 
@@ -30,8 +30,10 @@ def append_raw(
     return warehouse.read(table)
 
 
-def warehouse_over(spark: SparkSession, data_dir: str, table: Table) -> Warehouse:
-    """A new warehouse in the shared folder, whose raw ``table`` is the dataset of that name, uncopied."""
-    warehouse, dataset = Warehouse.scratch(spark), Dataset(table.name, DECLARED_SCHEMAS[table])
-    warehouse.mount(table, dataset.path(spark, data_dir), dataset.schema)
+def warehouse_over(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
+    """A new warehouse in the shared folder, whose raw ``tables`` are the datasets of those names, uncopied."""
+    warehouse = Warehouse.scratch(spark)
+    for table in tables:
+        dataset = Dataset(table.name, DECLARED_SCHEMAS[table])
+        warehouse.mount(table, dataset.path(spark, data_dir), dataset.schema)
     return warehouse

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from decant.functions.churn import HIGH_RISK
 from decant.plans.branches import BANK, SALES, Branch, Source
-from decant.plans.ingest import load_files
-from decant.session import concurrently
-from decant.sources.deliveries import read_deliveries
+from decant.plans.ingest import load_files, report_skipped
+from decant.session import concurrently, temporary_checkpoints
+from decant.sources.deliveries import Deliveries
 from decant.storage import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -26,27 +26,47 @@ _CONTROL_TOTALS = {
 }
 
 
-def full_refresh(warehouse: Warehouse, json_folder: str, workbook_folder: str) -> DataFrame:
-    """Rebuild both branches from every file in the two folders, and return :func:`control_totals`."""
-    refresh(warehouse, {BANK: json_folder, SALES: workbook_folder})
+class NoDeliveriesError(LookupError):
+    """A folder from which a table was to be rebuilt holds no file."""
+
+
+def full_refresh(warehouse: Warehouse, json_folder: str, workbook_folder: str, allow_empty: bool = False) -> DataFrame:
+    """Rebuild both branches from every file under the two folders, and return :func:`control_totals`."""
+    refresh(warehouse, {BANK: json_folder, SALES: workbook_folder}, allow_empty)
     return control_totals(warehouse, [BANK, SALES])
 
 
-def refresh(warehouse: Warehouse, folders: Mapping[Branch, str]) -> None:
+def refresh(warehouse: Warehouse, folders: Mapping[Branch, str], allow_empty: bool = False) -> None:
     """Reset and load the raw table of each branch, then replace its curated table and publish its view.
 
     Branches run side by side, one stage at a time, and the first failure ends the run. No curated table
     is touched until all loads have succeeded, so readers keep the earlier figures. Because raw is reset
     first, running again, after a stop at any point or none, gives the same rows.
     """
+    reload_raw(warehouse, {branch.source: folder for branch, folder in folders.items()}, allow_empty)
+    rebuild(warehouse, folders)
+
+
+def reload_raw(warehouse: Warehouse, folders: Mapping[Source, str], allow_empty: bool = False) -> None:
+    """Reset each source's raw table and load every file under its folder.
+
+    A folder without files is more likely a mistake than a wish to empty the tables, so unless
+    ``allow_empty`` is set it raises before anything has changed.
+    """
     spark = warehouse.spark
-    files = {branch.source: read_deliveries(spark, folder) for branch, folder in folders.items()}
+    found = {source: Deliveries(spark, folder) for source, folder in folders.items()}
+    if not allow_empty and (empty := [deliveries.path for deliveries in found.values() if deliveries.is_empty]):
+        raise NoDeliveriesError(f"No delivered file was found under {', '.join(empty)}.")
+
+    def load(source: Source) -> None:
+        report_skipped(warehouse, source, found[source])
+        load_files(warehouse, source, found[source].read())
+
     warehouse.create_layers()
     logger.info("Resetting the raw layer.")
-    concurrently(spark, lambda source: _reset(warehouse, source), files)
+    concurrently(spark, lambda source: _reset(warehouse, source), found)
     logger.info("Loading the delivered files.")
-    concurrently(spark, lambda source: load_files(warehouse, source, files[source]), files)
-    rebuild(warehouse, folders)
+    concurrently(spark, load, found)
 
 
 def rebuild(warehouse: Warehouse, branches: Collection[Branch]) -> None:
@@ -59,8 +79,28 @@ def rebuild(warehouse: Warehouse, branches: Collection[Branch]) -> None:
 
 
 def rebuild_curated(warehouse: Warehouse, branch: Branch) -> DataFrame:
-    """Replace a branch's curated table from its raw table. If that fails, the earlier one stays."""
-    return warehouse.replace(branch.curated, branch.curate(warehouse.read(branch.source.raw)))
+    """Replace a branch's curated table from its raw table and its stored changes. If that fails, the earlier one stays."""
+    raw = branch.source.raw
+    built_from = {"version": warehouse.version_of(raw), "loads": warehouse.loads(raw)}
+    with temporary_checkpoints(warehouse.spark):
+        return warehouse.replace(branch.curated, branch.curate(corrected_raw(warehouse, branch)), note=built_from)
+
+
+def extend_curated(warehouse: Warehouse, branch: Branch) -> None:
+    """Curate just the loads that raw has gained. If raw was reset or replaced meanwhile, rebuild instead."""
+    raw, curated = branch.source.raw, branch.curated
+    built_from = warehouse.exists(curated) and warehouse.note_of(curated)
+    if not built_from or built_from["version"] != warehouse.version_of(raw):
+        rebuild_curated(warehouse, branch)
+        return
+    for load in sorted(set(warehouse.loads(raw)) - {*built_from["loads"], *warehouse.loads(curated)}):
+        rows = branch.feed.unchanged(warehouse, warehouse.read_loads(raw, [load]))
+        warehouse.append(curated, branch.curate(rows), load)
+
+
+def corrected_raw(warehouse: Warehouse, branch: Branch) -> DataFrame:
+    """A branch's raw rows, with their trace, after all the changes that have been merged."""
+    return branch.feed.applied_to(warehouse, warehouse.read_traced(branch.source.raw))
 
 
 def control_totals(warehouse: Warehouse, branches: Iterable[Branch]) -> DataFrame:
@@ -78,7 +118,7 @@ def control_totals(warehouse: Warehouse, branches: Iterable[Branch]) -> DataFram
 
 
 def _reset(warehouse: Warehouse, source: Source) -> None:
-    """Empty the raw table, and the records of what had been loaded into it."""
-    warehouse.reset(source.raw, source.schema)
-    for table in filter(warehouse.exists, (source.audit, source.rejected, source.ledger)):
+    """Empty the raw table. The audit goes first, so that it never names a file whose rows are gone."""
+    for table in filter(warehouse.exists, (source.audit, source.rejected, source.ledger, source.withdrawn)):
         warehouse.reset(table, warehouse.read(table).schema)
+    warehouse.reset(source.raw, source.schema)

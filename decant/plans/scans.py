@@ -7,10 +7,11 @@ from decant.functions.arrays import repeats
 from decant.functions.dates import month_start
 from decant.functions.rules import decode
 from decant.functions.text import snake_case
+from decant.operators.lookup import Lookup
 from decant.plans.branches import Source
 from decant.session import default_settings
 from decant.sources import blocks, values
-from decant.sources.deliveries import SMALL_FILE_SETTINGS, read_deliveries
+from decant.sources.deliveries import file_settings, read_deliveries
 from decant.sources.json_files import decode_json
 from decant.sources.workbooks import decode_workbooks
 from decant.storage import Table, Warehouse
@@ -45,9 +46,14 @@ def scan_workbooks(warehouse: Warehouse, folder: str) -> DataFrame:
 def _readable_cells(warehouse: Warehouse, decoded: DataFrame, table: Table, report: Table) -> DataFrame:
     """Cells and errors are stored together, so that both come from one pass over the files."""
     with_path = decoded.withColumn("error", F.concat("path", F.lit(": "), "error"))
-    with default_settings(warehouse.spark, SMALL_FILE_SETTINGS):
+    with default_settings(warehouse.spark, file_settings(warehouse.spark)):
         cells = warehouse.replace(table, blocks.cells(with_path))
-    warehouse.replace(report, cells.where("error IS NOT NULL").selectExpr("file_id", "error AS reason"))
+    errors = cells.where("error IS NOT NULL").selectExpr("file_id", "error AS reason")
+    if "first_record" in decoded.columns:
+        # One bad piece takes the other pieces of its file with it.
+        errors = errors.groupBy("file_id").agg(F.min("reason").alias("reason"))
+        cells = Lookup(errors, ["file_id"]).others(cells)
+    warehouse.replace(report, errors)
     value = F.col("value")
     return cells.where("error IS NULL").withColumns(
         {

@@ -7,6 +7,7 @@ from decant.functions.dates import iso_month, month_start
 from decant.functions.numbers import finite, sum_or_zero
 from decant.plans.branches import SALES
 from decant.plans.curated import HALF_A_CENT, drop_reason
+from decant.plans.refresh import corrected_raw
 from decant.session import materialize_and_measure
 from decant.storage import Warehouse
 
@@ -28,10 +29,10 @@ def reconcile_layers(warehouse: Warehouse) -> DataFrame:
     """Lines and sales per month, measured separately on the raw table, the curated table and the view.
 
     Raises :class:`ReconciliationError` unless every raw line is either dropped or curated and the view
-    agrees with the curated table.
+    agrees with the curated table. Corrections that have been merged count as raw lines.
     """
     month = month_start(F.col("order_date")).alias("month")
-    raw = warehouse.read(SALES.source.raw).select(
+    raw = corrected_raw(warehouse, SALES).select(
         month, F.lit(1).alias("raw_lines"), drop_reason().isNotNull().cast("int").alias("dropped_lines")
     )
     curated = warehouse.read(SALES.curated).select(

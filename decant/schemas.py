@@ -74,6 +74,9 @@ CLIENTS = StructType(
 CLIENT_MEASURES = tuple(f.name for f in CLIENTS if f.dataType != TEXT and f.name != "clientnum")
 CLIENT_CATEGORIES = tuple(f.name for f in CLIENTS if f.dataType == TEXT and f.name != "attrition_flag")
 
+# The file and the place in it that a raw or curated row came from.
+FILE_TRACE = "file_id bigint, record_key string"
+
 SALES_FEED = StructType(_columns(line_id=WHOLE, sent_at=TIME) + SALES.fields)
 CLIENT_FEED = StructType(_columns(change_id=WHOLE, changed_at=TIME, is_deleted=FLAG) + CLIENTS.fields)
 

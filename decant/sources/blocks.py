@@ -8,10 +8,13 @@ A decoder turns each file into one or more *blocks*. A block is a row with the f
 ``error``
     Why the file cannot be read, or null. Such a file has one block, without headers or records.
 ``headers``
-    All the file's headers as written, by column key: the position in a sheet, or the JSON key itself.
+    All the file's headers as written and in order, by column key: the position in a sheet, or the JSON key.
 ``records``
     Some of the file's rows, each with a ``record_key`` and its ``cells``, which map column keys to values
     (see :mod:`decant.sources.values`).
+
+Each piece of a large file is decoded like a file of its own, under the same ``file_id``. Its errors and
+headers therefore have to be gathered by that id.
 """
 
 from collections import defaultdict
@@ -22,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from decant.functions.arrays import find, repeats
+from decant.functions.arrays import find, once, repeats
 from decant.functions.numbers import try_whole_number
 from decant.functions.text import snake_case
 from decant.sources import values
@@ -38,6 +41,29 @@ class FileFormat(NamedTuple):
     string_kinds: tuple[str, ...]
 
 
+def named_columns(blocks: DataFrame, *keep: str) -> DataFrame:
+    """Per readable file and snake-case ``name``, with or without values: a ``place`` that sorts them as in the file."""
+    piece = F.col("first_record") if "first_record" in blocks.columns else F.lit(0)
+    return (
+        blocks.select("file_id", *keep, piece.alias("piece"), F.posexplode("headers"))
+        .groupBy("file_id", *keep, snake_case(F.col("value")).alias("name"))
+        .agg(F.min(F.struct("piece", "pos")).alias("place"))
+    )
+
+
+def with_header_facts(blocks: DataFrame, required: str | None = None) -> DataFrame:
+    """Add ``names``, the block's ``header_problem`` if it has one, and ``piece_headers`` if it is of a piece."""
+    is_piece = F.isnotnull("first_record") if "first_record" in blocks.columns else F.lit(False)
+    piece_headers = F.when(is_piece, F.sort_array(F.map_values("headers")))
+    return with_names(blocks).withColumns({"header_problem": _header_problem(required), "piece_headers": piece_headers})
+
+
+def file_header_problem() -> Column:
+    """Aggregate over a file's :func:`with_header_facts`: what is wrong with its headers, also across its pieces."""
+    names = F.transform(F.array_distinct(F.flatten(F.collect_set("piece_headers"))), snake_case)
+    return F.coalesce(F.max("header_problem"), once(names, _collision)).alias("header_problem")
+
+
 def with_names(blocks: DataFrame) -> DataFrame:
     """Add ``names``: the headers in snake case, in the order of ``headers``."""
     return blocks.withColumn("names", F.transform(F.map_values("headers"), snake_case))
@@ -87,8 +113,8 @@ def typed_records(
 
     ``misfit`` names a column whose value does not fit its type and has become null. A ``date_column`` must
     be there and keeps its untyped value, since its reading depends on the whole file. A block without
-    records gives one row with a null ``record_key``. The file's own columns, its ``error`` and its
-    ``header_problem`` are filled in the first row of each block only, except ``file_id``.
+    records gives one row with a null ``record_key``. The file's own columns, its ``error``, its
+    ``header_problem`` and ``piece_headers`` are filled in the first row of each block only, except ``file_id``.
     """
     # Columns of one type are handled as one array, which keeps the plan small however wide the table.
     groups: dict[str, list[str]] = defaultdict(list)
@@ -106,15 +132,15 @@ def typed_records(
     misfits = (_first_misfit(f"given_{group}", f"typed_{group}", names) for group, names in groups.items())
     places = {name: f"typed_{group}[{i}]" for group, names in groups.items() for i, name in enumerate(names)}
     return (
-        with_names(blocks)
-        .withColumns({"header_problem": _header_problem(date_column), **keys})
+        with_header_facts(blocks, date_column)
+        .withColumns(keys)
         .selectExpr("*", "posexplode_outer(records) AS (position, record)")
         .withColumns(given)
         .withColumns({f"typed_{group}": converted(group) for group in groups})
         .withColumn("misfit", F.coalesce(*misfits))
         .selectExpr(
             "file_id",
-            *(f"if(position > 0, NULL, {name}) AS {name}" for name in (*about_block, "header_problem")),
+            *(f"if(position > 0, NULL, {name}) AS {name}" for name in (*about_block, "header_problem", "piece_headers")),
             "record.record_key",
             "misfit",
             f"struct({', '.join(f'{places[name]} AS `{name}`' for name in schema.names)}) AS fields",
@@ -126,13 +152,17 @@ def _header_problem(required: str | None) -> Column:
     nameless = find(F.map_values("headers"), F.col("names"), F.lit(""))
     problems = [
         F.concat(F.lit("no name is left of the header "), nameless),
-        F.concat(F.lit("headers collide in the name "), F.get(repeats(F.col("names")), 0)),
+        _collision(F.col("names")),
     ]
     if required:
         problems.append(F.when(~F.array_contains("names", required), f"no column {required}"))
     return F.coalesce(*problems)
 
 
+def _collision(names: Column) -> Column:
+    return F.concat(F.lit("headers collide in the name "), F.get(repeats(names), 0))
+
+
 def _keys_of(names: list[str]) -> Column:
     return F.transform(F.lit(names), lambda name: find(F.map_keys("headers"), F.col("names"), name))
 

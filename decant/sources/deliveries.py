@@ -1,39 +1,78 @@
-"""A folder of delivered files as a DataFrame: ``file_id``, ``path``, ``received_at``, ``layout``, ``content``.
+"""A tree of delivered files as a DataFrame: ``file_id``, ``path``, ``received_at``, ``layout``, ``content``.
 
-Whoever receives a file may put a stamp before its name, to give it an id that is unique in the folder,
+Whoever receives a file may put a stamp before its name, to give it an id that is unique in the tree,
 the time of receipt and the layout that its sender declared::
 
     1042__20240102T031750.000000__columns__branch114_cards.json
 
 A file without a stamp is identified by a hash of its path, counts as received when it was last
 modified (in UTC), and has its layout detected.
+
+A large file of JSON Lines comes as several rows, each with a piece of it (see :mod:`decant.sources.pieces`).
 """
 
+import logging
 import re
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decant.session import small_table
+from decant.sources.pieces import begins_with_lines, read_pieces
 from decant.storage.folders import Entry, Folder
 
+logger = logging.getLogger(__name__)
+
 DETECT_LAYOUT = "<detect>"
 
-_STAMP = r"/(-?\d+)__(\d{8}T\d{6}\.\d{6})__([a-z0-9-]+)__[^/]*\z"
+# A file is large from ten megabytes on, and so much of it is looked at to tell whether it can be split.
+_LARGE_DIGITS = 7
+_PEEKED_BYTES = 1 << 20
+
+_STAMP = r"/(-?\d+)__(\d{8}T\d{6}\.\d{6})__([a-z0-9-]+)__[^/]*$"
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-# For jobs that read deliveries. By default Spark reckons 4 MB for opening a file, which gives a task, and an
-# output file, to every 32 deliveries whatever their size; this lets it fill tasks evenly by bytes.
-SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "4096"}
+
+class Deliveries:
+    """The files in a folder and all its subfolders, in a glob, or a single file.
+
+    Spark's readers pass over names that begin with ``_`` or ``.``, which are markers and unfinished copies as
+    a rule. They are listed in ``skipped`` and logged. ``layout`` applies to the files without a stamp.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, layout: str = DETECT_LAYOUT) -> None:
+        self._spark, self._layout = spark, layout
+        self._survey = Folder(spark, path).survey(_LARGE_DIGITS)
+        self.path = path
+        self.is_empty = not self._survey.has_files
+        self.skipped = [entry.path for entry in self._survey.hidden]
+        if self.skipped:
+            logger.warning("Skipping %d hidden names, such as %s", len(self.skipped), self.skipped[0])
+
+    def read(self) -> DataFrame:
+        """All files, with their content."""
+        ordinary = self._scan().where(F.col("length") < 10**_LARGE_DIGITS)
+        others = _parts(self._spark, self._survey.empty + self._survey.large, self._layout)
+        return _joined([ordinary, *others], self._layout)
+
+    def listing(self) -> DataFrame:
+        """All files as :func:`listed`, for :func:`read_listed`."""
+        return listed(self._scan()).union(self.empty_files())
+
+    def empty_files(self) -> DataFrame:
+        """The part of the listing that Spark's file sources pass over: the files of zero bytes."""
+        return listed(_without_content(self._spark, self._survey.empty))
+
+    def _scan(self) -> DataFrame:
+        return self._spark.read.format("binaryFile").schema(_BINARY_FILE).load(self.path, recursiveFileLookup=True)
 
 
 def read_deliveries(spark: SparkSession, path: str, layout: str = DETECT_LAYOUT) -> DataFrame:
-    """One row for each file in a folder or glob. ``layout`` applies to the files without a stamp."""
-    empty = _empty_deliveries(spark, Folder(spark, path).files(), layout)
-    files = _identified(spark.read.format("binaryFile").schema(_BINARY_FILE).load(path), layout)
-    return files if empty is None else files.union(empty)
+    """The files of :class:`Deliveries`."""
+    return Deliveries(spark, path, layout).read()
 
 
 def archived_deliveries(archive: DataFrame) -> DataFrame:
@@ -42,46 +81,76 @@ def archived_deliveries(archive: DataFrame) -> DataFrame:
     return archive.select("file_id", F.col("file_name").alias("path"), "received_at", layout.alias("layout"), "content")
 
 
-def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in a folder, however old they are. Pass each batch to :func:`mended_batch`."""
+def stream_listing(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files that arrive under a folder, however old they are, as :func:`listed`.
+
+    Spark leaves out empty files, and repeats a whole batch for each name in it that looks like a glob.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("maxFileAge", "100000d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _identified(reader.load(folder), DETECT_LAYOUT)
+    return listed(reader.load(folder, recursiveFileLookup=True))
+
+
+def listed(files: DataFrame) -> DataFrame:
+    """``file_id``, ``received_at`` and the fields of an ``Entry``; no file is opened for these."""
+    file_id, _, received_at, _ = _identity(DETECT_LAYOUT)
+    entry = "path", F.col("length").alias("size"), F.unix_millis("modificationTime").alias("modified_millis")
+    return files.select(file_id, received_at, *entry)
 
 
-def mended_batch(batch: DataFrame, folder: str, known: DataFrame | None = None) -> DataFrame:
-    """A batch of :func:`stream_deliveries` with two faults of Spark's file source made good.
+def read_listed(spark: SparkSession, entries: Sequence[Entry]) -> DataFrame:
+    """Some files of a listing, at least one, with their content."""
+    return _joined(_parts(spark, entries, DETECT_LAYOUT), DETECT_LAYOUT)
 
-    For each name such as ``sales [1].xlsx``, which looks like a glob, the source reads the whole batch once
-    more. And it gives no row for an empty file, so those are added unless their ``file_id`` is ``known``.
+
+def file_settings(spark: SparkSession) -> dict[str, str]:
+    """For jobs that read deliveries, which are mostly small.
+
+    By default Spark reckons 4 MB for opening a file, which gives a task, and an output file, to every 32
+    deliveries whatever their size. It would also launch a task for each path in a list, just to look it up.
     """
-    entries = Folder(batch.sparkSession, folder).files()
-    if any(_GLOB_CHARACTER.search(entry.path) for entry in entries):
-        batch = batch.dropDuplicates(["path"])
-    empty = _empty_deliveries(batch.sparkSession, entries, DETECT_LAYOUT)
-    if empty is None:
-        return batch
-    return batch.unionByName(empty if known is None else empty.join(known, "file_id", "left_anti"))
+    return {
+        "spark.sql.files.openCostInBytes": "4096",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+
+
+def _parts(spark: SparkSession, entries: Sequence[Entry], layout: str) -> list[DataFrame]:
+    """The files read in whichever way each one needs."""
+
+    def can_be_split(entry: Entry) -> bool:
+        declared = stamp[3] if (stamp := re.search(_STAMP, entry.path)) else layout
+        if declared == DETECT_LAYOUT:
+            return begins_with_lines(Folder(spark, entry.path).head(_PEEKED_BYTES))
+        return declared == "lines"
+
+    empty, whole, split = [entry for entry in entries if not entry.size], [], []
+    for entry in filter(lambda entry: entry.size, entries):
+        route = split if entry.size >= 10**_LARGE_DIGITS and can_be_split(entry) else whole
+        route.append(_GLOB_CHARACTER.sub(r"\\\g<0>", entry.path))
+    parts = [spark.read.format("binaryFile").schema(_BINARY_FILE).load(whole)] if whole else []
+    parts += [read_pieces(spark, split)] if split else []
+    return parts + ([_without_content(spark, empty)] if empty else [])
+
+
+def _without_content(spark: SparkSession, entries: Sequence[Entry]) -> DataFrame:
+    rows = small_table(spark, entries, "path string, length bigint, at bigint")
+    return rows.selectExpr("path", "timestamp_millis(at) AS modificationTime", "length", "X'' AS content")
 
 
-def _empty_deliveries(spark: SparkSession, entries: Sequence[Entry], layout: str) -> DataFrame | None:
-    """The files of zero bytes, which Spark's file sources pass over; None if there are none."""
-    empty = [entry for entry in entries if entry.size == 0]
-    if not empty:
-        return None
-    listing = small_table(spark, [(entry.path, entry.modified_millis) for entry in empty], "path string, at bigint")
-    return _identified(listing.selectExpr("path", "timestamp_millis(at) AS modificationTime", "X'' AS content"), layout)
+def _joined(parts: list[DataFrame], layout: str) -> DataFrame:
+    files = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return files.select(*_identity(layout), *files.drop("path", "modificationTime", "length").columns)
 
 
-def _identified(files: DataFrame, layout: str) -> DataFrame:
+def _identity(layout: str) -> list[Column]:
     stamped_id, stamped_time, stamped_layout = (F.regexp_extract("path", _STAMP, part) for part in (1, 2, 3))
     iso_time = F.regexp_replace(stamped_time, r"(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)", "$1-$2-$3 $4:$5:")
     modified = F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')")
-    return files.select(
+    return [
         F.coalesce(stamped_id.try_cast("bigint"), F.xxhash64("path")).alias("file_id"),
-        "path",
+        F.col("path"),
         F.coalesce(iso_time.try_cast("timestamp_ntz"), modified).alias("received_at"),
         F.when(stamped_layout != "", stamped_layout).otherwise(layout).alias("layout"),
-        "content",
-    )
+    ]

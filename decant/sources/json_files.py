@@ -5,6 +5,9 @@ line, and ``columns`` maps each header to an object from row label to value.
 
 Spark's JSON source will not do here. It wants one schema for all files, whose headers are spelt in
 many ways, and it keeps what it can of a broken file, whereas a delivery counts whole or not at all.
+
+Two limits of the parser cannot be lifted: a file with a key of over 50,000 characters, or with a value nested
+1,000 deep, counts as unreadable, and its reason says that this may be the cause.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +24,7 @@ _OBJECT = "map<string, string>"
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
     "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "bad",
 }
@@ -28,50 +32,50 @@ _PARSER_OPTIONS = {
 _ERROR = f"""
     CASE
         WHEN forall(objects, object -> object IS NOT NULL) THEN NULL
-        WHEN layout IN {LAYOUTS} THEN format_string('not valid JSON in the layout %s', layout)
+        WHEN layout IN {LAYOUTS} THEN format_string('not valid JSON in the layout %s, or beyond the limits of the parser', layout)
         ELSE format_string('unknown layout %s', layout)
     END"""
 
-_KEYS_OF_ROWS = "array_distinct(flatten(transform(objects, row -> map_keys(row))))"
-_RECORDS_OF_ROWS = "transform(objects, (row, place) -> struct(string(place) AS record_key, row AS cells))"
-
-# Column after column is joined on the row label to the cells found so far.
-_RECORDS_OF_COLUMNS = """
-    aggregate(
-        arrays_zip(column_keys, objects),
-        CAST(map() AS map<string, array<struct<key: string, value: string>>>),
-        (rows, next) -> map_zip_with(
-            rows,
-            next.objects,
-            (label, cells, value) -> concat(coalesce(cells, array()), array((next.column_keys AS key, value AS value)))
-        ),
-        rows -> transform(map_entries(rows), row -> (row.key AS record_key, map_from_entries(row.value) AS cells))
-    )"""
+_KEYS = """
+    array_distinct(if(layout = 'columns', map_keys(columns), flatten(transform(objects, row -> map_keys(row)))))"""
 
 
 def decode_json(files: DataFrame) -> DataFrame:
-    """One block for each file, read in its ``layout``. A repeated key keeps its last value."""
+    """One block for each file, read in its ``layout``, or for each piece. A repeated key keeps its last value."""
     about_file = [name for name in files.columns if name not in ("layout", "content")]
+    first_record = F.col("first_record") if "first_record" in files.columns else F.lit(None).cast("bigint")
     layout, text = F.col("layout"), F.col("text")
-    columns = F.when(layout == "columns", _last_entries(_parse(text, f"map<string, {_OBJECT}>")))
+    is_guess = (layout == DETECT_LAYOUT) & first_record.isNull()
+    may_be_columns = (layout == "columns") | (is_guess & text.rlike(rf"\A\s*+\{{\s*+{values.JSON_KEY}\s*+\{{"))
+    detected = (
+        F.when(is_guess & text.rlike(r"\A\s*+\["), "records")
+        .when(F.forall(F.map_values("columns"), F.isnotnull), "columns")
+        .otherwise("lines")
+    )
     objects = (
         F.when(layout == "records", _parse(text, f"array<{_OBJECT}>"))
         .when(layout == "lines", F.transform(_lines(text), lambda line: _parse(line, _OBJECT)))
-        .otherwise(F.col("columns.value"))
+        .otherwise(F.col("last_columns.value"))
+    )
+    tidy = F.transform("objects", _without_repeats)
+    records = F.when(layout == "columns", _records_of_columns(F.col("last_columns"), tidy)).otherwise(
+        F.transform(tidy, lambda row, place: _record((F.zeroifnull(first_record) + place).cast("string"), row))
     )
     return (
         files.withColumn("text", values.mark_texts(F.expr("try_validate_utf8(string(content))")))
-        .withColumn("layout", F.when(layout == DETECT_LAYOUT, _detected_layout(text)).otherwise(layout))
-        .withColumn("columns", columns)
-        .withColumns({"column_keys": F.col("columns.key"), "objects": F.transform(objects, _without_repeats)})
+        .withColumn("text", values.quote_long_numbers(text))
+        .withColumn("columns", F.when(may_be_columns, _parse(text, f"map<string, {_OBJECT}>")))
+        .withColumn("layout", F.when(layout == DETECT_LAYOUT, detected).otherwise(layout))
+        .withColumn("last_columns", _last_entries(F.col("columns")))
+        .withColumn("objects", objects)
         .withColumn("error", F.expr(_ERROR))
-        .withColumn("keys", F.expr(f"if(error IS NULL, coalesce(column_keys, {_KEYS_OF_ROWS}), NULL)"))
-        .selectExpr(
+        .withColumn("keys", F.when(F.isnull("error"), F.expr(_KEYS)))
+        .select(
             *about_file,
-            "0 AS block_no",
+            F.lit(0).alias("block_no"),
             "error",
-            "map_from_arrays(keys, keys) AS headers",
-            f"if(error IS NULL, if(layout = 'columns', {_RECORDS_OF_COLUMNS}, {_RECORDS_OF_ROWS}), NULL) AS records",
+            F.map_from_arrays("keys", "keys").alias("headers"),
+            F.when(F.isnull("error"), records).alias("records"),
         )
     )
 
@@ -79,14 +83,26 @@ def decode_json(files: DataFrame) -> DataFrame:
 JSON = FileFormat(decode_json, string_kinds=(values.TEXT,))
 
 
-def _detected_layout(text: Column) -> Column:
-    opens_with_a_column = text.rlike(rf"\A\s*+\{{\s*+{values.JSON_KEY}\s*+\{{")
-    has_several_objects = text.rlike(r"\}[ \t\r]*+\n\s*+\{")
-    return (
-        F.when(text.rlike(r"\A\s*+\["), "records")
-        .when(opens_with_a_column & ~has_several_objects, "columns")
-        .otherwise("lines")
-    )
+def _record(key: Column, cells: Column) -> Column:
+    return F.struct(key.alias("record_key"), cells.alias("cells"))
+
+
+def _records_of_columns(columns: Column, objects: Column) -> Column:
+    """All cells are sorted by their row label, and each run of one label becomes a record."""
+
+    def cells_of(column: Column, place: Column) -> Column:
+        return F.transform(F.map_entries(column), lambda cell: cell.withField("place", place))
+
+    def cut_into_runs(cells: Column) -> Column:
+        def record(start: Column, stop: Column) -> Column:
+            run = F.transform(F.sequence(start, stop - 1), lambda i: F.struct(columns[cells[i]["place"]]["key"], cells[i]["value"]))
+            return _record(cells[start]["key"], F.map_from_entries(run))
+
+        places = F.sequence(F.lit(0), F.size(cells))
+        edges = F.filter(places, lambda i: ~F.get(cells, i)["key"].eqNullSafe(F.get(cells, i - 1)["key"]))
+        return once(edges, lambda at: F.transform(F.slice(at, 2, F.size(at)), lambda stop, n: record(at[n], stop)))
+
+    return once(F.sort_array(F.flatten(F.transform(objects, cells_of))), cut_into_runs)
 
 
 def _lines(text: Column) -> Column:

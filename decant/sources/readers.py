@@ -1,12 +1,15 @@
 """Many JSON files or workbooks as one ordinary DataFrame, with declared or inferred types."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from decant.functions.text import snake_case
 from decant.operators.columns import SchemaError
-from decant.sources.blocks import INFERRED_TYPES, FileFormat, inferred_type, type_counts, typed_records
+from decant.session import materialize
+from decant.sources.blocks import INFERRED_TYPES, FileFormat, inferred_type, named_columns, type_counts, typed_records
 from decant.sources.deliveries import DETECT_LAYOUT, read_deliveries
 from decant.sources.json_files import JSON
 from decant.sources.values import KINDS
@@ -29,29 +32,41 @@ def read_xlsx(spark: SparkSession, path: str, schema: StructType | str | None =
     """The rows of the first sheet of a workbook, or of all those in a folder or glob.
 
     Columns are named by their headers in snake case. Without a ``schema``, a first pass over all values
-    infers it, and columns come in order of name. A file that is unreadable or has unusable headers, or
+    infers it (see :func:`infer_schema`). A file that is unreadable or has unusable headers, or
     a value that does not fit, fails the read; :mod:`decant.plans.ingest` sets such files aside instead.
     """
     return _as_table(read_deliveries(spark, path), XLSX, schema)
 
 
 def infer_schema(blocks: DataFrame) -> StructType:
-    """For each snake-case header that has a value in any file, the narrowest type for all its values."""
-    columns = (
+    """Every snake-case header of any file, with the narrowest type for all its values; string if it has none.
+
+    Columns keep the order of the first file by path, and each later file adds its new ones at the end.
+    """
+    types = (
         type_counts(blocks)
         .groupBy(snake_case(F.col("header")).alias("name"))
         .agg(*(F.sum(name).alias(name) for name in ("value_count", *INFERRED_TYPES)))
-        .where("name != ''")
         .select("name", F.replace(inferred_type(), F.lit("timestamp"), F.lit("timestamp_ntz")))
-        .take(_MOST_COLUMNS + 1)
     )
-    if not 0 < len(columns) <= _MOST_COLUMNS:
-        raise SchemaError(f"A schema can be inferred only from 1 to {_MOST_COLUMNS} columns with values.")
-    return StructType.fromDDL(", ".join(f"`{name}` {type_name}" for name, type_name in sorted(columns)))
+    names = names_in_order(named_columns(blocks, "path").where("name != ''"), ["path", "place"])
+    if not names:
+        raise SchemaError("A schema cannot be inferred from files without any named column.")
+    by_name = dict(types.collect())
+    return StructType.fromDDL(", ".join(f"`{name}` {by_name.get(name, 'string')}" for name in names))
+
+
+def names_in_order(columns: DataFrame, order: Sequence[str]) -> list[str]:
+    """The distinct ``name`` values by their first row in ``order``. Raises if they are too many for one table."""
+    first = columns.groupBy("name").agg(F.min(F.struct(*order)).alias("first"))
+    names = [row.name for row in first.orderBy("first").take(_MOST_COLUMNS + 1)]
+    if len(names) > _MOST_COLUMNS:
+        raise SchemaError(f"The files have more than {_MOST_COLUMNS} different columns.")
+    return names
 
 
 def _as_table(files: DataFrame, file_format: FileFormat, schema: StructType | str | None) -> DataFrame:
-    blocks = file_format.decode(files)
+    blocks = file_format.decode(files) if schema else materialize(file_format.decode(files))
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     records = typed_records(blocks, schema or infer_schema(blocks), string_kinds=KINDS)

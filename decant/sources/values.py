@@ -23,12 +23,22 @@ _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 JSON_KEY = rf'"{_REST_OF_STRING}\s*+:'
 _UP_TO_TEXT = rf'\G(?:[^"]++|{JSON_KEY})*+"'
 
+# A JSON number that a double may not hold exactly, and all up to the next value that looks like {0}.
+_LONG_NUMBER = r"-?(?=[0-9.]{16}|[0-9.]++[eE])(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?![\w.+-])"
+_UP_TO_VALUE = rf'\G(?:[^":]++|"{_REST_OF_STRING}|:(?!\s*+{{0}}))*+:\s*+'
+
 
 def mark_texts(json_text: Column) -> Column:
     """JSON in which every string value starts with the mark, so that ``"3"`` and ``3`` stay apart when read."""
     return F.regexp_replace(json_text, f"({_UP_TO_TEXT})({_REST_OF_STRING})", f"$1{TEXT_MARK}$2")
 
 
+def quote_long_numbers(marked_json: Column) -> Column:
+    """Marked JSON with its long numbers as strings without a mark, or the parser would round them to doubles."""
+    quoted = F.regexp_replace(marked_json, f"({_UP_TO_VALUE.format(_LONG_NUMBER)})({_LONG_NUMBER})", '$1"$2"')
+    return F.when(marked_json.rlike("[0-9](?:[eE]|[0-9.]{15})"), quoted).otherwise(marked_json)
+
+
 def kind(value: Column) -> Column:
     """Which of :data:`KINDS` a non-null value is."""
     return decode(F.substring(value, 1, 1), _KIND_BY_START, NUMBER)
@@ -40,8 +50,8 @@ def unmarked(value: Column) -> Column:
 
 
 def number(value: Column) -> Column:
-    """A value of the kind number as a double. Spark's JSON parser hands on ``1e999`` as a quoted word."""
-    return F.btrim(value, F.lit('"')).cast("double")
+    """A value of the kind number as a double."""
+    return value.cast("double")
 
 
 def as_text(value: Column, kinds: Sequence[str]) -> Column:
@@ -50,7 +60,8 @@ def as_text(value: Column, kinds: Sequence[str]) -> Column:
     if DATE in kinds:
         text = text.when(value.startswith(DATE_MARK), unmarked(value))
     if NESTED in kinds:
-        as_delivered = F.regexp_replace(value, f"({_UP_TO_TEXT}){TEXT_MARK}({_REST_OF_STRING})", "$1$2")
+        unquoted = F.regexp_replace(value, "(" + _UP_TO_VALUE.format('"[-0-9]') + ')"([^"]*+)"', "$1$2")
+        as_delivered = F.regexp_replace(unquoted, f"({_UP_TO_TEXT}){TEXT_MARK}({_REST_OF_STRING})", "$1$2")
         text = text.when(kind(value) == NESTED, as_delivered)
     if plain := [name for name in (NUMBER, BOOLEAN) if name in kinds]:
         text = text.when(kind(value).isin(plain), value)

@@ -36,7 +36,7 @@ def decode_workbooks(files: DataFrame, keep_header_row: bool = False, block_rows
         headers, records = {}, []
         for row_no, cells in xlsx.Workbook(content).rows():
             if row_no == 1:
-                headers = {col_no: value[1:] for col_no, value in cells.items() if value[0] == xlsx.TEXT_MARK}
+                headers = {col: value[1:] for col, value in sorted(cells.items()) if value[0] == xlsx.TEXT_MARK}
             if row_no > 1 or keep_header_row:
                 records.append((str(row_no), cells))
             if len(records) == block_rows:

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-
-from decant.session import shared_folder
+from pyspark.sql import SparkSession
 
 _FILE_STATUS = re.compile(
     r"\{path=(.*?); isDirectory=(?:true|false; length=(\d+));.*? modification_time=(-?\d+);", re.DOTALL
 )
 
+# A part of a path that Spark's readers do not skip.
+_VISIBLE_NAME = r"/(?!\.|_(?![^/;]*=))[^/\x00]*(?<!\._COPYING_)"
+
 
 class Entry(NamedTuple):
     """A file, or a folder if it has no size."""
@@ -29,10 +31,14 @@ class Entry(NamedTuple):
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
-    @property
-    def is_hidden(self) -> bool:
-        """Whether Spark's readers skip it."""
-        return self.name.startswith(("_", ".")) or self.name.endswith("._COPYING_")
+
+class Survey(NamedTuple):
+    """What needs special care in a tree of folders, and whether it has any visible file at all."""
+
+    has_files: bool
+    empty: list[Entry]
+    large: list[Entry]
+    hidden: list[Entry]
 
 
 class Folder:
@@ -62,14 +68,43 @@ class Folder:
         entries = self._entries(self._files.listStatus(self._path)) if self.exists() else []
         return sorted(entry.name for entry in entries)
 
-    def files(self) -> list[Entry]:
-        """The files that Spark's readers see in the folder. Here the path may also be a file or a glob."""
-        matches = self._files.globStatus(self._path)
-        if not matches:
+    def survey(self, large_digits: int) -> Survey:
+        """Look through all subfolders. Here the path may also be a file or a glob.
+
+        A file is large if its size in bytes has more than ``large_digits`` digits. Ordinary files, which
+        may be millions, are struck from each listing before it leaves the JVM.
+        """
+        has_ordinary, visible, hidden = False, [], []
+        for depth in itertools.count():
+            statuses = self._files.globStatus(self._path_class(self.path + "/*" * depth))
+            if not statuses:
+                break
+            folders = f"(?:{_VISIBLE_NAME}){{{max(0, depth - 1)}}}"
+            ordinary = rf"{folders}{_VISIBLE_NAME}; isDirectory=false; length=[1-9]\d{{0,{large_digits - 1}}};"
+            entries = self._entries(statuses, without=ordinary)
+            has_ordinary |= len(entries) < len(statuses)
+            for entry in entries:
+                if re.search(rf"{folders}{_VISIBLE_NAME}\Z", entry.path):
+                    visible.append(entry)
+                elif re.search(rf"{folders}/[^/]*\Z", entry.path) and (depth or entry.size is not None):
+                    hidden.append(entry)
+        if not depth:
             raise FileNotFoundError(self.path)
-        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        entries = self._entries(self._files.listStatus(paths))
-        return [entry for entry in entries if entry.size is not None and not entry.is_hidden]
+        files = [entry for entry in visible if entry.size is not None]
+        large = [entry for entry in files if entry.size >= 10**large_digits]
+        return Survey(has_ordinary or bool(files), [entry for entry in files if not entry.size], large, hidden)
+
+    def size(self) -> int:
+        """The bytes of all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def head(self, count: int) -> bytes:
+        """The first bytes of the file at this path."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
 
     def read_text(self, name: str) -> str:
         """The content of a small text file in this folder."""
@@ -104,27 +139,22 @@ class Folder:
         finally:
             self._files.delete(folder._path, True)
 
-    def _entries(self, statuses) -> list[Entry]:
-        """The entries of a Hadoop listing.
+    def _entries(self, statuses, without: str = "(?!)") -> list[Entry]:
+        """The entries of a Hadoop listing, perhaps without those whose printed form holds a pattern.
 
         Asking the JVM about each one takes seconds per ten thousand files, so the listing is fetched
         as one text wherever the file system prints it in the usual form.
         """
-        listing = getattr(self._spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(statuses)
-        printed = _FILE_STATUS.findall(listing)
-        if len(printed) == len(statuses):
-            return [Entry(path, int(size) if size else None, int(time)) for path, size, time in printed]
-        return [
-            Entry(s.getPath().toString(), s.getLen() if s.isFile() else None, s.getModificationTime())
-            for s in statuses
-        ]
-
-
-@contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """``rows`` as Parquet in the shared folder, for a block that reads different columns of them."""
-    spark = rows.sparkSession
-    with Folder(spark, shared_folder(spark)).staging() as folder:
-        path = f"{folder.path}/rows"
-        rows.write.parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
+        if not statuses or not _FILE_STATUS.search(statuses[0].toString()):
+            return [
+                Entry(s.getPath().toString(), s.getLen() if s.isFile() else None, s.getModificationTime())
+                for s in statuses
+            ]
+        jvm = self._spark._jvm
+        printed = getattr(jvm, "java.io.StringWriter")()
+        iterators = getattr(jvm, "org.apache.commons.collections4.IteratorUtils")
+        listed = iterators.toList(iterators.getIterator(statuses))
+        getattr(jvm, "org.apache.commons.io.IOUtils").writeLines(listed, "\0", printed)
+        unwanted = getattr(jvm, "java.util.regex.Pattern").compile(rf"(?<![^\x00])[^\x00]*?{without}[^\x00]*+\x00")
+        found = _FILE_STATUS.findall(unwanted.matcher(printed.getBuffer()).replaceAll(""))
+        return [Entry(path, int(size) if size else None, int(time)) for path, size, time in found]

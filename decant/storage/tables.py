@@ -1,6 +1,6 @@
 """Descriptions of tables and views. They hold no data and belong to no particular warehouse."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -39,11 +39,17 @@ class Partitioning(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table, and how it is partitioned unless a replacement says otherwise."""
+    """A stored table, which its layer and name identify.
+
+    ``trace`` declares columns that say where a row came from. Writers may fill them, but the table's name
+    does not show them. ``key`` is the column by which merges replace rows.
+    """
 
     layer: str
     name: str
-    partitioning: Partitioning | None = None
+    partitioning: Partitioning | None = field(default=None, compare=False)
+    trace: str = field(default="", compare=False)
+    key: str | None = field(default=None, compare=False)
 
 
 @dataclass(frozen=True)

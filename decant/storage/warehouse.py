@@ -1,13 +1,13 @@
-"""Catalog tables on plain Parquet whose changes happen whole or not at all.
+"""Tables on plain Parquet whose changes happen whole or not at all.
 
 Spark's overwrite mode removes the old table before it writes the new one, and a repeated append
 doubles its rows. So every change is first written to a staging folder and then renamed into place::
 
-    <location>/<layer>/<table>/v000002/<load or partition>/part-*.parquet
+    <location>/<layer>/<table>/v000002/<load, merge or partition>/part-*.parquet
 
-The folders are the record of what is stored, and the catalog is pointed at them on first use. A new
-session therefore carries on where a stopped one left off, with or without a metastore. Each table
-has one writer at a time. Earlier versions stay on disk for readers that are still at work.
+The folders are the record of what is stored, views included, and the catalog is pointed at them on first
+use. A new session therefore carries on where a stopped one left off, with or without a metastore. Each
+table has one writer at a time. Earlier versions stay on disk for readers that are still at work.
 """
 
 from __future__ import annotations
@@ -17,100 +17,128 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from decant.functions.rules import sql_string
 from decant.operators.columns import SchemaError
 from decant.session import scratch_folder
+from decant.storage.catalog import IS_TOMBSTONE, MERGE_NUMBER, Catalog, Version
 from decant.storage.folders import Folder
 from decant.storage.tables import LAYERS, Partitioning, Table, View
 
 _DESCRIPTION_FILE = "_table.json"
 _VERSION_NAME = re.compile(r"v(\d+)")
-
-# Each rewrite of a partition adds a file to it, so one in this many also gathers its files again.
-_REWRITES_PER_GATHERING = 10
-
-
-class _Version(NamedTuple):
-    """What a table holds. ``partitions`` gives each one's folder, which may lie in an earlier version."""
-
-    number: int
-    folder: Folder
-    schema: StructType
-    partitioning: Partitioning | None
-    partitions: Mapping[str, str]
+_LOAD_PREFIX = "load-"
+_VIEWS = "views"
 
 
 class Warehouse:
     """The three layers under one location, known to the catalog as ``<prefix>_<layer>``."""
 
     def __init__(self, spark: SparkSession, location: str, prefix: str = "decant") -> None:
-        if not re.fullmatch(r"[A-Za-z]\w*", prefix, re.ASCII):
-            raise ValueError(f"Not a usable prefix for schema names: {prefix!r}")
         self.spark = spark
         self.root = Folder(spark, location)
         self.prefix = prefix
-        self._layers: set[str] = set()
+        self._catalog = Catalog(spark, self.root, prefix)
         self._mounted: set[Table] = set()
-        self._registered: dict[Table, _Version] = {}
+        self._registered: dict[Table, Version] = {}
+        self._published: dict[tuple[str, str], View] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the session's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"), f"decant_{uuid.uuid4().hex[:12]}")
 
+    @classmethod
+    def attach(cls, spark: SparkSession, location: str, prefix: str = "decant") -> Warehouse:
+        """Open a stored warehouse and put all its tables and views into the catalog, for plain SQL to read."""
+        warehouse = cls(spark, location, prefix)
+        for relation in [*warehouse.tables(), *warehouse.views()]:
+            warehouse.read(relation)
+        return warehouse
+
     def create_layers(self) -> None:
         """Create the raw, curated and business schemas, if they are absent."""
         for layer in LAYERS:
-            self._create_layer(layer)
+            self._catalog.claim_layer(layer)
 
     def name_of(self, relation: Table | View) -> str:
         """The layer-qualified name under which SQL finds a table or view."""
-        return f"{self.prefix}_{relation.layer}.{relation.name}"
+        return self._catalog.name_of(relation)
 
     def tables(self) -> list[Table]:
         """The tables that are stored at this location."""
-        found = (Table(layer, name) for layer in LAYERS for name in (self.root / layer).names())
-        return list(filter(self._last_number, found))
+        found = filter(self.version_of, (Table(layer, name) for layer in LAYERS for name in (self.root / layer).names()))
+        stored = ((table, self._stored(table)) for table in found)
+        return [Table(t.layer, t.name, version.partitioning, version.trace.toDDL(), version.key) for t, version in stored]
+
+    def views(self) -> list[View]:
+        """The views that have been published at this location."""
+        found = ((layer, name) for layer in LAYERS for name in (self.root / f"{_VIEWS}/{layer}").names())
+        return [view for view in (self._stored_view(*place) for place in found) if view]
 
     def exists(self, table: Table) -> bool:
         """Whether the table has ever been stored."""
-        return table in self._registered or self._last_number(table) > 0
+        return table in self._registered or self.version_of(table) > 0
+
+    def version_of(self, table: Table) -> int:
+        """How often the table has been reset or replaced; appends and merges do not count."""
+        return max(_numbers(self._folder(table)), default=0)
 
     def path_of(self, table: Table) -> str:
-        """The folder under which all current files of an unpartitioned table lie."""
+        """The folder under which all current files of a table without partitions or merges lie."""
         return self._stored(table).folder.path
 
-    def partitioning_of(self, table: Table) -> Partitioning | None:
-        """How the table is partitioned at present."""
-        return self._current(table).partitioning
+    def note_of(self, table: Table) -> Any:
+        """The note that was stored with the table when it was last replaced."""
+        return self._current(table).note
+
+    def loads(self, table: Table) -> list[str]:
+        """The names of the loads that were appended since the table was last reset or replaced."""
+        names = self._current(table).folder.names() if self.exists(table) else []
+        return [name.removeprefix(_LOAD_PREFIX) for name in names if name.startswith(_LOAD_PREFIX)]
 
     def read(self, relation: Table | View) -> DataFrame:
         """The current rows of a table or published view, read by its qualified name."""
-        self._current(relation.source if isinstance(relation, View) else relation)
+        if isinstance(relation, Table):
+            self._current(relation)
+        elif published := self._published.get((relation.layer, relation.name)):
+            self._current(published.source)
+        elif stored := self._stored_view(relation.layer, relation.name):
+            self._define(stored)
+        else:
+            raise LookupError(f"No view {relation.layer}.{relation.name} is published in {self.root.path}")
         return self.spark.table(self.name_of(relation))
 
+    def read_traced(self, table: Table) -> DataFrame:
+        """The current rows with the table's trace columns; null where their writer gave none."""
+        return self._catalog.traced(table, self._current(table))
+
+    def read_loads(self, table: Table, loads: Sequence[str]) -> DataFrame:
+        """The rows, with their trace, that these loads appended."""
+        version = self._current(table)
+        paths = (f"{version.folder.path}/{_LOAD_PREFIX}{load}" for load in loads)
+        return self.spark.read.schema(version.stored_schema).parquet(*paths)
+
     def read_partitions(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
         """Some or all partitions of a table, without its partition column."""
-        column, rows = self.partitioning_of(table).column, self.read(table)
+        column, rows = self._current(table).partitioning.column, self.read(table)
         return (rows if partitions is None else rows.where(F.col(column).isin(*partitions))).drop(column)
 
     def publish(self, view: View) -> DataFrame:
-        """Define a view, which from now on follows its table through every replacement."""
-        self._current(view.source)
-        self._create_layer(view.layer)
-        query = view.query.format(source=self.name_of(view.source))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(view)} AS {query}")
-        return self.read(view)
+        """Define a view, which from now on follows its table through every change, in later sessions too."""
+        self._define(view)
+        if self._stored_view(view.layer, view.name) != view:
+            with _next_version(self.root / f"{_VIEWS}/{view.layer}/{view.name}") as (_, description):
+                description.update(source=[view.source.layer, view.source.name], query=view.query)
+        return self.spark.table(self.name_of(view))
 
     def mount(self, table: Table, path: str, schema: StructType) -> None:
         """Give Parquet data that lies elsewhere the table's name, for reading; it is never written to."""
-        self._register(table, _Version(0, Folder(self.spark, path), schema, None, {}))
+        self._register(table, Version(0, Folder(self.spark, path), schema, StructType()))
         self._mounted.add(table)
 
     def create(self, table: Table, schema: StructType) -> None:
@@ -120,18 +148,19 @@ class Warehouse:
 
     def reset(self, table: Table, schema: StructType) -> None:
         """Make the table empty, with these columns."""
-        with self._new_version(table, schema, table.partitioning):
+        with self._new_version(table, schema):
             pass
 
-    def replace(self, table: Table, rows: DataFrame, partitioning: Partitioning | None = None) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, order: Sequence[str] = (), note: Any = None) -> DataFrame:
         """Replace the table's rows and columns, and return it. ``rows`` may read the table itself.
 
-        If the write fails, the earlier table stays as it was.
+        If the write fails, the earlier table stays as it was. The files of a partition are sorted by ``order``.
+        A ``note`` is any JSON value that has to change together with the rows.
         """
-        partitioning = partitioning or table.partitioning
-        with self._new_version(table, rows.schema, partitioning) as folder:
-            if partitioning:
-                partitioning.gather(rows).write.parquet(folder.path, "append", partitioning.column)
+        with self._new_version(table, rows.schema, note=note) as folder:
+            if partitioning := table.partitioning:
+                gathered = partitioning.gather(rows).sortWithinPartitions(partitioning.column, *order)
+                gathered.write.parquet(folder.path, "append", partitioning.column)
             else:
                 rows.write.parquet(f"{folder.path}/initial")
         return self.read(table)
@@ -148,34 +177,45 @@ class Warehouse:
         version = self._version_for(table, rows)
         if version.partitioning:
             raise ValueError(f"{table.name} is partitioned; use replace_partitions.")
-        target = version.folder / f"load-{load or uuid.uuid4().hex}"
+        target = version.folder / f"{_LOAD_PREFIX}{load or uuid.uuid4().hex}"
         if not target.exists():
-            with self._folder(table).staging() as staging:
-                rows.write.parquet(staging.path, "append")
-                staging.rename(target)
-        self.spark.catalog.refreshTable(self.name_of(table))
+            self._add(table, rows, target)
+        self._catalog.refresh(table, version)
         return self.spark.read.schema(version.schema).parquet(target.path)
 
-    def replace_partitions(
-        self, table: Table, partitions: Sequence[int], rows: DataFrame, kept: DataFrame | None = None
-    ) -> None:
-        """Make ``rows`` the content of these partitions, all at once, and leave the others untouched.
+    def merge(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
+        """Delete the rows that have one of the distinct ``keys`` and insert ``rows``, all at once.
 
-        Rows that are ``kept`` from the same partitions already lie together, and are copied unshuffled.
+        Only these rows and a tombstone for each key are written. Reads apply them until :meth:`compact` does.
         """
         version = self._version_for(table, rows)
+        if not version.key or version.partitioning:
+            raise ValueError(f"{table.name} cannot take merges: it needs a key and no partitions.")
+        if not version.merges.names():
+            version.merges.create()
+            self._register(table, version)
+        number = len(version.merges.names()) + 1
+        tombstones = keys.select(version.key, F.lit(True).alias(IS_TOMBSTONE))
+        changes = rows.withColumn(IS_TOMBSTONE, F.lit(False)).unionByName(tombstones, allowMissingColumns=True)
+        self._add(table, changes.withColumn(MERGE_NUMBER, F.lit(number)), version.merges / f"{number:06d}")
+        self._catalog.refresh(table, version)
+
+    def compact(self, table: Table, least_merges: int = 1, least_share: float = 0.0) -> bool:
+        """Fold a table's merges into its files, if they are that many and hold that share of its bytes."""
+        version = self._current(table)
+        is_due = len(version.merges.names()) >= max(1, least_merges)
+        if is_due := is_due and version.merges.size() >= least_share * version.folder.size():
+            self.replace(table, self.read_traced(table).hint("rebalance"), note=version.note)
+        return is_due
+
+    def replace_partitions(self, table: Table, partitions: Sequence[int], rows: DataFrame) -> None:
+        """Make ``rows`` the content of these partitions, all at once, and leave the others untouched."""
+        version = self._version_for(table, rows)
         partitioning = version.partitioning
-        if kept is None:
-            content = partitioning.gather(rows)
-        elif version.number % _REWRITES_PER_GATHERING == 0:
-            content = partitioning.gather(rows.unionByName(kept))
-        else:
-            content = partitioning.gather(rows).unionByName(partitioning.assign(kept))
-
         names = {f"{partitioning.column}={value}" for value in partitions}
         untouched = {name: place for name, place in version.partitions.items() if name not in names}
-        with self._new_version(table, version.schema, partitioning, untouched) as folder:
-            content.write.parquet(folder.path, "append", partitioning.column)
+        with self._new_version(table, version.schema, untouched) as folder:
+            partitioning.gather(rows).write.parquet(folder.path, "append", partitioning.column)
             if strays := sorted(set(_partition_names(folder)) - names):
                 raise ValueError(f"Rows lie outside the partitions to replace: {strays}")
 
@@ -183,106 +223,96 @@ class Warehouse:
         """The folders of earlier versions that the table no longer uses, for a retention job to remove."""
         folder, version = self._folder(table), self._stored(table)
         in_use = {place.partition("/")[0] for place in version.partitions.values()}
-        earlier = (_version_name(number) for number in self._numbers(table) if number < version.number)
+        earlier = (_version_name(number) for number in _numbers(folder) if number < version.number)
         return [f"{folder.path}/{name}" for name in earlier if name not in in_use]
 
     def _folder(self, table: Table) -> Folder:
         return self.root / f"{table.layer}/{table.name}"
 
-    def _numbers(self, table: Table) -> list[int]:
-        return sorted(int(match[1]) for match in map(_VERSION_NAME.fullmatch, self._folder(table).names()) if match)
-
-    def _last_number(self, table: Table) -> int:
-        return max(self._numbers(table), default=0)
+    def _add(self, table: Table, rows: DataFrame, target: Folder) -> None:
+        with self._folder(table).staging() as staging:
+            rows.write.parquet(staging.path, "append")
+            staging.rename(target)
 
     @contextmanager
     def _new_version(
-        self,
-        table: Table,
-        schema: StructType,
-        partitioning: Partitioning | None,
-        inherited: Mapping[str, str] | None = None,
+        self, table: Table, schema: StructType, inherited: Mapping[str, str] | None = None, note: Any = None
     ) -> Iterator[Folder]:
         """A folder that becomes the table's next version if the block completes."""
-        folder, name = self._folder(table), _version_name(self._last_number(table) + 1)
-        with folder.staging() as staging:
+        self._catalog.claim_layer(table.layer)
+        name = _version_name(self.version_of(table) + 1)
+        trace = StructType.fromDDL(table.trace) if table.trace else StructType()
+        with _next_version(self._folder(table)) as (staging, description):
             yield staging
             written = {partition: f"{name}/{partition}" for partition in _partition_names(staging)}
-            description = {
-                "schema": schema.toNullable().jsonValue(),
-                "partitioning": partitioning,
-                "partitions": {**(inherited or {}), **written},
-            }
-            staging.write_text(_DESCRIPTION_FILE, json.dumps(description))
-            staging.rename(folder / name)
+            description.update(
+                schema=StructType([field for field in schema if field.name not in trace.names]).toNullable().jsonValue(),
+                trace=trace.jsonValue(),
+                key=table.key,
+                partitioning=table.partitioning,
+                partitions={**(inherited or {}), **written},
+                note=note,
+            )
         self._mounted.discard(table)
         self._register(table, self._stored(table))
 
-    def _stored(self, table: Table) -> _Version:
-        number = self._last_number(table)
+    def _stored(self, table: Table) -> Version:
+        number = self.version_of(table)
         if not number:
             raise LookupError(f"No table {table.layer}.{table.name} is stored in {self.root.path}")
         folder = self._folder(table) / _version_name(number)
-        description = json.loads(folder.read_text(_DESCRIPTION_FILE))
-        schema = StructType.fromJson(description["schema"])
-        partitioning = description["partitioning"] and Partitioning(*description["partitioning"])
-        return _Version(number, folder, schema, partitioning, description["partitions"])
+        about = json.loads(folder.read_text(_DESCRIPTION_FILE))
+        schema, trace = (StructType.fromJson(about.get(part, {"fields": []})) for part in ("schema", "trace"))
+        partitioning = about["partitioning"] and Partitioning(*about["partitioning"])
+        return Version(number, folder, schema, trace, about.get("key"), partitioning, about["partitions"], about.get("note"))
+
+    def _stored_view(self, layer: str, name: str) -> View | None:
+        folder = self.root / f"{_VIEWS}/{layer}/{name}"
+        if not (numbers := _numbers(folder)):
+            return None
+        about = json.loads((folder / _version_name(numbers[-1])).read_text(_DESCRIPTION_FILE))
+        return View(layer, name, Table(*about["source"]), about["query"])
+
+    def _define(self, view: View) -> None:
+        self._current(view.source)
+        self._catalog.define_view(view, view.query.format(source=self.name_of(view.source)))
+        self._published[view.layer, view.name] = view
 
-    def _current(self, table: Table) -> _Version:
+    def _current(self, table: Table) -> Version:
         if table not in self._registered:
             self._register(table, self._stored(table))
         return self._registered[table]
 
-    def _version_for(self, table: Table, rows: DataFrame) -> _Version:
+    def _register(self, table: Table, version: Version) -> None:
+        self._registered.pop(table, None)
+        self._catalog.point_at(table, version)
+        self._registered[table] = version
+
+    def _version_for(self, table: Table, rows: DataFrame) -> Version:
         """The version to which ``rows`` can be added, even if another session has stored it."""
         if table in self._mounted:
             raise ValueError(f"{table.name} is mounted for reading only.")
-        if self._current(table).number != self._last_number(table):
+        if self._current(table).number != self.version_of(table):
             self._register(table, self._stored(table))
-        schema = self._current(table).schema
-        if sorted(rows.dtypes) != sorted((field.name, field.dataType.simpleString()) for field in schema):
-            raise SchemaError(f"{table.name} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
-        return self._current(table)
-
-    def _create_layer(self, layer: str) -> None:
-        if layer not in self._layers:
-            self.spark.sql(
-                f"CREATE SCHEMA IF NOT EXISTS {self.prefix}_{layer} COMMENT {sql_string(LAYERS[layer])} "
-                f"LOCATION {sql_string(f'{self.root.path}/{layer}')}"
-            )
-            self._layers.add(layer)
-
-    def _register(self, table: Table, version: _Version) -> None:
-        """Point the table's name in the catalog at a version."""
-        name = self.name_of(table)
-        self._create_layer(table.layer)
-        if not self.spark.catalog.tableExists(name):
-            self._define(name, table, version)
-        elif self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is in the catalog, but is not a table of a warehouse; choose another prefix.")
-        elif not version.partitioning and self.spark.table(name).schema == version.schema:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(version.folder.path)}")
-        else:
-            successor = f"{name}_{uuid.uuid4().hex}"
-            self._define(successor, table, version)
-            self.spark.sql(f"DROP TABLE {name}")
-            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
-        self.spark.catalog.refreshTable(name)
-        self._registered[table] = version
+        version = self._current(table)
+        stored = {(field.name, field.dataType.simpleString()) for field in version.stored_schema}
+        if not (set(rows.dtypes) <= stored and set(version.schema.names) <= set(rows.columns)):
+            raise SchemaError(f"{table.name} holds {version.schema.simpleString()}, not {rows.schema.simpleString()}")
+        return version
 
-    def _define(self, name: str, table: Table, version: _Version) -> None:
-        """Create an external table, which can be dropped from the catalog without losing its files."""
-        partitioning = version.partitioning
-        layout = f"PARTITIONED BY ({partitioning.column} INT)" if partitioning else "OPTIONS (recursiveFileLookup true)"
-        location = sql_string(version.folder.path)
-        self.spark.sql(f"CREATE TABLE {name} ({version.schema.toDDL()}) USING parquet {layout} LOCATION {location}")
-        if version.partitions:
-            root = self._folder(table).path
-            clauses = (
-                f"PARTITION ({partition}) LOCATION {sql_string(f'{root}/{place}')}"
-                for partition, place in version.partitions.items()
-            )
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}")
+
+@contextmanager
+def _next_version(folder: Folder) -> Iterator[tuple[Folder, dict[str, Any]]]:
+    """A staging folder and its description, which are put in place together if the block completes."""
+    name, description = _version_name(max(_numbers(folder), default=0) + 1), {}
+    with folder.staging() as staging:
+        yield staging, description
+        staging.write_text(_DESCRIPTION_FILE, json.dumps(description))
+        staging.rename(folder / name)
+
+
+def _numbers(folder: Folder) -> list[int]:
+    return sorted(int(match[1]) for match in map(_VERSION_NAME.fullmatch, folder.names()) if match)
 
 
 def _version_name(number: int) -> str:

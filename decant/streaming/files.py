@@ -1,59 +1,51 @@
-"""Loading and curating delivered files as they arrive, each row traceable to its file and place."""
+"""Loading and curating delivered files as they arrive, each row traceable to its file and place.
 
-from collections.abc import Callable
-from dataclasses import replace
-from functools import partial
+The streams write to the same raw and curated tables as a refresh does, so the business views follow them.
+"""
 
 from pyspark.sql import DataFrame
 
 from decant.operators.columns import leading_with
-from decant.plans.branches import BANK_JSON, SALES_WORKBOOKS, Source
+from decant.plans.branches import BANK, SALES, Branch
 from decant.plans.business import customer_churn_risk
-from decant.plans.curated import curate_clients, curate_sales
-from decant.plans.ingest import load_files
-from decant.sources.deliveries import mended_batch, stream_deliveries
-from decant.storage import Table, Warehouse
+from decant.plans.ingest import report_skipped
+from decant.plans.refresh import extend_curated
+from decant.sources.deliveries import Deliveries, stream_listing
+from decant.storage import Warehouse
+from decant.streaming.new_files import load_unaudited
 from decant.streaming.runner import Pace, run_stream
 
-TRACED_WORKBOOKS = replace(
-    SALES_WORKBOOKS, raw=Table("raw", "traced_coffee_sales"), trace=("file_id", "int(record_key) AS row_no")
-)
-TRACED_JSON = replace(BANK_JSON, raw=Table("raw", "traced_bank_churners"), trace=("file_id", "record_key"))
-TRACED_SALES = Table("curated", "traced_coffee_sales")
-TRACED_CLIENTS = Table("curated", "traced_bank_customers")
 
-
-def stream_workbooks(warehouse: Warehouse, folder: str, pace: Pace = Pace()) -> DataFrame:
+def stream_workbooks(warehouse: Warehouse, folder: str, pace: Pace = Pace(), branch: Branch = SALES) -> DataFrame:
     """Turn arriving workbooks into curated sales lines, and return all so far with file and row number."""
-    trace = ["file_id", "row_no"]
-    curate = partial(curate_sales, keep=trace)
-    return leading_with(_stream_files(warehouse, TRACED_WORKBOOKS, folder, curate, TRACED_SALES, pace), trace)
+    lines = _stream_files(warehouse, branch, folder, pace)
+    return lines.selectExpr("file_id", "int(record_key) AS row_no", *warehouse.read(branch.curated).columns)
 
 
 def stream_bank_json(warehouse: Warehouse, folder: str, pace: Pace = Pace()) -> DataFrame:
     """Load and curate arriving client files, and return all records so far with file, key and risk level."""
     trace = ["file_id", "record_key"]
-    clients = _stream_files(warehouse, TRACED_JSON, folder, curate_clients, TRACED_CLIENTS, pace)
-    return leading_with(customer_churn_risk(clients, keep=trace), trace)
-
-
-def _stream_files(
-    warehouse: Warehouse,
-    source: Source,
-    folder: str,
-    curate: Callable[[DataFrame], DataFrame],
-    curated: Table,
-    pace: Pace,
-) -> DataFrame:
-    """Append each batch's accepted files to the raw and curated tables; rejected ones are set aside."""
-    spark = warehouse.spark
-
-    def store(batch: DataFrame, load: str) -> None:
-        audited = warehouse.read(source.audit).where("rows_read = 0") if warehouse.exists(source.audit) else None
-        files = mended_batch(batch, folder, known=audited)
-        warehouse.append(curated, curate(load_files(warehouse, source, files, load).rows), load)
-
-    no_rows = spark.createDataFrame([], f"file_id bigint, record_key string, fields {source.schema.simpleString()}")
-    warehouse.create(curated, curate(no_rows.selectExpr(*source.trace, "fields.*")).schema)
-    run_stream(warehouse, source.raw.name, stream_deliveries(spark, folder, pace.files_per_batch), store, pace)
-    return warehouse.read(curated)
+    return leading_with(customer_churn_risk(_stream_files(warehouse, BANK, folder, pace), keep=trace), trace)
+
+
+def _stream_files(warehouse: Warehouse, branch: Branch, folder: str, pace: Pace) -> DataFrame:
+    """Append each batch's accepted files to the raw and curated tables; rejected ones are set aside.
+
+    Empty files and hidden names, which Spark's stream leaves out, are looked for once at each start.
+    """
+    spark, source = warehouse.spark, branch.source
+
+    def store(listing: DataFrame, _: str) -> None:
+        load_unaudited(warehouse, source, listing)
+        extend_curated(warehouse, branch)
+
+    deliveries = Deliveries(spark, folder)
+    report_skipped(warehouse, source, deliveries)
+    warehouse.create(source.raw, source.schema)
+    load_unaudited(warehouse, source, deliveries.empty_files())
+    extend_curated(warehouse, branch)
+    warehouse.publish(branch.view)
+    # Once raw has been reset, files that the stream has seen may be missing from it, so it starts afresh.
+    name = f"{source.raw.name}-v{warehouse.version_of(source.raw)}"
+    run_stream(warehouse, name, stream_listing(spark, folder, pace.files_per_batch), store, pace)
+    return warehouse.read_traced(branch.curated)

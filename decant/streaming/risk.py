@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from decant import schemas
-from decant.changes.clients import CHANGE_ORDER, apply_latest_changes, client_buckets
+from decant.changes.feeds import CHANGE_ORDER
 from decant.changes.merging import add_to_journal
 from decant.functions.churn import ABSENT, HIGH_RISK, risk_level_after_change
 from decant.operators.lookup import Lookup
@@ -15,10 +15,15 @@ from decant.session import materialize
 from decant.storage import Partitioning, Table, Warehouse
 from decant.streaming.runner import Pace, run_stream, stream_feed
 
-CURRENT_RISK = Table("business", "current_churn_risk", client_buckets())
+CURRENT_RISK = Table("business", "current_churn_risk", key="clientnum")
+LAST_LEVELS = Table("curated", "last_risk_levels", key="clientnum")
 RISK_JOURNAL = Table("curated", "risk_level_journal")
 HIGH_RISK_ALERTS = Table("business", "high_risk_alerts", Partitioning.by_month("alert_month", "changed_at"))
 
+# A stream is its tables' only writer, so it compacts them itself. Waiting until merges make up this share
+# of a table keeps the cost of that in proportion to what was merged.
+_COMPACTION = {"least_merges": 16, "least_share": 0.25}
+
 _ALERT = (
     "change_id bigint, clientnum bigint, changed_at timestamp_ntz, previous_level string, "
     "avg_utilization_ratio double, months_inactive_12_mon bigint"
@@ -36,7 +41,8 @@ def stream_current_risk(warehouse: Warehouse, folder: str, pace: Pace = Pace())
 
     def store(batch: DataFrame, _: str) -> None:
         changes = materialize(batch)
-        apply_latest_changes(warehouse, CURRENT_RISK, Lookup(changes.select("clientnum"), ["clientnum"]), changes)
+        warehouse.merge(CURRENT_RISK, changes, changes.where("NOT is_deleted").drop("change_id", "is_deleted"))
+        warehouse.compact(CURRENT_RISK, **_COMPACTION)
 
     warehouse.create(CURRENT_RISK, latest.drop("change_id", "is_deleted").schema)
     run_stream(warehouse, CURRENT_RISK.name, latest, store, pace, output_mode="update")
@@ -46,8 +52,9 @@ def stream_current_risk(warehouse: Warehouse, folder: str, pace: Pace = Pace())
 def stream_high_risk_alerts(warehouse: Warehouse, folder: str, pace: Pace = Pace()) -> DataFrame:
     """Keep a stored alert for each change that takes a client into the high-risk level, and return them.
 
-    A late change takes its proper place, which can add, alter or withdraw a later alert. So for each client
-    in a batch, the alerts from its earliest change in that batch onwards are derived again.
+    Changes that arrive in order need only the client's last level. A late one takes its proper place, which
+    can add, alter or withdraw a later alert, so that client's alerts from then on are derived again from the
+    journal.
     """
     levels = stream_feed(warehouse.spark, folder, schemas.CLIENT_FEED, pace).select(
         "clientnum",
@@ -59,14 +66,23 @@ def stream_high_risk_alerts(warehouse: Warehouse, folder: str, pace: Pace = Pace
 
     def store(batch: DataFrame, load: str) -> None:
         named, _ = add_to_journal(warehouse, RISK_JOURNAL, batch, "clientnum", "changed_at", load)
-        changes = materialize(_since_and_just_before(named.matching(warehouse.read(RISK_JOURNAL))))
+        last = materialize(named.matching(warehouse.read(LAST_LEVELS)))
+        known = named.matching(warehouse.read_loads(RISK_JOURNAL, [load])).unionByName(last)
+        late = Lookup(last.where("changed_at >= since").select("clientnum", "since"), ["clientnum"])
+        if late.row_count:
+            known = known.unionByName(late.matching(warehouse.read(RISK_JOURNAL)))
+        changes = materialize(_since_and_just_before(known))
         if months := HIGH_RISK_ALERTS.partitioning.values_in(changes.where("changed_at >= since")):
             stored = warehouse.read_partitions(HIGH_RISK_ALERTS, months)
             kept = named.attach(stored).where("since IS NULL OR changed_at < since")
             derived = _alerts(changes).where("changed_at >= since")
             rows = kept.select(*stored.columns).union(derived.select(*stored.columns))
             warehouse.replace_partitions(HIGH_RISK_ALERTS, months, rows)
+            latest = latest_per_key(changes.select(*levels.columns), ["clientnum"], CHANGE_ORDER)
+            warehouse.merge(LAST_LEVELS, named.table, latest)
+            warehouse.compact(LAST_LEVELS, **_COMPACTION)
 
+    warehouse.create(LAST_LEVELS, levels.schema)
     warehouse.create(HIGH_RISK_ALERTS, StructType.fromDDL(_ALERT))
     run_stream(warehouse, HIGH_RISK_ALERTS.name, levels, store, pace)
     return warehouse.read_partitions(HIGH_RISK_ALERTS)

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from decant.session import default_settings
-from decant.sources.deliveries import SMALL_FILE_SETTINGS
+from decant.session import default_settings, temporary_checkpoints
+from decant.sources.deliveries import file_settings
 from decant.storage import Warehouse
 
 
@@ -24,11 +24,11 @@ class Pace:
 
 
 def stream_feed(spark: SparkSession, folder: str, schema: StructType, pace: Pace) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder, however old the files are.
+    """The rows of the Parquet files that arrive under a folder, however old the files are.
 
     A file name with brackets or other glob characters makes Spark read its batch twice, like a redelivery.
     """
-    options = {"maxFileAge": "100000d", "maxFilesPerTrigger": pace.files_per_batch}
+    options = {"maxFileAge": "100000d", "maxFilesPerTrigger": pace.files_per_batch, "recursiveFileLookup": True}
     return spark.readStream.schema(schema).options(**{k: v for k, v in options.items() if v}).parquet(folder)
 
 
@@ -45,9 +45,14 @@ def run_stream(
     The checkpoint lies inside the warehouse, because it is only meaningful together with its tables.
     """
     spark = warehouse.spark
+
+    def store_batch(batch: DataFrame, number: int) -> None:
+        with temporary_checkpoints(spark):
+            store(batch, f"{name}-{number:08d}")
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
-        stream.writeStream.foreachBatch(lambda batch, number: store(batch, f"{name}-{number:08d}"))
+        stream.writeStream.foreachBatch(store_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root.path}/checkpoints/{name}")
         .trigger(**trigger)
@@ -61,11 +66,10 @@ def run_stream(
 
 
 def stream_settings(spark: SparkSession) -> dict[str, str]:
-    """Keeps state off the heap, and keeps Spark from launching a task per file just to list a batch."""
+    """Keeps state off the heap."""
     state_store = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     return {
-        **SMALL_FILE_SETTINGS,
+        **file_settings(spark),
         "spark.sql.streaming.stateStore.providerClass": state_store,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decant import schemas
+from decant.changes.feeds import FEED_COLUMNS
 from decant.changes.merging import in_periods_of, replace_periods
-from decant.changes.orders import FEED_COLUMNS
 from decant.changes.report import IncrementalReport
 from decant.operators.columns import leading_with
 from decant.operators.lookup import Lookup

@@ -1,5 +1,6 @@
 """The rules for delivered files, stated once more in plain Python, one whole file at a time."""
 
+import contextlib
 import datetime as dt
 import io
 import json
@@ -15,7 +16,12 @@ from xml.dom import minidom
 import pyarrow.parquet as pq
 
 from decant import schemas
-from decant.sources.xlsx import MISSING_TEXTS
+
+# The texts that mean "no value" in a sheet.
+MISSING_TEXTS = (
+    *("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN"),
+    *("<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"),
+)
 
 _FIRST, _LAST = dt.date(1677, 9, 22), dt.date(2262, 4, 11)
 _DECIMAL = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", re.ASCII)
@@ -42,8 +48,8 @@ class File:
     def names(self) -> list[str]:
         return [snake(header) for header in self.headers]
 
-    def load(self) -> tuple[str, dict[str, tuple]]:
-        """The file's status and the raw rows that it adds, by record key."""
+    def load(self, slashed: tuple[str, ...] = ("%m/%d/%Y",)) -> tuple[str, dict[str, tuple]]:
+        """The file's status and the raw rows that it adds, by record key, given the formats of dates with slashes."""
         if not self.readable:
             return "unreadable", {}
         lacks_dates = self.source == "sales" and "order_date" not in self.names
@@ -52,7 +58,7 @@ class File:
         rows = {key: {snake(h): v for h, _, v in cells if h is not None} for key, cells in self.records.items()}
         if self.source == "sales":
             serials = all(isinstance(row["order_date"], Decimal) for row in rows.values() if "order_date" in row)
-            days = {key: _as_day(row.get("order_date"), serials) for key, row in rows.items()}
+            days = {key: _as_day(row.get("order_date"), serials, slashed) for key, row in rows.items()}
             rows = {key: row | {"order_date": days[key]} for key, row in rows.items() if days[key]}
         try:
             typed = {key: tuple(self._fit(row.get(f.name), f) for f in self.schema) for key, row in rows.items()}
@@ -112,7 +118,7 @@ def time_value(value) -> dt.datetime | None:
     return value if isinstance(value, dt.datetime) else None
 
 
-def _as_day(value, serials: bool) -> dt.date | None:
+def _as_day(value, serials: bool, slashed: tuple[str, ...]) -> dt.date | None:
     found = None
     if isinstance(value, dt.datetime):
         found = value.date()
@@ -123,8 +129,10 @@ def _as_day(value, serials: bool) -> dt.date | None:
         try:
             if re.fullmatch(r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d)?", text, re.A):
                 found = dt.datetime.fromisoformat(text).date()
-            elif re.fullmatch(r"\d\d?/\d\d?/\d{4}", text, re.A):
-                found = dt.datetime.strptime(text, "%m/%d/%Y").date()
+            elif re.fullmatch(r"\d\d?/\d\d?/\d{4}|\d{4}/\d\d?/\d\d?", text, re.A):
+                for date_format in slashed:
+                    with contextlib.suppress(ValueError):
+                        found = found or dt.datetime.strptime(text, date_format).date()
         except ValueError:
             return None
     return found if found and _FIRST <= found <= _LAST else None

@@ -72,7 +72,7 @@ def arrive(folder: Path, schema: StructType, rows: Sequence[Mapping]) -> str:
 
 def deliver(folder: Path, file_id: int, content: bytes | str, layout: str = "xlsx", minute: int = 0) -> str:
     """Put a stamped file into a folder."""
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     path = folder / f"{file_id}__20240102T03{minute:02d}00.000000__{layout}__shop [1], 50% & más.dat"
     path.write_bytes(content.encode() if isinstance(content, str) else content)
     return str(folder)

@@ -1,11 +1,18 @@
 """However a feed is split up, ordered, repeated or interrupted, merging it gives the same tables."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pytest
 from pyspark.sql import functions as F
 
 from decant import schemas
-from decant.changes import clients, orders
+from decant.changes import star
+from decant.changes.merging import merge_feed
 from decant.changes.report import IncrementalReport
+from decant.plans.branches import BANK, SALES
 from decant.plans.raw import RAW_SALES, append_raw
+from decant.plans.refresh import rebuild
 from decant.sources import datasets
 from decant.sqlfiles import plain_sql
 from tests.builders import day, frame, reopened, stopped_before, time
@@ -24,57 +31,67 @@ def line(order_id, order_date, quantity=1, line_id=None, sent_on=1) -> dict:
     return {"order_id": order_id, "order_date": order_date, "quantity": quantity, **sent}
 
 
-def test_orders_merged_in_parts_with_a_stop_and_a_repeat(spark, warehouse, awkward_data):
-    orders.start_current_sales(warehouse, datasets.RAW_SALES.read(spark, awkward_data))
-    first, second = halves(datasets.SALES_FEED.read(spark, awkward_data))
-    before = orders.merge_orders(warehouse, first).count()
-    with stopped_before(orders.CURRENT_SALES.name):
-        orders.merge_orders(warehouse, second)
-    warehouse = reopened(warehouse)
-    assert warehouse.read(orders.CURRENT_SALES).count() == before
-    orders.merge_orders(warehouse, second)
-    assert_matches_sql(orders.merge_orders(warehouse, first), plain_sql("sales_order_upsert"), awkward_data)
+def start(warehouse, branch, raw) -> None:
+    warehouse.append(branch.source.raw, raw)
+    rebuild(warehouse, [branch])
 
 
-def test_a_cancelled_order_stays_away_and_other_months_are_not_rewritten(spark, warehouse):
-    orders.start_current_sales(warehouse, frame(spark, schemas.SALES, [line("gone", JANUARY), line("kept", MARCH)]))
-    for change in (line("gone", None, line_id=2, sent_on=9), line("gone", FEBRUARY, line_id=1, sent_on=3)):
-        merged = orders.merge_orders(warehouse, frame(spark, schemas.SALES_FEED, [change]))
-    assert_same_rows(merged.select("order_id"), [("kept",)])
-    assert all("/v000001/" in path for path in warehouse.read(orders.CURRENT_SALES).inputFiles())
+MERGES = {
+    "sales_order_upsert": (SALES, datasets.RAW_SALES, datasets.SALES_FEED),
+    "bank_customer_upsert": (BANK, datasets.RAW_CLIENTS, datasets.CLIENT_FEED),
+}
 
 
-def test_clients_merged_in_parts_with_a_stop_and_a_repeat(spark, warehouse, awkward_data):
-    clients.start_current_clients(warehouse, datasets.RAW_CLIENTS.read(spark, awkward_data))
-    first, second = halves(datasets.CLIENT_FEED.read(spark, awkward_data))
-    before = clients.merge_clients(warehouse, first).count()
-    with stopped_before(clients.CURRENT_CLIENTS.name):
-        clients.merge_clients(warehouse, second)
+@pytest.mark.parametrize("statement", MERGES)
+def test_a_feed_merged_in_parts_with_a_stop_and_a_repeat(spark, warehouse, awkward_data, statement):
+    branch, raw, feed = MERGES[statement]
+    start(warehouse, branch, raw.read(spark, awkward_data))
+    base_files = set(warehouse.read(branch.curated).inputFiles())
+    first, second = halves(feed.read(spark, awkward_data))
+    before = merge_feed(warehouse, branch, first).count()
+    with stopped_before(branch.curated.name):
+        merge_feed(warehouse, branch, second)
     warehouse = reopened(warehouse)
-    assert warehouse.read(clients.CURRENT_CLIENTS).count() == before
-    clients.merge_clients(warehouse, second)
-    assert_matches_sql(clients.merge_clients(warehouse, first), plain_sql("bank_customer_upsert"), awkward_data)
+    assert warehouse.read(branch.curated).count() == before
+    merged = merge_feed(warehouse, branch, second)
+    assert base_files < set(merged.inputFiles()) and warehouse.version_of(branch.curated) == 1
+    warehouse.compact(branch.curated)
+    assert_matches_sql(merge_feed(warehouse, branch, first), plain_sql(statement), awkward_data)
 
 
-def test_a_client_table_that_has_outgrown_its_buckets_gets_more(spark, warehouse, awkward_data, monkeypatch):
-    clients.start_current_clients(warehouse, datasets.RAW_CLIENTS.read(spark, awkward_data))
-    monkeypatch.setattr(clients, "_RECORDS_PER_BUCKET", 20)
-    for increment in halves(datasets.CLIENT_FEED.read(spark, awkward_data)):
-        warehouse = reopened(warehouse)
-        merged = clients.merge_clients(warehouse, increment)
-    assert warehouse.read(clients.CURRENT_CLIENTS).select("client_bucket").distinct().count() > 8
-    assert_matches_sql(merged, plain_sql("bank_customer_upsert"), awkward_data)
+def test_a_cancelled_order_stays_away_and_no_month_is_rewritten(spark, warehouse):
+    start(warehouse, SALES, frame(spark, schemas.SALES, [line("gone", JANUARY), line("kept", MARCH)]))
+    for change in (line("gone", None, line_id=2, sent_on=9), line("gone", FEBRUARY, line_id=1, sent_on=3)):
+        merged = merge_feed(warehouse, SALES, frame(spark, schemas.SALES_FEED, [change]))
+    assert_same_rows(merged.select("order_id"), [("kept",)])
+    assert all("/v000001/" in path for path in warehouse.read(SALES.curated).inputFiles())
 
 
 def test_a_late_older_change_does_not_bring_back_a_deleted_client(spark, warehouse):
-    clients.start_current_clients(warehouse, frame(spark, schemas.CLIENTS, [{"clientnum": 1}, {"clientnum": 1}, {}]))
+    start(warehouse, BANK, frame(spark, schemas.CLIENTS, [{"clientnum": 1}, {"clientnum": 1}, {}]))
     deletion = {"change_id": 1, "changed_at": time("2025-01-09"), "is_deleted": True, "clientnum": 1}
     older = {"change_id": 2, "changed_at": time("2025-01-03"), "is_deleted": False, "clientnum": 1}
     for change in (deletion, older):
-        merged = clients.merge_clients(warehouse, frame(spark, schemas.CLIENT_FEED, [change]))
+        warehouse.compact(BANK.curated)
+        merged = merge_feed(warehouse, BANK, frame(spark, schemas.CLIENT_FEED, [change]))
     assert_same_rows(merged.select("clientnum"), [(None,)])
 
 
+def test_dimension_keys_survive_corrections_stops_and_repeats(spark, warehouse):
+    sales = star.SalesStar(warehouse)
+    raw = [line("O1", MARCH) | {"customer_id": "m"}, line("O2", MARCH) | {"customer_id": "z"}, line("O3", MARCH)]
+    sales.load(frame(spark, schemas.SALES, raw))
+    feed = frame(spark, schemas.SALES_FEED, [line("O1", MARCH, line_id=1) | {"customer_id": "a"}])
+    with stopped_before(star.FACTS.name):
+        sales.apply(feed)
+    sales.apply(feed)
+    assert_same_rows(warehouse.read(star.BUYERS.table), [(0, None), (1, "m"), (2, "z"), (3, "a")])
+    assert_same_rows(sales.read().select("order_id", "buyer_key"), [("O1", 3), ("O2", 2), ("O3", 0)])
+    warehouse.replace(star.BUYERS.table, warehouse.read(star.BUYERS.table).where("buyer_key != 2"))
+    with pytest.raises(star.BrokenReferenceError, match="buyer_key 2 has 0"):
+        sales.check()
+
+
 def test_report_updated_in_parts_with_a_stop_and_a_repeat(spark, warehouse, awkward_data):
     append_raw(warehouse, RAW_SALES, datasets.RAW_SALES.read(spark, awkward_data))
     first, second = halves(datasets.SALES_FEED.read(spark, awkward_data))
@@ -98,3 +115,22 @@ def test_only_touched_days_are_summed_again_and_emptied_ones_go(spark, warehouse
     warehouse.replace(report.table, report.read().withColumn("total_sales", F.lit(-1.0)))
     report.apply(frame(spark, schemas.SALES_FEED, [line("moved", FEBRUARY, quantity=3, line_id=1)]))
     assert_same_rows(report.read().select("order_date", "total_sales"), [(FEBRUARY, 15.0), (MARCH, -1.0)])
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_an_increment_for_one_day_reads_neither_raw_nor_the_lines_of_other_days(spark, warehouse):
+    raw = spark.range(4000).selectExpr("string(id) AS order_id", "DATE '2024-01-05' + int(id % 200) AS order_date")
+    append_raw(warehouse, RAW_SALES, raw.withColumn("quantity", F.lit(1)))
+    report = IncrementalReport(warehouse, "daily", RAW_SALES)
+    report.start()
+    by_file = warehouse.read(report.raw_lines).withColumn("file", F.input_file_name()).groupBy("file")
+    later = [file for file, first_day in by_file.agg(F.min("order_date")).collect() if first_day > JANUARY]
+    assert len(later) > 3
+    # The rows in these files are destroyed on purpose; only their footers can still be read.
+    for file in (Path(urlparse(url).path) for url in [*later, *warehouse.read(RAW_SALES).inputFiles()]):
+        content = file.read_bytes()
+        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(bytes(footer) + content[footer:])
+        file.with_name(f".{file.name}.crc").unlink()
+    report.apply(frame(spark, schemas.SALES_FEED, [line("200", JANUARY, quantity=3, line_id=1)]))
+    assert report.read().where(F.col("order_date") == JANUARY).first().total_sales == 5.0 * 22

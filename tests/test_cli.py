@@ -7,7 +7,7 @@ import pytest
 from decant import schemas
 from decant.catalogue import named_queries
 from decant.cli import main
-from tests.builders import arrive, day, time, workbook
+from tests.builders import arrive, day, deliver, time, workbook
 from tests.compare import assert_same_rows
 
 
@@ -22,16 +22,34 @@ def test_a_refresh_needs_a_folder(tmp_path):
         main(["refresh", "--warehouse", str(tmp_path)])
 
 
-def test_from_plain_files_to_views_reports_and_merges(spark, tmp_path):
-    location = str(tmp_path / "warehouse")
+@pytest.fixture
+def location(tmp_path) -> str:
+    return str(tmp_path / "warehouse")
 
-    def run(*arguments: str):
+
+@pytest.fixture
+def run(spark, tmp_path, location):
+    def run_command(*arguments: str):
         """Each command gets new schema names, as it would get a new catalog in a session of its own."""
         output = str(tmp_path / uuid.uuid4().hex)
         stored = [] if arguments[0] == "query" else ["--warehouse", location, "--prefix", f"cli_{uuid.uuid4().hex}"]
         main([*arguments, *stored, "--output", output])
         return spark.read.parquet(output)
 
+    return run_command
+
+
+def test_other_date_formats_and_codes_then_a_withdrawal(run, tmp_path):
+    rows = ["O1", "2024/03/04", "R-M-1"], ["O2", time("2024-03-05 10:00"), "RM1"]
+    folder = deliver(tmp_path / "in", 7, workbook(["Order ID", "Order Date", "Product ID"], *rows))
+    assert run("refresh", "--workbooks", folder).first().row_count == 1
+    changes = run("backfill", "--workbooks", folder, "--date-formats", "year-first", "--code-layout", "delimited")
+    assert_same_rows(changes.select("row_no", "change_kind", "roast_type"), [(2, "added", "Medium")])
+    assert_same_rows(run("withdraw", "sales", "--file-ids", "7", "8"), [(7, 2), (8, 0)])
+    assert run("view", "daily_sales_report").isEmpty()
+
+
+def test_from_plain_files_to_views_reports_and_merges(run, location, tmp_path):
     sales = workbook(["Order ID", "Order Date", "Product ID", "Quantity"], ["O1", 44259, "R-M-1", 2])
     (tmp_path / "sales.xlsx").write_bytes(sales)
     assert run("refresh", "--workbooks", str(tmp_path / "sales.xlsx")).count() == 3
@@ -43,5 +61,9 @@ def test_from_plain_files_to_views_reports_and_merges(spark, tmp_path):
     correction = {"order_id": "O1", "order_date": day("2021-03-04"), "quantity": 3}
     feed = arrive(tmp_path / "feed", schemas.SALES_FEED, [{"line_id": 1, "sent_at": time("2025-01-01"), **correction}])
     assert_same_rows(run("merge", "orders", "--feed", feed).select("sales"), [(15.0,)])
+    assert run("reconcile").first().reported_sales == 15.0
+    assert_same_rows(run("compact"), [("curated", "coffee_sales")])
     assert run("stream", "load-monitor", "--folder", feed).first().late_lines == 1
-    assert "current_coffee_sales" in {row.table_name for row in run("superseded").collect()}
+    assert run("refresh", "--workbooks", str(tmp_path / "sales.xlsx")).count() == 3
+    assert_same_rows(run("view", "daily_sales_report"), [(day("2021-03-04"), "Unknown", 15.0, 1, 5.0)])
+    assert "coffee_sales" in {row.table_name for row in run("superseded").collect()}

@@ -5,11 +5,17 @@ import json
 import pytest
 
 from decant.plans.branches import BANK, BANK_JSON, SALES, SALES_WORKBOOKS
+from decant.plans.evolving import EvolvingTable
 from decant.plans.ingest import ingest
-from decant.plans.refresh import full_refresh, refresh
+from decant.plans.raw import RAW_CLIENTS, append_raw
+from decant.plans.refresh import NoDeliveriesError, full_refresh, refresh
+from decant.plans.scans import scan_json
+from decant.plans.withdrawal import resent_files, withdraw_files
 from decant.quality.reconciliation import ReconciliationError, reconcile_layers
+from decant.sources import deliveries, pieces
 from decant.sources.deliveries import read_deliveries
-from tests.builders import day, deliver, reopened, stopped_before, time, workbook
+from decant.streaming.new_files import ingest_new_files
+from tests.builders import day, deliver, frame, reopened, session_settings, stopped_before, time, workbook
 from tests.compare import assert_same_rows, rows_of
 
 HEADERS = ["Order ID", "ORDER_DATE", "Quantity", "Size"]
@@ -158,3 +164,96 @@ def test_a_mistyped_folder_resets_nothing_and_layers_out_of_step_are_noticed(war
     with pytest.raises(ReconciliationError, match="2021-03") as failure:
         reconcile_layers(warehouse)
     assert failure.value.figures.first().curated_lines == 2
+
+
+def test_subfolders_are_loaded_and_hidden_names_are_reported(warehouse, tmp_path):
+    names = ["a.json", "2024/01/b.json", "day=2/c.json", "_d.json", "2024/.e.json", "_work/f.json", "2024/02/empty.json"]
+    for number, name in enumerate(names):
+        path = tmp_path / "in" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("" if "empty" in name else json.dumps([{"clientnum": number}]))
+    refresh(warehouse, {BANK: str(tmp_path / "in")})
+    assert_same_rows(warehouse.read(BANK.view).select("clientnum"), [(0,), (1,), (2,)])
+    assert warehouse.read(BANK_JSON.audit).count() == 4
+    skipped = warehouse.read(BANK_JSON.skipped).selectExpr("substring_index(path, '/in/', -1)")
+    assert_same_rows(skipped, [("_d.json",), ("2024/.e.json",), ("_work",)])
+
+    (tmp_path / "none" / "2024").mkdir(parents=True)
+    (tmp_path / "none" / "_SUCCESS").touch()
+    with pytest.raises(NoDeliveriesError):
+        refresh(warehouse, {BANK: str(tmp_path / "none")})
+    assert warehouse.read(BANK_JSON.raw).count() == warehouse.read(BANK.view).count() == 3
+    refresh(warehouse, {BANK: str(tmp_path / "none")}, allow_empty=True)
+    assert warehouse.read(BANK.view).isEmpty()
+
+
+WHOLE_NUMBERS = {
+    "2.00000000000000001": None,
+    "1e-400": None,
+    "4503599627370497.5": None,
+    "9223372036854775808.0": None,
+    "9007199254740993.0": 2**53 + 1,
+    "9223372036854775807.0": 2**63 - 1,
+    "-92233720368547758.08e2": -(2**63),
+    "1200e-2": 12,
+    "0e99999999999": 0,
+}
+
+
+def test_whole_numbers_are_judged_by_their_digits(spark, warehouse, tmp_path):
+    for number, text in enumerate(WHOLE_NUMBERS):
+        deliver(tmp_path / "json", number, f'[{{"clientnum": {text}}}]', "records")
+        deliver(tmp_path / "json", 100 + number, f'[{{"clientnum": "{text}"}}]', "records")
+        deliver(tmp_path / "xlsx", number, workbook(HEADERS, ["O1", 44259, text]))
+    audit = ingest(warehouse, {BANK_JSON: str(tmp_path / "json"), SALES_WORKBOOKS: str(tmp_path / "xlsx")})
+    whole = [(value,) for value in WHOLE_NUMBERS.values() if value is not None]
+    assert audit.where("status = 'bad_value'").count() == 3 * (len(WHOLE_NUMBERS) - len(whole))
+    assert_same_rows(warehouse.read(SALES_WORKBOOKS.raw).select("quantity"), whole)
+    texts = frame(spark, "clientnum string", [(text,) for text, value in WHOLE_NUMBERS.items() if value is not None])
+    assert_same_rows(append_raw(warehouse, RAW_CLIENTS, texts).select("clientnum"), whole * 3)
+    with pytest.raises(Exception, match="does not fit"):
+        append_raw(warehouse, RAW_CLIENTS, frame(spark, "clientnum string", [("2.00000000000000001",)]))
+
+
+def test_large_files_of_lines_are_split_over_tasks_and_still_count_whole(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "_LARGE_DIGITS", 3)
+    monkeypatch.setattr(pieces, "_LINES_PER_PIECE", 40)
+    records = [{"clientnum": number} for number in range(300)]
+    lines = "".join(json.dumps(record) + ("\r\n \n" if record["clientnum"] % 7 else "\n") for record in records)
+    for number, content in enumerate([lines, lines + "{", lines + '{"CLIENTNUM": 1}', "\n" + lines]):
+        folder = deliver(tmp_path / "in", number, content, "lines")
+    deliver(tmp_path / "in", 4, json.dumps(records), "records")
+    (tmp_path / "in" / "plain+.jsonl").write_text(lines)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        assert read_deliveries(spark, folder).where("file_id = 0").selectExpr("spark_partition_id()").distinct().count() > 1
+        audit = ingest(warehouse, {BANK_JSON: folder}).where("file_id IN (1, 2)")
+    assert_same_rows(audit.select("status", "rows_read"), [("unreadable", 0), ("bad_header", 301)])
+    raw = warehouse.read_traced(BANK_JSON.raw).select("record_key", "clientnum")
+    assert_same_rows(raw, [(str(number), number) for number in range(300)] * 4)
+    assert scan_json(warehouse, folder).where("file_id = 1").isEmpty()
+
+    deliver(tmp_path / "in", 5, lines, "lines")
+    assert ingest_new_files(warehouse, {BANK_JSON: folder}).where("file_id = 5").first().copy_of == 0
+
+
+def test_a_stopped_withdrawal_can_be_repeated_and_takes_only_its_files_rows(warehouse, tmp_path):
+    for number, clients in enumerate([[1, 1], [1, 1], [1, 2]]):
+        folder = deliver(tmp_path / "in", number, json.dumps([{"clientnum": client} for client in clients]), "records")
+    refresh(warehouse, {BANK: folder})
+    with stopped_before(BANK.curated.name):
+        withdraw_files(warehouse, BANK, resent_files(warehouse, BANK_JSON))
+    assert warehouse.read(BANK.view).count() == 6
+    assert_same_rows(withdraw_files(warehouse, BANK, resent_files(warehouse, BANK_JSON)), [(1, 2)])
+    ledger = ingest_new_files(warehouse, {BANK_JSON: folder}).select("action", "rows_loaded")
+    assert_same_rows(ledger, [("loaded", 2), ("withdrawn", 0), ("loaded", 2)])
+    assert_same_rows(warehouse.read(BANK.view).select("clientnum"), [(1,), (1,), (1,), (2,)])
+
+
+def test_a_file_received_earlier_but_loaded_later_moves_no_column(warehouse, tmp_path):
+    table = EvolvingTable(warehouse, SALES_WORKBOOKS)
+    table.refresh(deliver(tmp_path / "in", 1, workbook(["Zed", "Empty", "Alpha"], [1, None, "a"]), minute=9))
+    deliver(tmp_path / "in", 2, workbook(["Alpha", "alpha"]))
+    rows = table.refresh(deliver(tmp_path / "in", 3, workbook(["New", "Zed"], [True, "many"])))
+    assert rows.columns == ["zed", "empty", "alpha", "new"]
+    assert_same_rows(rows, [("1", None, "a", None), ("many", None, None, "true")])
+    assert_same_rows(warehouse.read(table.rejected).select("file_id"), [(2,)])

@@ -22,6 +22,8 @@ DOCUMENTS = [
     ("records", r'[{"q\"\\": "\\\"\né🍵", "": "\'", "a": 1, "a": 2}]'.replace("\\'", "'")),
     ("records", '[{"a": 1, "b": 2, "a": null, "c": {"x": 1, "x": 2}, "b": "last"}, {"A": 1, "a": 2}]'),
     ("records", '[{"text": "' + "\\n" * 50_000 + '"}]'),
+    ("records", '[{"a": 9007199254740993.0, "b": ": 1e5", "c" :\n-1E+2, "d": {"e": 1e2}, "1e5": 0.30000000000000004}]'),
+    ("records", '[{"deep": ' + "[" * 900 + "]" * 900 + ', "long": ' + "1" * 1100 + "}]"),
     ("records", "[]"),
     ("lines", '{"a": 1}\r\n\r\n \t\n{"a": "x y"}\n{}\n'),
     ("lines", ""),
@@ -32,7 +34,7 @@ DOCUMENTS = [
     ("columns", '{"a:": {"0": ":", "1": "b: "}, "c": {"1": "\\":\\""}}'),
     *(("records", text) for text in ("", "null", '{"a": 1}', "[1]", "[null]", '["{}"]', "[[]]")),
     *(("records", text) for text in ('[{"a": 1}', '[{"a": "x')),
-    *(("records", f'[{{"a": {value}}}]') for value in ("NaN", "Infinity", "01", "+1", ".5", "1,")),
+    *(("records", f'[{{"a": {value}}}]') for value in ("NaN", "Infinity", "01", "+1", ".5", "1,", "01e5", "1e", "1.e5", "1e5e5")),
     *(("records", f'[{{"a": {value}}}]') for value in ("'x'", '"\t"', '"\\x"')),
     *(("records", f'[{{"a": 1}}]{tail}') for tail in (" x", "[]", ",[]", "]", '],"seal":"intact"}', "//")),
     *(("lines", text) for text in ('{"a": 1}\n{"a":', '{"a":\n1}', '{"a": 1} {"a": 2}', '{"a": 1},{}')),
@@ -116,17 +118,25 @@ def test_read_json_detects_layouts_and_infers_types_over_all_files(spark, tmp_pa
     (tmp_path / "c.jsonl").write_text('{"tags": {"k": "} {"}, "CLIENT NUM": 3}\n{"tags": "none"}')
     (tmp_path / "d.json").write_text("[]")
     table = read_json(spark, str(tmp_path))
-    assert table.dtypes == [("client_num", "bigint"), ("limit", "double"), ("ok", "boolean"), ("tags", "string")]
+    assert table.dtypes == [("client_num", "bigint"), ("limit", "double"), ("tags", "string"), ("ok", "boolean")]
     expected = [
-        (1, 2.0, None, '{"k":"v"}'),
-        (2, 2.5, True, None),
-        (3, None, None, '{"k":"} {"}'),
-        (None, None, None, "none"),
+        (1, 2.0, '{"k":"v"}', None),
+        (2, 2.5, None, True),
+        (3, None, '{"k":"} {"}', None),
+        (None, None, "none", None),
     ]
     assert_same_rows(table, expected)
     assert_same_rows(read_json(spark, f"{tmp_path}/*.jsonl", "lines", "client_num double"), [(3.0,), (None,)])
 
 
+def test_read_json_keeps_blank_columns_and_their_order(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"Zed": {"0": 1}, "Empty": {"0": null}, "Alpha": {"0": {"n": 1e2}}}')
+    (tmp_path / "b.json").write_text('{"Last": {"k": 1}, "Zed": 2}')
+    table = read_json(spark, str(tmp_path))
+    assert table.columns == ["zed", "empty", "alpha", "last"]
+    assert_same_rows(table, [(1, None, '{"n":1e2}', None), (2, None, None, '{"k":1}')])
+
+
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [('[{"n": 1}', "not valid JSON"), ('[{"n": 1.5}]', "does not fit column n"), ('[{"n": 1, "N": 2}]', "collide")],

@@ -2,12 +2,13 @@
 
 import json
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from decant import schemas
-from decant.plans.branches import BANK, BANK_JSON
+from decant.plans.branches import BANK, BANK_JSON, SALES
 from decant.plans.refresh import refresh
 from decant.sqlfiles import plain_sql
 from decant.streaming import files, risk, sales
@@ -70,15 +71,15 @@ def test_workbooks_are_curated_as_they_arrive(warehouse, tmp_path):
     good = workbook(["Order ID", "Order Date", "Product ID", "Quantity"], [None, 44259], [], ["O1", 44259, "ED1", 2])
     folder = deliver(tmp_path / "in", 1, good)
     deliver(tmp_path / "in", 2, b"")
-    with stopped_before(files.TRACED_SALES.name, "curated", after=1):
+    with stopped_before(SALES.curated.name, "curated", after=1):
         files.stream_workbooks(warehouse, folder)
     deliver(tmp_path / "in", 3, good)
     deliver(tmp_path / "in", 4, workbook(["No date"]))
     warehouse = reopened(warehouse)
     line = (4, "O1", day("2021-03-04"), None, "Espresso", "Dark", 1.0, 3.0, 6.0)
     assert_same_rows(files.stream_workbooks(warehouse, folder), [(1, *line), (3, *line)])
-    assert warehouse.read(files.TRACED_WORKBOOKS.raw).count() == 4
-    set_aside = warehouse.read(files.TRACED_WORKBOOKS.rejected).select("file_id", "status")
+    assert warehouse.read(SALES.source.raw).count() == 4
+    set_aside = warehouse.read(SALES.source.rejected).select("file_id", "status")
     assert_same_rows(set_aside, [(2, "unreadable"), (4, "bad_header")])
 
 
@@ -129,5 +130,46 @@ def test_files_that_a_refresh_has_loaded_are_not_new(warehouse, tmp_path):
     deliver(tmp_path / "in", 2, records(1), "records")
     deliver(tmp_path / "in", 3, records(2), "records")
     ledger = ingest_new_files(warehouse, {BANK_JSON: folder})
-    assert_same_rows(ledger.drop("source"), [(2, "skipped", 1, 0), (3, "loaded", None, 1)])
+    assert_same_rows(ledger.drop("source"), [(1, "loaded", None, 1), (2, "skipped", 1, 0), (3, "loaded", None, 1)])
     assert_same_rows(warehouse.read(BANK_JSON.raw).select("clientnum"), [(1,), (2,)])
+
+    refresh(warehouse, {BANK: folder})
+    assert_same_rows(warehouse.read(BANK_JSON.ledger).drop("source"), [(n, "loaded", None, 1) for n in (1, 2, 3)])
+
+
+@pytest.mark.parametrize(("table", "after"), [(BANK_JSON.raw, 0), (BANK_JSON.raw, 1), (BANK_JSON.audit, 1)])
+def test_a_stopped_refresh_makes_the_next_run_neither_lose_nor_double_a_file(warehouse, tmp_path, table, after):
+    folder = deliver(tmp_path / "in", 1, records(1), "records")
+    ingest_new_files(warehouse, {BANK_JSON: folder})
+    with stopped_before(table.name, after=after):
+        refresh(warehouse, {BANK: folder})
+    deliver(tmp_path / "in" / "2024" / "02", 2, records(2), "records")
+    warehouse = reopened(warehouse)
+    ledger = ingest_new_files(warehouse, {BANK_JSON: folder})
+    assert_same_rows(ledger.drop("source"), [(1, "loaded", None, 1), (2, "loaded", None, 1)])
+    assert_same_rows(warehouse.read(BANK_JSON.raw).select("clientnum"), [(1,), (2,)])
+
+
+def test_streamed_files_reach_the_view_once_beside_refreshed_ones(warehouse, tmp_path):
+    folder = deliver(tmp_path / "in", 1, records(1), "records")
+    files.stream_bank_json(warehouse, folder)
+    deliver(tmp_path / "in", 2, records(2), "records")
+    refresh(warehouse, {BANK: folder})
+    deliver(tmp_path / "in" / "2024" / "03", 3, records(3), "records")
+    files.stream_bank_json(warehouse, folder)
+    assert_same_rows(reopened(warehouse).read(BANK.view).select("clientnum"), [(1,), (2,), (3,)])
+
+
+def test_alerts_in_order_leave_the_journal_unread_and_no_checkpoints_behind(spark, warehouse, tmp_path, monkeypatch):
+    for number, ratio in enumerate([0.5, 0.0, 0.0]):
+        record = {"clientnum": 1, "avg_utilization_ratio": ratio, "months_inactive_12_mon": 5, "is_deleted": False}
+        change = {"change_id": number, "changed_at": time(f"2025-01-0{number + 1}"), **record}
+        folder = arrive(tmp_path / "feed", schemas.CLIENT_FEED, [change])
+        os.utime(tmp_path / "feed" / f"{number:04d}.parquet", (1e9 + number, 1e9 + number))
+    read, tables_read = warehouse.read, []
+    monkeypatch.setattr(warehouse, "read", lambda table: tables_read.append(table) or read(table))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rdd-*"))
+    alerts = risk.stream_high_risk_alerts(warehouse, folder, ONE_BY_ONE)
+    assert_same_rows(alerts.select("change_id", "previous_level"), [(1, "Low Risk")])
+    assert risk.RISK_JOURNAL not in tables_read and set(shared.glob("*/rdd-*")) == before

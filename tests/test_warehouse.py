@@ -1,5 +1,6 @@
 """Tables change whole or not at all, and a new session finds them as they were left."""
 
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,13 +9,15 @@ import pytest
 from decant import schemas
 from decant.operators.columns import SchemaError
 from decant.plans.raw import RAW_SALES, append_raw, reset_raw, warehouse_over
-from decant.session import default_settings, materialize, shared_folder
+from decant.session import default_settings, materialize, shared_folder, side_by_side
 from decant.storage import Partitioning, Table, View, Warehouse
-from tests.builders import frame, reopened, stopped_before
+from decant.storage.scratch import scratch_tables
+from tests.builders import Stop, frame, reopened, stopped_before
 from tests.compare import assert_same_rows
 
 NUMBERS = Table("curated", "numbers")
 BY_TENS = Table("curated", "by_tens", Partitioning("tens", "int(floor(id / 10))"))
+KEYED = Table("curated", "keyed", trace="origin string", key="id")
 TOTAL = View("business", "total", NUMBERS, "SELECT sum(id) AS total FROM {source}")
 
 
@@ -69,21 +72,29 @@ def test_an_append_must_have_the_tables_columns(spark, warehouse):
 
 
 def test_replacing_partitions_leaves_the_others_files_alone(spark, warehouse):
-    untouched = warehouse.replace(BY_TENS, spark.range(-10, 30)).where("tens = 2").select("_metadata.file_path").first()
+    untouched = warehouse.replace(BY_TENS, spark.range(-10, 30)).where("tens = 2").selectExpr("input_file_name()").first()
     warehouse.replace_partitions(BY_TENS, [-1, 0, 1, 5], frame(spark, "id bigint", [(-3,), (11,), (55,)]))
     with stopped_before(BY_TENS.name):
         warehouse.replace_partitions(BY_TENS, [1, 2], spark.range(0))
     for session in (warehouse, reopened(warehouse)):
         assert ids(session.read(BY_TENS)) == [-3, 11, *range(20, 30), 55]
-    assert warehouse.read(BY_TENS).where("tens = 2").select("_metadata.file_path").first() == untouched
+    assert warehouse.read(BY_TENS).where("tens = 2").selectExpr("input_file_name()").first() == untouched
 
 
-def test_repeated_rewrites_keep_all_rows_and_gather_their_files_now_and_then(spark, warehouse):
-    warehouse.replace(BY_TENS, spark.range(0, 11, 10))
-    for _ in range(10):
-        warehouse.replace_partitions(BY_TENS, [0], spark.range(1, 2), kept=warehouse.read_partitions(BY_TENS, [0]))
-    assert ids(warehouse.read(BY_TENS)) == [0, *[1] * 10, 10]
-    assert len(warehouse.read(BY_TENS).inputFiles()) == 2
+def test_repeated_merges_keep_all_rows_and_compaction_gathers_their_files(spark, warehouse):
+    warehouse.replace(KEYED, frame(spark, "id long, value long", [(1, 0), (1, 0), (2, 0), (3, 0), (None, 0)]))
+    for value in (1, 2, 3):
+        changed = frame(spark, "id long, value long, origin string", [(1, value, "feed")] * 2)
+        warehouse.merge(KEYED, spark.range(1, 3), changed)
+    with stopped_before(KEYED.name):
+        warehouse.merge(KEYED, spark.range(4), changed.limit(0))
+    expected = [(1, 3, "feed"), (1, 3, "feed"), (3, 0, None), (None, 0, None)]
+    assert_same_rows(reopened(warehouse).read_traced(KEYED), expected)
+    assert_same_rows(warehouse.read(KEYED), [row[:2] for row in expected])
+
+    assert not warehouse.compact(KEYED, least_merges=4) and warehouse.compact(KEYED)
+    assert_same_rows(warehouse.read_traced(KEYED), expected)
+    assert len(warehouse.read(KEYED).inputFiles()) == 1
 
 
 def test_a_version_is_superseded_once_none_of_its_partitions_is_in_use(spark, warehouse):
@@ -116,9 +127,51 @@ def test_someone_elses_table_of_the_same_name_is_left_alone(spark, warehouse):
     assert ids(spark.table(warehouse.name_of(NUMBERS))) == [0, 1]
 
 
+def test_two_warehouses_cannot_share_a_prefix(spark, warehouse, tmp_path):
+    warehouse.replace(NUMBERS, spark.range(2))
+    other = Warehouse(spark, str(tmp_path / "other"), warehouse.prefix)
+    with pytest.raises(ValueError, match="another prefix"):
+        other.replace(NUMBERS, spark.range(9))
+    assert ids(warehouse.read(NUMBERS)) == [0, 1] and not other.exists(NUMBERS)
+
+
+def test_a_name_stays_readable_whichever_catalog_statement_fails(spark, warehouse, monkeypatch):
+    warehouse.replace(BY_TENS, spark.range(1))
+    run_sql, allowed = spark.sql, 0
+
+    def failing(statement):
+        statements.append(statement)
+        if len(statements) > allowed:
+            raise Stop(statement)
+        return run_sql(statement)
+
+    while True:
+        statements = []
+        with monkeypatch.context() as patch:
+            patch.setattr(spark, "sql", failing)
+            try:
+                warehouse.replace(BY_TENS, spark.range(20).selectExpr("id", f"1 AS new_{allowed}"))
+                break
+            except Stop:
+                allowed += 1
+        assert len(ids(spark.sql(f"SELECT id FROM {warehouse.name_of(BY_TENS)}"))) in (1, 20)
+    assert allowed > 3 and len(spark.catalog.listTables(f"{warehouse.prefix}_curated")) == 2
+
+
+def test_a_later_session_finds_views_and_tables_by_name(spark, warehouse):
+    warehouse.replace(NUMBERS, spark.range(4))
+    with pytest.raises(LookupError, match="business.total"):
+        warehouse.read(TOTAL)
+    warehouse.publish(TOTAL)
+    assert reopened(warehouse).read(TOTAL).first().total == 6
+    Warehouse.attach(spark, warehouse.root.path, f"{warehouse.prefix}_later")
+    assert spark.sql(f"SELECT total FROM {warehouse.prefix}_later_business.total").first().total == 6
+
+
 def test_a_location_may_hold_spaces_and_quotes(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "Zoë's data"), "spaced")
     assert ids(warehouse.replace(BY_TENS, spark.range(2))) == ids(warehouse.append(NUMBERS, spark.range(2)))
+    assert ids(Warehouse(spark, warehouse.root.path, "spaced").read(NUMBERS)) == [0, 1]
 
 
 def test_reading_a_table_that_was_never_stored_says_so(warehouse):
@@ -160,3 +213,31 @@ def test_default_settings_yield_to_the_callers_and_are_taken_back(spark):
     with default_settings(spark, {mine: "3", theirs: "3"}):
         assert (spark.conf.get(mine), spark.conf.get(theirs)) == ("3", "8")
     assert (spark.conf.get(mine, None), spark.conf.get(theirs)) == (None, "8")
+
+
+def test_a_default_setting_lasts_until_the_last_thread_is_done_with_it(spark):
+    key, both_inside, one_left = "spark.sql.files.openCostInBytes", threading.Barrier(2), threading.Event()
+
+    def brief():
+        with default_settings(spark, {key: "7"}):
+            both_inside.wait(30)
+            both_inside.wait(30)
+        one_left.set()
+
+    def long():
+        both_inside.wait(30)
+        with default_settings(spark, {key: "7"}):
+            both_inside.wait(30)
+            one_left.wait(30)
+            return spark.conf.get(key)
+
+    assert side_by_side(spark, brief, long)[1] == "7" and spark.conf.get(key, None) is None
+
+
+def test_a_job_leaves_only_its_result_in_the_shared_folder(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("*/*"))
+    with scratch_tables(spark) as scratch:
+        (interim,) = side_by_side(spark, lambda: materialize(scratch.store(spark.range(3))))
+        result = scratch.keep(interim.where("id > 0"))
+    assert ids(result) == [1, 2] and len(set(folder.glob("*/*")) - before) == 1
