@@ -33,7 +33,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 50 words that an earlier document has, and drop the documents that lose every word."""
     others = F.struct("*").dropFields("text").alias("others")
-    cut = remove_repeated_windows(docs.select("doc_id", "text", F.isnotnull("text").alias("has_text"), others), window=50)
+    has_text = F.isnotnull("text").alias("has_text")
+    cut = remove_repeated_windows(docs.select("doc_id", "text", has_text, others), window=50)
     rewritten = {
         "text": F.when(F.col("has_text"), F.col("kept_text")),
         "n_chars": F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("others.n_chars")),

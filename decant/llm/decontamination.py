@@ -113,11 +113,11 @@ def _matches(
         raise ValueError("The error rate must be at least 0 and below 1.")
     items = benchmark.select(F.col(item_id).alias("item_id"), text_bytes(item_text)).distinct()
     blocks = max(1, math.ceil((items.agg(F.sum(F.length("text") + 16)).first()[0] or 0) / block_bytes))
-    id_type = items.schema["item_id"].dataType.simpleString()
+    id_type, context = items.schema["item_id"].dataType.simpleString(), benchmark.sparkSession.sparkContext
 
     def in_block(block: int) -> Column:
         held = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow().to_pydict()
-        index = benchmark.sparkSession.sparkContext.broadcast(tuple(_indexed(held["item_id"], held["text"], error_rate)))
+        index = context.broadcast(tuple(_indexed(held["item_id"], held["text"], error_rate)))
         return text_function(
             lambda texts: _search(texts, _Index(*index.value)),
             f"array<struct<item_id: {id_type}, distance: int, start: long, end: long>>",

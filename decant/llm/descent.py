@@ -11,7 +11,7 @@ Points have an ``id``, a ``vector`` that is finite and not zero, and a ``space``
 import warnings
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -53,7 +53,7 @@ class Descent:
 
 
 class Graph(NamedTuple):
-    """``lists`` has ``a, b, cosine, saturated``; the edges ``spanning`` connect whatever any link that was seen does."""
+    """``lists`` has ``a, b, cosine, saturated``; the ``spanning`` edges connect all that the links seen connect."""
 
     lists: DataFrame
     spanning: DataFrame
@@ -136,7 +136,7 @@ def _neighbours_of_neighbours(points: DataFrame, lists: DataFrame, settings: Des
     centre = Window.partitionBy("centre")
     is_due = F.max("is_new").over(centre) & (F.count("*").over(centre) > 1)
     members = nearest.withColumn("is_due", is_due).where("is_due").join(points, "id").select("centre", "id", "vector")
-    return map_groups(members, ["centre"], ["id"], lambda rows, offsets: _proposals(rows, offsets, settings), _PROPOSALS)
+    return map_groups(members, ["centre"], ["id"], partial(_proposals, settings=settings), _PROPOSALS)
 
 
 def _proposals(rows: pa.RecordBatch, offsets: np.ndarray, settings: Descent) -> Iterable[Columns]:

@@ -191,13 +191,13 @@ def _siblings(best: Element, page: Page, blocks: list[_Block]) -> set[Element]:
         and block.link_density < 0.25
         and (len(block.text) > 80 or block.text[-1] in ".!?。" or block.element.tag in HEADINGS)
     }
-    is_named = bool(best.attributes) or best.tag == "section"
+    name = (best.tag, best.attributes) if best.attributes or best.tag == "section" else None
     return {
         element
         for element in beside
         if element in prose
         or strongest[element] >= enough
-        or (is_named and (element.tag, element.attributes) == (best.tag, best.attributes) and not _is_link_list(element))
+        or ((element.tag, element.attributes) == name and not _is_link_list(element))
     }
 
 

@@ -89,12 +89,12 @@ def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str
 def _signed(texts: DataFrame, shingle_words: int, coordinates: int) -> DataFrame:
     def sign(chunk: pa.RecordBatch, chunk_texts: list[bytes]) -> Columns:
         shingles, offsets = shingle_sets(chunk_texts, shingle_words)
-        sizes = np.diff(offsets)
+        sizes, values = np.diff(offsets), signatures(shingles, offsets, coordinates).ravel()
         return {
             "doc_id": chunk["doc_id"],
             "n_shingles": sizes,
             "digest": list(map(xxhash.xxh3_128_digest, np.split(shingles, offsets[1:-1]))),
-            "signature": as_lists(signatures(shingles, offsets, coordinates).ravel(), coordinates * offsets_of(sizes > 0)),
+            "signature": as_lists(values, coordinates * offsets_of(sizes > 0)),
         }
 
     return map_texts(texts, sign, "doc_id long, n_shingles long, digest binary, signature array<long>")
@@ -116,10 +116,11 @@ def _prefix_postings(distinct: DataFrame, matches: int, scratch: Scratch) -> Dat
     """
     postings = distinct.select("doc_id", F.explode("signature").alias("list"))
     lists = postings.groupBy("list").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+    typicality = F.sum(F.log("size")).alias("typicality")
     ranked = (
         postings.join(scratch.store(lists.where("size > 1")), "list")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("size", "members", "list")).alias("lists"), F.sum(F.log("size")).alias("typicality"))
+        .agg(F.collect_list(F.struct("size", "members", "list")).alias("lists"), typicality)
         .where(F.size("lists") >= matches)
     )
     prefixes = distinct.join(ranked, "doc_id").selectExpr(
@@ -155,11 +156,13 @@ def _tiles_and_hub_links(
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for pairs in batches:
-            linked = [are_similar(*pair, similarity) for pair in zip(_sets(pairs["shingles"]), _sets(pairs["hub_shingles"]))]
+            both = zip(_sets(pairs["shingles"]), _sets(pairs["hub_shingles"]))
+            linked = [are_similar(member, hub, similarity) for member, hub in both]
             yield {"hub": pairs["hub"], "doc_id": pairs["doc_id"], "settled": linked}
 
     members = postings.join(hubs, "list")
-    spokes = members.select("hub", "doc_id").distinct().join(sets, "doc_id").join(sets.toDF("hub", "hub_shingles"), "hub")
+    spokes = members.select("hub", "doc_id").distinct()
+    spokes = spokes.join(sets, "doc_id").join(sets.toDF("hub", "hub_shingles"), "hub")
     verdicts = scratch.store(map_batches(spokes, confirm, "hub long, doc_id long, settled boolean"))
     long = tiled(scratch.store(members.join(verdicts, ["hub", "doc_id"])), "list", "doc_id", block_rows, scratch)
     short = postings.join(hubs, "list", "left_anti").withColumns(whole)

@@ -8,6 +8,7 @@ to date. The rules are those for an HTTP cache (RFC 9111, sections 3.2 and 4.3.4
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from decant.functions.arrays import once
 from decant.llm.documents import has_repeats
 from decant.llm.warc import RECORD_COLUMNS
 from decant.storage.scratch import Scratch, scratch_tables
@@ -131,22 +132,21 @@ def _validators_agree() -> Column:
         .otherwise(True)
     )
     digest, old_digest = F.lower("payload_digest"), F.lower("source_payload_digest")
-    digests_differ = (F.substring_index(digest, ":", 1) == F.substring_index(old_digest, ":", 1)) & (digest != old_digest)
-    return by_header & ~digests_differ.eqNullSafe(True)
+    same_algorithm = F.substring_index(digest, ":", 1) == F.substring_index(old_digest, ":", 1)
+    return by_header & ~(same_algorithm & (digest != old_digest)).eqNullSafe(True)
 
 
 def _merged_headers(stored: Column, fresh: Column) -> Column:
     """The stored headers, with every name that the revisit has and may update replaced by the revisit's lines."""
     stored, fresh = F.coalesce(stored, F.array()), F.coalesce(fresh, F.array())
     per_connection = F.split(F.lower(F.coalesce(_header(fresh, "connection"), F.lit(""))), r"\s*,\s*")
-    updates = F.filter(
-        fresh,
-        lambda line: ~F.lower(line["name"]).isin(_FIXED_HEADERS) & ~F.array_contains(per_connection, F.lower(line["name"])),
-    )
+
+    def may_update(line: Column) -> Column:
+        name = F.lower(line["name"])
+        return ~name.isin(_FIXED_HEADERS) & ~F.array_contains(per_connection, name)
 
     def replaced_by(lines: Column) -> Column:
         kept = F.filter(stored, lambda old: ~F.exists(lines, lambda new: F.lower(new["name"]) == F.lower(old["name"])))
         return F.concat(kept, lines)
 
-    # Passing the updates through a lambda evaluates them once, not once for each stored line.
-    return F.transform(F.array(updates), replaced_by)[0]
+    return once(F.filter(fresh, may_update), replaced_by)

@@ -70,8 +70,9 @@ def rewritten(
         packed, offsets = chunk["spans"].values.to_numpy(), chunk["spans"].offsets.to_pylist()
         merged = [merged_spans(*unpacked(packed[first:stop])) for first, stop in zip(offsets, offsets[1:])]
         starts, ends = zip(*merged)
-        removed = pa.StructArray.from_arrays([np.concatenate(starts), np.concatenate(ends)], ["start", "end"])
-        return {"row": chunk["row"], "removed": as_lists(removed, offsets_of(list(map(len, starts))))} | cut(texts, merged)
+        bounds = pa.StructArray.from_arrays([np.concatenate(starts), np.concatenate(ends)], ["start", "end"])
+        removed = as_lists(bounds, offsets_of(list(map(len, starts))))
+        return {"row": chunk["row"], "removed": removed} | cut(texts, merged)
 
     result = map_texts(rows.join(spans, "doc_id", "left"), rewrite, StructType([rows.schema["row"], *added]))
     return result.select("row.*", *added.names).toDF(*carried, *added.names)

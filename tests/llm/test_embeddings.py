@@ -52,7 +52,9 @@ def test_links_and_components_equal_brute_force(spark):
 
 def test_odd_rows_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]]
-    rows = [(10 + number, vector, 0) for number, vector in enumerate(odd * 2)] + [(8, [1.0, 1.0], None), (9, [1.0, 1.0], None)]
+    rows = [(10 + number, vector, 0) for number, vector in enumerate(odd * 2)] + [
+        (8, [1.0, 1.0], None), (9, [1.0, 1.0], None)
+    ]
     linked = [(1, [1.0, 1.0], 0), (1, [1.0, 1.0], 0), (1, [-1.0, 1.0], 0), (2, [3e38, 3e38], 0), (3, [1e-44, 1e-44], 0)]
     others = [(4, [1.0, 1.0, 0.0], 0), (None, [1.0, 1.0], 0)]
     groups = near_duplicate_vectors(frame(spark, SCHEMA, rows + linked + others)).groups
@@ -62,7 +64,9 @@ def test_odd_rows_link_with_nothing(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     groups = near_duplicate_vectors(frame(spark, SCHEMA, [])).groups
-    assert groups.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert groups.dtypes == [
+        ("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")
+    ]
     assert groups.isEmpty()
 
 

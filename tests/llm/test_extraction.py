@@ -29,23 +29,38 @@ PAGES = {
         f'<div class="post"><p>Short.</div><div id="comments"><article>{RANT}</article><div>{RANT}</div></div>',
         "Short.",
     ),
-    "article in two parts": (f'<div><div>{STORY}</div><div class="adSlot">Buy now</div><div>{STORY}</div></div>', f"{WHOLE}\n{WHOLE}"),
-    "short last part": (f'<div class="x">{STORY}</div><div class="x"><p>End</div><div class="y">Imprint</div>', f"{WHOLE}\nEnd"),
-    "lead beside the body": (f"<div><h1>Flood</h1><p>It was wet.</p><div>{STORY}</div></div>", f"Flood\nIt was wet.\n{WHOLE}"),
-    "sections": (f"<article><section>{STORY}</section><section><h2>More</h2>Soon</section></article>", f"{WHOLE}\nMore\nSoon"),
+    "article in two parts": (
+        f'<div><div>{STORY}</div><div class="adSlot">Buy now</div><div>{STORY}</div></div>', f"{WHOLE}\n{WHOLE}"
+    ),
+    "short last part": (
+        f'<div class="x">{STORY}</div><div class="x"><p>End</div><div class="y">Imprint</div>', f"{WHOLE}\nEnd"
+    ),
+    "lead beside the body": (
+        f"<div><h1>Flood</h1><p>It was wet.</p><div>{STORY}</div></div>", f"Flood\nIt was wet.\n{WHOLE}"
+    ),
+    "sections": (
+        f"<article><section>{STORY}</section><section><h2>More</h2>Soon</section></article>", f"{WHOLE}\nMore\nSoon"
+    ),
     "furniture inside": (
-        f'<article><p>{ONE}</p><div class="share-bar">Share</div><form><label>Mail</label>Sign up</form><div>{MENU}</div>'
-        f'<p hidden>No</p><p style="display: none">No</p><p title="a hidden gem">{TWO}<button>More</button></article>',
+        f'<article><p>{ONE}</p><div class="share-bar">Share</div><form><label>Mail</label>Sign up</form>'
+        f'<div>{MENU}</div><p hidden>No</p><p style="display: none">No</p>'
+        f'<p title="a hidden gem">{TWO}<button>More</button></article>',
         f"{ONE}\n{TWO}",
     ),
-    "misleading wrappers": (f'<form><div class="has-sidebar"><div id="sidebar-wrap"><main>{STORY}</main></div></div></form>', WHOLE),
+    "misleading wrappers": (
+        f'<form><div class="has-sidebar"><div id="sidebar-wrap"><main>{STORY}</main></div></div></form>', WHOLE
+    ),
     "linked teasers": (f'<div><p><a href="/">{ONE} {TWO} {THREE}</a></div><div><p>{ONE}</div>', ONE),
     "inline markup": (
         '<P>Fish&nbsp;&amp; ch<B>ip</B>s &lt;b&gt;\n\t &#x1F375; <a href="?a>b">1 < 2</a><!-- <p>no --> &eacute;',
         "Fish & chips <b> 🍵 1 < 2 é",
     ),
-    "lists and quotes": (f"<div><p>Two:<ul><li>{ONE}<li>{TWO}</ul><blockquote>So</blockquote></div>", f"Two:\n{ONE}\n{TWO}\nSo"),
-    "scripts": (f'<title>No</title><style>p{{}}</style><p>{ONE}<script>x="</p><p>no"</SCRIPT ></p><script>cut off', ONE),
+    "lists and quotes": (
+        f"<div><p>Two:<ul><li>{ONE}<li>{TWO}</ul><blockquote>So</blockquote></div>", f"Two:\n{ONE}\n{TWO}\nSo"
+    ),
+    "scripts": (
+        f'<title>No</title><style>p{{}}</style><p>{ONE}<script>x="</p><p>no"</SCRIPT ></p><script>cut off', ONE
+    ),
     "cut off in a tag": (f'<p>{ONE}</p><p class="unfinished', ONE),
     "only furniture": (f'<nav>{MENU}</nav><div class="cookie-notice">{RANT}</div><footer>{RANT}</footer>', ""),
     "no markup": (" just\n words ", "just words"),
@@ -68,7 +83,9 @@ def test_deep_and_degenerate_pages_take_linear_time(unit):
 def test_every_row_gets_its_text(spark):
     long = f"<article>{STORY * 3000}</article>"
     rows = [(1, "u", STORY), (1, "u", STORY), (None, None, None), (2, "v", ""), (3, "w", long), (4, "x", "<p>🍵")]
-    pages = with_clashing_columns(frame(spark, "page_id long, url string, html string", rows)).selectExpr("*", "1 AS text")
+    pages = with_clashing_columns(frame(spark, "page_id long, url string, html string", rows)).selectExpr(
+        "*", "1 AS text"
+    )
     texts = [WHOLE, WHOLE, "", "", "\n".join([WHOLE] * 3000), "🍵"]
     extracted = extract_main_text(pages)
     assert extracted.dtypes == [("page_id", "bigint"), ("url", "string"), ("text", "string"), ("n_chars", "bigint")]

@@ -61,9 +61,11 @@ def test_costs_are_more_even_and_cuts_fewer_than_in_arrival_order():
 def test_all_ids_come_back_from_the_sequences(spark, name, by_word):
     generator = random.Random(5)
     rows = [(n, " ".join(prose(generator, generator.randrange(60)))) for n in range(150)]
-    rows += [(150, " ".join(prose(generator, 40_000))), (151, None), (152, ""), (None, "no id"), rows[9], (9, "same id")]
-    table = documents(spark, rows)
-    pieces = pack_documents(table, tokenizer_path(name), end_id=1, capacity=128, pool_sequences=20, by_word=by_word).cache()
+    rows += [
+        (150, " ".join(prose(generator, 40_000))), (151, None), (152, ""), (None, "no id"), rows[9], (9, "same id")
+    ]
+    table, path = documents(spark, rows), tokenizer_path(name)
+    pieces = pack_documents(table, path, end_id=1, capacity=128, pool_sequences=20, by_word=by_word).cache()
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces).collect()}
     assert all(len(row.ids) == 4 * row.n_tokens <= 4 * 128 and row.offsets[0] == 0 for row in sequences.values())
     assert sum(128 - row.n_tokens for row in sequences.values()) < 4 * 128
@@ -87,7 +89,21 @@ def test_encoding_by_word_gives_the_tokenizers_ids_even_with_a_tiny_cache(monkey
     monkeypatch.setattr(tokens, "_POOL_IDS", 300)
     definition = Path(tokenizer_path(WORD_TOKENIZER)).read_text("utf-8")
     whole, by_word = tokens.Encoder(definition), tokens.WordEncoder(definition)
-    parts = ["it", "'s", "ΟΔΟΣ", "İ", "e", "\u0301", "42", "?!", "🍵", "茶", "\0", "<|endoftext|>", *" \n\t\x0b\x1c\x85\u00a0\u2028  "]
+    parts = [
+        "it",
+        "'s",
+        "ΟΔΟΣ",
+        "İ",
+        "e",
+        "\u0301",
+        "42",
+        "?!",
+        "🍵",
+        "茶",
+        "\0",
+        "<|endoftext|>",
+        *" \n\t\x0b\x1c\x85\u00a0\u2028  ",
+    ]
     generator = random.Random(6)
     for _ in range(200):
         texts = ["".join(generator.choices(parts, k=generator.randrange(40))).encode() for _ in range(3)]

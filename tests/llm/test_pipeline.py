@@ -63,7 +63,9 @@ def test_empty_tables_give_no_sequences(spark, tmp_path):
 @pytest.fixture(scope="module")
 def two_documents(spark, tmp_path_factory):
     passage = " ".join(f"w{number:02}" for number in range(50))
-    return passage, write_tables(spark, tmp_path_factory.mktemp("two"), [(1, passage), (2, f"\té \x0b b\n{passage}\nc\r\n")])
+    return passage, write_tables(
+        spark, tmp_path_factory.mktemp("two"), [(1, passage), (2, f"\té \x0b b\n{passage}\nc\r\n")]
+    )
 
 
 def digest(text: str) -> str:
@@ -72,7 +74,9 @@ def digest(text: str) -> str:
 
 def test_the_digest_of_kept_words(spark, two_documents):
     passage, data = two_documents
-    assert sorted(rows_of(queries.repeated_passage_removal(spark, data))) == [(1, 50, 0, digest(passage)), (2, 53, 50, digest("é b c"))]
+    assert sorted(rows_of(queries.repeated_passage_removal(spark, data))) == [
+        (1, 50, 0, digest(passage)), (2, 53, 50, digest("é b c"))
+    ]
 
 
 def test_the_digest_of_kept_bytes(spark, two_documents):

@@ -34,7 +34,9 @@ def test_removal_equals_brute_force(spark, window, scale):
     rows = repetitive_corpus()
     with session_settings(spark, scale):
         cut = remove_repeated_windows(documents(spark, rows), window)
-        found = rows_of(cut.where("symbol = 'other' AND row = 'other'").select("doc_id", "n_words", "n_removed", "kept_text"))
+        found = rows_of(
+            cut.where("symbol = 'other' AND row = 'other'").select("doc_id", "n_words", "n_removed", "kept_text")
+        )
     assert_same_rows([(*row[:3], words_of(row[3])) for row in found], brute_force(rows, window))
 
 

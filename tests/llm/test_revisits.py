@@ -35,7 +35,9 @@ def revisit(name, url, second, *headers, fields=()) -> bytes:
 
 def resolved(spark, records):
     parsed = parse_warc(frame(spark, "content binary", [(data,) for data in records]))
-    return resolve_revisits(with_clashing_columns(parsed).selectExpr("*", "1 AS slice", "2 AS record", "3 AS resolution"))
+    return resolve_revisits(
+        with_clashing_columns(parsed).selectExpr("*", "1 AS slice", "2 AS record", "3 AS resolution")
+    )
 
 
 def test_canonical_urls(spark):
@@ -53,12 +55,16 @@ def test_canonical_urls(spark):
 
 def test_files_are_read_back_record_by_record(spark, tmp_path):
     body = b"\x00\xff\r\n\r\nWARC/1.1\r\n" * 300_000
-    records = [response("a", "<http://a/>", 1, "X-Long: one", "\ttwo", body=body), record("b", "warcinfo", "", 2, b"k: v")]
+    records = [
+        response("a", "<http://a/>", 1, "X-Long: one", "\ttwo", body=body), record("b", "warcinfo", "", 2, b"k: v")
+    ]
     (tmp_path / "2024").mkdir()
     (tmp_path / "2024" / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     (tmp_path / "cut.warc").write_bytes(response("cut", "http://c/", 3, body=b"whole")[:-6])
     (tmp_path / "other.warc").write_bytes(b"<html>")
-    read = read_warc(spark, str(tmp_path)).selectExpr("record_id", "type", "url", "truncated", "status", "headers.value", "payload")
+    read = read_warc(spark, str(tmp_path)).selectExpr(
+        "record_id", "type", "url", "truncated", "status", "headers.value", "payload"
+    )
     expected = [
         ("a", "response", "http://a/", False, 200, ["one two"], body),
         ("b", "warcinfo", None, False, None, None, b"k: v"),
@@ -101,10 +107,11 @@ def test_sources_and_validators(spark):
     payloads = {"old": b"old", "new": b"new", "tie 2": b""}
     names = [data.split(b"ID: ")[1].splitlines()[0].decode() for data, *_ in cases]
     result = resolved(spark, records + [data for data, *_ in cases])
-    assert_same_rows(
-        result.select("record_id", "resolution", "source_record_id", "payload"),
-        [(name, how, source, payloads[source] if how == "resolved" else None) for name, (_, how, source) in zip(names, cases)],
-    )
+    expected = [
+        (name, how, source, payloads[source] if how == "resolved" else None)
+        for name, (_, how, source) in zip(names, cases)
+    ]
+    assert_same_rows(result.select("record_id", "resolution", "source_record_id", "payload"), expected)
 
 
 def test_only_permitted_headers_are_merged(spark):
@@ -121,10 +128,12 @@ def test_a_busy_url_over_many_slices_equals_brute_force(spark):
     events = [(f"r{n:03}", f"http://{generator.choice('aaaabcd')}/", generator.randrange(200)) for n in range(400)]
     responses, revisits = events[:10], events[10:]
     result = resolved(spark, [response(*event) for event in responses] + [revisit(*event) for event in revisits])
-    expected = [
-        (name, max(((at, source) for source, where, at in responses if where == url and at < second), default=(0, None))[1])
-        for name, url, second in revisits
-    ]
+
+    def latest(url, second):
+        earlier = [(at, source) for source, where, at in responses if where == url and at < second]
+        return max(earlier, default=(0, None))[1]
+
+    expected = [(name, latest(url, second)) for name, url, second in revisits]
     assert_same_rows(result.select("record_id", "source_record_id"), expected)
 
 
