@@ -46,7 +46,7 @@ def stream_current_risk(warehouse: Warehouse, folder: str, pace: Pace = Pace())
 
     warehouse.create(CURRENT_RISK, latest.drop("change_id", "is_deleted").schema)
     run_stream(warehouse, CURRENT_RISK.name, latest, store, pace, output_mode="update")
-    return warehouse.read_partitions(CURRENT_RISK)
+    return warehouse.read(CURRENT_RISK)
 
 
 def stream_high_risk_alerts(warehouse: Warehouse, folder: str, pace: Pace = Pace()) -> DataFrame:
