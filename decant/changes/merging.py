@@ -46,7 +46,8 @@ def merge_feed(warehouse: Warehouse, branch: Branch, increment: DataFrame, load:
 
 def journalled(warehouse: Warehouse, feed: Feed, increment: DataFrame, load: str | None) -> tuple[DataFrame, DataFrame]:
     """Add an increment to the feed's journal, and return the keys that it names and their current rows."""
-    named, is_recent = add_to_journal(warehouse, feed.journal, increment.select(*feed.columns), feed.key, feed.time, load)
+    kept = increment.select(*feed.columns)
+    named, is_recent = add_to_journal(warehouse, feed.journal, kept, feed.key, feed.time, load)
     changes = named.matching(warehouse.read(feed.journal).where(is_recent)).drop("since")
     return named.table, feed.current(changes)
 

@@ -105,7 +105,10 @@ def _view_figures(warehouse: Warehouse, stage: str) -> DataFrame:
         "total_sales AS total",
     )
     levels = warehouse.read(BANK.view).selectExpr(
-        f"'{BANK.view.name}' AS view_name", "date(NULL) AS day", "churn_risk_level", "double(total_trans_ct) AS payments"
+        f"'{BANK.view.name}' AS view_name",
+        "date(NULL) AS day",
+        "churn_risk_level",
+        "double(total_trans_ct) AS payments",
     )
     risk = levels.groupBy("view_name", "day", "churn_risk_level").agg(F.count("*"), F.sum("payments"))
     return materialize(report.union(risk).select(F.lit(stage).alias("stage"), "*"))

@@ -1,6 +1,7 @@
 """Curated sales as a star schema for BI tools: a fact table, and dimensions of products and of buyers."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -94,19 +95,20 @@ class SalesStar:
 
     def _as_facts(self, raw: DataFrame) -> DataFrame:
         facts = lines = curate_sales(raw, keep=["product_id"])
-        for keys in concurrently(self._warehouse.spark, lambda dimension: self._extended(dimension, lines), _DIMENSIONS):
+        for keys in concurrently(self._warehouse.spark, partial(self._extended, lines), _DIMENSIONS):
             facts = keys.attach(facts)
         references = (F.coalesce(dimension.key, F.lit(UNKNOWN_KEY)).alias(dimension.key) for dimension in _DIMENSIONS)
         return facts.select("order_id", "order_date", *references, "unit_price", "sales")
 
-    def _extended(self, dimension: Dimension, lines: DataFrame) -> Lookup:
+    def _extended(self, lines: DataFrame, dimension: Dimension) -> Lookup:
         """Add the lines' new members to a dimension, and return the keys of all its members."""
         warehouse, (table, member, key, attributes) = self._warehouse, dimension
         unknown = small_table(warehouse.spark, [(UNKNOWN_KEY, None)], f"{key} bigint, {member} string")
         warehouse.append(table, unknown.withColumns(attributes()), load="unknown")
         known = warehouse.read(table)
         new = lines.where(F.isnotnull(member)).select(member).distinct().join(known, member, "left_anti")
-        numbered = running_totals(new.selectExpr("*", "0 AS everything", "1L AS members"), ["everything"], member, ["members"])
-        next_key = known.agg(F.max(key)).first()[0] + 1
-        warehouse.append(table, numbered.select((next_key + F.col("members_before")).alias(key), member).withColumns(attributes()))
+        ones = new.selectExpr("*", "0 AS everything", "1L AS members")
+        new_key = known.agg(F.max(key)).first()[0] + 1 + F.col("members_before")
+        numbered = running_totals(ones, ["everything"], member, ["members"]).select(new_key.alias(key), member)
+        warehouse.append(table, numbered.withColumns(attributes()))
         return Lookup(warehouse.read(table).select(member, key), [member])

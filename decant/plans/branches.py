@@ -86,7 +86,9 @@ SALES = Branch(SALES_WORKBOOKS, curate_traced_sales, ORDER_CHANGES, DAILY_SALES_
 BANK = Branch(BANK_JSON, curate_clients, CLIENT_CHANGES, CUSTOMER_CHURN_RISK)
 
 
-def sales_branch(date_formats: Sequence[DateFormat] = DEFAULT_FORMATS, code_layout: CodeLayout = "positional") -> Branch:
+def sales_branch(
+    date_formats: Sequence[DateFormat] = DEFAULT_FORMATS, code_layout: CodeLayout = "positional"
+) -> Branch:
     """:data:`SALES` for senders who write dates or product codes in other ways."""
     source = replace(SALES_WORKBOOKS, date_formats=tuple(date_formats))
     return replace(SALES, source=source, curate=partial(curate_traced_sales, layout=code_layout))

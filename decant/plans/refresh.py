@@ -79,7 +79,7 @@ def rebuild(warehouse: Warehouse, branches: Collection[Branch]) -> None:
 
 
 def rebuild_curated(warehouse: Warehouse, branch: Branch) -> DataFrame:
-    """Replace a branch's curated table from its raw table and its stored changes. If that fails, the earlier one stays."""
+    """Replace a branch's curated table from raw and its stored changes. If that fails, the earlier one stays."""
     raw = branch.source.raw
     built_from = {"version": warehouse.version_of(raw), "loads": warehouse.loads(raw)}
     with temporary_checkpoints(warehouse.spark):

@@ -35,7 +35,8 @@ def withdraw_files(warehouse: Warehouse, branch: Branch, files: DataFrame) -> Da
         taken_back = F.col("is_withdrawn") & (F.col("status") == LOADED)
         changes = {"status": WITHDRAWN, "rows_loaded": 0}
         marks = {name: F.when(taken_back, value).otherwise(F.col(name)) for name, value in changes.items()}
-        warehouse.replace(source.audit, wanted.attach(warehouse.read(source.audit)).withColumns(marks).drop("is_withdrawn"))
+        audit = wanted.attach(warehouse.read(source.audit))
+        warehouse.replace(source.audit, audit.withColumns(marks).drop("is_withdrawn"))
     if warehouse.exists(source.ledger):
         update_ledger(warehouse, source)
     return warehouse.read(source.withdrawn)
@@ -50,12 +51,15 @@ def withdraw_resends(warehouse: Warehouse, branches: Collection[Branch]) -> Data
     old = materialize(control_totals(warehouse, branches)).toDF("relation", "old_row_count", "old_control_total")
     concurrently(warehouse.spark, withdraw, branches)
     new = control_totals(warehouse, branches).toDF("relation", "new_row_count", "new_control_total")
-    return old.join(new, "relation").select("relation", "old_row_count", "new_row_count", "old_control_total", "new_control_total")
+    figures = "old_row_count", "new_row_count", "old_control_total", "new_control_total"
+    return old.join(new, "relation").select("relation", *figures)
 
 
 def resent_files(warehouse: Warehouse, source: Source) -> DataFrame:
     """``file_id`` and ``copy_of`` for each audited file that has the content and layout of an earlier one."""
     audit = warehouse.read(source.audit).select("file_id", "received_at", "fingerprint")
-    firsts = audit.groupBy("fingerprint").agg(F.expr("min_by(file_id, (received_at, file_id)) AS copy_of"), F.count("*").alias("files"))
+    firsts = audit.groupBy("fingerprint").agg(
+        F.expr("min_by(file_id, (received_at, file_id)) AS copy_of"), F.count("*").alias("files")
+    )
     copies = Lookup(firsts.where("files > 1"), ["fingerprint"]).matching(audit)
     return copies.where("file_id != copy_of").select("file_id", "copy_of")

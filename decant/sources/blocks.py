@@ -121,6 +121,7 @@ def typed_records(
     for field in schema:
         groups["untyped" if field.name == date_column else field.dataType.simpleString()].append(field.name)
     about_block = [name for name in blocks.columns if name not in ("file_id", "block_no", "headers", "records")]
+    about_block += ["header_problem", "piece_headers"]
 
     def converted(group: str) -> Column:
         if group == "untyped":
@@ -140,7 +141,7 @@ def typed_records(
         .withColumn("misfit", F.coalesce(*misfits))
         .selectExpr(
             "file_id",
-            *(f"if(position > 0, NULL, {name}) AS {name}" for name in (*about_block, "header_problem", "piece_headers")),
+            *(f"if(position > 0, NULL, {name}) AS {name}" for name in about_block),
             "record.record_key",
             "misfit",
             f"struct({', '.join(f'{places[name]} AS `{name}`' for name in schema.names)}) AS fields",

@@ -32,7 +32,8 @@ _PARSER_OPTIONS = {
 _ERROR = f"""
     CASE
         WHEN forall(objects, object -> object IS NOT NULL) THEN NULL
-        WHEN layout IN {LAYOUTS} THEN format_string('not valid JSON in the layout %s, or beyond the limits of the parser', layout)
+        WHEN layout IN {LAYOUTS}
+            THEN format_string('not valid JSON in the layout %s, or beyond the limits of the parser', layout)
         ELSE format_string('unknown layout %s', layout)
     END"""
 
@@ -94,9 +95,11 @@ def _records_of_columns(columns: Column, objects: Column) -> Column:
         return F.transform(F.map_entries(column), lambda cell: cell.withField("place", place))
 
     def cut_into_runs(cells: Column) -> Column:
+        def entry(i: Column) -> Column:
+            return F.struct(columns[cells[i]["place"]]["key"], cells[i]["value"])
+
         def record(start: Column, stop: Column) -> Column:
-            run = F.transform(F.sequence(start, stop - 1), lambda i: F.struct(columns[cells[i]["place"]]["key"], cells[i]["value"]))
-            return _record(cells[start]["key"], F.map_from_entries(run))
+            return _record(cells[start]["key"], F.map_from_entries(F.transform(F.sequence(start, stop - 1), entry)))
 
         places = F.sequence(F.lit(0), F.size(cells))
         edges = F.filter(places, lambda i: ~F.get(cells, i)["key"].eqNullSafe(F.get(cells, i - 1)["key"]))

@@ -71,9 +71,13 @@ class Warehouse:
 
     def tables(self) -> list[Table]:
         """The tables that are stored at this location."""
-        found = filter(self.version_of, (Table(layer, name) for layer in LAYERS for name in (self.root / layer).names()))
-        stored = ((table, self._stored(table)) for table in found)
-        return [Table(t.layer, t.name, version.partitioning, version.trace.toDDL(), version.key) for t, version in stored]
+
+        def described(table: Table) -> Table:
+            version = self._stored(table)
+            return Table(table.layer, table.name, version.partitioning, version.trace.toDDL(), version.key)
+
+        found = (Table(layer, name) for layer in LAYERS for name in (self.root / layer).names())
+        return [described(table) for table in found if self.version_of(table)]
 
     def views(self) -> list[View]:
         """The views that have been published at this location."""
@@ -151,16 +155,15 @@ class Warehouse:
         with self._new_version(table, schema):
             pass
 
-    def replace(self, table: Table, rows: DataFrame, order: Sequence[str] = (), note: Any = None) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, note: Any = None) -> DataFrame:
         """Replace the table's rows and columns, and return it. ``rows`` may read the table itself.
 
-        If the write fails, the earlier table stays as it was. The files of a partition are sorted by ``order``.
-        A ``note`` is any JSON value that has to change together with the rows.
+        If the write fails, the earlier table stays as it was. A ``note`` is any JSON value that has to change
+        together with the rows.
         """
         with self._new_version(table, rows.schema, note=note) as folder:
             if partitioning := table.partitioning:
-                gathered = partitioning.gather(rows).sortWithinPartitions(partitioning.column, *order)
-                gathered.write.parquet(folder.path, "append", partitioning.column)
+                partitioning.gather(rows).write.parquet(folder.path, "append", partitioning.column)
             else:
                 rows.write.parquet(f"{folder.path}/initial")
         return self.read(table)
@@ -242,11 +245,12 @@ class Warehouse:
         self._catalog.claim_layer(table.layer)
         name = _version_name(self.version_of(table) + 1)
         trace = StructType.fromDDL(table.trace) if table.trace else StructType()
+        shown = StructType([field for field in schema if field.name not in trace.names])
         with _next_version(self._folder(table)) as (staging, description):
             yield staging
             written = {partition: f"{name}/{partition}" for partition in _partition_names(staging)}
             description.update(
-                schema=StructType([field for field in schema if field.name not in trace.names]).toNullable().jsonValue(),
+                schema=shown.toNullable().jsonValue(),
                 trace=trace.jsonValue(),
                 key=table.key,
                 partitioning=table.partitioning,
@@ -264,7 +268,8 @@ class Warehouse:
         about = json.loads(folder.read_text(_DESCRIPTION_FILE))
         schema, trace = (StructType.fromJson(about.get(part, {"fields": []})) for part in ("schema", "trace"))
         partitioning = about["partitioning"] and Partitioning(*about["partitioning"])
-        return Version(number, folder, schema, trace, about.get("key"), partitioning, about["partitions"], about.get("note"))
+        key, note = about.get("key"), about.get("note")
+        return Version(number, folder, schema, trace, key, partitioning, about["partitions"], note)
 
     def _stored_view(self, layer: str, name: str) -> View | None:
         folder = self.root / f"{_VIEWS}/{layer}/{name}"

@@ -167,7 +167,9 @@ def test_a_mistyped_folder_resets_nothing_and_layers_out_of_step_are_noticed(war
 
 
 def test_subfolders_are_loaded_and_hidden_names_are_reported(warehouse, tmp_path):
-    names = ["a.json", "2024/01/b.json", "day=2/c.json", "_d.json", "2024/.e.json", "_work/f.json", "2024/02/empty.json"]
+    names = [
+        "a.json", "2024/01/b.json", "day=2/c.json", "_d.json", "2024/.e.json", "_work/f.json", "2024/02/empty.json"
+    ]
     for number, name in enumerate(names):
         path = tmp_path / "in" / name
         path.parent.mkdir(parents=True, exist_ok=True)
@@ -225,7 +227,8 @@ def test_large_files_of_lines_are_split_over_tasks_and_still_count_whole(spark,
     deliver(tmp_path / "in", 4, json.dumps(records), "records")
     (tmp_path / "in" / "plain+.jsonl").write_text(lines)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        assert read_deliveries(spark, folder).where("file_id = 0").selectExpr("spark_partition_id()").distinct().count() > 1
+        first_file = read_deliveries(spark, folder).where("file_id = 0")
+        assert first_file.selectExpr("spark_partition_id()").distinct().count() > 1
         audit = ingest(warehouse, {BANK_JSON: folder}).where("file_id IN (1, 2)")
     assert_same_rows(audit.select("status", "rows_read"), [("unreadable", 0), ("bad_header", 301)])
     raw = warehouse.read_traced(BANK_JSON.raw).select("record_key", "clientnum")

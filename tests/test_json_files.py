@@ -34,7 +34,8 @@ DOCUMENTS = [
     ("columns", '{"a:": {"0": ":", "1": "b: "}, "c": {"1": "\\":\\""}}'),
     *(("records", text) for text in ("", "null", '{"a": 1}', "[1]", "[null]", '["{}"]', "[[]]")),
     *(("records", text) for text in ('[{"a": 1}', '[{"a": "x')),
-    *(("records", f'[{{"a": {value}}}]') for value in ("NaN", "Infinity", "01", "+1", ".5", "1,", "01e5", "1e", "1.e5", "1e5e5")),
+    *(("records", f'[{{"a": {value}}}]') for value in ("NaN", "Infinity", "01", "+1", ".5", "1,")),
+    *(("records", f'[{{"a": {value}}}]') for value in ("01e5", "1e", "1.e5", "1e5e5")),
     *(("records", f'[{{"a": {value}}}]') for value in ("'x'", '"\t"', '"\\x"')),
     *(("records", f'[{{"a": 1}}]{tail}') for tail in (" x", "[]", ",[]", "]", '],"seal":"intact"}', "//")),
     *(("lines", text) for text in ('{"a": 1}\n{"a":', '{"a":\n1}', '{"a": 1} {"a": 2}', '{"a": 1},{}')),

@@ -72,7 +72,8 @@ def test_an_append_must_have_the_tables_columns(spark, warehouse):
 
 
 def test_replacing_partitions_leaves_the_others_files_alone(spark, warehouse):
-    untouched = warehouse.replace(BY_TENS, spark.range(-10, 30)).where("tens = 2").selectExpr("input_file_name()").first()
+    warehouse.replace(BY_TENS, spark.range(-10, 30))
+    untouched = warehouse.read(BY_TENS).where("tens = 2").selectExpr("input_file_name()").first()
     warehouse.replace_partitions(BY_TENS, [-1, 0, 1, 5], frame(spark, "id bigint", [(-3,), (11,), (55,)]))
     with stopped_before(BY_TENS.name):
         warehouse.replace_partitions(BY_TENS, [1, 2], spark.range(0))
