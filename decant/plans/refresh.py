@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from decant.functions.churn import HIGH_RISK
 from decant.plans.branches import BANK, SALES, Branch, Source
-from decant.plans.ingest import load_files, report_skipped
+from decant.plans.ingest import load_deliveries
 from decant.session import concurrently, temporary_checkpoints
 from decant.sources.deliveries import Deliveries
 from decant.storage import Warehouse
@@ -58,15 +58,11 @@ def reload_raw(warehouse: Warehouse, folders: Mapping[Source, str], allow_empty:
     if not allow_empty and (empty := [deliveries.path for deliveries in found.values() if deliveries.is_empty]):
         raise NoDeliveriesError(f"No delivered file was found under {', '.join(empty)}.")
 
-    def load(source: Source) -> None:
-        report_skipped(warehouse, source, found[source])
-        load_files(warehouse, source, found[source].read())
-
     warehouse.create_layers()
     logger.info("Resetting the raw layer.")
     concurrently(spark, lambda source: _reset(warehouse, source), found)
     logger.info("Loading the delivered files.")
-    concurrently(spark, load, found)
+    concurrently(spark, lambda source: load_deliveries(warehouse, source, found[source]), found)
 
 
 def rebuild(warehouse: Warehouse, branches: Collection[Branch]) -> None:
@@ -81,19 +77,18 @@ def rebuild(warehouse: Warehouse, branches: Collection[Branch]) -> None:
 def rebuild_curated(warehouse: Warehouse, branch: Branch) -> DataFrame:
     """Replace a branch's curated table from raw and its stored changes. If that fails, the earlier one stays."""
     raw = branch.source.raw
-    built_from = {"version": warehouse.version_of(raw), "loads": warehouse.loads(raw)}
+    version, loads = warehouse.version_of(raw), warehouse.loads(raw)
     with temporary_checkpoints(warehouse.spark):
-        return warehouse.replace(branch.curated, branch.curate(corrected_raw(warehouse, branch)), note=built_from)
+        return warehouse.replace(branch.curated, branch.curate(corrected_raw(warehouse, branch)), version, loads)
 
 
 def extend_curated(warehouse: Warehouse, branch: Branch) -> None:
     """Curate just the loads that raw has gained. If raw was reset or replaced meanwhile, rebuild instead."""
     raw, curated = branch.source.raw, branch.curated
-    built_from = warehouse.exists(curated) and warehouse.note_of(curated)
-    if not built_from or built_from["version"] != warehouse.version_of(raw):
+    if not warehouse.exists(curated) or warehouse.note_of(curated) != warehouse.version_of(raw):
         rebuild_curated(warehouse, branch)
         return
-    for load in sorted(set(warehouse.loads(raw)) - {*built_from["loads"], *warehouse.loads(curated)}):
+    for load in sorted(set(warehouse.loads(raw)) - set(warehouse.loads(curated))):
         rows = branch.feed.unchanged(warehouse, warehouse.read_loads(raw, [load]))
         warehouse.append(curated, branch.curate(rows), load)
 

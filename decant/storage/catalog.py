@@ -6,7 +6,7 @@ therefore moves to the next version in a single statement, and is never absent.
 
 import hashlib
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -32,6 +32,7 @@ class Version(NamedTuple):
     partitioning: Partitioning | None = None
     partitions: Mapping[str, str] = {}
     note: Any = None
+    included_loads: Sequence[str] = ()
 
     @property
     def stored_schema(self) -> StructType:

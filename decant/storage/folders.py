@@ -139,7 +139,7 @@ class Folder:
         finally:
             self._files.delete(folder._path, True)
 
-    def _entries(self, statuses, without: str = "(?!)") -> list[Entry]:
+    def _entries(self, statuses, without: str | None = None) -> list[Entry]:
         """The entries of a Hadoop listing, perhaps without those whose printed form holds a pattern.
 
         Asking the JVM about each one takes seconds per ten thousand files, so the listing is fetched
@@ -150,11 +150,18 @@ class Folder:
                 Entry(s.getPath().toString(), s.getLen() if s.isFile() else None, s.getModificationTime())
                 for s in statuses
             ]
+        if without is None:
+            listing = getattr(self._spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(statuses)
+        else:
+            listing = self._printed_without(statuses, without)
+        found = _FILE_STATUS.findall(listing)
+        return [Entry(path, int(size) if size else None, int(time)) for path, size, time in found]
+
+    def _printed_without(self, statuses, pattern: str) -> str:
         jvm = self._spark._jvm
         printed = getattr(jvm, "java.io.StringWriter")()
         iterators = getattr(jvm, "org.apache.commons.collections4.IteratorUtils")
         listed = iterators.toList(iterators.getIterator(statuses))
         getattr(jvm, "org.apache.commons.io.IOUtils").writeLines(listed, "\0", printed)
-        unwanted = getattr(jvm, "java.util.regex.Pattern").compile(rf"(?<![^\x00])[^\x00]*?{without}[^\x00]*+\x00")
-        found = _FILE_STATUS.findall(unwanted.matcher(printed.getBuffer()).replaceAll(""))
-        return [Entry(path, int(size) if size else None, int(time)) for path, size, time in found]
+        unwanted = getattr(jvm, "java.util.regex.Pattern").compile(rf"(?<![^\x00])[^\x00]*?{pattern}[^\x00]*+\x00")
+        return unwanted.matcher(printed.getBuffer()).replaceAll("")

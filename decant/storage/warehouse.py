@@ -101,9 +101,12 @@ class Warehouse:
         return self._current(table).note
 
     def loads(self, table: Table) -> list[str]:
-        """The names of the loads that were appended since the table was last reset or replaced."""
-        names = self._current(table).folder.names() if self.exists(table) else []
-        return [name.removeprefix(_LOAD_PREFIX) for name in names if name.startswith(_LOAD_PREFIX)]
+        """The names of the loads that were appended to the table's current version, or that it includes."""
+        if not self.exists(table):
+            return []
+        version = self._current(table)
+        appended = (name.removeprefix(_LOAD_PREFIX) for name in version.folder.names() if name.startswith(_LOAD_PREFIX))
+        return [*version.included_loads, *appended]
 
     def read(self, relation: Table | View) -> DataFrame:
         """The current rows of a table or published view, read by its qualified name."""
@@ -155,13 +158,13 @@ class Warehouse:
         with self._new_version(table, schema):
             pass
 
-    def replace(self, table: Table, rows: DataFrame, note: Any = None) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, note: Any = None, loads: Sequence[str] = ()) -> DataFrame:
         """Replace the table's rows and columns, and return it. ``rows`` may read the table itself.
 
         If the write fails, the earlier table stays as it was. A ``note`` is any JSON value that has to change
-        together with the rows.
+        together with the rows. ``loads`` names those that the rows include, so that they are not added again.
         """
-        with self._new_version(table, rows.schema, note=note) as folder:
+        with self._new_version(table, rows.schema, note=note, loads=list(loads)) as folder:
             if partitioning := table.partitioning:
                 partitioning.gather(rows).write.parquet(folder.path, "append", partitioning.column)
             else:
@@ -180,6 +183,8 @@ class Warehouse:
         version = self._version_for(table, rows)
         if version.partitioning:
             raise ValueError(f"{table.name} is partitioned; use replace_partitions.")
+        if load in version.included_loads:
+            return rows.select(*version.schema.names)
         target = version.folder / f"{_LOAD_PREFIX}{load or uuid.uuid4().hex}"
         if not target.exists():
             self._add(table, rows, target)
@@ -206,10 +211,11 @@ class Warehouse:
     def compact(self, table: Table, least_merges: int = 1, least_share: float = 0.0) -> bool:
         """Fold a table's merges into its files, if they are that many and hold that share of its bytes."""
         version = self._current(table)
-        is_due = len(version.merges.names()) >= max(1, least_merges)
-        if is_due := is_due and version.merges.size() >= least_share * version.folder.size():
-            self.replace(table, self.read_traced(table).hint("rebalance"), note=version.note)
-        return is_due
+        merges = version.merges
+        if len(merges.names()) < max(1, least_merges) or merges.size() < least_share * version.folder.size():
+            return False
+        self.replace(table, self.read_traced(table).hint("rebalance"), version.note, self.loads(table))
+        return True
 
     def replace_partitions(self, table: Table, partitions: Sequence[int], rows: DataFrame) -> None:
         """Make ``rows`` the content of these partitions, all at once, and leave the others untouched."""
@@ -239,7 +245,7 @@ class Warehouse:
 
     @contextmanager
     def _new_version(
-        self, table: Table, schema: StructType, inherited: Mapping[str, str] | None = None, note: Any = None
+        self, table: Table, schema: StructType, inherited: Mapping[str, str] | None = None, **further: Any
     ) -> Iterator[Folder]:
         """A folder that becomes the table's next version if the block completes."""
         self._catalog.claim_layer(table.layer)
@@ -255,7 +261,7 @@ class Warehouse:
                 key=table.key,
                 partitioning=table.partitioning,
                 partitions={**(inherited or {}), **written},
-                note=note,
+                **further,
             )
         self._mounted.discard(table)
         self._register(table, self._stored(table))
@@ -268,8 +274,8 @@ class Warehouse:
         about = json.loads(folder.read_text(_DESCRIPTION_FILE))
         schema, trace = (StructType.fromJson(about.get(part, {"fields": []})) for part in ("schema", "trace"))
         partitioning = about["partitioning"] and Partitioning(*about["partitioning"])
-        key, note = about.get("key"), about.get("note")
-        return Version(number, folder, schema, trace, key, partitioning, about["partitions"], note)
+        key, note, loads = about.get("key"), about.get("note"), about.get("loads", ())
+        return Version(number, folder, schema, trace, key, partitioning, about["partitions"], note, loads)
 
     def _stored_view(self, layer: str, name: str) -> View | None:
         folder = self.root / f"{_VIEWS}/{layer}/{name}"

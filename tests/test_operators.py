@@ -3,18 +3,23 @@
 import random
 import statistics
 from collections import defaultdict
+from functools import partial
 from itertools import combinations, groupby
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from decant.operators import components
 from decant.operators.components import connected_components
 from decant.operators.correlation import pairwise_correlations
 from decant.operators.lookup import Lookup
 from decant.operators.ordered import latest_per_key, medians, run_starts, running_totals, top_per_key
+from decant.reports import identity
+from decant.reports.queries import buyer_identity_groups
+from decant.sqlfiles import plain_sql
 from tests.builders import INF, NAN, frame, session_settings
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
 def skewed_rows(count: int, values: int) -> list[tuple[str, int, int]]:
@@ -127,3 +132,11 @@ def test_correlations_are_pairwise_and_keep_their_precision(spark):
         value = None if "flat" in (a, b) else float(np.corrcoef(columns[a][both], columns[b][both])[0, 1])
         expected.append((a, b, int(both.sum()), value))
     assert_same_rows(pairwise_correlations(rows, list(columns)), expected, tolerance=1e-7)
+
+
+def test_buyers_are_grouped_alike_when_the_graph_takes_several_passes(spark, awkward_data, monkeypatch):
+    passes, merges = [], components._merges
+    monkeypatch.setattr(components, "_merges", lambda edges, seed: passes.append(seed) or merges(edges, seed))
+    monkeypatch.setattr(identity, "connected_components", partial(connected_components, edges_per_task=20))
+    assert_matches_sql(buyer_identity_groups(spark, awkward_data), plain_sql("buyer_identity_groups"), awkward_data)
+    assert len(passes) > 1

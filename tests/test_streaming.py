@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from decant import schemas
+from decant.changes.merging import merge_feed
 from decant.plans.branches import BANK, BANK_JSON, SALES
 from decant.plans.refresh import refresh
 from decant.sqlfiles import plain_sql
 from decant.streaming import files, risk, sales
 from decant.streaming.new_files import ingest_new_files
 from decant.streaming.runner import Pace
-from tests.builders import arrive, day, deliver, reopened, session_settings, stopped_before, time, workbook
+from tests.builders import arrive, day, deliver, frame, reopened, session_settings, stopped_before, time, workbook
 from tests.compare import assert_matches_sql, assert_same_rows
 
 ONE_BY_ONE = Pace(files_per_batch=1)
@@ -159,6 +160,12 @@ def test_streamed_files_reach_the_view_once_beside_refreshed_ones(warehouse, tmp
     files.stream_bank_json(warehouse, folder)
     assert_same_rows(reopened(warehouse).read(BANK.view).select("clientnum"), [(1,), (2,), (3,)])
 
+    deletion = {"change_id": 1, "changed_at": time("2025-01-09"), "is_deleted": True, "clientnum": 1}
+    merge_feed(warehouse, BANK, frame(warehouse.spark, schemas.CLIENT_FEED, [deletion]))
+    warehouse.compact(BANK.curated)
+    deliver(tmp_path / "in", 4, records(1, 4), "records")
+    assert_same_rows(files.stream_bank_json(warehouse, folder).select("clientnum"), [(2,), (3,), (4,)])
+
 
 def test_alerts_in_order_leave_the_journal_unread_and_no_checkpoints_behind(spark, warehouse, tmp_path, monkeypatch):
     for number, ratio in enumerate([0.5, 0.0, 0.0]):
