@@ -1,9 +1,9 @@
 """A graph of nearest neighbours by cosine, refined by NN-descent (Dong, Charikar and Li, WWW 2011).
 
-Each round compares the neighbours of every point with each other, since a neighbour's neighbour is likely to
+Each iteration compares the neighbours of every point with each other, since a neighbour's neighbour is likely to
 be a neighbour. It also compares points that lie close in a few fresh random orders, which gives the first
-round its start and lets later ones reach pairs that nothing else is near. Lists that fill up with links are
-enlarged. Rounds go on until they add next to nothing and an audit against brute force shows enough recall.
+one its start and lets later ones reach pairs that nothing else is near. Lists that fill up with links are
+enlarged. Iterations go on until they add next to nothing and an audit against brute force shows enough recall.
 
 Points have an ``id``, a ``vector`` that is finite and not zero, and a ``space``; only points of one space meet.
 """
@@ -43,13 +43,13 @@ class Descent:
     max_neighbours: int = 32
     """A list of this size that links fill is saturated, and is left to an exact count."""
     orders: int = 4
-    """The random orders of each round."""
+    """The random orders of each iteration."""
     block_rows: int = 512
     """So many points are compared in one matrix product."""
     audit_size: int = 1024
     """The number of points whose links are found by brute force."""
     target_recall: float = 0.99
-    max_rounds: int = 16
+    max_iterations: int = 16
 
 
 class Graph(NamedTuple):
@@ -58,15 +58,15 @@ class Graph(NamedTuple):
     lists: DataFrame
     spanning: DataFrame
     recall: float
-    rounds: int
+    iterations: int
 
 
 def neighbour_graph(points: DataFrame, settings: Descent, scratch: Scratch) -> Graph:
-    """Refine the graph round by round. Warns if the last round still falls short of the target recall."""
+    """Refine the graph step by step. Warns if the last iteration still falls short of the target recall."""
     true_links = _links_of_probes(points, settings)
     is_link = F.col("cosine") >= settings.threshold
     lists, spanning, links_before = None, [], 0
-    for number in range(settings.max_rounds):
+    for number in range(settings.max_iterations):
         proposals = _close_in_random_orders(points, number, settings)
         if lists is not None:
             proposals = proposals.union(_neighbours_of_neighbours(points, lists, settings))
@@ -83,7 +83,7 @@ def neighbour_graph(points: DataFrame, settings: Descent, scratch: Scratch) -> G
             break
         links_before = measured["links"]
     if recall < settings.target_recall:
-        warnings.warn(f"The neighbour graph reached a recall of only {recall:.3f}; allow more rounds.", stacklevel=2)
+        warnings.warn(f"The graph reached a recall of only {recall:.3f}; allow more iterations.", stacklevel=2)
     return Graph(lists, reduce(DataFrame.union, spanning), recall, len(spanning))
 
 

@@ -25,11 +25,11 @@ _IS_COMPARABLE = """
 
 
 class VectorGroups(NamedTuple):
-    """The groups, with the recall that the audit measured and the number of rounds that it took."""
+    """The groups, with the recall that the audit measured and the number of iterations that it took."""
 
     groups: DataFrame
     recall: float
-    rounds: int
+    iterations: int
 
 
 def near_duplicate_vectors(
@@ -89,7 +89,7 @@ def near_duplicate_vectors(
             "nvl(component, vec_id) AS component_id",
             "nvl(component, vec_id) = vec_id AS kept",
         )
-        return VectorGroups(scratch.keep(groups), graph.recall, graph.rounds)
+        return VectorGroups(scratch.keep(groups), graph.recall, graph.iterations)
 
 
 def _links_among(dense: DataFrame, settings: Descent, scratch: Scratch) -> DataFrame:

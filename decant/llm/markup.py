@@ -28,6 +28,9 @@ _ENDED_BY = {
     "tr": {"p", "td", "th", "tr"},
 }
 
+# A numeric character reference far beyond Unicode, which Python would refuse to read as a number.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 _TAG = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
     r"""|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
@@ -86,7 +89,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text and (self.blocks[-1] or not text.isspace()):
-            self.blocks[-1].append(Run(html.unescape(text), self._open[-1]))
+            self.blocks[-1].append(Run(_decoded(text), self._open[-1]))
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -120,3 +123,7 @@ class Page:
     def _end_block(self) -> None:
         if self.blocks[-1]:
             self.blocks.append([])
+
+
+def _decoded(text: str) -> str:
+    return html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text

@@ -71,7 +71,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     with scratch_tables(records.sparkSession) as scratch:
         events = keyed.where(is_source | F.expr(_IS_NOT_MODIFIED))
         headers = F.when(~F.col("is_full"), F.col("headers")).alias("headers")
-        events = scratch.store(events.select(*_TIMELINE, "url", "payload_digest", headers))
+        origin = F.spark_partition_id().alias("origin")
+        events = scratch.store(events.select(*_TIMELINE, "url", "payload_digest", headers, origin))
         if has_repeats(events.where("is_full"), "record"):
             sources = sources.dropDuplicates(["source_url", "source_record", "source_date"])
         revisits = scratch.keep(_with_latest_source(events, scratch))
@@ -99,8 +100,10 @@ def _with_latest_source(events: DataFrame, scratch: Scratch) -> DataFrame:
     """The as-of join: each revisit with the ``latest`` full record before it on its URL's timeline.
 
     The timelines are cut into even slices, and a slice takes over the last source of the slices before it.
+    ``origin`` lets a cut fall between exact copies too.
     """
-    sliced = scratch.store(events.repartitionByRange(*_TIMELINE).withColumn("slice", F.spark_partition_id()))
+    ranged = events.repartitionByRange(*_TIMELINE, "origin")
+    sliced = scratch.store(ranged.withColumn("slice", F.spark_partition_id()).drop("origin"))
     source = F.when(F.col("is_full"), F.struct("date", "record_id", "record"))
     earlier_slices = Window.partitionBy("canonical_url").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

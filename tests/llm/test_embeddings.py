@@ -47,7 +47,7 @@ def test_links_and_components_equal_brute_force(spark):
     embeddings = with_clashing_columns(frame(spark, SCHEMA, rows))
     found = near_duplicate_vectors(embeddings, Descent(neighbours=2, max_neighbours=16, block_rows=128))
     assert_same_rows(found.groups, brute_force(rows))
-    assert found.recall >= 0.99 and found.rounds > 1
+    assert found.recall >= 0.99 and found.iterations > 1
 
 
 def test_odd_rows_link_with_nothing(spark):
@@ -81,4 +81,4 @@ def test_neighbours_of_a_new_neighbour_are_compared(spark):
 def test_the_audit_reports_a_search_that_was_cut_short(spark):
     embeddings = frame(spark, SCHEMA, clustered_vectors())
     with pytest.warns(UserWarning, match="recall of only"):
-        assert near_duplicate_vectors(embeddings, Descent(orders=1, block_rows=2, max_rounds=1)).recall < 0.5
+        assert near_duplicate_vectors(embeddings, Descent(orders=1, block_rows=2, max_iterations=1)).recall < 0.5

@@ -63,6 +63,7 @@ PAGES = {
     ),
     "cut off in a tag": (f'<p>{ONE}</p><p class="unfinished', ONE),
     "only furniture": (f'<nav>{MENU}</nav><div class="cookie-notice">{RANT}</div><footer>{RANT}</footer>', ""),
+    "impossible references": (f"<p>&#{'9' * 5000};&#xD800;", "\ufffd\ufffd"),
     "no markup": (" just\n words ", "just words"),
 }
 
