@@ -45,17 +45,17 @@ class Deliveries:
 
     def __init__(self, spark: SparkSession, path: str, layout: str = DETECT_LAYOUT) -> None:
         self._spark, self._layout = spark, layout
-        self._survey = Folder(spark, path).survey(_LARGE_DIGITS)
+        self._findings = Folder(spark, path).inspect(_LARGE_DIGITS)
         self.path = path
-        self.is_empty = not self._survey.has_files
-        self.skipped = [entry.path for entry in self._survey.hidden]
+        self.is_empty = not self._findings.has_files
+        self.skipped = [entry.path for entry in self._findings.hidden]
         if self.skipped:
             logger.warning("Skipping %d hidden names, such as %s", len(self.skipped), self.skipped[0])
 
     def read(self) -> DataFrame:
         """All files, with their content."""
         ordinary = self._scan().where(F.col("length") < 10**_LARGE_DIGITS)
-        others = _parts(self._spark, self._survey.empty + self._survey.large, self._layout)
+        others = _parts(self._spark, self._findings.empty + self._findings.large, self._layout)
         return _joined([ordinary, *others], self._layout)
 
     def listing(self) -> DataFrame:
@@ -64,7 +64,7 @@ class Deliveries:
 
     def empty_files(self) -> DataFrame:
         """The part of the listing that Spark's file sources pass over: the files of zero bytes."""
-        return listed(_without_content(self._spark, self._survey.empty))
+        return listed(_without_content(self._spark, self._findings.empty))
 
     def _scan(self) -> DataFrame:
         return self._spark.read.format("binaryFile").schema(_BINARY_FILE).load(self.path, recursiveFileLookup=True)

@@ -32,7 +32,7 @@ class Entry(NamedTuple):
         return self.path.rpartition("/")[2]
 
 
-class Survey(NamedTuple):
+class Findings(NamedTuple):
     """What needs special care in a tree of folders, and whether it has any visible file at all."""
 
     has_files: bool
@@ -68,7 +68,7 @@ class Folder:
         entries = self._entries(self._files.listStatus(self._path)) if self.exists() else []
         return sorted(entry.name for entry in entries)
 
-    def survey(self, large_digits: int) -> Survey:
+    def inspect(self, large_digits: int) -> Findings:
         """Look through all subfolders. Here the path may also be a file or a glob.
 
         A file is large if its size in bytes has more than ``large_digits`` digits. Ordinary files, which
@@ -92,7 +92,7 @@ class Folder:
             raise FileNotFoundError(self.path)
         files = [entry for entry in visible if entry.size is not None]
         large = [entry for entry in files if entry.size >= 10**large_digits]
-        return Survey(has_ordinary or bool(files), [entry for entry in files if not entry.size], large, hidden)
+        return Findings(has_ordinary or bool(files), [entry for entry in files if not entry.size], large, hidden)
 
     def size(self) -> int:
         """The bytes of all files under the folder."""
