@@ -23,7 +23,7 @@ _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 JSON_KEY = rf'"{_REST_OF_STRING}\s*+:'
 _UP_TO_TEXT = rf'\G(?:[^"]++|{JSON_KEY})*+"'
 
-# A JSON number that a double may not hold exactly, and all up to the next value that looks like {0}.
+# A JSON number that a double may not hold exactly, and a template for all up to the next value of some form.
 _LONG_NUMBER = r"-?(?=[0-9.]{16}|[0-9.]++[eE])(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?![\w.+-])"
 _UP_TO_VALUE = rf'\G(?:[^":]++|"{_REST_OF_STRING}|:(?!\s*+{{0}}))*+:\s*+'
 

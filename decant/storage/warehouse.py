@@ -98,13 +98,13 @@ class Warehouse:
 
     def note_of(self, table: Table) -> Any:
         """The note that was stored with the table when it was last replaced."""
-        return self._current(table).note
+        return self._latest(table).note
 
     def loads(self, table: Table) -> list[str]:
         """The names of the loads that were appended to the table's current version, or that it includes."""
         if not self.exists(table):
             return []
-        version = self._current(table)
+        version = self._latest(table)
         appended = (name.removeprefix(_LOAD_PREFIX) for name in version.folder.names() if name.startswith(_LOAD_PREFIX))
         return [*version.included_loads, *appended]
 
@@ -122,7 +122,7 @@ class Warehouse:
 
     def read_traced(self, table: Table) -> DataFrame:
         """The current rows with the table's trace columns; null where their writer gave none."""
-        return self._catalog.traced(table, self._current(table))
+        return self._catalog.traced(table, self._latest(table))
 
     def read_loads(self, table: Table, loads: Sequence[str]) -> DataFrame:
         """The rows, with their trace, that these loads appended."""
@@ -294,18 +294,22 @@ class Warehouse:
             self._register(table, self._stored(table))
         return self._registered[table]
 
+    def _latest(self, table: Table) -> Version:
+        """The current version, even if another session has stored it since this one last looked."""
+        if table not in self._mounted and self._current(table).number != self.version_of(table):
+            self._register(table, self._stored(table))
+        return self._current(table)
+
     def _register(self, table: Table, version: Version) -> None:
         self._registered.pop(table, None)
         self._catalog.point_at(table, version)
         self._registered[table] = version
 
     def _version_for(self, table: Table, rows: DataFrame) -> Version:
-        """The version to which ``rows`` can be added, even if another session has stored it."""
+        """The version to which ``rows`` can be added."""
         if table in self._mounted:
             raise ValueError(f"{table.name} is mounted for reading only.")
-        if self._current(table).number != self.version_of(table):
-            self._register(table, self._stored(table))
-        version = self._current(table)
+        version = self._latest(table)
         stored = {(field.name, field.dataType.simpleString()) for field in version.stored_schema}
         if not (set(rows.dtypes) <= stored and set(version.schema.names) <= set(rows.columns)):
             raise SchemaError(f"{table.name} holds {version.schema.simpleString()}, not {rows.schema.simpleString()}")
