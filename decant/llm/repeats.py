@@ -6,19 +6,22 @@ interval of the tree lies in one bucket. Only anchors that occur twice get a buc
 once, however many copies there are. Tasks build each bucket's enhanced suffix array and scan it for maximal
 repeats (:mod:`decant.llm.suffix_array`).
 
-An anchor with too many pieces for one task, such as a common line in many surroundings, is *crowded*. Its tree
-is cut at depth ``min_length``, where the intervals are the classes of equal windows, which Spark groups
-without holding any of them in one place.
+An anchor with too many distinct pieces for one task, such as a common line in many surroundings, is *crowded*.
+Its pieces are cut into strips of a few windows, whose anchor is all that those windows have in common. What
+is still crowded then is cut into single windows, of which a bucket has just one.
 """
 
+import math
 from collections.abc import Callable, Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decant.llm.arrays import GOLDEN, fingerprints, merged_spans, offsets_of, run_offsets, sliding
+from decant.llm.arrays import GOLDEN, fingerprints, merged_spans, offsets_of, owners, ranges, run_offsets, sliding
 from decant.llm.documents import identified_texts, one_row_per_id
 from decant.llm.spans import Spans, cut_pieces, rewritten, spans_by_document, without
 from decant.llm.suffix_array import Repeats, find_repeats
@@ -36,6 +39,14 @@ _SHORTEST, _LONGEST = 8, 1000
 _PIECE_KEY = ["anchor", "content"]
 
 
+class _Level(NamedTuple):
+    """Every piece of one cut in ``copies``, and each distinct one with its bytes in ``roomy`` or ``crowded``."""
+
+    copies: DataFrame
+    roomy: DataFrame
+    crowded: DataFrame
+
+
 def maximal_repeats(
     documents: DataFrame, min_length: int = 100, bucket_pieces: int = 1024, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -43,7 +54,7 @@ def maximal_repeats(
 
     A repeat is extended as far as its occurrences agree or until a piece ends, so a long one appears as a
     chain of overlapping groups of under ``2 * min_length`` bytes. Anchors with more than ``bucket_pieces``
-    pieces give one group per window. Any two equal windows lie in occurrences of one group, at the same
+    distinct pieces give shorter links. Any two equal windows lie in occurrences of one group, at the same
     offset. Odd rows are treated as in :func:`remove_repeated_bytes`.
     """
 
@@ -52,15 +63,18 @@ def maximal_repeats(
         starts = (offsets_of(list(map(len, strings)))[repeats.string] + repeats.offset)[groups[:-1]]
         names = fingerprints(b"".join(strings), starts, starts + repeats.length[groups[:-1]])
         keys = {name: pieces[name].take(repeats.string) for name in _PIECE_KEY}
-        return keys | {"repeat_id": np.repeat(names, np.diff(groups)), "offset": repeats.offset, "length": repeats.length}
+        repeat_ids = np.repeat(names, np.diff(groups))
+        return keys | {"repeat_id": repeat_ids, "offset": repeats.offset, "length": repeats.length}
 
     texts = identified_texts(one_row_per_id(documents, doc_id, text), doc_id, text)
     with scratch_tables(documents.sparkSession) as scratch:
-        copies, distinct = _pieces_with_shared_anchors(texts, min_length, bucket_pieces, scratch)
-        members = _scan_buckets(distinct, min_length, listed, "repeat_id long")
-        members = members.unionByName(_crowded_windows(distinct, min_length, scratch).select(members.columns))
-        start = (F.col("start") + F.col("offset")).cast("long").alias("start")
-        return scratch.keep(copies.join(members, _PIECE_KEY).select("repeat_id", "length", "doc_id", start))
+        levels = list(_levels(texts, min_length, bucket_pieces, scratch))
+        members = scratch.store(_scan_buckets(levels, min_length, listed, "repeat_id long"))
+        for level in reversed(levels[1:]):
+            in_parent = "parent_anchor", "parent_content", "parent_offset + offset", "length", "repeat_id"
+            members = members.union(level.copies.join(members, _PIECE_KEY).selectExpr(*in_parent))
+        found = levels[0].copies.join(members, _PIECE_KEY)
+        return scratch.keep(found.selectExpr("repeat_id", "length", "doc_id", "bigint(start + offset) AS start"))
 
 
 def remove_repeated_bytes(
@@ -79,13 +93,14 @@ def remove_repeated_bytes(
     documents = one_row_per_id(documents, doc_id, text)
     texts = identified_texts(documents, doc_id, text)
     with scratch_tables(documents.sparkSession) as scratch:
-        copies, distinct = _pieces_with_shared_anchors(texts, min_length, bucket_pieces, scratch)
-        scanned = _scan_buckets(distinct, min_length, _later_parts, "first_doc long, first_start int, in_first boolean")
-        windows = _crowded_windows(distinct, min_length, scratch).where("is_later").withColumn("in_first", F.lit(True))
-        whole = distinct.where("crowded AND copies > 1").withColumns(
-            {"offset": F.lit(0), "length": F.length("bytes"), "in_first": F.lit(False)}
-        )
-        parts = scratch.store(scanned.union(windows.select(scanned.columns)).union(whole.select(scanned.columns)))
+        levels = list(_levels(texts, min_length, bucket_pieces, scratch))
+        parts = _scan_buckets(levels, min_length, _later_parts, "first_doc long, first_start int, in_first boolean")
+        for level in levels:
+            # The next level judges a crowded piece's first copy; its other copies repeat that one whole.
+            whole = *_PIECE_KEY, "0", "length(bytes)", "first_doc", "first_start", "false"
+            parts = parts.union(level.crowded.where("copies > 1").selectExpr(*whole))
+        parts = scratch.store(parts)
+        copies = reduce(DataFrame.union, (level.copies.select(*_PIECE_KEY, "doc_id", "start") for level in levels))
         in_first = parts.where("in_first").withColumnsRenamed({"first_doc": "doc_id", "first_start": "start"})
         in_others = copies.join(parts.where("NOT in_first"), _PIECE_KEY).where(
             "doc_id != first_doc OR start != first_start"
@@ -95,9 +110,23 @@ def remove_repeated_bytes(
     return rewritten(documents, spans, doc_id, text, _without_bytes, "kept_bytes binary, n_bytes long, n_removed long")
 
 
-def _pieces_with_shared_anchors(
-    texts: DataFrame, window: int, bucket_pieces: int, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
+def _levels(texts: DataFrame, window: int, bucket_pieces: int, scratch: Scratch) -> Iterator[_Level]:
+    """The pieces of the texts, and then finer cuts of those that are crowded until none is."""
+    copies, distinct = _pieces_with_shared_anchors(texts, window, scratch)
+    for strip_windows in (math.isqrt(window - _anchor_bytes(window) + 1), 1):
+        anchors = scratch.store(distinct.groupBy("anchor").count().where(F.col("count") > bucket_pieces))
+        if anchors.isEmpty():
+            break
+        crowded = scratch.store(distinct.join(anchors, "anchor", "left_semi"))
+        yield _Level(copies, distinct.join(anchors, "anchor", "left_anti"), crowded)
+        copies = scratch.store(_strips(crowded, window, strip_windows))
+        first = F.min(F.expr("(doc_id AS first_doc, start AS first_start, bytes)")).alias("first")
+        merged = copies.groupBy(*_PIECE_KEY).agg(F.sum("copies").alias("copies"), first)
+        distinct = scratch.store(merged.select(*_PIECE_KEY, "copies", "first.*"))
+    yield _Level(copies, distinct, distinct.limit(0))
+
+
+def _pieces_with_shared_anchors(texts: DataFrame, window: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """All such pieces; and each distinct one with its bytes, its first place and its number of copies."""
     if not _SHORTEST <= window <= _LONGEST:
         raise ValueError(f"The least length of a repeat must be from {_SHORTEST} to {_LONGEST} bytes.")
@@ -109,26 +138,25 @@ def _pieces_with_shared_anchors(
     with scratch_tables(texts.sparkSession) as inner:
         pieces = inner.store(map_batches(texts, cut, "doc_id long, start int, size int, anchor long, content long"))
         shared = inner.store(pieces.groupBy("anchor").count().where("count > 1"))
-        copies = scratch.store(pieces.join(shared, "anchor"))
+        copies = scratch.store(pieces.join(shared, "anchor", "left_semi"))
 
-    distinct = copies.groupBy(*_PIECE_KEY, "size", "count").agg(
+    distinct = copies.groupBy(*_PIECE_KEY, "size").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies")
     )
-    crowded = ((F.col("count") > bucket_pieces) & (F.col("copies") < F.col("count"))).alias("crowded")
     wanted = distinct.groupBy(F.col("first.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct(*_PIECE_KEY, "copies", crowded, "first.start", "size")).alias("pieces")
+        F.collect_list(F.struct(*_PIECE_KEY, "copies", "first.start", "size")).alias("pieces")
     )
 
     def fetch(chunk: pa.RecordBatch, chunk_texts: list[bytes]) -> Columns:
         found, owner = chunk["pieces"].flatten(), chunk["pieces"].value_parent_indices()
         bounds = zip(owner.to_numpy().tolist(), *(found.field(name).to_numpy().tolist() for name in ("start", "size")))
-        return {name: found.field(name) for name in (*_PIECE_KEY, "copies", "crowded")} | {
+        return {name: found.field(name) for name in (*_PIECE_KEY, "copies")} | {
             "first_doc": chunk["doc_id"].take(owner),
             "first_start": found.field("start"),
             "bytes": [chunk_texts[number][start : start + size] for number, start, size in bounds],
         }
 
-    schema = "anchor long, content long, copies long, crowded boolean, first_doc long, first_start int, bytes binary"
+    schema = "anchor long, content long, copies long, first_doc long, first_start int, bytes binary"
     return copies, scratch.store(map_texts(texts.join(wanted, "doc_id"), fetch, schema))
 
 
@@ -139,7 +167,7 @@ def _pieces(doc_ids: list[int], texts: list[bytes], window: int) -> Iterator[Col
         for doc, text in zip(doc_ids, texts)
         for start in range(0, len(text) - window + 1, _SEGMENT_WINDOWS)
     ]
-    anchor_bytes = 8 * max(1, window // 24)
+    anchor_bytes = _anchor_bytes(window)
     for some in slices_by_size(np.array([len(segment) for *_, segment in segments]), _SEGMENT_WINDOWS):
         docs, begins, parts = zip(*segments[some])
         data, offsets = b"".join(parts), offsets_of(list(map(len, parts)))
@@ -157,6 +185,42 @@ def _pieces(doc_ids: list[int], texts: list[bytes], window: int) -> Iterator[Col
         }
 
 
+def _strips(pieces: DataFrame, window: int, width: int) -> DataFrame:
+    """Cut pieces every ``width`` windows, counted from their anchor, so that equal windows fall into like strips."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            strings, anchors = batch["bytes"].to_pylist(), batch["anchor"].to_numpy()
+            data, offsets = b"".join(strings), offsets_of(list(map(len, strings)))
+            lead, windows = np.zeros(len(strings), np.int64), np.diff(offsets) - window + 1
+            if width > 1:
+                hashes = _substring_hashes(data, _anchor_bytes(window)).view(np.int64)
+                places = np.flatnonzero(hashes == np.repeat(anchors, np.diff(offsets))[: len(hashes)])
+                lead = (offsets[:-1] - places[np.searchsorted(places, offsets[:-1])]) % width
+            counts = -(-(lead + windows) // width)
+            piece = owners(counts)
+            grid, begin = ranges(0, counts) * width - lead[piece], offsets[piece]
+            starts, ends = np.maximum(grid, 0), np.minimum(grid + width, windows[piece]) + window - 1
+            yield {
+                "anchor": anchors[piece] ^ fingerprints(data, begin + grid + width - 1, begin + grid + window),
+                "content": fingerprints(data, begin + starts, begin + ends),
+                "doc_id": batch["first_doc"].take(piece),
+                "start": batch["first_start"].to_numpy()[piece] + starts,
+                "copies": batch["copies"].take(piece),
+                "bytes": [data[start:end] for start, end in zip((begin + starts).tolist(), (begin + ends).tolist())],
+                "parent_anchor": anchors[piece],
+                "parent_content": batch["content"].take(piece),
+                "parent_offset": starts,
+            }
+
+    own = "anchor long, content long, doc_id long, start int, copies long, bytes binary"
+    return map_batches(pieces, cut, f"{own}, parent_anchor long, parent_content long, parent_offset int")
+
+
+def _anchor_bytes(window: int) -> int:
+    return 8 * max(1, window // 24)
+
+
 def _substring_hashes(data: bytes, size: int) -> np.ndarray:
     """A hash of the ``size`` bytes, a multiple of eight, from each place that has so many."""
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)) * GOLDEN
@@ -170,7 +234,7 @@ def _substring_hashes(data: bytes, size: int) -> np.ndarray:
 
 
 def _scan_buckets(
-    distinct: DataFrame, window: int, report: Callable[[pa.RecordBatch, Repeats], Columns], columns: str
+    levels: list[_Level], window: int, report: Callable[[pa.RecordBatch, Repeats], Columns], columns: str
 ) -> DataFrame:
     """What ``report`` makes of the repeats in each bucket, whose pieces it gets in the order of their first places."""
 
@@ -182,7 +246,8 @@ def _scan_buckets(
             yield report(held, find_repeats(held["bytes"].to_pylist(), offsets - offsets[0], has_copies, window))
 
     schema = f"anchor long, content long, offset int, length int, {columns}"
-    return map_groups(distinct.where("NOT crowded"), ["anchor"], ["first_doc", "first_start"], scan, schema)
+    roomy = reduce(DataFrame.unionByName, (level.roomy for level in levels))
+    return map_groups(roomy, ["anchor"], ["first_doc", "first_start"], scan, schema)
 
 
 def _later_parts(pieces: pa.RecordBatch, repeats: Repeats) -> Columns:
@@ -202,21 +267,6 @@ def _later_parts(pieces: pa.RecordBatch, repeats: Repeats) -> Columns:
     return keys | {"in_first": starts >> 32 & 1 == 1, "offset": starts & 0xFFFFFFFF, "length": ends - starts}
 
 
-def _crowded_windows(distinct: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    """The windows of crowded pieces that repeat, and whether each ``is_later`` than the first of its class."""
-    offsets: Column = F.explode(F.sequence(F.lit(0), F.length("bytes") - window))
-    windows = (
-        distinct.where("crowded")
-        .withColumn("offset", offsets)
-        .withColumn("repeat_id", F.xxhash64(F.substring("bytes", F.col("offset") + 1, window)))
-        .drop("bytes")
-    )
-    place = F.struct("first_doc", "first_start")
-    classes = windows.groupBy("anchor", "repeat_id").agg(F.min(place).alias("earliest"), F.sum("copies").alias("size"))
-    repeated = windows.join(scratch.store(classes.where("size > 1")), ["anchor", "repeat_id"])
-    return repeated.withColumns({"length": F.lit(window), "is_later": place > F.col("earliest")})
-
-
 def _without_bytes(texts: list[bytes], spans: list[Spans]) -> Columns:
     kept = [without(text, *removed) for text, removed in zip(texts, spans)]
     sizes = np.array(list(map(len, texts)))

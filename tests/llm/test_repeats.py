@@ -29,12 +29,14 @@ def brute_force(rows, size):
         yield doc_id, len(data), int(covered.sum()), spans, np.frombuffer(data, np.uint8)[~covered].tobytes()
 
 
-@pytest.mark.parametrize(("size", "bucket_pieces", "scale"), [(100, 1024, {}), (100, 10, AS_ON_A_CLUSTER), (17, 40, {})])
+@pytest.mark.parametrize(("size", "bucket_pieces", "scale"), [(100, 1024, {}), (100, 2, AS_ON_A_CLUSTER), (17, 6, {})])
 def test_removal_equals_brute_force(spark, size, bucket_pieces, scale):
     rows = repetitive_corpus()
     with session_settings(spark, scale):
         cut = remove_repeated_bytes(documents(spark, rows), size, bucket_pieces).where("anchor = 'other'")
-        assert_same_rows(cut.selectExpr("doc_id", "n_bytes", "n_removed", "size(removed)", "kept_bytes"), brute_force(rows, size))
+        assert_same_rows(
+            cut.selectExpr("doc_id", "n_bytes", "n_removed", "size(removed)", "kept_bytes"), brute_force(rows, size)
+        )
 
 
 def test_groups_list_every_occurrence_and_leave_no_repeat_out(spark):
@@ -46,12 +48,14 @@ def test_groups_list_every_occurrence_and_leave_no_repeat_out(spark):
             places[text[start : start + 100]].append((doc_id, start))
 
     groups = defaultdict(list)
-    for repeat_id, length, *place in rows_of(maximal_repeats(documents(spark, list(texts.items())), bucket_pieces=27)):
+    for repeat_id, length, *place in rows_of(maximal_repeats(documents(spark, list(texts.items())), bucket_pieces=3)):
         groups[repeat_id, length].append(tuple(place))
     covered = set()
     for (_, length), occurrences in groups.items():
         (repeat,) = {data[doc_id][start : start + length] for doc_id, start in occurrences}
-        assert sorted(occurrences) == [place for place in places[repeat[:100]] if data[place[0]].startswith(repeat, place[1])]
+        assert sorted(occurrences) == [
+            place for place in places[repeat[:100]] if data[place[0]].startswith(repeat, place[1])
+        ]
         covered.update(repeat[start : start + 100] for start in range(length - 99))
     assert covered == {window for window, found in places.items() if len(found) > 1}
     assert max(length for _, length in groups) > 120
@@ -73,8 +77,12 @@ def test_the_stack_scan_finds_exactly_the_maximal_repeats(strings):
         beside = {strings[n][at + step] if 0 <= at + step < len(strings[n]) else (n,) for n, at in occurrences}
         return len(beside) > 1
 
-    maximal = [(len(s), sorted(at)) for s, at in places.items() if len(s) > 1 and is_diverse(at, -1) and is_diverse(at, len(s))]
+    maximal = [
+        (len(s), sorted(at)) for s, at in places.items() if len(s) > 1 and is_diverse(at, -1) and is_diverse(at, len(s))
+    ]
     found = defaultdict(list)
-    for repeat, length, *place in np.column_stack(find_repeats(strings, np.array([0, len(strings)]), np.zeros(0), 2)).tolist():
+    for repeat, length, *place in np.column_stack(
+        find_repeats(strings, np.array([0, len(strings)]), np.zeros(0), 2)
+    ).tolist():
         found[repeat, length].append(tuple(place))
     assert sorted((length, sorted(at)) for (_, length), at in found.items()) == sorted(maximal)
