@@ -7,7 +7,8 @@ therefore global without any dictionary, and all rounds run in one stage with no
 Equal passages end up with the same symbols except near their ends. Every symbol records which words its
 making depended on; if they all lie inside a window, each copy of that window has the symbol too. A window's
 longest such symbol is its anchor (see :mod:`decant.llm.spans`), so a repeat cannot go unseen. A piece that
-equals the first piece under its symbol is a repeat as a whole; the rest are verified window by window.
+equals the first piece under its symbol is a repeat as a whole; the rest meet under their symbol, where
+their windows are verified one by one.
 """
 
 from collections.abc import Iterator
@@ -15,19 +16,35 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decant.llm.arrays import GOLDEN, fingerprints, list_lengths, mix, owners, ranges, run_offsets, sliding
+from decant.llm.arrays import (
+    GOLDEN,
+    as_lists,
+    fingerprints,
+    list_lengths,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    sliding,
+)
 from decant.llm.documents import identified_texts, one_row_per_id
 from decant.llm.spans import Spans, cut_pieces, rewritten, spans_by_document, without
-from decant.llm.tasks import Columns, map_texts
+from decant.llm.tasks import Columns, map_groups, map_texts
 from decant.llm.words import Words
 from decant.storage.scratch import Scratch, scratch_tables
 
 _PAIRINGS_PER_ROUND = 3
 _OUTSIDE = 1 << 30
-_PIECES = "doc_id long, start int, end int, symbol long, content long"
+
+# A symbol with more windows than this is verified in several parts.
+_PART_WINDOWS = 8192
+
+_WINDOW_FIELDS = ["content", "doc_id", "start"]
+_WINDOWS = "symbol long, windows array<struct<content: long, doc_id: long, start: long>>"
 
 
 class Symbols(NamedTuple):
@@ -62,10 +79,9 @@ def remove_repeated_windows(
     texts = identified_texts(documents, doc_id, text)
     with scratch_tables(documents.sparkSession) as scratch:
         pieces = _pieces_with_shared_symbols(texts, window, scratch)
-        windows = scratch.store(_windows(pieces.where("NOT is_copy"), texts, window))
-        firsts = scratch.store(_in_several_documents(windows, ["symbol", "content"]))
-        repeated = windows.join(firsts, ["symbol", "content"]).where("doc_id > first_doc")
-        spans = scratch.keep(spans_by_document(repeated.unionByName(pieces.where("is_copy"), allowMissingColumns=True)))
+        windows = scratch.store(_with_windows(pieces.where("NOT is_copy"), texts, window))
+        repeated = _repeated_spans(windows, window, scratch)
+        spans = scratch.keep(spans_by_document(repeated.union(pieces.where("is_copy").select(repeated.columns))))
     cut = rewritten(documents, spans, doc_id, text, _without_words, "kept_text binary, n_words long, n_removed long")
     return cut.withColumn("kept_text", F.col("kept_text").cast("string"))
 
@@ -135,47 +151,95 @@ def _pieces_with_shared_symbols(texts: DataFrame, window: int, scratch: Scratch)
         names = words.hashes()
         anchors = window_anchors(names, window)
         text, starts, ends = cut_pieces(anchors, words.offsets, window)
-        return _piece_columns(chunk, words, names, text, starts, ends) | {"symbol": anchors[starts]}
+        return {
+            "doc_id": chunk["doc_id"].take(text),
+            "start": starts - words.offsets[text],
+            "end": ends - words.offsets[text],
+            "symbol": anchors[starts],
+            "content": _contents(names, starts, ends),
+        }
 
     with scratch_tables(texts.sparkSession) as inner:
-        pieces = inner.store(map_texts(texts, cut, _PIECES))
-        first_content = F.min_by("content", "doc_id").alias("first_content")
-        varies = (F.min("content") < F.max("content")).alias("varies")
-        shared = inner.store(_in_several_documents(pieces, ["symbol"], first_content, varies))
+        pieces = inner.store(map_texts(texts, cut, "doc_id long, start int, end int, symbol long, content long"))
+        symbols = pieces.groupBy("symbol").agg(
+            F.min("doc_id").alias("first_doc"),
+            F.max("doc_id").alias("last_doc"),
+            F.min_by("content", "doc_id").alias("first_content"),
+            (F.min("content") < F.max("content")).alias("varies"),
+        )
+        shared = inner.store(symbols.where("first_doc < last_doc").drop("last_doc"))
         judged = pieces.join(shared, "symbol").withColumn(
             "is_copy", F.expr("doc_id > first_doc AND content = first_content")
         )
         return scratch.store(judged.where("is_copy OR varies").select("doc_id", "start", "end", "symbol", "is_copy"))
 
 
-def _in_several_documents(pieces: DataFrame, keys: list[str], *measures: Column) -> DataFrame:
-    ends = F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
-    return pieces.groupBy(*keys).agg(*ends, *measures).where("first_doc < last_doc").drop("last_doc")
-
-
-def _windows(pieces: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """Each window of the pieces, as a piece of its own."""
+def _with_windows(pieces: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """Each piece's ``symbol``, with the fingerprints and places of its ``windows``."""
 
     def split(chunk: pa.RecordBatch, chunk_texts: list[bytes]) -> Columns:
         words = Words(chunk_texts)
         starts, ends, symbols = (field.to_numpy() for field in chunk["pieces"].flatten().flatten())
-        text, counts = owners(list_lengths(chunk["pieces"])), ends - starts - window + 1
-        begins = ranges(words.offsets[text] + starts, counts)
-        columns = _piece_columns(chunk, words, words.hashes(), np.repeat(text, counts), begins, begins + window)
-        return columns | {"symbol": np.repeat(symbols, counts)}
+        counts = ends - starts - window + 1
+        text, places = np.repeat(owners(list_lengths(chunk["pieces"])), counts), ranges(starts, counts)
+        begins = words.offsets[text] + places
+        fields = _contents(words.hashes(), begins, begins + window), chunk["doc_id"].take(text), places
+        windows = pa.StructArray.from_arrays(fields, _WINDOW_FIELDS)
+        return {"symbol": symbols, "windows": as_lists(windows, offsets_of(counts))}
 
     wanted = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "symbol")).alias("pieces"))
-    return map_texts(texts.join(wanted, "doc_id"), split, _PIECES)
+    return map_texts(texts.join(wanted, "doc_id"), split, _WINDOWS)
 
 
-def _piece_columns(
-    chunk: pa.RecordBatch, words: Words, names: np.ndarray, text: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> dict:
-    return {
-        "doc_id": chunk["doc_id"].take(text),
-        "start": starts - words.offsets[text],
-        "end": ends - words.offsets[text],
-        "content": fingerprints(names.tobytes(), starts * names.itemsize, ends * names.itemsize),
+def _contents(names: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return fingerprints(names.tobytes(), starts * names.itemsize, ends * names.itemsize)
+
+
+def _repeated_spans(pieces: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """``doc_id, start, end`` for each run of windows that a document with a smaller id has under the same symbol.
+
+    A much-used symbol is dealt into parts. The windows that come first in their part are dealt again, now by
+    content, and compared once more. With about √n parts, no task holds more than a few √n of its n windows.
+    """
+
+    def compared(rows: DataFrame) -> DataFrame:
+        schema = f"{_WINDOWS}, part long, parts long, doc_id long, start int, end int"
+        return map_groups(rows, ["symbol", "part"], [], lambda held, _: _compare_windows(held, window), schema)
+
+    total = F.sum(F.size("windows"))
+    parts = F.ceil(F.least(total / _PART_WINDOWS, F.sqrt(total) / 4)).alias("parts")
+    crowded = scratch.store(pieces.groupBy("symbol").agg(parts).where("parts > 1"))
+    dealt = pieces.join(crowded, "symbol", "left").fillna({"parts": 1})
+    within_parts = scratch.store(compared(dealt.withColumn("part", F.expr("pmod(xxhash64(windows[0]), parts)"))))
+    across_parts = compared(within_parts.where("symbol IS NOT NULL").select("symbol", "windows", "part", "parts"))
+    return within_parts.union(across_parts).where("doc_id IS NOT NULL").select("doc_id", "start", "end")
+
+
+def _compare_windows(pieces: pa.RecordBatch, window: int) -> Iterator[Columns]:
+    """Rows of two kinds: spans that are proven repeats, and lists of the windows that other parts must judge."""
+    windows, owner = pieces["windows"].flatten(), owners(list_lengths(pieces["windows"]))
+    contents, docs, starts = (field.to_numpy() for field in windows.flatten())
+    symbols, parts = pieces["symbol"].to_numpy()[owner], pieces["parts"].to_numpy()[owner]
+    order = np.lexsort((docs, contents, symbols))
+    equal = run_offsets(symbols[order], contents[order])
+    is_later = docs[order] > np.repeat(docs[order[equal[:-1]]], np.diff(equal))
+
+    later = np.sort(order[is_later])
+    runs = run_offsets(docs[later], starts[later] - np.arange(len(later)))
+    first, last = later[runs[:-1]], later[runs[1:] - 1]
+    spans = {"doc_id": docs[first], "start": starts[first], "end": starts[last] + window}
+    yield dict.fromkeys(("symbol", "windows", "part", "parts"), pa.nulls(len(first))) | spans
+
+    undecided = order[~is_later & (parts[order] > 1)]
+    targets = contents % parts
+    undecided = undecided[np.lexsort((targets[undecided], symbols[undecided]))]
+    runs = run_offsets(symbols[undecided], targets[undecided])
+    first = undecided[runs[:-1]]
+    yield dict.fromkeys(spans, pa.nulls(len(first))) | {
+        "symbol": symbols[first],
+        "windows": as_lists(windows.take(undecided), runs),
+        "part": targets[first],
+        "parts": np.ones_like(first),
     }
 
 

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from decant.llm import recompression
 from decant.llm.arrays import mix, run_offsets
 from decant.llm.recompression import recompress, remove_repeated_windows, window_anchors
 from tests.builders import AS_ON_A_CLUSTER, session_settings
@@ -29,8 +30,9 @@ def brute_force(rows, window):
     yield from ((None, len(words_of(text)), 0, words_of(text)) for doc_id, text in rows if doc_id is None)
 
 
-@pytest.mark.parametrize(("window", "scale"), [(50, AS_ON_A_CLUSTER), (9, {})])
-def test_removal_equals_brute_force(spark, window, scale):
+@pytest.mark.parametrize(("window", "part_windows", "scale"), [(50, 100, AS_ON_A_CLUSTER), (9, 8192, {})])
+def test_removal_equals_brute_force(spark, monkeypatch, window, part_windows, scale):
+    monkeypatch.setattr(recompression, "_PART_WINDOWS", part_windows)
     rows = repetitive_corpus()
     with session_settings(spark, scale):
         cut = remove_repeated_windows(documents(spark, rows), window)
