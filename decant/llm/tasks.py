@@ -6,7 +6,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,9 @@ TextChunk = tuple[pa.RecordBatch, list[bytes]]
 # So much text is worked on at once. The arrays made from it then stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
 
+# Spark's own limit is 64 MB, and each batch is held several times over on its way to Python.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 # Partial sums travel in blocks of so many cells, and one task adds those of so many others at most.
 _BLOCK_CELLS = 2048
 _SUMS_PER_TASK = 1024
@@ -48,6 +51,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name, as lists, NumPy arrays or Arrow arrays."""
+    _prefer_small_batches(rows.sparkSession)
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(columns)
 
@@ -94,6 +98,7 @@ def map_groups(
 
 def text_function(work: Callable[[list[bytes]], Any], data_type: str) -> Callable[[Column | str], Column]:
     """A column function from one that gives a value for each of a few texts, so that rows need no join back."""
+    _prefer_small_batches(SparkSession.active())
     arrow_type = to_arrow_schema(StructType.fromDDL(f"value {data_type}"))[0].type
 
     def evaluate(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -150,5 +155,11 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(draw < share).orderBy(draw, *rows.columns).limit(size)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the caller has chosen a size. DataFrames are evaluated later, so the setting has to stay."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _block_columns(blocks: Mapping[int, np.ndarray]) -> Columns:
     return {"block": list(blocks), "cells": [block.tobytes() for block in blocks.values()]}
