@@ -7,8 +7,8 @@
    and it is skipped once it cannot reach the threshold or turns out to have met in a shorter list.
 4. Candidates are confirmed on their full sets, unless they are already connected.
 
-A long list is first checked against its most typical member alone, which settles a group of near copies in
-linear time. Only members that this leaves open are compared further, in tiles of bounded size.
+A long list is first thinned around its most typical member (:mod:`decant.llm.hubs`). Only the members that
+this leaves open are compared further, in tiles of bounded size.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from decant.llm.arrays import as_lists, list_lengths, offsets_of, owners
 from decant.llm.documents import identified_texts, one_row_per_id
-from decant.llm.shingles import COORDINATE_BITS, are_similar, required_matches, shingle_sets, signatures
+from decant.llm.hubs import choose_hubs, thin_lists
+from decant.llm.shingles import COORDINATE_BITS, are_similar, required_matches, shingle_sets, signatures, unpacked
 from decant.llm.tasks import Columns, map_batches, map_groups, map_texts
 from decant.llm.tiles import BOTH, tile_pairs, tiled
 from decant.operators.components import lowest_connected
@@ -148,25 +149,15 @@ def _tiles_and_hub_links(
     postings: DataFrame, sets: DataFrame, similarity: Fraction, block_rows: int, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
     """The postings in tiles, a short list being one tile; and the confirmed links to the hubs of the long lists."""
-    lists = postings.groupBy("list").agg(F.count("*").alias("size"), F.max_by("doc_id", "typicality").alias("hub"))
-    hubs = scratch.store(lists.where(F.col("size") > block_rows).drop("size"))
+    hubs = scratch.store(choose_hubs(postings).where(F.col("size") > block_rows))
     whole = {"tile": F.col("list"), "side": F.lit(BOTH)}
     if hubs.isEmpty():
-        return postings.withColumns(whole), hubs.toDF("a", "b")
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for pairs in batches:
-            both = zip(_sets(pairs["shingles"]), _sets(pairs["hub_shingles"]))
-            linked = [are_similar(member, hub, similarity) for member, hub in both]
-            yield {"hub": pairs["hub"], "doc_id": pairs["doc_id"], "settled": linked}
-
-    members = postings.join(hubs, "list")
-    spokes = members.select("hub", "doc_id").distinct()
-    spokes = spokes.join(sets, "doc_id").join(sets.toDF("hub", "hub_shingles"), "hub")
-    verdicts = scratch.store(map_batches(spokes, confirm, "hub long, doc_id long, settled boolean"))
-    long = tiled(scratch.store(members.join(verdicts, ["hub", "doc_id"])), "list", "doc_id", block_rows, scratch)
+        return postings.withColumns(whole), hubs.selectExpr("hub AS a", "hub AS b")
+    thinned = thin_lists(postings, hubs, sets, similarity, block_rows, scratch)
+    members = scratch.store(postings.join(thinned.members, ["list", "doc_id"]))
+    long = tiled(members, "list", "doc_id", block_rows, scratch)
     short = postings.join(hubs, "list", "left_anti").withColumns(whole)
-    return short.union(long.select(short.columns)), verdicts.where("settled").selectExpr("hub AS a", "doc_id AS b")
+    return short.union(long.select(short.columns)), thinned.links
 
 
 def _count_collisions(tiles: DataFrame, coordinates: int, matches: int, similarity: Fraction) -> DataFrame:
@@ -205,7 +196,7 @@ def _confirmed(candidates: DataFrame, similarity: Fraction) -> DataFrame:
         for first, stop in zip(offsets, offsets[1:]):
             tile = rows[first:stop]
             ids = tile["doc_id"].to_pylist()
-            sets, groups = dict(zip(ids, _sets(tile["shingles"]))), {doc: [doc] for doc in ids}
+            sets, groups = dict(zip(ids, unpacked(tile["shingles"]))), {doc: [doc] for doc in ids}
             for a, partners in zip(ids, tile["partners"].to_pylist()):
                 for b in partners:
                     if groups[a] is not groups[b] and are_similar(sets[a], sets[b], similarity):
@@ -216,7 +207,3 @@ def _confirmed(candidates: DataFrame, similarity: Fraction) -> DataFrame:
         yield {"a": [a for a, _ in links], "b": [b for _, b in links]}
 
     return map_groups(candidates, ["tile"], ["doc_id"], confirm, "a long, b long")
-
-
-def _sets(column: pa.BinaryArray) -> list[np.ndarray]:
-    return [np.frombuffer(shingles, np.uint64) for shingles in column.to_pylist()]

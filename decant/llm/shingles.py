@@ -4,6 +4,7 @@ import math
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 
 from decant.llm.arrays import GOLDEN, mix, offsets_of, ranges
 from decant.llm.words import Words, gram_hashes
@@ -52,7 +53,22 @@ def required_matches(coordinates: int, similarity: float, miss_rate: float) -> i
     return coordinates
 
 
+def unpacked(column: pa.BinaryArray) -> list[np.ndarray]:
+    """The sets that a column holds as bytes."""
+    return [np.frombuffer(shingles, np.uint64) for shingles in column.to_pylist()]
+
+
+def is_in(shingles: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each shingle, whether a sorted set that is not empty has it."""
+    return other.take(other.searchsorted(shingles), mode="clip") == shingles
+
+
+def reaches(shared: np.ndarray | int, union: np.ndarray | int, similarity: Fraction) -> np.ndarray | bool:
+    """Whether these sizes reach a Jaccard similarity; in whole numbers, so ties do."""
+    return shared * similarity.denominator >= union * similarity.numerator
+
+
 def are_similar(a: np.ndarray, b: np.ndarray, similarity: Fraction) -> bool:
-    """Whether two sorted sets, neither empty, reach a Jaccard similarity; in whole numbers, so ties do."""
-    shared = np.count_nonzero(b.take(b.searchsorted(a), mode="clip") == a)
-    return shared * similarity.denominator >= (len(a) + len(b) - shared) * similarity.numerator
+    """Whether two sorted sets, neither empty, reach a Jaccard similarity."""
+    shared = np.count_nonzero(is_in(a, b))
+    return reaches(shared, len(a) + len(b) - shared, similarity)

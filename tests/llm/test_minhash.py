@@ -7,8 +7,10 @@ import random
 import numpy as np
 import pytest
 
+from decant.llm import minhash
 from decant.llm.minhash import drop_near_duplicates, near_duplicate_groups
 from decant.llm.shingles import required_matches, shingle_sets, signatures
+from decant.llm.tiles import tiled
 from tests.builders import AS_ON_A_CLUSTER, session_settings
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, edited, lower_ascii, prose, repetitive_corpus, texts_by_id, words_of
@@ -48,6 +50,30 @@ def test_groups_equal_brute_force(spark, percent, block_rows, scale):
     assert_same_rows(groups, brute_force(rows, percent))
 
 
+def templated_corpus():
+    """Pages of one template with short to long texts, and with equally long ones; and two related groups of copies."""
+    generator = random.Random(11)
+    varied, even, common = ([f"{name}{place}" for place in range(174)] for name in "xyz")
+    texts = [varied] + [varied + prose(generator, length) for length in range(1, 61) for _ in range(3)]
+    texts += [even + prose(generator, 20) for _ in range(150)]
+    texts += [texts[-1] + ["twin"], texts[120] + ["twin"]]
+    for ending in (prose(generator, 26), prose(generator, 26)):
+        texts += [common + ending + prose(generator, 1) for _ in range(70)]
+    return list(zip(generator.sample(range(10**6), len(texts)), map(" ".join, texts)))
+
+
+def test_few_pages_of_a_template_reach_the_tiles_and_no_link_is_lost(spark, monkeypatch):
+    rows, unsettled = templated_corpus(), []
+
+    def counted(members, *arguments):
+        unsettled.append(members.where("NOT settled").select("doc_id").distinct().count())
+        return tiled(members, *arguments)
+
+    monkeypatch.setattr(minhash, "tiled", counted)
+    assert_same_rows(near_duplicate_groups(documents(spark, rows), 0.85, block_rows=8), brute_force(rows, 85))
+    assert unsettled[0] < len(rows) / 10
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     table = documents(spark, [(2, "a b"), (1, "A b"), (1, "A b"), (None, "a b"), (3, None), (4, None)])
     kept = drop_near_duplicates(table.selectExpr("*", "5 AS dropped_id"))
