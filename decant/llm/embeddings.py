@@ -95,18 +95,15 @@ def near_duplicate_vectors(
 def _links_among(dense: DataFrame, settings: Descent, scratch: Scratch) -> DataFrame:
     """``id, links``, in several parts per point: its links with the other saturated points of its component.
 
-    Points within half the threshold's angle of a pivot are all linked with each other, by the triangle
-    inequality, so a tight cluster is counted in linear time. The others are compared in tiles.
+    Points within half the threshold's angle of the component's centre are all linked with each other, by the
+    triangle inequality, so a tight cluster is counted in linear time. The others are compared in tiles.
     """
     half_angle_cosine = math.cos(math.acos(settings.threshold) / 2) + 1e-12
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            batch = batch.sort_by("space")
-            offsets = run_offsets(batch["space"].to_numpy())
-            for part in (batch[first:stop] for first, stop in zip(offsets, offsets[1:])):
-                cosines = (unit_vectors(part["vector"]) * unit_vectors(part["pivot"])).sum(axis=1)
-                yield dict(zip(part.column_names, part.columns), settled=cosines >= half_angle_cosine)
+        for part in _by_space(batches):
+            cosines = (unit_vectors(part["vector"]) * unit_vectors(part["centre"])).sum(axis=1)
+            yield dict(zip(part.column_names, part.columns), settled=cosines >= half_angle_cosine)
 
     def count(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
         for tile in (rows[first:stop] for first, stop in zip(offsets, offsets[1:])):
@@ -118,10 +115,37 @@ def _links_among(dense: DataFrame, settings: Descent, scratch: Scratch) -> DataF
     members = scratch.store(dense.select("id", "space", "component", "copies", "vector"))
     if members.isEmpty():
         return members.select("id", "copies")
-    pivots = scratch.store(members.groupBy("component").agg(F.min_by("vector", "id").alias("pivot")))
+    centres = scratch.store(_centres(members))
     schema = members.withColumn("settled", F.lit(None).cast("boolean")).schema
-    members = scratch.store(map_batches(members.join(pivots, "component"), settle, schema))
+    members = scratch.store(map_batches(members.join(centres, "component"), settle, schema))
     cores = scratch.store(members.where("settled").groupBy("component").agg(F.sum("copies").alias("core")))
     in_core = members.where("settled").join(cores, "component").selectExpr("id", "core - copies AS links")
     tiles = tiled(members, "component", "id", settings.block_rows // 2, scratch)
     return in_core.union(map_groups(tiles, ["tile"], ["id"], count, "id long, links long"))
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """Each component's ``centre``, the sum of its unit vectors. Copies lie closer to it than to one another."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in _by_space(batches):
+            components = part["component"].to_numpy()
+            firsts = run_offsets(components)[:-1]
+            yield {"component": components[firsts], "sums": list(np.add.reduceat(unit_vectors(part["vector"]), firsts))}
+
+    return (
+        map_batches(members, add_up, "component long, sums array<double>")
+        .select("component", F.posexplode("sums").alias("axis", "amount"))
+        .groupBy("component", "axis")
+        .agg(F.sum("amount").alias("amount"))
+        .groupBy("component")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "amount")))["amount"].alias("centre"))
+    )
+
+
+def _by_space(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts whose vectors have one length, each in order of component."""
+    for batch in batches:
+        batch = batch.sort_by([("space", "ascending"), ("component", "ascending")])
+        offsets = run_offsets(batch["space"].to_numpy())
+        yield from (batch[first:stop] for first, stop in zip(offsets, offsets[1:]))

@@ -8,6 +8,7 @@ import pytest
 from decant.llm import descent
 from decant.llm.descent import Descent
 from decant.llm.embeddings import near_duplicate_vectors
+from decant.llm.tiles import tiled
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import with_clashing_columns
@@ -50,6 +51,21 @@ def test_links_and_components_equal_brute_force(spark):
     assert found.recall >= 0.99 and found.iterations > 1
 
 
+def test_copies_scattered_around_an_absent_original_need_no_tiles(spark, monkeypatch):
+    offsets = np.random.default_rng(5).normal(size=(200, WIDTH - 1))
+    offsets *= 0.09 / np.linalg.norm(offsets, axis=1, keepdims=True)
+    rows, tile_rows = [(vec_id, [1.0, *offset], 0) for vec_id, offset in enumerate(offsets.tolist())], []
+
+    def counted(*arguments):
+        tiles = tiled(*arguments)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr("decant.llm.embeddings.tiled", counted)
+    assert_same_rows(near_duplicate_vectors(frame(spark, SCHEMA, rows)).groups, brute_force(rows))
+    assert tile_rows == [0]
+
+
 def test_odd_rows_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]]
     rows = [(10 + number, vector, 0) for number, vector in enumerate(odd * 2)] + [
