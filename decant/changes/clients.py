@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decant.changes.feeds import CHANGE_ORDER
+from decant.operators.lookup import has_hot_key
 from decant.operators.ordered import latest_per_key, run_starts
 from decant.plans.curated import curate_clients
 from decant.storage import Table
@@ -32,4 +33,4 @@ def turning_points(feed: DataFrame) -> DataFrame:
     states = latest_per_key(
         changes.select("clientnum", *CHANGE_ORDER, state.alias("state")), ["clientnum", "changed_at"], ["change_id"]
     )
-    return run_starts(states, ["clientnum"], ["changed_at"], "state")
+    return run_starts(states, ["clientnum"], ["changed_at"], "state", has_hot_key(changes, ["clientnum"]))

@@ -74,6 +74,13 @@ class Lookup:
         return salted.join(repeated.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key would more than fill a shuffle partition by itself. Takes a pass over the key columns."""
+    key_hash, partitions = F.xxhash64(*keys), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_hashes = _hot_values(rows, key_hash, share=1 / partitions)
+    return key_hash.isin(hot_hashes) if hot_hashes else F.lit(False)
+
+
 def _hot_values(rows: DataFrame, value: Column, share: float) -> list[int]:
     """The values that more than ``share`` of the rows have, by a frequent-items sketch of fixed size."""
     frequent, total = (

@@ -77,13 +77,29 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return middle.groupBy(*keys).agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
 
 
-def run_starts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: str) -> DataFrame:
+def run_starts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: str, is_hot: Column | None = None
+) -> DataFrame:
     """Keep the rows at which a key's ``state`` changes, its first row included.
 
     Adds ``previous_state``, and ``run_end``: the first ``order`` column of the key's next change.
     Both are null where there is none. ``state`` and ``order`` must not be null, and ``order`` must be
-    unique within a key.
+    unique within a key. Given ``is_hot``, a condition on the keys, only those keys are sliced, and the
+    rest take one shuffle instead of three.
     """
+    if is_hot is None:
+        return _run_starts_in_slices(rows, keys, order, state)
+    in_key, is_hot = Window.partitionBy(*keys).orderBy(*order), is_hot.eqNullSafe(True)
+    return (
+        rows.where(~is_hot)
+        .withColumn("previous_state", F.lag(state).over(in_key))
+        .where(~F.col(state).eqNullSafe(F.col("previous_state")))
+        .withColumn("run_end", F.lead(order[0]).over(in_key))
+        .unionByName(_run_starts_in_slices(rows.where(is_hot), keys, order, state))
+    )
+
+
+def _run_starts_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: str) -> DataFrame:
     in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     starts_in_slice = (
         _sliced(rows, [*keys, *order])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from decant.operators import components
 from decant.operators.components import connected_components
 from decant.operators.correlation import pairwise_correlations
-from decant.operators.lookup import Lookup
+from decant.operators.lookup import Lookup, has_hot_key
 from decant.operators.ordered import latest_per_key, medians, run_starts, running_totals, top_per_key
 from decant.reports import identity
 from decant.reports.queries import buyer_identity_groups
@@ -101,7 +101,13 @@ def test_run_starts_across_any_number_of_slices(spark, run_length):
         for before, start, after in zip([nothing, *starts], starts, [*starts[1:], nothing]):
             expected.append((*start, before[2], after[1]))
     table = frame(spark, "key string, at int, state int", rows)
-    assert_same_rows(run_starts(table, ["key"], ["at"], "state"), expected)
+    for is_hot in (None, has_hot_key(table, ["key"]), table["key"] == rows[-1][0]):
+        assert_same_rows(run_starts(table, ["key"], ["at"], "state", is_hot), expected)
+
+
+def test_a_key_with_a_third_of_the_rows_is_the_only_hot_one(spark):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    assert rows_of(rows.where(has_hot_key(rows, ["key"]))) == [(-1,)] * 300
 
 
 @pytest.mark.parametrize("edges_per_task", [60, 10_000])

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from decant.catalogue import named_queries
+from decant.changes.clients import client_history
 from decant.operators.lookup import Lookup
 from decant.plans import scans
 from decant.plans.branches import BANK_JSON
@@ -50,6 +51,10 @@ def test_a_filter_on_the_report_view_reaches_the_scan(spark, small_data):
     assert "EqualTo(order_date,2024-01-01)" in plan_of(view.where("order_date = DATE '2024-01-01'"))
 
 
+def test_the_history_of_ordinary_clients_takes_two_shuffles(spark, small_data):
+    assert steps(client_history(datasets.CLIENT_FEED.read(spark, small_data))).count("Exchange") == 2
+
+
 def test_the_key_range_of_a_lookup_reaches_the_scan(spark, small_data):
     wanted = Lookup(spark.range(7, 10).toDF("clientnum"), ["clientnum"])
     plan = plan_of(wanted.matching(datasets.RAW_CLIENTS.read(spark, small_data)))
