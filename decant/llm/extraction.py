@@ -29,7 +29,7 @@ _FURNITURE_WORDS = _READER_WORDS | frozenset(
 )
 _CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 
-_LABEL = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_LABEL = re.compile(r"""(?<![\w-])(class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _LABEL_WORD = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|([A-Z]?[a-z]+|[A-Z]+)")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _HIDDEN_FLAG = re.compile(r"(?<![\w=-])hidden(?![\w-])", re.IGNORECASE)
@@ -90,10 +90,15 @@ def main_text(source: str) -> str:
 
 
 def _labels(element: Element) -> set[str]:
-    """The words that name an element, without those that only describe it, as in ``has-sidebar``."""
+    """The words that name an element, without those that only describe it, as in ``has-sidebar``.
+
+    A heading's id is left out too: it is an anchor made from the heading's own words, as in ``related-work``.
+    """
     if not element.attributes:
         return set()
-    return {word.lower() for label in _LABEL.findall(element.attributes) for word in _LABEL_WORD.findall(label)}
+    ignored = "id" if element.tag in HEADINGS else None
+    labels = (label for name, label in _LABEL.findall(element.attributes) if name.lower() != ignored)
+    return {word.lower() for label in labels for word in _LABEL_WORD.findall(label)}
 
 
 def _is_hidden(element: Element) -> bool:
@@ -111,14 +116,17 @@ def _mark_furniture(page: Page) -> None:
         element.parent.holds_content |= element.holds_content
         element.parent.page_chars += element.page_chars
 
-    in_article = set()
+    in_article, in_code = set(), set()
     for element in page.elements[1:]:
         if element.parent.is_furniture or element.tag in _FURNITURE_TAGS or _is_hidden(element):
             element.is_furniture = True
             continue
         if element.tag == "article" or element.parent in in_article:
             in_article.add(element)
-        labels = set() if element.tag in ("body", "html", "main") else _labels(element)
+        # Within code, classes such as "comment" only choose a colour.
+        if element.tag in ("code", "pre") or (element.parent in in_code and element.block is not element):
+            in_code.add(element)
+        labels = set() if element.tag in ("body", "html", "main") or element in in_code else _labels(element)
         heads_page = (element.tag == "header" or "header" in labels) and element not in in_article
         if heads_page or element.tag == "form" or labels & _FURNITURE_WORDS:
             # Some sites wrap the whole page in a form, or name a wrapper after the sidebar that it also holds.

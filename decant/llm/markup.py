@@ -33,7 +33,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 _TAG = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
-    r"""|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
+    r"""|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)""",
     re.DOTALL,
 )
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?![\w-])[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW}

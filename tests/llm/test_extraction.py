@@ -64,6 +64,15 @@ PAGES = {
     "cut off in a tag": (f'<p>{ONE}</p><p class="unfinished', ONE),
     "only furniture": (f'<nav>{MENU}</nav><div class="cookie-notice">{RANT}</div><footer>{RANT}</footer>', ""),
     "impossible references": (f"<p>&#{'9' * 5000};&#xD800;", "\ufffd\ufffd"),
+    "anchors of headings": (
+        f'<article><h2 id="related-work">Related work</h2>{STORY}<h3 class="related">See also</h3></article>',
+        f"Related work\n{WHOLE}",
+    ),
+    "highlighted code": (
+        f'<article>{STORY}<pre><code>x = 1 <span class="token comment"># one</span></code></pre></article>',
+        f"{WHOLE}\nx = 1 # one",
+    ),
+    "oddly closed comments": (f"<div><!--><p>{ONE}<!---><p>{TWO}<!-- no --!><p>{THREE}</div>", WHOLE),
     "no markup": (" just\n words ", "just words"),
 }
 
