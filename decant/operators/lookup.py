@@ -92,12 +92,14 @@ def _hot_values(rows: DataFrame, value: Column, share: float) -> list[int]:
 
 
 def _row_size(schema: T.StructType) -> Column:
-    """The bytes that a row takes in a broadcast: 16 for each field, and the length of its texts."""
-    nested = [field.name for field in schema if not isinstance(field.dataType, T.AtomicType)]
+    """The bytes that a row takes in a broadcast: 16 for each field, and the length of its texts and vectors."""
+    vectors = [field.name for field in schema if field.dataType.simpleString() in ("array<float>", "array<double>")]
+    nested = [field.name for field in schema if not (isinstance(field.dataType, T.AtomicType) or field.name in vectors)]
     if nested:
-        raise TypeError(f"A lookup table cannot have nested columns: {nested}")
+        raise TypeError(f"A lookup table cannot have nested columns other than vectors: {nested}")
     texts = [field.name for field in schema if isinstance(field.dataType, T.StringType | T.BinaryType)]
-    return F.expr(" + ".join([f"{16 * len(schema)}L", *(f"nvl(octet_length(`{t}`), 0)" for t in texts)]))
+    lengths = [f"octet_length(`{name}`)" for name in texts] + [f"8L * array_size(`{name}`)" for name in vectors]
+    return F.expr(" + ".join([f"{16 * len(schema)}L", *(f"nvl({length}, 0)" for length in lengths)]))
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -146,3 +146,13 @@ def test_buyers_are_grouped_alike_when_the_graph_takes_several_passes(spark, awk
     monkeypatch.setattr(identity, "connected_components", partial(connected_components, edges_per_task=20))
     assert_matches_sql(buyer_identity_groups(spark, awkward_data), plain_sql("buyer_identity_groups"), awkward_data)
     assert len(passes) > 1
+
+
+def test_vectors_count_towards_the_size_of_a_lookup(spark):
+    def lookup_of(width):
+        return Lookup(spark.range(3).selectExpr("id", f"if(id > 0, array_repeat(1D, {width}), NULL) AS vector"), ["id"])
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        narrow, wide = lookup_of(2), lookup_of(100)
+    assert narrow.is_small and not wide.is_small
+    assert dict(wide.attach(spark.range(4)).collect()) == {0: None, 1: [1.0] * 100, 2: [1.0] * 100, 3: None}
