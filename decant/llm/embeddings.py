@@ -15,6 +15,7 @@ from decant.llm.documents import one_row_per_id
 from decant.llm.tasks import Columns, map_batches, map_groups
 from decant.llm.tiles import BOTH, LEFT, tiled
 from decant.operators.components import lowest_connected
+from decant.operators.lookup import Lookup
 from decant.storage.scratch import Scratch, scratch_tables
 
 _IS_COMPARABLE = """
@@ -96,7 +97,8 @@ def _links_among(dense: DataFrame, settings: Descent, scratch: Scratch) -> DataF
     """``id, links``, in several parts per point: its links with the other saturated points of its component.
 
     Points within half the threshold's angle of the component's centre are all linked with each other, by the
-    triangle inequality, so a tight cluster is counted in linear time. The others are compared in tiles.
+    triangle inequality, so a tight cluster is counted in linear time. The others are compared in tiles. One
+    component may hold most points, so its centre and the size of its core reach them through lookups.
     """
     half_angle_cosine = math.cos(math.acos(settings.threshold) / 2) + 1e-12
 
@@ -115,11 +117,12 @@ def _links_among(dense: DataFrame, settings: Descent, scratch: Scratch) -> DataF
     members = scratch.store(dense.select("id", "space", "component", "copies", "vector"))
     if members.isEmpty():
         return members.select("id", "copies")
-    centres = scratch.store(_centres(members))
+    centres = Lookup(_centres(members), ["component"])
     schema = members.withColumn("settled", F.lit(None).cast("boolean")).schema
-    members = scratch.store(map_batches(members.join(centres, "component"), settle, schema))
-    cores = scratch.store(members.where("settled").groupBy("component").agg(F.sum("copies").alias("core")))
-    in_core = members.where("settled").join(cores, "component").selectExpr("id", "core - copies AS links")
+    members = scratch.store(map_batches(centres.attach(members), settle, schema))
+    settled = members.where("settled").select("id", "component", "copies")
+    cores = Lookup(settled.groupBy("component").agg(F.sum("copies").alias("core")), ["component"])
+    in_core = cores.attach(settled).selectExpr("id", "core - copies AS links")
     tiles = tiled(members, "component", "id", settings.block_rows // 2, scratch)
     return in_core.union(map_groups(tiles, ["tile"], ["id"], count, "id long, links long"))
 

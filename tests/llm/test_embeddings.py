@@ -4,12 +4,14 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from decant.llm import descent
 from decant.llm.descent import Descent
-from decant.llm.embeddings import near_duplicate_vectors
+from decant.llm.embeddings import _links_among, near_duplicate_vectors
 from decant.llm.tiles import tiled
-from tests.builders import frame
+from decant.storage.scratch import scratch_tables
+from tests.builders import AS_ON_A_CLUSTER, frame, session_settings
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import with_clashing_columns
 
@@ -66,6 +68,16 @@ def test_copies_scattered_around_an_absent_original_need_no_tiles(spark, monkeyp
     assert tile_rows == [0]
 
 
+def test_the_links_of_one_large_cluster_are_counted_by_many_tasks(spark):
+    dense = spark.range(4000, numPartitions=8).selectExpr(
+        "id", "0L AS space", "0L AS component", "1L AS copies", "array(1D, id / 1e6) AS vector"
+    )
+    with session_settings(spark, AS_ON_A_CLUSTER), scratch_tables(spark) as scratch:
+        counted = _links_among(dense, Descent(), scratch).withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(counted["id"]) == list(range(4000)) and set(counted["links"]) == {3999}
+    assert counted["task"].value_counts().max() < 1600
+
+
 def test_odd_rows_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]]
     rows = [(10 + number, vector, 0) for number, vector in enumerate(odd * 2)] + [
