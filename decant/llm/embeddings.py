@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from decant.llm.arrays import run_offsets
 from decant.llm.descent import Descent, neighbour_graph, unit_vectors
 from decant.llm.documents import one_row_per_id
+from decant.llm.surroundings import links_around, links_in_tile
 from decant.llm.tasks import Columns, map_batches, map_groups
-from decant.llm.tiles import BOTH, LEFT, tiled
+from decant.llm.tiles import tiled
 from decant.operators.components import lowest_connected
 from decant.operators.lookup import Lookup
 from decant.storage.scratch import Scratch, scratch_tables
@@ -44,8 +45,8 @@ def near_duplicate_vectors(
 
     Vectors of one label and length are linked if :mod:`decant.llm.descent` finds them with a cosine, in double
     precision, of at least the threshold. ``component_id`` is the smallest id that links lead to, and that vector
-    is ``kept``. Equal vectors are searched once and linked with each other. Saturated lists are enlarged to their
-    whole component, and their links are counted exactly without ever being listed.
+    is ``kept``. Equal vectors are searched once and linked with each other. If a vector's list is saturated, all
+    its links are counted exactly, at both ends, without ever being listed. The recall is audited before that.
 
     A row with a null label, or a vector that is null, empty, zero or not finite throughout, links with nothing.
     Of rows that share an id, the greatest by vector and label counts. Rows without an id are left out, other
@@ -69,13 +70,19 @@ def near_duplicate_vectors(
         saturated = scratch.store(graph.lists.where("saturated").selectExpr("a AS id").distinct())
 
         listed = graph.lists.where(~F.col("saturated") & (F.col("cosine") >= settings.threshold))
-        mirrored = listed.selectExpr("b AS id", "a AS other").join(saturated, "id", "left_semi")
-        pairs = listed.selectExpr("a AS id", "b AS other").union(mirrored)
-        dense = points.join(saturated, "id", "left_semi").join(components, "id")
+        pairs = listed.selectExpr("a AS id", "b AS other").join(saturated.toDF("other"), "other", "left_anti")
+        dense = scratch.store(points.join(saturated, "id", "left_semi").join(components, "id"))
+        counted = _links_among(dense, settings, scratch)
+        if not dense.isEmpty():
+            around = links_around(points, dense, scratch.store(_extents(dense)), settings, scratch)
+            counted = counted.union(around.select("id", "links"))
+            pairs = pairs.unionByName(around.select("id", F.explode("others").alias("other"))).distinct()
+            edges = components.union(around.select("id", "root")).toDF("a", "b")
+            components = lowest_connected(edges).toDF("id", "component")
         links = (
             pairs.join(points.selectExpr("id AS other", "copies AS links"), "other")
             .select("id", "links")
-            .union(_links_among(dense, settings, scratch))
+            .union(counted)
             .groupBy("id")
             .agg(F.sum("links").alias("links"))
         )
@@ -109,12 +116,9 @@ def _links_among(dense: DataFrame, settings: Descent, scratch: Scratch) -> DataF
 
     def count(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
         for tile in (rows[first:stop] for first, stop in zip(offsets, offsets[1:])):
-            vectors, sides = unit_vectors(tile["vector"]), tile["side"].to_numpy()
-            meet = ~np.eye(len(sides), dtype=bool) if sides[0] == BOTH else (sides == LEFT)[:, None] != (sides == LEFT)
-            linked = meet & (vectors @ vectors.T >= settings.threshold)
-            yield {"id": tile["id"], "links": linked @ tile["copies"].to_numpy()}
+            yield {"id": tile["id"], "links": links_in_tile(tile, settings.threshold) @ tile["copies"].to_numpy()}
 
-    members = scratch.store(dense.select("id", "space", "component", "copies", "vector"))
+    members = dense.select("id", "space", "component", "copies", "vector")
     if members.isEmpty():
         return members.select("id", "copies")
     centres = Lookup(_centres(members), ["component"])
@@ -127,6 +131,23 @@ def _links_among(dense: DataFrame, settings: Descent, scratch: Scratch) -> DataF
     return in_core.union(map_groups(tiles, ["tile"], ["id"], count, "id long, links long"))
 
 
+def _extents(members: DataFrame) -> DataFrame:
+    """Each component's ``space``, ``size`` and ``centre``, and its ``radius``, the angle to its furthest member."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in _by_space(batches):
+            cosines = (unit_vectors(part["vector"]) * unit_vectors(part["centre"])).sum(axis=1)
+            yield {"component": part["component"], "space": part["space"], "angle": np.arccos(cosines.clip(-1, 1))}
+
+    centres = Lookup(_centres(members), ["component"])
+    return (
+        map_batches(centres.attach(members), measure, "component long, space long, angle double")
+        .groupBy("component", "space")
+        .agg(F.count("*").alias("size"), F.max("angle").alias("radius"))
+        .join(centres.table, "component")
+    )
+
+
 def _centres(members: DataFrame) -> DataFrame:
     """Each component's ``centre``, the sum of its unit vectors. Copies lie closer to it than to one another."""
 

@@ -53,6 +53,25 @@ def test_links_and_components_equal_brute_force(spark):
     assert found.recall >= 0.99 and found.iterations > 1
 
 
+def test_links_at_the_edge_of_a_group_far_larger_than_a_block_equal_brute_force(spark, either_scale):
+    random = np.random.default_rng(7)
+
+    def towards(axis, angle, count, noise):
+        centre = math.cos(angle) * np.eye(WIDTH)[0] + math.sin(angle) * np.eye(WIDTH)[axis]
+        return list(centre + noise * random.normal(size=(count, WIDTH)))
+
+    # Two dense groups and some lone vectors lie just beyond the threshold's 0.2 radians, so few links reach them.
+    vectors = towards(1, 0, 4000, 0.004) + towards(1, 0.219, 150, 0.004) + towards(2, 0.219, 150, 0.004)
+    vectors += [towards(axis, angle, 1, 0)[0] for axis in range(3, WIDTH) for angle in (0.211, -0.205)]
+    vectors += towards(2, -0.21, 3, 0.002)
+    vectors += [vectors[0]] * 2 + [vectors[-1]] * 2
+    twins = towards(1, 0, 300, 0.004) + towards(1, 0.218, 300, 0.004)
+    labelled = [(vector.tolist(), 0) for vector in vectors] + [(vector.tolist(), 1) for vector in twins]
+    rows = [(int(vec_id), *row) for vec_id, row in zip(random.permutation(len(labelled)), labelled)]
+    found = near_duplicate_vectors(frame(spark, SCHEMA, rows), Descent(block_rows=64))
+    assert_same_rows(found.groups, brute_force(rows))
+
+
 def test_copies_scattered_around_an_absent_original_need_no_tiles(spark, monkeypatch):
     offsets = np.random.default_rng(5).normal(size=(200, WIDTH - 1))
     offsets *= 0.09 / np.linalg.norm(offsets, axis=1, keepdims=True)
