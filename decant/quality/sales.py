@@ -1,5 +1,7 @@
 """What is wrong with the raw sales lines, and how much curation has had to make up for."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from decant.functions import products
 from decant.functions.dates import month_start
 from decant.functions.numbers import DECIMAL_PATTERN, nan_to_null, sum_or_zero
 from decant.functions.text import ascii_upper
+from decant.operators.lookup import has_hot_key
 from decant.plans.branches import SALES
 from decant.plans.curated import HALF_A_CENT, curate_sales, dropped_sales, price_imputed
 from decant.session import concurrently
@@ -15,6 +18,9 @@ from decant.storage import Table, Warehouse
 SALES_QUARANTINE = Table("curated", "coffee_sales_quarantine")
 DISTINCT_SALES = Table("curated", "coffee_sales_distinct")
 
+# A task that counts copies holds about so many lines at most.
+_LINES_PER_TASK = 250_000
+
 
 def quarantine_sales(warehouse: Warehouse) -> DataFrame:
     """Replace the curated sales table and the quarantine table, and return the latter.
@@ -29,8 +35,19 @@ def quarantine_sales(warehouse: Warehouse) -> DataFrame:
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One copy of each raw line, with the number of its ``copies``; this undoes repeated loads."""
-    return raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+    """One copy of each raw line, with the number of its ``copies``; this undoes repeated loads.
+
+    Most lines are unique, so counting before the shuffle would hold a whole input split in memory and save nothing.
+    They are dealt out first, to as many tasks as their number needs. Only lines with very many copies are counted
+    where they are read, so that they do not meet in one task. ``raw`` should be cheap to read several times.
+    """
+
+    def counted(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, math.ceil(raw.count() / _LINES_PER_TASK))
+    is_hot = has_hot_key(raw, raw.columns)
+    return counted(raw.where(~is_hot).repartition(tasks, *raw.columns)).union(counted(raw.where(is_hot)))
 
 
 def product_code_audit(raw: DataFrame) -> DataFrame:
