@@ -12,7 +12,7 @@ from decant.plans.branches import Source
 from decant.plans.ingest import report_skipped
 from decant.session import concurrently, default_settings, side_by_side
 from decant.sources import blocks
-from decant.sources.deliveries import Deliveries, file_settings
+from decant.sources.deliveries import DECODING_SETTINGS, Deliveries, file_settings
 from decant.sources.readers import names_in_order
 from decant.sources.values import KINDS
 from decant.storage import Table, Warehouse
@@ -54,7 +54,8 @@ class EvolvingTable:
         deliveries = Deliveries(spark, folder)
         report_skipped(warehouse, self._source, deliveries)
         with default_settings(spark, file_settings(spark)), scratch_tables(spark) as scratch:
-            decoded = scratch.store(self._source.file_format.decode(deliveries.read()))
+            with default_settings(spark, DECODING_SETTINGS):
+                decoded = scratch.store(self._source.file_format.decode(deliveries.read()))
             problems = blocks.with_header_facts(decoded).groupBy("file_id", "path")
             reasons = problems.agg(F.coalesce(F.max("error"), blocks.file_header_problem()).alias("reason"))
             rejected = warehouse.replace(self.rejected, reasons.where("reason IS NOT NULL"))

@@ -11,7 +11,7 @@ from decant.operators.lookup import Lookup
 from decant.plans.branches import Source
 from decant.session import default_settings
 from decant.sources import blocks, values
-from decant.sources.deliveries import file_settings, read_deliveries
+from decant.sources.deliveries import DECODING_SETTINGS, file_settings, read_deliveries
 from decant.sources.json_files import decode_json
 from decant.sources.workbooks import decode_workbooks
 from decant.storage import Table, Warehouse
@@ -46,7 +46,7 @@ def scan_workbooks(warehouse: Warehouse, folder: str) -> DataFrame:
 def _readable_cells(warehouse: Warehouse, decoded: DataFrame, table: Table, report: Table) -> DataFrame:
     """Cells and errors are stored together, so that both come from one pass over the files."""
     with_path = decoded.withColumn("error", F.concat("path", F.lit(": "), "error"))
-    with default_settings(warehouse.spark, file_settings(warehouse.spark)):
+    with default_settings(warehouse.spark, file_settings(warehouse.spark) | DECODING_SETTINGS):
         cells = warehouse.replace(table, blocks.cells(with_path))
     errors = cells.where("error IS NOT NULL").selectExpr("file_id", "error AS reason")
     if "first_record" in decoded.columns:

@@ -1,8 +1,11 @@
 """Loading files, and refreshing all layers from them. All files are made up for the test."""
 
 import json
+from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from decant.plans.branches import BANK, BANK_JSON, SALES, SALES_WORKBOOKS
 from decant.plans.evolving import EvolvingTable
@@ -12,8 +15,10 @@ from decant.plans.refresh import NoDeliveriesError, full_refresh, refresh
 from decant.plans.scans import scan_json
 from decant.plans.withdrawal import resent_files, withdraw_files
 from decant.quality.reconciliation import ReconciliationError, reconcile_layers
+from decant.session import default_settings
 from decant.sources import deliveries, pieces
 from decant.sources.deliveries import read_deliveries
+from decant.storage.folders import Folder
 from decant.streaming.new_files import ingest_new_files
 from tests.builders import day, deliver, frame, reopened, session_settings, stopped_before, time, workbook
 from tests.compare import assert_same_rows, rows_of
@@ -260,3 +265,27 @@ def test_a_file_received_earlier_but_loaded_later_moves_no_column(warehouse, tmp
     assert rows.columns == ["zed", "empty", "alpha", "new"]
     assert_same_rows(rows, [("1", None, "a", None), ("many", None, None, "true")])
     assert_same_rows(warehouse.read(table.rejected).select("file_id"), [(2,)])
+
+
+def test_a_task_decodes_a_bounded_share_of_the_files(spark, warehouse, tmp_path):
+    def naming_the_task(files):
+        return BANK_JSON.file_format.decode(files).withColumn("path", F.spark_partition_id().cast("string"))
+
+    for file_id in range(6):
+        folder = deliver(tmp_path / "in", file_id, '[{"CLIENTNUM": 1}]' + " " * 3_000_000, "records")
+    source = replace(BANK_JSON, file_format=BANK_JSON.file_format._replace(decode=naming_the_task))
+    # A size that an earlier test has put back would count as the caller's own choice.
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        audit = ingest(warehouse, {source: folder})
+    assert_same_rows(audit.groupBy("path").sum("rows_loaded").drop("path"), [(2,)] * 3)
+
+
+def test_a_folder_without_subfolders_is_inspected_in_one_listing(spark, tmp_path):
+    deliver(tmp_path / "in", 1, b"")
+    folder = Folder(spark, deliver(tmp_path / "in", 2, workbook(HEADERS)))
+    folder._files = files = Mock(wraps=folder._files)
+    findings = folder.inspect(7)
+    assert findings.has_files and len(findings.empty) == 1
+    globs = [call for call in files.globStatus.call_args_list if "*" in call.args[0].toString()]
+    assert len(globs) + files.listStatus.call_count == 1
