@@ -9,7 +9,7 @@ import pytest
 from decant import schemas
 from decant.operators.columns import SchemaError
 from decant.plans.raw import RAW_SALES, append_raw, reset_raw, warehouse_over
-from decant.session import default_settings, materialize, shared_folder, side_by_side
+from decant.session import default_settings, materialize, release, shared_folder, side_by_side
 from decant.storage import Partitioning, Table, View, Warehouse
 from decant.storage.scratch import scratch_tables
 from tests.builders import Stop, frame, reopened, stopped_before
@@ -242,3 +242,15 @@ def test_a_job_leaves_only_its_result_in_the_shared_folder(spark):
         (interim,) = side_by_side(spark, lambda: materialize(scratch.store(spark.range(3))))
         result = scratch.keep(interim.where("id > 0"))
     assert ids(result) == [1, 2] and len(set(folder.glob("*/*")) - before) == 1
+
+
+def test_a_job_can_release_only_its_own_checkpoints_early(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    foreign = materialize(spark.range(2))
+    before = set(folder.glob("*/rdd-*"))
+    with scratch_tables(spark):
+        spent, needed = materialize(spark.range(3)), materialize(spark.range(1))
+        release(spent)
+        release(foreign)
+        assert ids(needed) == [0] and len(set(folder.glob("*/rdd-*")) - before) == 1
+    assert ids(foreign) == [0, 1]
